@@ -1,0 +1,7 @@
+-- uses: row_dates
+SELECT table_name, count(*) AS row_count, min(data_date) AS first_date, max(data_date) AS last_date,
+       (SELECT string_agg(column_name, ',' ORDER BY ordinal_position) FROM information_schema.columns c
+        WHERE c.table_name = row_dates.table_name) AS fields,
+       if(table_name IN ('market_points', 'trading_signals'), 'year,month,day', 'year,month') AS partition_columns
+FROM row_dates
+GROUP BY table_name
