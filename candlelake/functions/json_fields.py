@@ -7,19 +7,25 @@ be told apart. The functions below turn such a field into a plain value, or into
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FLAWED = "flawed_text"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FLAWED,
+}
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def with_json_object(rows: DataFrame, name: str, text_column: str, schema: str) -> DataFrame:
     """Add the struct `name`, parsed from `text_column`; null unless the text is one whole JSON object."""
-    # from_json accepts whatever follows the first value and salvages parts of broken text. A last key
-    # added behind the text is reached only if the text is whole.
-    framed = F.concat(F.lit('{"content":'), F.col(text_column), F.lit(',"whole":true}'))
-    parsed = F.from_json(framed, f"content struct<{schema}>, whole boolean", _STANDARD_JSON)
+    # from_json ignores whatever follows the first value. A last key added behind the text exposes that.
+    framed = F.concat(F.lit('{"content":'), F.col(text_column), F.lit(',"end":true}'))
+    frame = f"content struct<{schema}>, end boolean, {_FLAWED} string"
+    parsed = rows.withColumn(name, F.from_json(framed, frame, _STANDARD_JSON))
+    # from_json skips over bad syntax as it does over a mistyped field, so flawed text gets a second look.
+    whole = f"{name}.end AND ({name}.{_FLAWED} IS NULL OR try_parse_json({name}.{_FLAWED}) IS NOT NULL)"
     # Filters cannot be pushed below a generator, where each would parse the text once more.
-    parsed_once = rows.withColumn(name, F.explode(F.array(parsed)))
-    return parsed_once.withColumn(name, F.expr(f"if({name}.whole, {name}.content, null)"))
+    return parsed.withColumn(name, F.expr(f"explode(array(if({whole}, {name}.content, null)))"))
 
 
 def member(field: Column, key: str) -> Column:

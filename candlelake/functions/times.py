@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlelake import market
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_SQL_MICROSECOND = "INTERVAL 1 MICROSECOND"
 _MICROSECOND = timedelta(microseconds=1)
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?)?\z"
 _DAY_FIRST_TIME = r"\A(\d\d?)/(\d\d?)/(\d{4})( \d\d:\d\d:\d\d|)\z"
@@ -38,12 +39,14 @@ def read_epoch_or_time(text: Column) -> Column:
 
 def micros(moment: Column | str) -> Column:
     """Microseconds on the wall clock since 1970."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), moment)
+    # timestamp_diff would take the time to be in the session's zone.
+    elapsed = (F.col(moment) if isinstance(moment, str) else moment) - F.expr(_EPOCH)
+    return F.call_function("div", elapsed, F.expr(_SQL_MICROSECOND))
 
 
 def from_micros(count: Column) -> Column:
-    """The inverse of `micros`."""
-    return F.timestamp_add("MICROSECOND", count, F.expr(_EPOCH))
+    """The time that many microseconds after the start of 1970."""
+    return F.expr(_EPOCH) + F.expr(_SQL_MICROSECOND) * count
 
 
 def to_instant(moment: Column | str) -> Column:
@@ -81,7 +84,7 @@ def during(time_column: str, session: tuple[time, time]) -> str:
     """A SQL condition: the time of day lies in `session`, ends included, whatever the weekday."""
     start, end = ((datetime.combine(date.min, edge) - datetime.min) // _MICROSECOND for edge in session)
     day = timedelta(days=1) // _MICROSECOND
-    return f"pmod(timestampdiff(MICROSECOND, {_EPOCH}, {time_column}) - {start}, {day}) <= {end - start}"
+    return f"pmod(({time_column} - {_EPOCH}) DIV {_SQL_MICROSECOND} - {start}, {day}) <= {end - start}"
 
 
 def trading_session(time_column: str) -> Column:

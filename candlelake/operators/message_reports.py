@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.functions.times import floor_time
+from candlelake.functions.times import floor_time, micros
 from candlelake.operators.messages import ARRIVAL_ORDER
 from candlelake.workspace import materialize
 
@@ -30,8 +30,8 @@ def late_ticks(
     watermarks = newest.select("batch", (F.max("newest").over(earlier) - F.lit(lateness)).alias("watermark"))
     bar_end = floor_time("event_time", bar_length) + F.lit(bar_length)
     late = batched.join(watermarks, "batch").where(bar_end <= F.col("watermark"))
-    delay = "timestampdiff(MICROSECOND, event_time, kafka_timestamp) / 1e6 AS delay_seconds"
-    return late.selectExpr(*reported, "watermark", delay)
+    delay = (micros("kafka_timestamp") - micros("event_time")) / 1e6
+    return late.select(*reported, "watermark", delay.alias("delay_seconds"))
 
 
 def last_arrivals(rows: DataFrame, count: int, *columns: str) -> DataFrame:

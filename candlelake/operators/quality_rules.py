@@ -31,7 +31,7 @@ def bronze_rules(strict: bool = False) -> list[Rule]:
     price limits read the `breaks_price_band` column of `surveillance.with_price_band`.
     """
     clocks = ("ingestion_timestamp", "data_timestamp", "timestamp")
-    stale = f"timestampadd(MINUTE, {MAX_AGE_MINUTES}, coalesce({', '.join(clocks)})) < checked_at"
+    stale = f"coalesce({', '.join(clocks)}) + INTERVAL {MAX_AGE_MINUTES} MINUTES < checked_at"
     return [
         _SYMBOL_FORMAT,
         *_bar_rules(),

@@ -129,7 +129,8 @@ def _rebalance(baskets: pd.DataFrame, max_turnover: float, min_days: int) -> pd.
     if days >= min_days and max_turnover > 0 and start @ covariance @ start > 0:
         groups = np.vstack([np.eye(len(start)), sectors, np.ones_like(start)])
         caps = np.r_[exposure * baskets["headroom"].to_numpy(), [sector_cap] * len(sectors), gross_cap]
-        best = _best_return(expected, covariance, start, groups, caps, max_turnover)
+        found = _best_return(expected, covariance, start, groups, caps, max_turnover)
+        best = max(start, found, key=expected.dot)
 
     figures = [figure for x in (best, start) for figure in (expected @ x, np.sqrt(abs(x @ covariance @ x)))]
     plan = {"trim": start / exposure, "scale": best / exposure}

@@ -125,8 +125,11 @@ def _solve_in_chunks(samples: DataFrame, chunk_symbols: int) -> DataFrame:
     names = materialize(chunks.select(*keys).distinct())
 
     def per_chunk(states: DataFrame, kernel: Callable, schema: str) -> DataFrame:
-        rows = chunks.join(states.select("portfolio_id"), "portfolio_id", "left_semi").groupBy(*keys)
-        return rows.cogroup(names.join(states, "portfolio_id").groupBy(*keys)).applyInPandas(kernel, schema)
+        rows = chunks.join(states.select("portfolio_id"), "portfolio_id", "left_semi")
+        copies = names.join(states, "portfolio_id")
+        # Renaming tells Spark that the two sides' keys, which share their origin, are different columns.
+        sides = rows.groupBy(*keys).cogroup(copies.toDF(*copies.columns).groupBy(*keys))
+        return sides.applyInPandas(kernel, schema)
 
     active = names.selectExpr("portfolio_id", "cast(array() AS array<array<double>>) AS targets").distinct()
     solved = active.limit(0)

@@ -5,13 +5,29 @@ jobs in `plans` and `streaming` with paths of your own. Where plain SQL can stat
 lies in `sql/`, in DuckDB's dialect.
 """
 
+import inspect
+import pkgutil
 import re
-from importlib import resources
+from collections.abc import Callable
+from importlib import import_module, resources
 from importlib.resources.abc import Traversable
 
+from pyspark.sql import DataFrame, SparkSession
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _sql_file(name: str) -> Traversable:
     return resources.files(__name__) / "sql" / f"{name}.sql"
 

@@ -100,7 +100,7 @@ def risk_summary(events: DataFrame, lateness: str | None = None, length: str = "
 
 def feed_health(parsed: DataFrame, lateness: str | None = None) -> DataFrame:
     """Per topic and minute of arrival: throughput, failures, delivery delay, and whether to raise alerts."""
-    delay = "if(is_sound, timestampdiff(MICROSECOND, event_time, kafka_timestamp) / 1000, null)"
+    delay = F.when(F.col("is_sound"), (times.micros("kafka_timestamp") - times.micros("event_time")) / 1000)
     aggregates = {
         "messages": F.count("*"),
         "failed": F.count_if(~F.col("is_sound")),
@@ -108,7 +108,7 @@ def feed_health(parsed: DataFrame, lateness: str | None = None) -> DataFrame:
         "avg_latency_ms": F.avg("latency_ms"),
         "max_latency_ms": F.max("latency_ms"),
     }
-    timed = parsed.withColumn("latency_ms", F.expr(delay))
+    timed = parsed.withColumn("latency_ms", delay)
     return per_window(timed, ["topic"], "1 minute", lateness, aggregates, "kafka_timestamp").selectExpr(
         "*",
         f"failed * 100 > messages * {ERROR_ALERT_PERCENT} AS error_alert",
