@@ -16,6 +16,11 @@ _STANDARD_JSON = {
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as a generator, which later filters cannot pass. Each of them would else compute it anew."""
+    return F.explode(F.array(value))
+
+
 def with_json_object(rows: DataFrame, name: str, text_column: str, schema: str) -> DataFrame:
     """Add the struct `name`, parsed from `text_column`; null unless the text is one whole JSON object."""
     # from_json ignores whatever follows the first value. A last key added behind the text exposes that.
@@ -24,8 +29,7 @@ def with_json_object(rows: DataFrame, name: str, text_column: str, schema: str)
     parsed = rows.withColumn(name, F.from_json(framed, frame, _STANDARD_JSON))
     # from_json skips over bad syntax as it does over a mistyped field, so flawed text gets a second look.
     whole = f"{name}.end AND ({name}.{_FLAWED} IS NULL OR try_parse_json({name}.{_FLAWED}) IS NOT NULL)"
-    # Filters cannot be pushed below a generator, where each would parse the text once more.
-    return parsed.withColumn(name, F.expr(f"explode(array(if({whole}, {name}.content, null)))"))
+    return parsed.withColumn(name, computed_once(F.expr(f"if({whole}, {name}.content, null)")))
 
 
 def member(field: Column, key: str) -> Column:
@@ -53,16 +57,11 @@ def is_object(field: Column) -> Column:
     return field.try_cast("struct<>").isNotNull()
 
 
-def _numeral(field: Column, number_type: str) -> Column:
-    digits = field.cast("string")
+def lenient_number(digits: Column, number_type: str = "double") -> Column:
+    """From a field declared as a string: a JSON number, or a decimal number in quotes."""
     return F.when(digits.rlike(_DECIMAL_NUMBER), digits.try_cast(number_type))
 
 
-def lenient_number(field: Column) -> Column:
-    """A JSON number, or a decimal number in quotes."""
-    return _numeral(field, "double")
-
-
-def lenient_count(field: Column) -> Column:
+def lenient_count(digits: Column) -> Column:
     """A `lenient_number` with its fraction cut off."""
-    return _numeral(field, "decimal(38, 18)").try_cast("long")
+    return lenient_number(digits, "decimal(38, 18)").try_cast("long")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from candlelake import market
-from candlelake.functions.rolling import DAILY, Series, Step, Steps, WindowSums
+from candlelake.functions.rolling import DAILY, Series, Steps, WindowSums, together
 
 # Rows per momentum horizon.
 MOMENTUM_HORIZONS = {"1m": 21, "3m": 63, "6m": 126, "12m": 252}
@@ -30,6 +30,12 @@ def momentum_scores(series: Series = DAILY) -> Steps:
     ]
 
 
+def sector_strength(series: Series = DAILY) -> Steps:
+    """`sector_relative_strength` of the 21-row return against a `sector_return` column; above 1 it leads."""
+    strength = "try_divide(1 + returns_21d, 1 + sector_return)"
+    return [*returns(series, [21]), {"sector_relative_strength": strength}]
+
+
 def volatility(series: Series = DAILY, periods: Sequence[int] = (10, 30, 60)) -> Steps:
     """`volatility_Nd`: the annualised sample deviation of the one-row returns; null below two of them."""
     sums = WindowSums(series, "return", x="returns_1d", xx="returns_1d * returns_1d")
@@ -48,10 +54,8 @@ def volatility(series: Series = DAILY, periods: Sequence[int] = (10, 30, 60)) ->
 
 def risk_scores(series: Series = DAILY) -> Steps:
     """`volatility_score` and `sharpe_ratio_60d`, which is the 63-row return over the 60-row volatility."""
-    first, *later = volatility(series, (30, 60))
     return [
-        first | returns(series, [63])[0],
-        *later,
+        *together(volatility(series, (30, 60)), returns(series, [63])),
         {
             "volatility_score": "CASE WHEN volatility_30d < 0.2 THEN 1D WHEN volatility_30d < 0.4 THEN 0.8D "
             "WHEN volatility_30d < 0.6 THEN 0.6D ELSE 0.3D END",
@@ -66,35 +70,29 @@ def max_drawdown(series: Series = DAILY, period: int = 60) -> Steps:
     A stretch of rows is summed up by its peak, its trough and its deepest fall, and adjoining stretches
     combine. Each step joins up to four of them, so the cost grows with the logarithm of the period.
     """
-    steps, lengths = [], {period} - {1}
-    while lengths:
-        steps.append({name: sql for n in sorted(lengths) for name, sql in _join_stretches(series, n).items()})
-        lengths = {part for n in lengths for part in _quarters(n)} - {1}
-    return [*reversed(steps), {f"max_drawdown_{period}d": f"{_stretch('fall', period)} - 1"}]
-
-
-def _quarters(length: int) -> list[int]:
-    return [part for index in range(4) if (part := (length + index) // 4)]
+    steps, stretch = _stretch(series, period)
+    return [*steps, {f"max_drawdown_{period}d": f"{stretch['fall']} - 1"}]
 
 
-def _stretch(measure: str, length: int) -> str:
-    if length > 1:
-        return f"_{measure}_{length}"
-    return "1D" if measure == "fall" else "close_price"
-
-
-def _join_stretches(series: Series, length: int) -> Step:
-    parts = _quarters(length)
-    peaks, troughs, falls = (
-        [series.lag(_stretch(measure, part), age) for part, age in zip(parts, accumulate(parts, initial=0))]
-        for measure in ("peak", "trough", "fall")
-    )
+def _stretch(series: Series, length: int) -> tuple[Steps, dict[str, str]]:
+    """SQL for the `peak`, `trough` and `fall` ratio of the last `length` rows, and the steps that it needs."""
+    if length == 1:
+        return [], {"peak": "close_price", "trough": "close_price", "fall": "1D"}
     # The parts run from the newest to the oldest. Those before the series' start are null and drop out.
+    sizes = [size for index in range(4) if (size := (length + index) // 4)]
+    ages = list(accumulate(sizes[:-1], initial=0))
+    needs, parts = zip(*(_stretch(series, size) for size in sizes))
+    shifted = {
+        f"_{measure}_{length}_{age}": series.lag(sql, age)
+        for part, age in zip(parts, ages)
+        for measure, sql in part.items()
+    }
+    peaks, troughs, falls = ([f"_{measure}_{length}_{age}" for age in ages] for measure in parts[0])
     across = [f"{trough} / {peak}" for index, trough in enumerate(troughs) for peak in peaks[index + 1 :]]
-    return {
-        _stretch("peak", length): f"greatest({', '.join(peaks)})",
-        _stretch("trough", length): f"least({', '.join(troughs)})",
-        _stretch("fall", length): f"least({', '.join(falls + across)})",
+    return [*together(*needs), shifted], {
+        "peak": f"greatest({', '.join(peaks)})",
+        "trough": f"least({', '.join(troughs)})",
+        "fall": f"least({', '.join(falls + across)})",
     }
 
 

@@ -20,15 +20,19 @@ _GRID = 2**16
 _NEGLIGIBLE_LOG_WEIGHT = -46
 
 
+def together(*formulas: Steps) -> Steps:
+    """One formula with the columns of all. Columns of the same name and step are computed once."""
+    levels = zip_longest(*formulas, fillvalue={})
+    return [{name: sql for step in steps for name, sql in step.items()} for steps in levels]
+
+
 def with_steps(rows: DataFrame, *formulas: Steps) -> DataFrame:
     """Add the columns of all `formulas`, except for their helpers, whose names start with an underscore."""
-    helpers = set()
-    for steps in zip_longest(*formulas, fillvalue={}):
-        columns = {name: sql for step in steps for name, sql in step.items()}
-        helpers.update(name for name in columns if name.startswith("_"))
-        redefined = [name for name in rows.columns if name in columns]
-        rows = rows.drop(*redefined).selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
-    return rows.drop(*helpers)
+    steps = together(*formulas)
+    for step in steps:
+        kept = (f"`{name}`" for name in rows.columns if name not in step)
+        rows = rows.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in step.items()))
+    return rows.drop(*(name for step in steps for name in step if name.startswith("_")))
 
 
 @dataclass(frozen=True)

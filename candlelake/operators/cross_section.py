@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlelake import market
 from candlelake.functions.performance import change_over
 from candlelake.functions.rolling import DAILY
+from candlelake.workspace import lookup_side
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -25,17 +26,11 @@ def with_market_return(bars: DataFrame, member_bars: DataFrame) -> DataFrame:
     return bars.join(F.broadcast(per_day), "trade_date", "left")
 
 
-def sector_returns(bars: DataFrame) -> DataFrame:
-    """The `sector_return` per `sector` and `trade_date`: the plain mean of the 21-bar returns."""
+def with_sector_return(bars: DataFrame) -> DataFrame:
+    """Add `sector_return`: the plain mean of the day's 21-bar returns in the bar's `sector`."""
     monthly = bars.selectExpr("sector", "trade_date", f"{change_over(DAILY, 21)} AS returns_21d")
-    return monthly.groupBy("sector", "trade_date").agg(F.avg("returns_21d").alias("sector_return"))
-
-
-def with_sector_strength(bars: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Compare each bar's `returns_21d` with its row of `sector_returns`; above 1 it leads its sector."""
-    strength = F.expr("try_divide(1 + returns_21d, 1 + sector_return)")
-    joined = bars.join(sectors, ["sector", "trade_date"], "left")
-    return joined.withColumn("sector_relative_strength", strength)
+    means = monthly.groupBy("sector", "trade_date").agg(F.avg("returns_21d").alias("sector_return"))
+    return bars.join(lookup_side(means), ["sector", "trade_date"], "left")
 
 
 def with_market_cap(rows: DataFrame, shares: DataFrame | None) -> DataFrame:
@@ -55,14 +50,11 @@ def with_market_cap(rows: DataFrame, shares: DataFrame | None) -> DataFrame:
     ).drop(*defaults)
 
 
-def index_caps(valued_bars: DataFrame) -> DataFrame:
-    """The `index_cap` per `trade_date`: the summed `market_cap` of the members that have a bar."""
-    return valued_bars.where("is_vn30").groupBy("trade_date").agg(F.sum("market_cap").alias("index_cap"))
-
-
-def with_index_weight(valued_bars: DataFrame, caps: DataFrame) -> DataFrame:
-    """Add `vn30_weight`: a member's share of its day's row of `index_caps`, and 0 for other symbols."""
-    weight = F.expr("if(is_vn30, market_cap / index_cap, 0)")
+def with_index_weight(bars: DataFrame, member_bars: DataFrame, shares: DataFrame | None) -> DataFrame:
+    """As `with_market_cap`, plus `vn30_weight`: a member's share of the day's members' caps, or else 0."""
+    if shares is not None:
+        shares = lookup_side(shares)
+    caps = with_market_cap(member_bars, shares).groupBy("trade_date").agg(F.sum("market_cap").alias("total"))
     # One row per date, however many symbols there are.
-    joined = valued_bars.join(F.broadcast(caps), "trade_date", "left")
-    return joined.withColumn("vn30_weight", weight).drop("index_cap")
+    valued = with_market_cap(bars, shares).join(F.broadcast(caps), "trade_date", "left")
+    return valued.withColumn("vn30_weight", F.expr("if(is_vn30, market_cap / total, 0)")).drop("total")

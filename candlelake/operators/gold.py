@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from candlelake import market, schemas
 from candlelake.functions import indicators, performance, times
-from candlelake.functions.rolling import DAILY, Series, Steps, with_steps
+from candlelake.functions.rolling import DAILY, Series, Steps, together, with_steps
 from candlelake.operators import cross_section
 from candlelake.operators.cleansing import row_quality
 from candlelake.operators.ordering import top_per_group
 from candlelake.operators.tick_series import TickSeries, with_steps_in_blocks
+from candlelake.workspace import lookup_side, materialize
 
-# No formula in `windowed_formulas` looks further back than the one-year return.
+# How many rows the formulas look back at most: as far as the one-year and the three-month return.
 _REACH = market.TRADING_DAYS_PER_YEAR
+_SHORT_REACH = 63
+# What gold needs of a row. All joins are done, and stored, before the windows make it five times as wide.
+_CARRIED = (
+    "symbol", "timestamp", *schemas.BAR_VALUES, "vwap", *schemas.ROW_SCORES,
+    "market_cap", "enterprise_value", "free_float_market_cap",
+)
 _CROSS_SECTIONAL = (
     "vn_index_correlation_30d", "vn30_weight", "sector_relative_strength", "beta_60d", "beta_252d",
 )
@@ -22,8 +29,15 @@ _CROSS_SECTIONAL = (
 
 def windowed_formulas(series: Series) -> list[Steps]:
     """The gold columns that follow from a limited number of the symbol's own rows."""
+    return [*_long_range_formulas(series), *_short_range_formulas(series)]
+
+
+def _long_range_formulas(series: Series) -> list[Steps]:
+    return [indicators.moving_averages(series), performance.returns(series), performance.momentum_scores(series)]
+
+
+def _short_range_formulas(series: Series) -> list[Steps]:
     return [
-        indicators.moving_averages(series),
         indicators.simple_macd(series),
         indicators.rsi(series),
         indicators.stochastic(series),
@@ -31,8 +45,6 @@ def windowed_formulas(series: Series) -> list[Steps]:
         indicators.average_true_range(series),
         indicators.relative_volume(series),
         indicators.money_flow_index(series),
-        performance.returns(series),
-        performance.momentum_scores(series),
         performance.volatility(series),
         performance.risk_scores(series),
         performance.max_drawdown(series),
@@ -42,17 +54,24 @@ def windowed_formulas(series: Series) -> list[Steps]:
 def daily_gold(silver: DataFrame, since: date | None = None, shares: DataFrame | None = None) -> DataFrame:
     """Gold rows from silver with one row per symbol and day. Rows before `since` serve only as history."""
     bars = silver.withColumn("trade_date", F.col("timestamp").cast("date"))
-    rows = with_steps(
-        cross_section.with_market_return(bars, bars.where("is_vn30")),
-        *windowed_formulas(DAILY),
+    members = bars.where("is_vn30")
+    compared = cross_section.with_sector_return(bars)
+    compared = cross_section.with_market_return(compared, members)
+    compared = cross_section.with_index_weight(compared, members, shares)
+    rows = compared.select(*_CARRIED, "trade_date", "sector_return", "market_return", "vn30_weight")
+
+    long_range = together(
+        *_long_range_formulas(DAILY),
         indicators.on_balance_volume(),
         performance.market_sensitivity(),
+        performance.sector_strength(),
     )
-    if since:
-        rows = rows.where(F.col("trade_date") >= since)
-    caps = cross_section.index_caps(cross_section.with_market_cap(bars, shares))
-    rows = cross_section.with_index_weight(cross_section.with_market_cap(rows, shares), caps)
-    return _gold_columns(cross_section.with_sector_strength(rows, cross_section.sector_returns(bars)))
+    if since is None:
+        return _gold_columns(with_steps(materialize(rows), long_range, *_short_range_formulas(DAILY)))
+    # Most of the history is out of the short windows' reach, and need not go through them.
+    too_old = [{"too_old": f"lead(trade_date, {_SHORT_REACH}) {DAILY.over()} < DATE '{since}'"}]
+    recent = with_steps(materialize(rows), long_range, too_old).where("too_old IS NOT TRUE")
+    return _gold_columns(with_steps(recent, *_short_range_formulas(DAILY)).where(F.col("trade_date") >= since))
 
 
 def intraday_gold(
@@ -69,24 +88,25 @@ def intraday_gold(
     wanted = F.col("timestamp") >= times.wall_clock(since) if since else F.lit(True)
     flow = F.expr("coalesce(signum(price_change), 0) * volume")
 
+    # The balance starts at 0 on the first row given, whatever that row's change against an older one.
+    opening = F.sum(F.when(wanted, 0).otherwise(flow)) - F.min_by(flow, "timestamp")
+    balances = lookup_side(silver.groupBy("symbol").agg(opening.alias("opening_balance")))
     current = series.with_running_totals(silver.where(wanted), {"position": F.lit(1), "flow_so_far": flow})
+    current = cross_section.with_market_cap(current.join(balances, "symbol"), shares).selectExpr(
+        *_CARRIED, "position", "opening_balance + flow_so_far AS on_balance_volume"
+    )
+
     earlier = silver.where(~wanted).select("symbol", "timestamp", *schemas.PRICES, "volume")
     context = top_per_group(earlier, ["symbol"], [F.desc("timestamp")], _REACH)
     context = context.withColumn("position", 1 - F.col("place")).drop("place")
-    rows = current.unionByName(context, allowMissingColumns=True)
-    rows = with_steps_in_blocks(rows, "position", _REACH, windowed_formulas)
 
-    # The balance starts at 0 on the first row given, whatever that row's change against an older one.
-    opening = F.sum(F.when(wanted, 0).otherwise(flow)) - F.min_by(flow, "timestamp")
-    rows = rows.join(silver.groupBy("symbol").agg(opening.alias("opening_balance")), "symbol").withColumns(
-        {
-            "on_balance_volume": F.col("opening_balance") + F.col("flow_so_far"),
-            **dict.fromkeys(_CROSS_SECTIONAL, F.lit(None).cast("double")),
-        }
-    )
-    return _gold_columns(cross_section.with_market_cap(rows, shares))
+    rows = materialize(current.unionByName(context, allowMissingColumns=True))
+    rows = with_steps_in_blocks(rows, "position", _REACH, windowed_formulas)
+    return _gold_columns(rows.withColumns(dict.fromkeys(_CROSS_SECTIONAL, F.lit(None).cast("double"))))
 
 
 def _gold_columns(rows: DataFrame) -> DataFrame:
+    day = F.col("timestamp").cast("date")
     renamed = rows.withColumnsRenamed({name: name.removesuffix("_price") for name in schemas.PRICES})
-    return renamed.withColumn("quality_score", row_quality()).selectExpr(*schemas.GOLD.names)
+    derived = {"date": day.cast("string"), "quality_score": row_quality(), **times.date_parts(day)}
+    return renamed.withColumns(derived).selectExpr(*schemas.GOLD.names)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlelake import market
 from candlelake.functions import times
 from candlelake.functions.json_fields import integer, is_object, member, number, text, with_json_object
-from candlelake.operators.messages import ENVELOPE, POSITION
+from candlelake.operators.messages import POSITION
 
 Check = Callable[[Column], Column]
 
@@ -44,7 +44,7 @@ def _object_with(required: Mapping[str, Check], optional: Mapping[str, Check]) -
     return check
 
 
-_ENVELOPE_TYPES: dict[str, Check] = {
+_ENVELOPE: dict[str, Check] = {
     "source": _is_text,
     "symbol": _is_text,
     "timestamp": _is_text,
@@ -71,7 +71,7 @@ _RISK_DATA = _object_with(
 
 
 def _with_body(messages: DataFrame) -> DataFrame:
-    return with_json_object(messages, "body", "payload", f"{ENVELOPE}, data variant")
+    return with_json_object(messages, "body", "payload", ", ".join(f"{key} variant" for key in _ENVELOPE))
 
 
 def check_envelopes(messages: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def check_envelopes(messages: DataFrame) -> DataFrame:
 
     An unknown topic gives the single error `topic`, and a payload that is no JSON object gives `json`.
     """
-    offending = (F.when(~fits(F.col(f"body.{key}")), key) for key, fits in _ENVELOPE_TYPES.items())
+    offending = (F.when(~fits(F.col(f"body.{key}")), key) for key, fits in _ENVELOPE.items())
     errors = (
         F.when(~F.col("topic").isin(*market.TOPICS), "topic")
         .when(F.col("body").isNull(), "json")
@@ -98,13 +98,12 @@ def check_strictly(messages: DataFrame) -> DataFrame:
     topic, body = F.col("topic"), F.col("body")
     on_signals, on_risks = topic == market.SIGNAL_TOPIC, topic == market.RISK_TOPIC
     symbol, message_type, data = text(body["symbol"]), text(body["message_type"]), body["data"]
-    extra_keys = F.array_except(F.json_object_keys("payload"), F.lit(list(_ENVELOPE_TYPES)))
     checks = {
         "envelope": [
-            *(fits(body[key]) for key, fits in _ENVELOPE_TYPES.items()),
+            *(fits(body[key]) for key, fits in _ENVELOPE.items()),
             times.read_time(text(body["timestamp"])).isNotNull(),
             body["sequence_id"].isNull() | _is_count(body["sequence_id"]),
-            F.size(extra_keys) == 0,
+            F.forall(F.json_object_keys("payload"), lambda key: key.isin(*_ENVELOPE)),
         ],
         "symbol": [on_risks | (topic == market.INDEX_TOPIC) | symbol.rlike(market.SYMBOL_PATTERN)],
         "type": [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.times import floor_time, micros
 from candlelake.operators.messages import ARRIVAL_ORDER
-from candlelake.workspace import materialize
+from candlelake.workspace import lookup_side, materialize
 
 
 def late_ticks(
@@ -29,7 +29,7 @@ def late_ticks(
     newest = batched.groupBy("batch").agg(F.max("event_time").alias("newest"))
     watermarks = newest.select("batch", (F.max("newest").over(earlier) - F.lit(lateness)).alias("watermark"))
     bar_end = floor_time("event_time", bar_length) + F.lit(bar_length)
-    late = batched.join(watermarks, "batch").where(bar_end <= F.col("watermark"))
+    late = batched.join(lookup_side(watermarks), "batch").where(bar_end <= F.col("watermark"))
     delay = (micros("kafka_timestamp") - micros("event_time")) / 1e6
     return late.select(*reported, "watermark", delay.alias("delay_seconds"))
 

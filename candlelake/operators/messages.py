@@ -13,9 +13,9 @@ from candlelake import market
 from candlelake.functions import json_fields, times
 from candlelake.functions.json_fields import text, with_json_object
 
-# The envelope, and what `data` holds for each kind of message. Text is declared as variant, because Spark
-# would read any other JSON value into a string field as well.
-ENVELOPE = "source variant, symbol variant, timestamp variant, message_type variant, sequence_id variant"
+# The envelope, and what `data` holds for each kind of message. Free text is declared as variant, because
+# Spark would read any other JSON value into a string field as well.
+ENVELOPE = "source variant, symbol variant, timestamp string, message_type variant, sequence_id variant"
 PRICE_DATA = (
     "open_price double, high_price double, low_price double, close_price double, volume long, value double"
 )
@@ -42,7 +42,7 @@ def parse(messages: DataFrame, topics: Sequence[str] | None = None, data_fields:
     opened = parsed.withColumns(
         {
             **{name: text(F.col(f"body.{name}")) for name in ("source", "symbol", "message_type")},
-            "event_time": times.read_time(text(F.col("body.timestamp"))),
+            "event_time": times.read_time(F.col("body.timestamp")),
             "sequence_id": json_fields.integer(F.col("body.sequence_id")),
             "data": F.col("body.data"),
         }

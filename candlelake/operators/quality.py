@@ -33,30 +33,32 @@ class Rule:
 def assess(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Judge each group of rows, or all of them as one.
 
-    Returns the `by` columns, `total_records`, a map `offences` of every rule's count, the array `results` of
-    the listed rules, `failed_rules`, and `quality_score`: the weight of the passed rules over that of the
+    Returns the `by` columns, `total_records`, the struct `offences` of every rule's count, the array `results`
+    of the listed rules, `failed_rules`, and `quality_score`: the weight of the passed rules over that of the
     listed ones. Rules are weighed as wholes, not by their rows. No rows give no results and a score of 0.
     """
     absent = sorted({name for rule in rules for name in rule.reads}.difference(rows.columns))
-    counts = ", ".join(f"'{rule.name}', count_if({rule.offence})" for rule in rules)
     counted = (
         rows.selectExpr("*", *(f"null AS {name}" for name in absent))
         .groupBy(*by)
-        .agg(F.count("*").alias("total_records"), F.expr(f"map({counts})").alias("offences"))
+        .agg(F.count("*").alias("total_records"), *(F.expr(f"count_if({r.offence}) AS {r.name}") for r in rules))
     )
-    listed = "rule -> total_records > 0 AND NOT (rule.quiet AND rule.passed)"
-    judged = counted.selectExpr("*", f"filter(array({', '.join(map(_result, rules))}), {listed}) AS results")
-    passed_weight, listed_weight = _total("if(rule.passed, rule.weight, 0)"), _total("rule.weight")
-    return judged.selectExpr(
-        "*",
-        f"{_total('int(NOT rule.passed)')} AS failed_rules",
-        f"coalesce(try_divide({passed_weight}, {listed_weight}), 0) AS quality_score",
+    results = ", ".join(f"if({_listed(rule)}, {_result(rule)}, null)" for rule in rules)
+    passed_weight = " + ".join(f"if({_fails(r)}, 0, {LEVEL_WEIGHTS[r.level]})" for r in rules if not r.quiet)
+    listed_weight = " + ".join(f"if({_listed(r)}, {LEVEL_WEIGHTS[r.level]}, 0)" for r in rules)
+    return counted.selectExpr(
+        *by,
+        "total_records",
+        f"struct({', '.join(rule.name for rule in rules)}) AS offences",
+        f"array_compact(array({results})) AS results",
+        " + ".join(f"bigint({_fails(rule)})" for rule in rules) + " AS failed_rules",
+        f"coalesce(try_divide({passed_weight or 0}, {listed_weight}), 0) AS quality_score",
     )
 
 
 def rule_results(assessed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group of `assess` and listed rule, with the group's score."""
-    return assessed.select(*by, F.inline("results"), "quality_score").drop("weight", "quiet")
+    return assessed.select(*by, F.inline("results"), "quality_score")
 
 
 def summary(assessed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -76,12 +78,19 @@ def summary(assessed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _fails(rule: Rule) -> str:
+    allowed = f"total_records * {rule.tolerance_percent} / 100" if rule.tolerance_percent else 0
+    return f"{rule.name} > {allowed}"
+
+
+def _listed(rule: Rule) -> str:
+    return _fails(rule) if rule.quiet else "total_records > 0"
+
+
 def _result(rule: Rule) -> str:
-    count = f"offences['{rule.name}']"
     return (
         f"struct('{rule.name}' AS rule_name, '{rule.kind}' AS rule_type, '{rule.level}' AS rule_level, "
-        f"{count} AS affected_records, {count} * 100 <= total_records * {rule.tolerance_percent} AS passed, "
-        f"{LEVEL_WEIGHTS[rule.level]} AS weight, {rule.quiet} AS quiet)"
+        f"{rule.name} AS affected_records, NOT {_fails(rule)} AS passed)"
     )
 
 

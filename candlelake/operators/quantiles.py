@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.workspace import materialize
+from candlelake.workspace import lookup_side, materialize
 
 
 def exact_quantiles(
@@ -31,7 +31,7 @@ def exact_quantiles(
     )
 
     values = keyed.where(F.col(column).isNotNull()).select("_group", F.col(column).alias("value"))
-    placed = values.join(groups.select("_group", "_fences"), "_group").select(
+    placed = values.join(lookup_side(groups.select("_group", "_fences")), "_group").select(
         "*", F.posexplode(F.lit([float(q) for q in quantiles.values()])).alias("slot", "q")
     )
     side = "CASE WHEN value < _fences[2 * slot] THEN -1 WHEN value > _fences[2 * slot + 1] THEN 1 ELSE 0 END"

@@ -13,6 +13,9 @@ from candlelake.operators.silver import classify
 from candlelake.workspace import materialize
 
 _FIGURES = ("expected_return", "volatility", "trimmed_return", "trimmed_volatility", "turnover")
+_MAX_STEPS = 200
+# The solver stops this close to the best annual return.
+_TOLERANCE = 1e-7
 
 
 def mean_variance_weights(
@@ -148,8 +151,8 @@ def _best_return(
 ) -> np.ndarray:
     """Maximise `expected @ x` for x >= 0 and `groups @ x <= caps`, within the risk and turnover of `start`.
 
-    This is the log-barrier method (Boyd and Vandenberghe, "Convex Optimization", chapter 11) on the exposures
-    and on bounds for their changes. Every point it visits meets all constraints.
+    This is a primal-dual interior-point method (Boyd and Vandenberghe, "Convex Optimization", 11.7) on the
+    exposures and on bounds for their changes. Every point it visits meets all constraints.
     """
     n = len(start)
     one, none = np.eye(n), np.zeros((n, n))
@@ -162,20 +165,24 @@ def _best_return(
     sold = start * min(0.5, max_turnover / 4 / start.sum())
     point = np.r_[start - sold, sold + max_turnover / 4 / n]
 
-    def cost(z: np.ndarray, sharpness: float) -> float:
-        slack = np.append(bounds - rows @ z, 1 - z @ risk @ z)
-        return -sharpness * (gain @ z) - np.log(slack).sum() if slack.min() > 0 else np.inf
-
-    for sharpness in len(bounds) * np.logspace(2, 7, 4):
-        for _ in range(50):
-            pull, room = 2 * risk @ point, 1 - point @ risk @ point
-            walls = np.vstack([rows / (bounds - rows @ point)[:, None], pull / room])
-            slope = walls.sum(axis=0) - sharpness * gain
-            step = -np.linalg.solve(walls.T @ walls + 2 * risk / room, slope)
-            if -slope @ step < 1e-2:
-                break
-            before = cost(point, sharpness)
-            while cost(point + step, sharpness) > before + 0.1 * (slope @ step):
-                step /= 2
-            point += step
+    def slack(z: np.ndarray) -> np.ndarray:
+        return np.append(bounds - rows @ z, 1 - z @ risk @ z)
+
+    room = slack(point)
+    prices, reach = np.abs(expected).max() / len(room) / room, 1.0
+    for _ in range(_MAX_STEPS):
+        gap = prices @ room
+        if gap < _TOLERANCE:
+            break
+        # Aim at a tenth of the gap after a full step, and nearer the centre after a short one.
+        aim = max(0.1, 1 - reach) * gap / len(room) / room
+        normals = np.vstack([rows, 2 * risk @ point])
+        curvature = 2 * prices[-1] * risk + (normals.T * (prices / room)) @ normals
+        step = np.linalg.solve(curvature, gain - aim @ normals)
+        repricing = aim - prices + prices / room * (normals @ step)
+        reach = 0.95 / max(0.95, (-repricing / prices).max(), (normals @ step / room).max())
+        while (slack(point + reach * step) < 0.04 * room).any():
+            reach *= 0.6
+        point, prices = point + reach * step, prices + reach * repricing
+        room = slack(point)
     return point[:n]

@@ -8,12 +8,13 @@ from candlelake.operators.cross_section import daily_returns
 from candlelake.operators.ordering import greatest_of
 from candlelake.operators.quantiles import exact_quantiles
 from candlelake.operators.silver import classify
+from candlelake.workspace import lookup_side, materialize
 
 
 def latest_holdings(positions: DataFrame) -> DataFrame:
     """The signed `worth` of each symbol in each portfolio on its latest date, `as_of`, with its `capital`."""
     latest = positions.groupBy("portfolio_id").agg(F.max("position_date").alias("position_date"))
-    lots = positions.join(latest, ["portfolio_id", "position_date"], "left_semi")
+    lots = positions.join(lookup_side(latest), ["portfolio_id", "position_date"], "left_semi")
     return lots.groupBy("portfolio_id", F.col("position_date").alias("as_of"), "symbol").agg(
         F.expr("coalesce(sum(quantity * market_price), 0) AS worth"), F.max("capital").alias("capital")
     )
@@ -69,7 +70,7 @@ def tail_risk(
 ) -> DataFrame:
     """Each portfolio's 5% value at risk and expected shortfall, had it held its latest lots on past days."""
     calendar = bars.agg(F.sort_array(F.collect_set("trade_date"))).scalar()
-    holdings = latest_holdings(positions)
+    holdings = materialize(latest_holdings(positions))
     periods = (
         holdings.select("as_of")
         .distinct()
@@ -78,7 +79,7 @@ def tail_risk(
         .selectExpr(
             "as_of",
             f"least(known_days, {scenarios}) AS scenarios",
-            f"get(calendar, greatest(known_days - {scenarios}, 0)) AS first_day",
+            f"coalesce(get(calendar, greatest(known_days - {scenarios}, 0)), as_of) AS first_day",
         )
     )
     # One row per date, however many portfolios there are.

@@ -9,6 +9,7 @@ from candlelake import market, schemas
 from candlelake.functions import prices, times
 from candlelake.operators import cleansing
 from candlelake.operators.tick_series import TickSeries
+from candlelake.workspace import lookup_side
 
 
 def classify(rows: DataFrame, listings: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def points_to_silver(
     series = series or TickSeries.measure(bronze, "data_timestamp")
     rows = series.with_previous(cleansing.clean_points(bronze), "previous_close", F.col("close_price"))
     if earlier_closes is not None:
-        rows = rows.join(earlier_closes, "symbol", "left")
+        rows = rows.join(lookup_side(earlier_closes), "symbol", "left")
         rows = rows.withColumn("previous_close", F.coalesce("previous_close", "last_close"))
     return _silver_columns(rows.withColumnRenamed("data_timestamp", "timestamp"), listings, run_time)
 

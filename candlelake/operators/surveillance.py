@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlelake import market
 from candlelake.functions.prices import differs_by_more_than
 from candlelake.functions.rolling import DAILY
+from candlelake.workspace import lookup_side
 
 
 def with_price_band(
@@ -30,7 +31,7 @@ def with_price_band(
     past = Window.partitionBy("symbol").orderBy("_day", F.isnotnull("bar"))
     last_bar = F.last("bar", True).over(past.rowsBetween(Window.unboundedPreceding, 0))
     timeline = days.unionByName(closes, allowMissingColumns=True).withColumn("last_bar", last_bar)
-    bands = timeline.where("bar IS NULL").select("symbol", "_day", "last_bar.*")
+    bands = lookup_side(timeline.where("bar IS NULL").select("symbol", "_day", "last_bar.*"))
     close = F.col("close_price")
     outside = (close > 0) & differs_by_more_than(close, F.col("reference_close"), percent)
     return dated.join(bands, ["symbol", "_day"], "left").drop("_day").withColumn("breaks_price_band", outside)

@@ -11,6 +11,7 @@ from candlelake.functions.prices import differs_by_more_than, source_rank
 from candlelake.operators.ordering import greatest_of, latest_per_key
 from candlelake.operators.silver import index_members
 from candlelake.schemas import BAR_VALUES
+from candlelake.workspace import lookup_side
 
 # How far vendors may differ on a bar, and how many bars one may lack, in percent.
 TOLERANCE_PERCENT = {"close_price": 2, "volume": 5}
@@ -22,7 +23,7 @@ DISSENT_FACTOR = 0.8
 def first_source(rows: DataFrame, per: str, priority: Sequence[str]) -> DataFrame:
     """For each value of `per`, all rows of the first source that has any. Its gaps are not filled."""
     ranked = rows.where(F.col("source").isin(*priority)).withColumn("_rank", source_rank(priority))
-    chosen = ranked.groupBy(per).agg(F.min("_rank").alias("_rank"))
+    chosen = lookup_side(ranked.groupBy(per).agg(F.min("_rank").alias("_rank")))
     return ranked.join(chosen, [per, "_rank"], "left_semi").select(*rows.columns)
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import layouts, market
+from candlelake.functions.times import date_parts
 from candlelake.layouts import Layout
 from candlelake.operators import bronze, quality
 from candlelake.operators.conformance import SchemaChange, conform, schema_change
 from candlelake.operators.quality_rules import bronze_rules
 from candlelake.sources import filesystem
 from candlelake.sources.tables import Table
-from candlelake.workspace import materialize
+from candlelake.workspace import lookup_side, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -52,11 +53,14 @@ def ingest_points(points: DataFrame, bronze_path: str, min_score: float = MIN_BA
             f"quality_score >= {min_score} AS accepted",
         )
     )
-    fresh = bronze.to_bronze(points.join(verdicts.where("accepted"), "batch_id", "left_semi"))
+    rejected = lookup_side(verdicts.where("NOT accepted").select("batch_id"))
+    fresh = points.join(rejected, "batch_id", "left_anti").withColumns(date_parts("data_timestamp"))
     if table.exists():
-        stored_ids = table.read_alongside(fresh).select("sequence_id").distinct()
-        fresh = fresh.join(stored_ids, "sequence_id", "left_anti")
-    logger.info("appended %d points to %s", table.append(table.gathered(fresh)), bronze_path)
+        stored_ids = table.read_alongside(fresh).selectExpr("sequence_id AS point_id").distinct()
+        fresh = fresh.join(stored_ids, "point_id", "left_anti")
+    # The raw JSON is as large as the rest of the row, so it is added only after the shuffle.
+    appended = table.append(bronze.to_bronze(table.gathered(fresh)))
+    logger.info("appended %d points to %s", appended, bronze_path)
 
     owners = points.selectExpr("point_id AS sequence_id", "batch_id", "0 AS stored")
     copies = table.read().selectExpr("sequence_id", "1 AS stored").unionByName(owners, True)

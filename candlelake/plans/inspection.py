@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlelake.operators import quality
 from candlelake.operators.quality_rules import invalid_symbols
@@ -41,6 +40,6 @@ def inspect_table(rows: DataFrame, rules: Sequence[quality.Rule]) -> QualityRepo
 def inspect_groups(rows: DataFrame, rules: Sequence[quality.Rule], by: Sequence[str]) -> DataFrame:
     """Judge each group as `quality.assess` does, and log every rule's offending rows, failed or not."""
     assessed = materialize(quality.assess(rows, rules, by))
-    totals = assessed.select(F.explode("offences")).groupBy("key").sum("value")
-    logger.info("offending rows per rule: %s", dict(totals.collect()))
+    totals = assessed.selectExpr(*(f"sum(offences.{rule.name}) AS {rule.name}" for rule in rules))
+    logger.info("offending rows per rule: %s", totals.first().asDict())
     return assessed

@@ -82,8 +82,7 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily bar's 21-bar return against its sector's."""
     bars = classify(_bars(spark, data_dir), load(spark, data_dir, "listings"))
-    monthly = with_steps(bars, performance.returns(periods=[21]))
-    return cross_section.with_sector_strength(monthly, cross_section.sector_returns(bars)).select(
+    return with_steps(cross_section.with_sector_return(bars), performance.sector_strength()).select(
         *_BAR, "sector", "returns_21d", "sector_return", "sector_relative_strength"
     )
 
@@ -91,8 +90,8 @@ def sector_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_cap_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily bar's market capitalisation and weight in the index."""
     bars = classify(_bars(spark, data_dir), load(spark, data_dir, "listings"))
-    valued = cross_section.with_market_cap(bars, share_counts(load(spark, data_dir, "feed_payloads")))
-    return cross_section.with_index_weight(valued, cross_section.index_caps(valued)).select(
+    shares = share_counts(load(spark, data_dir, "feed_payloads"))
+    return cross_section.with_index_weight(bars, bars.where("is_vn30"), shares).select(
         *_BAR, "market_cap", "enterprise_value", "free_float_market_cap", "vn30_weight"
     )
 

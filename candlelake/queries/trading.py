@@ -42,12 +42,12 @@ def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategy's win rate and mean return at the expiry of its signals."""
-    return outcomes.strategy_outcomes(load(spark, data_dir, "trading_signals"), *_points(spark, data_dir))
+    return outcomes.strategy_outcomes(*_signals_and_points(spark, data_dir))
 
 
 def stop_loss_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each signal, the first price that hit its stop loss or its target."""
-    return outcomes.exit_triggers(load(spark, data_dir, "trading_signals"), *_points(spark, data_dir))
+    return outcomes.exit_triggers(*_signals_and_points(spark, data_dir))
 
 
 def direction_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -70,6 +70,7 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(load(spark, data_dir, "daily_prices"))
 
 
-def _points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TickSeries]:
-    points = load(spark, data_dir, "market_points")
-    return clean_points(points), TickSeries.measure(points, "data_timestamp")
+def _signals_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, TickSeries]:
+    signals, points = load(spark, data_dir, "trading_signals"), load(spark, data_dir, "market_points")
+    traffic = points.select("symbol").union(signals.select("symbol"))
+    return signals, clean_points(points), TickSeries.measure(traffic, "data_timestamp")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from candlelake import schemas
+from candlelake.sources.tables import with_key_bucket
 
 _DAILY = schemas.LANDED["daily_prices"]
 SCHEMA = StructType(
@@ -38,10 +39,14 @@ def write_combined(bars: DataFrame, path: str) -> None:
     _as_text(bars).write.options(**_WRITE_OPTIONS).csv(path)
 
 
-def write_per_symbol(bars: DataFrame, path: str) -> None:
-    """Write one folder per symbol under a new path. Each file has all eight columns."""
-    foldered = _as_text(bars).withColumn("ticker", F.url_encode("symbol")).hint("rebalance", "ticker")
-    foldered.write.partitionBy("ticker").options(**_WRITE_OPTIONS).csv(path)
+def write_per_symbol(bars: DataFrame, path: str, shards: int = 64) -> None:
+    """Write one folder per symbol under a new path. Each file has all eight columns.
+
+    The folders are spread over `shards` parents, so that no single listing has to hold them all.
+    """
+    foldered = with_key_bucket(_as_text(bars), "symbol", shards).withColumn("ticker", F.url_encode("symbol"))
+    writer = foldered.repartition("ticker").write.partitionBy("key_bucket", "ticker")
+    writer.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake import schemas
+from candlelake.sources import filesystem
+
+# The tables that hold JSON, each with a column that spreads its rows evenly.
+_JSON_TABLES = {"market_messages": "kafka_offset", "feed_payloads": "payload_id"}
+# Spark makes no smaller input splits than this by default.
+_MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
@@ -17,7 +23,8 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema."""
-    return nan_as_null(spark.read.schema(schemas.LANDED[name]).parquet(f"{folder}/{name}.parquet"))
+    reader = spark.read.schema(schemas.LANDED[name])
+    return _prepared(reader.parquet(f"{folder}/{name}.parquet"), folder, name)
 
 
 def load_stream(
@@ -28,4 +35,14 @@ def load_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path for a folder; as a glob, the path may also name a single file.
-    return nan_as_null(reader.parquet(f"{folder}/{{{name}.parquet}}"))
+    return _prepared(reader.parquet(f"{folder}/{{{name}.parquet}}"), folder, name)
+
+
+def _prepared(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """JSON compresses so well that a table with splits for under half the cores is still worth spreading."""
+    spark = rows.sparkSession
+    if name in _JSON_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if filesystem.size(spark, f"{folder}/{name}.parquet") < cores / 2 * _MIN_SPLIT_BYTES:
+            rows = rows.repartition(cores, _JSON_TABLES[name])
+    return nan_as_null(rows)

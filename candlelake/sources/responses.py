@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.json_fields import is_object, with_json_object
+from candlelake.functions.json_fields import computed_once, with_json_object
 
 _LINEAGE = ("source", "payload_id", "request_id", "received_at")
-_HEADER = "code variant, status variant, channel variant"
+_HEADER = "code variant, status long, channel string"
 
 
 def _responses(payloads: DataFrame, source: str, endpoint: str, data_type: str) -> DataFrame:
@@ -18,15 +18,20 @@ def _responses(payloads: DataFrame, source: str, endpoint: str, data_type: str)
 
 
 def object_responses(payloads: DataFrame, source: str, endpoint: str) -> DataFrame:
-    """An endpoint's responses whose `data` is an object, with their symbol in upper case."""
-    return _responses(payloads, source, endpoint, "variant").where(is_object(F.col("data")))
+    """An endpoint's responses whose `data` is an object, with their symbol in upper case.
+
+    `data` maps keys to text, as vendors quote numbers at will. Unlike a struct, a map tells null from absent.
+    """
+    return _responses(payloads, source, endpoint, "map<string, string>")
 
 
 def list_responses(payloads: DataFrame, source: str, endpoint: str, fields: str) -> DataFrame:
-    """An endpoint's responses whose `data` is a list, as structs of `fields` or null for other elements."""
-    found = _responses(payloads, source, endpoint, "array<variant>")
-    # The generator keeps later filters from repeating the cast.
-    return found.withColumn("data", F.expr(f"explode(array(try_cast(data AS array<struct<{fields}>>)))"))
+    """An endpoint's responses whose `data` is a list, as structs of `fields`.
+
+    The elements are parsed one by one, so that one which is no object does not take the others with it.
+    """
+    elements = F.transform("data", lambda element: F.from_json(element, fields))
+    return _responses(payloads, source, endpoint, "array<string>").withColumn("data", computed_once(elements))
 
 
 def dated_items(found: DataFrame, time_of: Callable[[Column], Column], first_only: bool) -> DataFrame:
@@ -35,15 +40,9 @@ def dated_items(found: DataFrame, time_of: Callable[[Column], Column], first_onl
     With `first_only`, an element is dropped if an earlier one of the same response has its time.
     """
     entries = F.transform("data", lambda item, at: F.struct(time_of(item).alias("time"), at.alias("index")))
-    timeline = F.col("timeline")
-
-    def is_kept(entry: Column, place: Column) -> Column:
-        dated = entry["time"].isNotNull()
-        return dated & ~entry["time"].eqNullSafe(F.get(timeline, place - 1)["time"]) if first_only else dated
-
-    def with_item(entry: Column) -> Column:
-        item = F.get("data", entry["index"]).alias("item")
-        return F.struct(item, entry["time"].alias("item_time"), entry["index"].alias("item_index"))
-
-    items = F.transform(F.filter(timeline, is_kept), with_item)
-    return found.withColumn("timeline", F.sort_array(entries)).select(*_LINEAGE, "symbol", F.inline(items))
+    is_first = " AND NOT entry.time <=> get(timeline, place - 1).time" if first_only else ""
+    kept = f"filter(timeline, (entry, place) -> entry.time IS NOT NULL{is_first})"
+    item = "struct(data[entry.index] AS item, entry.time AS item_time, entry.index AS item_index)"
+    return found.withColumn("timeline", F.sort_array(entries)).selectExpr(
+        *_LINEAGE, "symbol", f"inline(transform({kept}, entry -> {item}))"
+    )

@@ -16,26 +16,27 @@ from candlelake.schemas import PRICES
 from candlelake.sources.responses import dated_items, list_responses
 
 _PRICE_KEYS = ("open", "high", "low", "close")
-_BAR_FIELDS = "open variant, high variant, low variant, close variant, volume variant, value variant"
+# A null volume is 0 while an absent one may spoil the response, and only a variant tells the two apart.
+_BAR_FIELDS = "open string, high string, low string, close string, volume variant, value string"
 
 
 def vndirect_bars(payloads: DataFrame) -> DataFrame:
     """Bars of successful VNDirect responses. A date that a response repeats stays repeated."""
-    found = list_responses(payloads, "VNDirect", "bars", f"date variant, {_BAR_FIELDS}")
+    found = list_responses(payloads, "VNDirect", "bars", f"date string, {_BAR_FIELDS}")
     usable = found.where((json_fields.text(F.col("code")) == "200") & _has_all_keys("date"))
     return _typed_bars(usable, "date", times.read_time, first_only=False)
 
 
 def ssi_bars(payloads: DataFrame) -> DataFrame:
     """Daily and intraday bars of successful SSI responses, the first of each time."""
-    found = list_responses(payloads, "SSI", "bars", f"tradingDate variant, {_BAR_FIELDS}")
-    usable = found.where(json_fields.number(F.col("status")) == 200)
+    found = list_responses(payloads, "SSI", "bars", f"tradingDate string, {_BAR_FIELDS}")
+    usable = found.where("status = 200")
     return _typed_bars(usable, "tradingDate", times.read_day_first_time, first_only=True)
 
 
 def tcbs_bars(payloads: DataFrame) -> DataFrame:
     """Bars of TCBS responses, dated in epoch seconds or text, the first of each time."""
-    found = list_responses(payloads, "TCBS", "bars", f"tradingDate variant, {_BAR_FIELDS}")
+    found = list_responses(payloads, "TCBS", "bars", f"tradingDate string, {_BAR_FIELDS}")
     usable = found.where(_has_all_keys("tradingDate"))
     return _typed_bars(usable, "tradingDate", times.read_epoch_or_time, first_only=True)
 
@@ -54,16 +55,14 @@ def _has_all_keys(date_key: str) -> Column:
 def _typed_bars(
     found: DataFrame, date_key: str, read_time: Callable[[Column], Column], first_only: bool
 ) -> DataFrame:
-    items = dated_items(found, lambda item: read_time(item[date_key].cast("string")), first_only)
+    items = dated_items(found, lambda item: read_time(item[date_key]), first_only)
     item = F.col("item")
-    bars = items.select(
-        "source",
-        "payload_id",
-        "item_index",
-        "symbol",
-        F.col("item_time").alias("bar_time"),
+    numbers = F.struct(
         *(json_fields.lenient_number(item[key]).alias(name) for key, name in zip(_PRICE_KEYS, PRICES)),
-        F.coalesce(json_fields.lenient_count(item["volume"]), F.lit(0)).alias("volume"),
+        F.zeroifnull(json_fields.lenient_count(item["volume"].cast("string"))).alias("volume"),
         json_fields.lenient_number(item["value"]).alias("value"),
     )
+    bars = items.withColumn("bar", json_fields.computed_once(numbers)).selectExpr(
+        "source", "payload_id", "item_index", "symbol", "item_time AS bar_time", "bar.*"
+    )
     return bars.dropna(subset=PRICES)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake import market
-from candlelake.functions import json_fields, times
-from candlelake.functions.json_fields import lenient_count, lenient_number, text
+from candlelake.functions import times
+from candlelake.functions.json_fields import lenient_count, lenient_number
 from candlelake.operators.ordering import latest_per_key
 from candlelake.sources.responses import dated_items, list_responses, object_responses
 
@@ -23,13 +23,13 @@ _RATIO_KEYS = {
 
 def companies(payloads: DataFrame) -> DataFrame:
     """Each symbol's name, classification and size, from its latest readable response."""
-    exchange = F.when(_field("exchange").isNull(), market.MAIN_EXCHANGE).otherwise(text(_field("exchange")))
+    stated = F.map_contains_key("data", "exchange")
     return _latest_per_symbol(
         object_responses(payloads, "TCBS", "company"),
-        text(_field("companyName")).alias("company_name"),
-        text(_field("industry")).alias("industry"),
-        text(_field("sector")).alias("sector"),
-        exchange.alias("exchange"),
+        _field("companyName").alias("company_name"),
+        _field("industry").alias("industry"),
+        _field("sector").alias("sector"),
+        F.when(stated, _field("exchange")).otherwise(market.MAIN_EXCHANGE).alias("exchange"),
         lenient_number(_field("marketCap")).alias("market_cap"),
         lenient_count(_field("sharesOutstanding")).alias("shares_outstanding"),
     )
@@ -68,7 +68,7 @@ def dividends(payloads: DataFrame) -> DataFrame:
 
 
 def _field(key: str) -> Column:
-    return json_fields.member(F.col("data"), key)
+    return F.col(f"data.{key}")
 
 
 def _read_date(value: Column) -> Column:

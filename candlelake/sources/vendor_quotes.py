@@ -24,16 +24,14 @@ _PRICE_COLUMNS = ("source", "request_id", "payload_id", "symbol", "received_at",
 def socket_ticks(payloads: DataFrame, listings: DataFrame) -> DataFrame:
     """Ticks of listed symbols from SSI's socket frames. `payloads` may be a stream."""
     frames = object_responses(payloads, "SSI", "socket")
-    trades = frames.where(json_fields.text(F.col("channel")) == "securities").withColumn(
-        "symbol", json_fields.text(json_fields.member(F.col("data"), "sym"))
-    )
+    trades = frames.where("channel = 'securities'").withColumn("symbol", F.col("data.sym"))
     ticks = _with_all_numbers(trades, _SOCKET_KEYS)
     return ticks.join(listings.select("symbol"), "symbol", "left_semi").select(*_PRICE_COLUMNS)
 
 
 def tcbs_quotes(payloads: DataFrame) -> DataFrame:
     """Price snapshots from TCBS's quote responses, in the schema of `socket_ticks`."""
-    answered = object_responses(payloads, "TCBS", "quote").where(F.to_json("data") != "{}")
+    answered = object_responses(payloads, "TCBS", "quote").where("size(data) > 0")
     return _with_all_numbers(answered, _QUOTE_KEYS).select(*_PRICE_COLUMNS)
 
 
@@ -52,13 +50,14 @@ def index_snapshots(payloads: DataFrame) -> DataFrame:
 
 def _number(column: str, key: str) -> Column:
     read = json_fields.lenient_count if column == "volume" else json_fields.lenient_number
-    return read(json_fields.member(F.col("data"), key))
+    return read(F.col(f"data.{key}"))
 
 
 def _with_all_numbers(found: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Vendors leave out zeros, so an absent key is 0. A key that holds no number spoils the response."""
-    numbers = {
-        name: F.when(json_fields.member(F.col("data"), key).isNull(), 0).otherwise(_number(name, key))
+    numbers = (
+        F.when(F.map_contains_key("data", key), _number(name, key)).otherwise(0).alias(name)
         for name, key in keys.items()
-    }
-    return found.withColumns(numbers).dropna(subset=list(keys))
+    )
+    read = found.withColumn("numbers", json_fields.computed_once(F.struct(*numbers)))
+    return read.select(*found.columns, "numbers.*").dropna(subset=list(keys))

@@ -4,6 +4,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,3 +31,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Store the narrow side of a join, and have it broadcast if its counted size allows.
+
+    Spark cannot tell how small an aggregate is until it has shuffled both sides. Beyond the limit the join
+    is shuffled after all, and adaptive execution splits its skewed keys.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

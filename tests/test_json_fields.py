@@ -49,12 +49,12 @@ def test_fields_are_read_by_their_json_type(spark):
         "[1]": (None, None, None, None, None, False),
         "{}": (None, None, None, None, None, True),
     }
-    readers = (
-        json_fields.text, json_fields.integer, json_fields.number,
-        json_fields.lenient_number, json_fields.lenient_count, json_fields.is_object,
-    )
-    rows = spark.createDataFrame([(value,) for value in expected], "value string")
+    rows = spark.createDataFrame([(v, f'{{"a": {v}, "b": {v}}}') for v in expected], "value string, json string")
+    typed, digits = F.col("body.a"), F.col("body.b")
 
-    read = rows.select("value", *(reader(F.parse_json("value")) for reader in readers)).collect()
+    read = json_fields.with_json_object(rows, "body", "json", "a variant, b string").select(
+        "value", json_fields.text(typed), json_fields.integer(typed), json_fields.number(typed),
+        json_fields.lenient_number(digits), json_fields.lenient_count(digits), json_fields.is_object(typed),
+    ).collect()
 
     assert {row[0]: row[1:] for row in read} == expected

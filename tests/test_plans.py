@@ -37,9 +37,10 @@ def test_messages_are_parsed_once_and_only_for_their_topic(landing, capsys):
     assert text.count("from_json") == 1 and "EqualTo(topic," in text
 
 
-def test_vendor_bars_need_no_shuffle(landing, capsys):
-    text = plan(vendor_bars.all_vendor_bars(landing.add("feed_payloads")), capsys)
-    assert text.count("from_json") == 3 and "Exchange" not in text
+def test_vendor_bars_need_no_shuffle(spark, small_data_dir, capsys):
+    payloads = spark.read.parquet(f"{small_data_dir}/feed_payloads.parquet")
+    text = plan(vendor_bars.all_vendor_bars(payloads), capsys)
+    assert len(re.findall(r"from_json\(.*body#", text)) == 3 and "Exchange" not in text
 
 
 def test_date_ranges_prune_partitions_and_reach_the_files(spark, landing, tmp_path, capsys):
