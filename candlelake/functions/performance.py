@@ -75,7 +75,7 @@ def max_drawdown(series: Series = DAILY, period: int = 60) -> Steps:
 
 
 def _stretch(series: Series, length: int) -> tuple[Steps, dict[str, str]]:
-    """SQL for the `peak`, `trough` and `fall` ratio of the last `length` rows, and the steps that it needs."""
+    """SQL for the `peak`, `trough` and `fall` ratio of the last `length` rows, and the steps it needs."""
     if length == 1:
         return [], {"peak": "close_price", "trough": "close_price", "fall": "1D"}
     # The parts run from the newest to the oldest. Those before the series' start are null and drop out.
@@ -114,9 +114,10 @@ def market_sensitivity(
             "_own": f"if(market_return IS NULL, null, {own})",
         },
         # Measured from the first pair, the sums stay accurate while a window holds only a few similar values.
+        # A first return above 1 is a bad print, and no better an origin than 1.
         {
-            "_x": f"_market - first(_market, true) {series.so_far}",
-            "_y": f"_own - first(_own, true) {series.so_far}",
+            "_x": f"_market - least(first(_market, true) {series.so_far}, 1)",
+            "_y": f"_own - least(first(_own, true) {series.so_far}, 1)",
         },
         *sums.steps(*beta_periods, n),
         {

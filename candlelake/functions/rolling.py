@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 Step = dict[str, str]
 Steps = list[Step]
 
-# Running totals are split into multiples of 1/_GRID, which add up exactly, and small remainders.
-_GRID = 2**16
+# A value is summed in three parts: multiples of these two units, which add up exactly, and the remainder.
+_UNITS = (2.0**20, 2.0**-16)
 # A weight below exp(-46), about 1e-20, cannot change a double.
 _NEGLIGIBLE_LOG_WEIGHT = -46
 
@@ -75,8 +75,8 @@ class WindowSums:
     """Sums over the last n rows at a cost per row that does not depend on n.
 
     Spark aggregates a sliding frame anew for every row. Here a sum is instead the difference of two running
-    totals, kept in two parts so that rounding errors do not build up along the series. All `terms` must be
-    null on the same rows; the term "n" counts the others.
+    totals, kept in parts so that neither rounding errors nor an outlier affect the rows long after. All
+    `terms` must be null on the same rows; the term "n" counts the others.
     """
 
     def __init__(self, series: Series, label: str, **terms: str):
@@ -91,11 +91,9 @@ class WindowSums:
         so_far, prefix = self._series.so_far, f"_{self._label}"
         totals = {"n": {f"{prefix}_count": f"count({next(iter(self._terms.values()))}) {so_far}"}}
         for term, value in self._terms.items():
-            coarse = f"rint(({value}) * {_GRID}D) / {_GRID}"
-            totals[term] = {
-                f"{prefix}_{term}_coarse": f"sum({coarse}) {so_far}",
-                f"{prefix}_{term}_fine": f"sum(({value}) - {coarse}) {so_far}",
-            }
+            coarse, fine = (f"rint(({value}) * {1 / unit!r}D) * {unit!r}D" for unit in _UNITS)
+            parts = {"large": coarse, "medium": f"{fine} - {coarse}", "small": f"({value}) - {fine}"}
+            totals[term] = {f"{prefix}_{term}_{size}": f"sum({sql}) {so_far}" for size, sql in parts.items()}
         sums = {
             self.name(term, rows): " + ".join(
                 f"({part} - coalesce({self._series.lag(part, rows)}, 0))" for part in parts

@@ -33,7 +33,11 @@ def windowed_formulas(series: Series) -> list[Steps]:
 
 
 def _long_range_formulas(series: Series) -> list[Steps]:
-    return [indicators.moving_averages(series), performance.returns(series), performance.momentum_scores(series)]
+    return [
+        indicators.moving_averages(series),
+        performance.returns(series),
+        performance.momentum_scores(series),
+    ]
 
 
 def _short_range_formulas(series: Series) -> list[Steps]:
@@ -71,7 +75,8 @@ def daily_gold(silver: DataFrame, since: date | None = None, shares: DataFrame |
     # Most of the history is out of the short windows' reach, and need not go through them.
     too_old = [{"too_old": f"lead(trade_date, {_SHORT_REACH}) {DAILY.over()} < DATE '{since}'"}]
     recent = with_steps(materialize(rows), long_range, too_old).where("too_old IS NOT TRUE")
-    return _gold_columns(with_steps(recent, *_short_range_formulas(DAILY)).where(F.col("trade_date") >= since))
+    complete = with_steps(recent, *_short_range_formulas(DAILY))
+    return _gold_columns(complete.where(F.col("trade_date") >= since))
 
 
 def intraday_gold(

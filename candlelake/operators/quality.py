@@ -33,16 +33,17 @@ class Rule:
 def assess(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Judge each group of rows, or all of them as one.
 
-    Returns the `by` columns, `total_records`, the struct `offences` of every rule's count, the array `results`
-    of the listed rules, `failed_rules`, and `quality_score`: the weight of the passed rules over that of the
-    listed ones. Rules are weighed as wholes, not by their rows. No rows give no results and a score of 0.
+    Returns the `by` columns and:
+        total_records: The number of rows.
+        offences: A struct with every rule's number of offending rows.
+        results: An array with the name, type, level, offending rows and verdict of each listed rule.
+        failed_rules: The number of rules that failed.
+        quality_score: The weight of the passed rules over that of the listed ones; 0 without rows.
     """
     absent = sorted({name for rule in rules for name in rule.reads}.difference(rows.columns))
-    counted = (
-        rows.selectExpr("*", *(f"null AS {name}" for name in absent))
-        .groupBy(*by)
-        .agg(F.count("*").alias("total_records"), *(F.expr(f"count_if({r.offence}) AS {r.name}") for r in rules))
-    )
+    counts = (F.expr(f"count_if({rule.offence}) AS {rule.name}") for rule in rules)
+    completed = rows.selectExpr("*", *(f"null AS {name}" for name in absent))
+    counted = completed.groupBy(*by).agg(F.count("*").alias("total_records"), *counts)
     results = ", ".join(f"if({_listed(rule)}, {_result(rule)}, null)" for rule in rules)
     passed_weight = " + ".join(f"if({_fails(r)}, 0, {LEVEL_WEIGHTS[r.level]})" for r in rules if not r.quiet)
     listed_weight = " + ".join(f"if({_listed(r)}, {LEVEL_WEIGHTS[r.level]}, 0)" for r in rules)

@@ -1,7 +1,7 @@
 """Loading landed data into the lake."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from candlelake.workspace import lookup_side, materialize
 logger = logging.getLogger(__name__)
 
 MIN_BATCH_SCORE = 0.5
+_SCHEMAS = "_schemas"
 
 
 @dataclass(frozen=True)
@@ -85,29 +86,32 @@ def ingest_risk_events(
     return _ingest_records(records, layouts.RISK_EVENTS, path, rejects_path)
 
 
-def read_evolved(spark: SparkSession, path: str) -> DataFrame:
-    """A table with every column that any of its loads had. Older rows are null in newer columns."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+def evolved_table(spark: SparkSession, path: str, layout: Layout) -> Table | None:
+    """The table at `path`, if any, with the columns added since. Older rows read as null in those."""
+    table = layout.at(spark, path)
+    if filesystem.matching(spark, path, f"{_SCHEMAS}/*.parquet"):
+        noted = spark.read.option("mergeSchema", True).parquet(f"{path}/{_SCHEMAS}")
+        return replace(table, schema=noted.schema)
+    return table if table.exists() else None
 
 
 def append_evolving(load: DataFrame, path: str, layout: Layout) -> SchemaChange:
-    """Append a load unless its schema breaks the table's evolution rules, in which case nothing changes."""
-    spark = load.sparkSession
-    # Partition columns live in folder names, which carry no type to compare.
-    stored = read_evolved(spark, path).drop(*layout.partition_by) if _has_partitions(spark, path) else None
-    offered = load.drop(*layout.partition_by)
-    change = schema_change(stored and stored.schema, offered.schema, layout.may_drop_columns)
+    """Append a load unless its schema breaks the table's evolution rules, in which case nothing changes.
+
+    Each new schema is noted in an empty file, so that no reader has to open all data files to learn it.
+    """
+    stored = evolved_table(load.sparkSession, path, layout)
+    change = schema_change(stored and stored.schema, load.schema, layout.may_drop_columns)
+    if change in (SchemaChange.CREATED, SchemaChange.COLUMNS_ADDED):
+        widened = stored.read().unionByName(load, allowMissingColumns=True) if stored else load
+        widened.limit(0).write.mode("append").parquet(f"{path}/{_SCHEMAS}")
     if change.allowed:
-        table = Table(spark, path, load.schema, layout.partition_by)
+        table = Table(load.sparkSession, path, load.schema, layout.partition_by)
         table.append(table.gathered(load))
     logger.info("load offered to %s: %s", path, change)
     return change
 
 
-def _has_partitions(spark: SparkSession, path: str) -> bool:
-    return bool(filesystem.matching(spark, path, "*=*"))
-
-
 def _ingest_records(records: DataFrame, layout: Layout, path: str, rejects_path: str) -> RecordIntake:
     checked = conform(records, layout.schema)
     table = layout.at(records.sparkSession, path)

@@ -34,8 +34,8 @@ def compact(table: Table, layout: Layout) -> int:
     arranged = rows.where(table.partition_name().isin(small))
     arranged = arranged.repartition(max(len(small), 1), *table.partition_by)
     if large:
-        ranges = rows.where(table.partition_name().isin(*large)).repartitionByRange(sum(large.values()), *order)
-        arranged = arranged.unionByName(ranges)
+        oversized = rows.where(table.partition_name().isin(*large))
+        arranged = arranged.unionByName(oversized.repartitionByRange(sum(large.values()), *order))
     table.replace_partitions(arranged.sortWithinPartitions(*order))
     logger.info("compacted %d partitions of %s", len(small) + len(large), table.path)
     return len(small) + len(large)

@@ -47,17 +47,17 @@ def forecast_volatility(bars: DataFrame, cutoff: date, model_path: str) -> Forec
     """Forecast ten-bar volatility by linear regression, measured against a line on the 30-bar volatility."""
     training, held_out = _split(volatility_examples(bars), cutoff)
     model = _fit_and_reload(LinearRegression(solver="normal", regParam=1e-3), training, model_path)
-    scored = model.transform(_vectorised(held_out.withColumn("recent", F.col("features")[0]))).selectExpr(
-        "*", "label AS realized_volatility", "greatest(prediction, 0) AS predicted_volatility"
-    )
-    line = F.expr("struct(regr_slope(label, features[0]) AS slope, regr_intercept(label, features[0]) AS base)")
-    errors = scored.withColumn("line", training.agg(line).scalar()).selectExpr(
+    scored = model.transform(_vectorised(held_out.withColumn("recent", F.col("features")[0])))
+    scored = scored.withColumn("predicted_volatility", F.expr("greatest(prediction, 0)"))
+    line = training.selectExpr("array(regr_intercept(label, features[0]), regr_slope(label, features[0]))")
+    errors = scored.withColumn("line", line.scalar()).selectExpr(
         "avg(pow(predicted_volatility - label, 2)) AS mean_squared_error",
-        "avg(pow(line.base + line.slope * recent - label, 2)) AS baseline_mean_squared_error",
+        "avg(pow(line[0] + line[1] * recent - label, 2)) AS baseline_mean_squared_error",
     )
     metrics = errors.first().asDict()
     logger.info("volatility model saved to %s: %s", model_path, metrics)
-    return Forecast(scored.select("symbol", "trade_date", "realized_volatility", "predicted_volatility"), metrics)
+    scores = scored.selectExpr("symbol", "trade_date", "label AS realized_volatility", "predicted_volatility")
+    return Forecast(scores, metrics)
 
 
 def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

@@ -43,8 +43,8 @@ def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_strict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each layer's failures and score when price bands, vendor agreement and derived values count too."""
-    points = surveillance.with_price_band(_bronze_rows(spark, data_dir), load(spark, data_dir, "daily_prices"))
-    key = ["symbol", "trade_date"]
+    prices, key = load(spark, data_dir, "daily_prices"), ["symbol", "trade_date"]
+    points = surveillance.with_price_band(_bronze_rows(spark, data_dir), prices)
     consensus = vendors.reconcile(load(spark, data_dir, "source_bars")).select(*key, "source_consensus")
     suites = {
         "bronze": (points, quality_rules.bronze_rules),

@@ -64,7 +64,7 @@ def ingest_risk_events(spark: SparkSession, data_dir: str, run_time: datetime =
     )
 
 
-def valid_points_of_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+def scan_bronze_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """One day's bronze points that their sender flagged valid; by default the latest day's."""
     points = bronze.to_bronze(load(spark, data_dir, "market_points")).where("is_valid")
     day = day or points.agg(F.max("data_timestamp").cast("date")).first()[0]
@@ -84,6 +84,16 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = RU
     )
 
 
+def scan_date_range(
+    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The clean daily bars of a date range; by default the year that the latest gold day looks back on."""
+    bars = _daily_silver(spark, data_dir)
+    last = last or refinement.latest_day(bars)
+    in_range = on_dates("timestamp", first or last - refinement.GOLD_LOOKBACK, last)
+    return bars.where(in_range).select("symbol", "trade_date", "sector", *BAR_VALUES)
+
+
 def silver_to_gold(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Store one day's gold rows, by default the latest's, from the daily bars; give their main columns."""
     bars, shares = _daily_silver(spark, data_dir), share_counts(load(spark, data_dir, "feed_payloads"))

@@ -23,12 +23,13 @@ class StreamJob:
     def status(self) -> dict:
         """Whether it runs, why it failed, and the rows taken and dropped as late in its recent batches."""
         batches, error = self.query.recentProgress, self.query.exception()
+        states = (state for batch in batches for state in batch.stateOperators)
         return {
             "active": self.query.isActive,
             "error": error and str(error),
             "last_batch": batches[-1].batchId if batches else None,
             "input_rows": sum(batch.numInputRows for batch in batches),
-            "late_rows": sum(op.numRowsDroppedByWatermark for batch in batches for op in batch.stateOperators),
+            "late_rows": sum(state.numRowsDroppedByWatermark for state in states),
         }
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +56,8 @@ def fold_rows(
     in its state for ever, whereas a batch here reads only the partitions that it touches.
     """
     table = replace(table, schema=rows.withColumn("batch_id", F.lit(0).cast("long")).schema)
-    writer = rows.writeStream.foreachBatch(lambda batch, number: fold_batch(table, batch, number, keys, merge))
-    return settings.start(writer, table)
+    fold = partial(fold_batch, table, keys=keys, merge=merge)
+    return settings.start(rows.writeStream.foreachBatch(fold), table)
 
 
 def fold_batch(

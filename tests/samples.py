@@ -34,7 +34,8 @@ class Landing:
         schema = to_arrow_schema(schemas.LANDED[name])
         exact = {field.name for field in schema if pa.types.is_decimal(field.type)}
         rows = [
-            row | {key: Decimal(f"{row[key]:.2f}") for key in exact if row.get(key) is not None} for row in rows
+            row | {key: Decimal(f"{row[key]:.2f}") for key in exact if row.get(key) is not None}
+            for row in rows
         ]
         table = Path(self.folder, f"{name}.parquet")
         table.mkdir(parents=True, exist_ok=True)

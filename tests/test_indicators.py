@@ -51,7 +51,7 @@ def test_worked_example_and_flat_series(landing):
 
 def test_window_sums_forget_an_outlier_once_it_has_left_the_window(landing):
     closes = walk(np.random.default_rng(1).normal(0, 0.001, 80), start=100)
-    closes[5] = 9_999_999.99
+    closes[4:6] = 0.01, 9_999_999.99
     closes += [closes[-1]] * 12
 
     rows = computed(

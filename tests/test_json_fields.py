@@ -49,7 +49,8 @@ def test_fields_are_read_by_their_json_type(spark):
         "[1]": (None, None, None, None, None, False),
         "{}": (None, None, None, None, None, True),
     }
-    rows = spark.createDataFrame([(v, f'{{"a": {v}, "b": {v}}}') for v in expected], "value string, json string")
+    documents = [(value, f'{{"a": {value}, "b": {value}}}') for value in expected]
+    rows = spark.createDataFrame(documents, "value string, json string")
     typed, digits = F.col("body.a"), F.col("body.b")
 
     read = json_fields.with_json_object(rows, "body", "json", "a variant, b string").select(

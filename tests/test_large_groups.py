@@ -28,9 +28,9 @@ def ticks(landing):
     """A busy symbol with bursts and pauses, a quiet one, and one with a single point."""
     random = np.random.default_rng(0)
     rows = [
-        point(symbol, at(float(second)), float(random.integers(90, 110)), value=random.choice([None, 1.5, 7.0]))
+        point(symbol, at(second), float(random.integers(90, 110)), value=random.choice([None, 1.5, 7.0]))
         for symbol, count in (("HOT", 3_000), ("LOW", 40), ("ONE", 1))
-        for second in np.cumsum(random.choice([1, 2, 3, 600], count, p=[0.33, 0.33, 0.33, 0.01]))
+        for second in np.cumsum(random.choice([1, 2, 3, 600], count, p=[0.33, 0.33, 0.33, 0.01])).tolist()
     ]
     return landing.add("market_points", rows).select("symbol", "data_timestamp", "close_price", "value")
 

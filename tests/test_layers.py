@@ -65,20 +65,29 @@ def test_incomplete_records_are_set_aside_with_their_reasons(landing, tmp_path):
 
 
 def test_loads_may_add_columns_but_drop_them_only_in_gold(spark, tmp_path):
-    def offer(layout, *columns):
+    def offer(layer, *columns):
         load = spark.range(1).selectExpr("2024 AS year", "1 AS month", "1 AS day", *columns)
-        return ingestion.append_evolving(load, str(tmp_path / str(layout.retention_days)), layout)
-
-    assert offer(layouts.BRONZE, "1 AS a") == SchemaChange.CREATED
-    assert offer(layouts.BRONZE, "2 AS a") == SchemaChange.UNCHANGED
-    assert offer(layouts.BRONZE, "3 AS a", "'x' AS b") == SchemaChange.COLUMNS_ADDED
-    assert offer(layouts.BRONZE, "4L AS a", "'x' AS b") == SchemaChange.TYPE_CHANGED
-    assert offer(layouts.BRONZE, "5 AS a") == SchemaChange.COLUMN_MISSING
-    stored = ingestion.read_evolved(spark, str(tmp_path / str(layouts.BRONZE.retention_days)))
+        return ingestion.append_evolving(load, str(tmp_path / layer), layouts.BY_NAME[layer])
+
+    assert offer("bronze", "1 AS a") == SchemaChange.CREATED
+    assert offer("bronze", "2 AS a") == SchemaChange.UNCHANGED
+    assert offer("bronze", "3 AS a", "'x' AS b") == SchemaChange.COLUMNS_ADDED
+    assert offer("bronze", "4L AS a", "'x' AS b") == SchemaChange.TYPE_CHANGED
+    assert offer("bronze", "5 AS a") == SchemaChange.COLUMN_MISSING
+    stored = ingestion.evolved_table(spark, str(tmp_path / "bronze"), layouts.BRONZE).read()
     assert values(stored, "a", "b") == [(1, None), (2, None), (3, "x")]
 
-    offer(layouts.GOLD, "1 AS a", "'x' AS b")
-    assert offer(layouts.GOLD, "2 AS a").allowed
+    offer("gold", "1 AS a", "'x' AS b")
+    assert offer("gold", "2 AS a").allowed
+
+
+def test_an_ingested_table_evolves_from_its_declared_schema(spark, landing, tmp_path):
+    points, path = landing.add("market_points", [point()]), str(tmp_path / "bronze")
+    ingestion.ingest_points(points, path)
+
+    assert ingestion.append_evolving(points, path, layouts.BRONZE) == SchemaChange.COLUMN_MISSING
+    assert ingestion.append_evolving(to_bronze(points), path, layouts.BRONZE) == SchemaChange.COLUMNS_ADDED
+    assert values(ingestion.evolved_table(spark, path, layouts.BRONZE).read(), "batch_id") == [None, 1]
 
 
 def test_cleansing_keeps_the_latest_usable_report_and_repairs_it(landing):

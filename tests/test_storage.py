@@ -94,15 +94,18 @@ def test_failed_overwrite_raises_and_leaves_a_plain_table_as_it_was(spark, tmp_p
     assert plain.read().isEmpty()
     plain.append(rows)
 
+    failing = rows.withColumn("low", F.expr("if(name = 'd', raise_error('disk full'), 0)"))
     with pytest.raises(Exception, match="disk full"):
-        plain.replace_partitions(rows.withColumn("low", F.expr("if(name = 'd', raise_error('disk full'), 0)")))
+        plain.replace_partitions(failing)
 
     assert contents(plain.read()) == ROWS
 
 
 def test_compaction_clusters_rows_into_fewer_files_and_changes_none(spark, tmp_path):
     rows = spark.range(0, 40_000, numPartitions=12).selectExpr(
-        "if(id % 3 = 0, 'HOT', string(id % 50)) AS symbol", "xxhash64(id) AS moment", "int(id % 100 = 0) AS day"
+        "if(id % 3 = 0, 'HOT', string(id % 50)) AS symbol",
+        "xxhash64(id) AS moment",
+        "int(id % 100 = 0) AS day",
     )
     plain = Table(spark, str(tmp_path / "plain"), rows.schema, ("day",))
     plain.append(rows)

@@ -44,7 +44,8 @@ def test_a_bad_first_bar_hides_a_good_repeat(landing):
         element(12, tradingDate="2/1/2024 09:15:00"),
     ]
     tcbs = [element(13, tradingDate=1704153600), element(14, tradingDate="2024-01-02T00:00:00")]
-    payloads = [response("SSI", "bars", {"status": 200, "data": ssi}), response("TCBS", "bars", {"data": tcbs})]
+    bodies = {"SSI": {"status": 200, "data": ssi}, "TCBS": {"data": tcbs}}
+    payloads = [response(source, "bars", body) for source, body in bodies.items()]
 
     found = vendor_bars.all_vendor_bars(landing.add("feed_payloads", payloads))
 
