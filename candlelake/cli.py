@@ -7,9 +7,12 @@ from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from candlelake import layouts, market, queries
-from candlelake.operators.silver import daily_silver
+from candlelake.operators import reports
+from candlelake.operators.inventory import DatedTable
+from candlelake.operators.silver import classify, daily_silver
 from candlelake.plans import ingestion, maintenance, refinement
 from candlelake.session import build_session
 from candlelake.sources.landing import load, load_stream
@@ -102,6 +105,25 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact(layout.at(spark, args.path), layout)
 
 
+def _retention(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split a lake table into the new folders `live` and `archive` under the root, without expired rows."""
+    layout = layouts.BY_NAME[args.layout]
+    rows = layout.at(spark, args.path).read()
+    table = DatedTable(args.layout, rows, F.make_date("year", "month", "day"), layout)
+    today = args.date or _now().date()
+    maintenance.apply_retention(table, today, f"{args.root}/live", f"{args.root}/archive")
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the quality of a silver table, and the latest day of a gold table."""
+    silver = layouts.SILVER.at(spark, args.silver).read()
+    reports.silver_quality(silver).show()
+    reports.busiest_symbols(silver).show()
+    day = reports.latest_gold_day(layouts.GOLD.at(spark, args.gold).read())
+    reports.market_summary(classify(day, load(spark, args.data, "listings"))).show()
+    reports.best_performers(day).show()
+
+
 def _now() -> datetime:
     return datetime.now(ZoneInfo(market.TIME_ZONE)).replace(tzinfo=None)
 
@@ -142,4 +164,10 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = add("compact", _compact, "path")
     compact.add_argument("--layout", required=True, choices=layouts.BY_NAME)
+
+    retention = add("retention", _retention, "path", "root")
+    retention.add_argument("--layout", required=True, choices=layouts.BY_NAME)
+    retention.add_argument("--date", type=date.fromisoformat, help="the run date; by default today")
+
+    add("report", _report, "data", "silver", "gold")
     return parser

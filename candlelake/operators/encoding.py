@@ -1,7 +1,7 @@
 """Messages from rows: a `topic`, a `message_key` and the JSON envelope as `payload`.
 
 The envelope carries the time of the event, not of sending, so replayed history lands in its own windows.
-Rows that lack what their message requires are left out.
+Rows that lack what their message requires are left out; other missing values are sent as JSON null.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -86,5 +86,5 @@ def _wrap(
     return rows.select(
         F.lit(topic).alias("topic"),
         (F.col("symbol") if key is None else key).alias("message_key"),
-        F.to_json(envelope).alias("payload"),
+        F.to_json(envelope, {"ignoreNullFields": "false"}).alias("payload"),
     )

@@ -16,7 +16,7 @@ def correlation_clusters(
     listings: DataFrame,
     min_correlation: float = 0.8,
     min_days: int = 60,
-    tile_size: int = 1_000,
+    tile_size: int = 500,
 ) -> DataFrame:
     """Each listed symbol's number of `links` and its cluster, named after the smallest symbol in it.
 
@@ -25,18 +25,14 @@ def correlation_clusters(
     reports only how many each of its symbols has, and the smallest symbol that it reaches within the task.
     """
 
-    def kernel(first: pd.DataFrame, second: pd.DataFrame | None) -> pd.DataFrame:
-        members = first if second is None else pd.concat([first, second])
-        moves, present = on_one_calendar(members["days"], members["move"])
-        left, right = slice(len(first)), slice(0 if second is None else len(first), None)
-        correlation, days = _correlations(moves[left], present[left], moves[right], present[right])
-        linked = np.zeros((len(members), len(members)), dtype=bool)
-        linked[left, right] = (correlation >= min_correlation) & (days >= min_days)
+    def kernel(members: pd.DataFrame, meets: np.ndarray) -> pd.DataFrame:
+        _, moves, present = on_one_calendar(members["days"], members["move"])
+        correlation, days = _correlations(moves, present.astype(float))
+        linked = np.triu(meets & (correlation >= min_correlation) & (days >= min_days))
         linked |= linked.T
-        np.fill_diagonal(linked, False)
-        found = pd.DataFrame({"symbol": members["symbol"].to_numpy(), "links": linked.sum(axis=1)})
-        found["reaches"] = _smallest_reachable(found["symbol"].to_numpy(), linked)
-        return found[found["links"] > 0]
+        symbols, links = members["symbol"].to_numpy(), linked.sum(axis=1)
+        found = {"symbol": symbols, "links": links, "reaches": symbols[_first_reachable(linked)]}
+        return pd.DataFrame(found)[links > 0]
 
     series = pack(daily_returns(bars), ["symbol"], "move").where(f"size(days) >= {min_days}")
     schema = "symbol string, links long, reaches string"
@@ -54,26 +50,21 @@ def correlation_clusters(
     )
 
 
-def _correlations(
-    a: np.ndarray, has_a: np.ndarray, b: np.ndarray, has_b: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Every row of `a` against every row of `b` on their common dates; NaN if one is constant on those."""
-    days = has_a @ has_b.T
-    sum_a, sum_b = a @ has_b.T, has_a @ b.T
+def _correlations(moves: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every two rows, the correlation on their common dates, NaN if one is constant, and their number."""
+    days, totals = present @ present.T, moves @ present.T
+    squares = days * (moves**2 @ present.T)
+    scatter = squares - totals**2
+    scatter[scatter <= 1e-12 * squares] = np.nan
+    return (days * (moves @ moves.T) - totals * totals.T) / np.sqrt(scatter * scatter.T), days
 
-    def scatter(squares: np.ndarray, total: np.ndarray) -> np.ndarray:
-        spread = days * squares - total**2
-        return np.where(spread > 1e-12 * days * squares, spread, np.nan)
 
-    spreads = scatter(a**2 @ has_b.T, sum_a) * scatter(has_a @ (b**2).T, sum_b)
-    return (days * (a @ b.T) - sum_a * sum_b) / np.sqrt(spreads), days
-
-
-def _smallest_reachable(symbols: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    smallest, unseen = symbols.copy(), linked.any(axis=1)
-    for start in np.argsort(symbols):
+def _first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of an adjacency matrix, the first row of its component."""
+    first, unseen = np.arange(len(linked)), linked.any(axis=1)
+    for start in range(len(linked)):
         frontier = [start] if unseen[start] else []
         while len(frontier):
-            smallest[frontier], unseen[frontier] = symbols[start], False
+            first[frontier], unseen[frontier] = start, False
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return smallest
+    return first

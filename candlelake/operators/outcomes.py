@@ -92,7 +92,7 @@ def _price_tree(points: DataFrame, series: TickSeries, fan_out: int) -> list[Dat
             "array_min(children.low) AS low",
             "array_max(children.high) AS high",
         )
-        levels.insert(0, parents(spans))
+        levels.insert(0, materialize(parents(spans)))
         last_node //= fan_out
     return levels
 

@@ -20,15 +20,15 @@ def pack(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     return packed.select(*keys, *(f"entries.{name}" for name in ("days", *columns)))
 
 
-def on_one_calendar(days: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Packed series, which may be null, as matrices of series by dates: the values and 1, or else 0 and 0."""
-    calendar = np.unique(np.concatenate([np.empty(0, int), *days.dropna()]))
-    matrix, present = np.zeros((2, len(days), len(calendar)))
+def on_one_calendar(days: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All dates of packed series, and two matrices of series by dates: the values or 0, and which exist."""
+    calendar = np.unique(np.concatenate([np.empty(0, int), *(own for own in days if own is not None)]))
+    matrix, present = (np.zeros((len(days), len(calendar)), kind) for kind in (float, bool))
     for row, (own_days, own_values) in enumerate(zip(days, values)):
         if own_days is not None:
             columns = np.searchsorted(calendar, own_days)
-            matrix[row, columns], present[row, columns] = own_values, 1
-    return matrix, present
+            matrix[row, columns], present[row, columns] = own_values, True
+    return calendar, matrix, present
 
 
 def apply_per_group(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
@@ -41,15 +41,16 @@ def compare_peers(
     series: DataFrame,
     listings: DataFrame,
     peer_column: str,
-    kernel: Callable[[pd.DataFrame, pd.DataFrame | None], pd.DataFrame],
+    kernel: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame],
     schema: str,
     tile_size: int,
 ) -> DataFrame:
     """Let `kernel` compare the packed series of symbols that share a value of a listings column.
 
-    A peer group is hashed into tiles of about `tile_size` symbols. The kernel is called once with every two
-    tiles, and once with each tile and None. A large group thus spreads over many tasks of bounded memory,
-    and pairs exist only inside the kernel: just its findings become rows.
+    A peer group is hashed into tiles of about `tile_size` symbols, and every tile meets itself and each other
+    tile once. The kernel gets the members of one meeting in the order of their symbols, and a symmetric
+    matrix of which two it must compare. A large group thus spreads over many tasks of bounded memory, and
+    pairs exist only inside the kernel: just its findings become rows.
     """
     peers = listings.select("symbol", F.col(peer_column).alias("peers")).dropna()
     tilings = peers.groupBy("peers").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
@@ -61,8 +62,9 @@ def compare_peers(
     )
 
     def compare(meeting: pd.DataFrame) -> pd.DataFrame:
-        in_first = meeting["tile"] == meeting["first_tile"]
-        alone = meeting["first_tile"].iat[0] == meeting["second_tile"].iat[0]
-        return kernel(meeting[in_first], None if alone else meeting[~in_first])
+        members = meeting.sort_values("symbol")
+        alone = members["first_tile"].iat[0] == members["second_tile"].iat[0]
+        sides = np.arange(len(members)) if alone else members["tile"].to_numpy()
+        return kernel(members, sides[:, None] != sides)
 
     return apply_per_group(meetings, ["peers", "first_tile", "second_tile"], compare, schema)

@@ -1,7 +1,6 @@
 """Pairs trading within industries. A pair's series is the dates on which both symbols have a bar."""
 
-from collections.abc import Iterator
-from itertools import combinations, product
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.operators.packing import compare_peers, pack
+from candlelake.operators.packing import compare_peers, on_one_calendar, pack
 
 # The 5% critical value of the Engle-Granger test for two series.
 COINTEGRATION_THRESHOLD = -3.34
@@ -17,14 +16,22 @@ COINTEGRATION_THRESHOLD = -3.34
 _NOISE = 1e-11
 
 
-class _Pair(NamedTuple):
-    symbol_a: str
-    symbol_b: str
+class _Pairs(NamedTuple):
+    """One symbol against several others, as matrices of pairs by dates.
+
+    Each row holds its pair's series from the left, as far as `present` is true, and zeros after it.
+    """
+
+    present: np.ndarray
     days: np.ndarray
     a: np.ndarray
     b: np.ndarray
 
 
+# Of some pairs, the rows that something was found for, and then one array per result column.
+_Findings = tuple[np.ndarray, ...]
+
+
 def spread_signals(
     bars: DataFrame,
     listings: DataFrame,
@@ -38,27 +45,25 @@ def spread_signals(
 
     Both are measured over the last `period` dates. `action_a` bets on the spread closing, until `exit_date`.
     """
-    columns = ["symbol_a", "symbol_b", "day", "correlation", "z_score", "exit_day"]
-
-    def kernel(first: pd.DataFrame, second: pd.DataFrame | None) -> pd.DataFrame:
-        found = []
-        for pair in _pairs(first, second, period):
-            correlation, z_score = _rolling_spread(pair, period)
-            days = pair.days[period - 1 :]
-            for at in np.flatnonzero((correlation >= min_correlation) & (np.abs(z_score) >= entry_z)):
-                exit_day = days[at + holding_days] if at + holding_days < len(days) else None
-                found.append((pair.symbol_a, pair.symbol_b, days[at], correlation[at], z_score[at], exit_day))
-        return pd.DataFrame(found, columns=columns)
-
-    schema = "symbol_a string, symbol_b string, day int, correlation double, z_score double, exit_day int"
-    return compare_peers(_log_closes(bars), listings, "industry", kernel, schema, tile_size).selectExpr(
+
+    def find(pairs: _Pairs) -> _Findings:
+        correlation, z_score = _rolling_spread(pairs, period)
+        hit = (correlation >= min_correlation) & (np.abs(z_score) >= entry_z)
+        row, start = np.nonzero(hit)
+        entry, last = start + period - 1, pairs.present.sum(axis=1)[row] - 1
+        exit_day = pairs.days[row, np.minimum(entry + holding_days, last)]
+        exit_day = np.where(entry + holding_days <= last, exit_day, np.nan)
+        return row, pairs.days[row, entry], correlation[hit], z_score[hit], exit_day
+
+    columns = ("day", "correlation", "z_score", "exit_day")
+    return _examine(bars, listings, find, columns, period, tile_size).selectExpr(
         "symbol_a",
         "symbol_b",
-        "date_from_unix_date(day) AS trade_date",
+        "date_from_unix_date(int(day)) AS trade_date",
         "correlation",
         "z_score",
         "if(z_score > 0, 'SELL', 'BUY') AS action_a",
-        "date_from_unix_date(exit_day) AS exit_date",
+        "date_from_unix_date(int(exit_day)) AS exit_date",
     )
 
 
@@ -69,37 +74,53 @@ def cointegration(
 
     The result has a row per pair, so it grows with the square of an industry's size.
     """
-    columns = ["symbol_a", "symbol_b", "observations", "hedge_ratio", "intercept", "test_statistic"]
-
-    def kernel(first: pd.DataFrame, second: pd.DataFrame | None) -> pd.DataFrame:
-        tested = [
-            (pair.symbol_a, pair.symbol_b, len(pair.days), *_engle_granger(pair.a, pair.b))
-            for pair in _pairs(first, second, min_observations)
-            if np.ptp(pair.a) > 0 and np.ptp(pair.b) > 0
-        ]
-        return pd.DataFrame(tested, columns=columns)
-
-    schema = (
-        "symbol_a string, symbol_b string, observations long, "
-        "hedge_ratio double, intercept double, test_statistic double"
+    columns = ("observations", "hedge_ratio", "intercept", "test_statistic")
+    return _examine(bars, listings, _engle_granger, columns, min_observations, tile_size).withColumns(
+        {
+            "observations": F.col("observations").cast("long"),
+            "cointegrated": F.expr(f"(test_statistic < {COINTEGRATION_THRESHOLD}) IS TRUE"),
+        }
     )
-    tests = compare_peers(_log_closes(bars), listings, "industry", kernel, schema, tile_size)
-    return tests.withColumn("cointegrated", F.expr(f"(test_statistic < {COINTEGRATION_THRESHOLD}) IS TRUE"))
-
-
-def _log_closes(bars: DataFrame) -> DataFrame:
-    return pack(bars.withColumn("log_close", F.log("close_price")), ["symbol"], "log_close")
-
 
-def _pairs(first: pd.DataFrame, second: pd.DataFrame | None, min_days: int) -> Iterator[_Pair]:
-    def members(tile: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        return zip(tile["symbol"], tile["days"], tile["log_close"])
 
-    couples = combinations(members(first), 2) if second is None else product(members(first), members(second))
-    for (symbol_a, days_a, a), (symbol_b, days_b, b) in map(sorted, couples):
-        days, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
-        if len(days) >= min_days:
-            yield _Pair(symbol_a, symbol_b, days, a[in_a], b[in_b])
+def _examine(
+    bars: DataFrame,
+    listings: DataFrame,
+    find: Callable[[_Pairs], _Findings],
+    columns: tuple[str, ...],
+    min_days: int,
+    tile_size: int,
+) -> DataFrame:
+    """What `find` reports of the pairs with enough dates: the two symbols, and `columns` as doubles."""
+
+    def kernel(members: pd.DataFrame, meets: np.ndarray) -> pd.DataFrame:
+        symbols, parts = members["symbol"].to_numpy(), []
+        for one, others, pairs in _paired(members, meets, min_days):
+            row, *found = find(pairs)
+            parts.append([symbols[np.full(len(row), one)], symbols[others[row]], *found])
+        joined = dict(zip(("symbol_a", "symbol_b", *columns), map(np.concatenate, zip(*parts))))
+        return pd.DataFrame(joined)
+
+    series = pack(bars.withColumn("log_close", F.log("close_price")), ["symbol"], "log_close")
+    schema = ", ".join(["symbol_a string", "symbol_b string", *(f"{name} double" for name in columns)])
+    return compare_peers(series, listings, "industry", kernel, schema, tile_size)
+
+
+def _paired(
+    members: pd.DataFrame, meets: np.ndarray, min_days: int
+) -> Iterator[tuple[int, np.ndarray, _Pairs]]:
+    """Each member's position, those of the later members that it meets, and their series."""
+    calendar, prices, traded = on_one_calendar(members["days"], members["log_close"])
+    for one, partners in enumerate(np.triu(meets)):
+        others = np.flatnonzero(partners)
+        others = others[(traded[others] & traded[one]).sum(axis=1) >= min_days]
+        if len(others):
+            common = traded[others] & traded[one]
+            present = np.arange(len(calendar)) < common.sum(axis=1, keepdims=True)
+            series = np.zeros((3, *present.shape))
+            for target, values in zip(series, (calendar, prices[one], prices[others])):
+                target[present] = np.broadcast_to(values, common.shape)[common]
+            yield one, others, _Pairs(present, *series)
 
 
 def _window_sums(values: np.ndarray, period: int) -> np.ndarray:
@@ -109,31 +130,42 @@ def _window_sums(values: np.ndarray, period: int) -> np.ndarray:
     return sums
 
 
-def _rolling_spread(pair: _Pair, period: int) -> tuple[np.ndarray, np.ndarray]:
+def _rolling_spread(pairs: _Pairs, period: int) -> tuple[np.ndarray, np.ndarray]:
     """Correlation and the spread's z-score per full window; NaN where a close or the spread is constant."""
-    series = np.array([pair.a, pair.b, pair.a - pair.b])
-    series -= series.mean(axis=1, keepdims=True)
-    varies = _window_sums(np.abs(np.diff(series)) > _NOISE, period - 1).all(axis=0)
-    means = _window_sums(series, period) / period
-    scatter = _window_sums(series**2, period) - period * means**2
-    scatter = np.where(varies & (scatter > 0), scatter, np.nan)
-    comoment = _window_sums(series[0] * series[1], period) - period * means[0] * means[1]
-    z_score = (series[2, period - 1 :] - means[2]) / np.sqrt(scatter[2] / (period - 1))
-    return comoment / np.sqrt(scatter[0] * scatter[1]), z_score
-
-
-def _engle_granger(a: np.ndarray, b: np.ndarray) -> tuple[float, float, float | None]:
+
+    def moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values = values - values[:, :1]
+        mean = _window_sums(values, period) / period
+        scatter = _window_sums(values**2, period) - period * mean**2
+        varies = _window_sums(np.abs(np.diff(values)) > _NOISE, period - 1) > 0
+        usable = pairs.present[:, period - 1 :] & varies & (scatter > 0)
+        return values[:, period - 1 :] - mean, np.where(usable, scatter, np.nan)
+
+    (_, of_a), (_, of_b), (deviation, of_spread) = map(moments, (pairs.a, pairs.b, pairs.a - pairs.b))
+    correlation = (of_a + of_b - of_spread) / (2 * np.sqrt(of_a * of_b))
+    return correlation, deviation / np.sqrt(of_spread / (period - 1))
+
+
+def _engle_granger(pairs: _Pairs) -> _Findings:
     """The line of `a` on `b`, and the Dickey-Fuller t-value of its residuals unless a fit is perfect."""
-    mean_a, mean_b = a.mean(), b.mean()
-    a, b = a - mean_a, b - mean_b
-    slope = (a @ b) / (b @ b)
-    residuals = a - slope * b
-    before, change = residuals[:-1], np.diff(residuals)
-    perfect = len(a) * _NOISE**2
-    statistic = None
-    if before @ before > perfect:
-        pull = (before @ change) / (before @ before)
-        errors = change - pull * before
-        if errors @ errors > perfect:
-            statistic = pull / np.sqrt((errors @ errors) / (len(a) - 2) / (before @ before))
-    return slope, mean_a - slope * mean_b, statistic
+
+    def varies(values: np.ndarray) -> np.ndarray:
+        return ((values != values[:, :1]) & pairs.present).any(axis=1)
+
+    row = np.flatnonzero(varies(pairs.a) & varies(pairs.b))
+    present, _, a, b = (matrix[row] for matrix in pairs)
+    count = present.sum(axis=1)
+
+    def squares(errors: np.ndarray) -> np.ndarray:
+        total = np.vecdot(errors, errors)
+        return np.where(total > count * _NOISE**2, total, np.nan)
+
+    mean_a, mean_b = a.sum(axis=1) / count, b.sum(axis=1) / count
+    a, b = (a - mean_a[:, None]) * present, (b - mean_b[:, None]) * present
+    slope = np.vecdot(a, b) / np.vecdot(b, b)
+    residuals = a - slope[:, None] * b
+    before, change = residuals[:, :-1] * present[:, 1:], np.diff(residuals) * present[:, 1:]
+    pull = np.vecdot(before, change) / squares(before)
+    variance = squares(change - pull[:, None] * before) / (count - 2)
+    statistic = pull / np.sqrt(variance / squares(before))
+    return row, count.astype(float), slope, mean_a - slope * mean_b, statistic

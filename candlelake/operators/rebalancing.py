@@ -121,7 +121,7 @@ def _rebalance(baskets: pd.DataFrame, max_turnover: float, min_days: int) -> pd.
     start = exposure * (np.minimum(1, sector_cap / (sectors @ exposure)) @ sectors)
     start *= gross_cap / max(start.sum(), gross_cap, np.finfo(float).tiny)
 
-    moves = on_one_calendar(baskets["days"], baskets["profit"])[0] / exposure[:, None]
+    moves = on_one_calendar(baskets["days"], baskets["profit"])[1] / exposure[:, None]
     days = moves.shape[1]
     mean = moves.sum(axis=1) / max(days, 1)
     centred = moves - mean[:, None]

@@ -1,15 +1,16 @@
 """Train a model on the time before a cut-off, save it, and score the time after from the saved copy."""
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.operators.examples import direction_examples, volatility_examples
@@ -30,29 +31,28 @@ class Forecast:
 def forecast_direction(bars: DataFrame, cutoff: date, model_path: str) -> Forecast:
     """Estimate by logistic regression the probability that each next close is higher."""
     training, held_out = _split(direction_examples(bars), cutoff)
-    model = _fit_and_reload(LogisticRegression(regParam=1e-3), training, model_path)
-    scored = model.transform(_vectorised(held_out))
-    metrics = {"area_under_roc": BinaryClassificationEvaluator().evaluate(scored)}
+    # The penalty follows the sampling noise, so that a short history leaves weak features out.
+    estimator = LogisticRegression(regParam=2 / math.sqrt(training.count()), elasticNetParam=0.5, tol=1e-5)
+    log_odds = _fit_and_reload(estimator, training, model_path)
+    scored = held_out.withColumn("probability_up", 1 / (1 + F.exp(-log_odds)))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability_up")
+    metrics = {"area_under_roc": evaluator.evaluate(scored)}
     logger.info("direction model saved to %s: %s", model_path, metrics)
-    scores = scored.select(
-        "symbol",
-        "trade_date",
-        (F.col("label") == 1).alias("went_up"),
-        vector_to_array(F.col("probability"))[1].alias("probability_up"),
-    )
+    scores = scored.selectExpr("symbol", "trade_date", "label = 1 AS went_up", "probability_up")
     return Forecast(scores, metrics)
 
 
 def forecast_volatility(bars: DataFrame, cutoff: date, model_path: str) -> Forecast:
     """Forecast ten-bar volatility by linear regression, measured against a line on the 30-bar volatility."""
     training, held_out = _split(volatility_examples(bars), cutoff)
-    model = _fit_and_reload(LinearRegression(solver="normal", regParam=1e-3), training, model_path)
-    scored = model.transform(_vectorised(held_out.withColumn("recent", F.col("features")[0])))
-    scored = scored.withColumn("predicted_volatility", F.expr("greatest(prediction, 0)"))
+    # The features overlap. A ridge penalty that fades with the sample's size keeps their weights steady.
+    estimator = LinearRegression(solver="normal", regParam=50 / training.count())
+    estimate = _fit_and_reload(estimator, training, model_path)
+    scored = held_out.withColumn("predicted_volatility", F.greatest(estimate, F.lit(0.0)))
     line = training.selectExpr("array(regr_intercept(label, features[0]), regr_slope(label, features[0]))")
     errors = scored.withColumn("line", line.scalar()).selectExpr(
         "avg(pow(predicted_volatility - label, 2)) AS mean_squared_error",
-        "avg(pow(line[0] + line[1] * recent - label, 2)) AS baseline_mean_squared_error",
+        "avg(pow(line[0] + line[1] * features[0] - label, 2)) AS baseline_mean_squared_error",
     )
     metrics = errors.first().asDict()
     logger.info("volatility model saved to %s: %s", model_path, metrics)
@@ -69,12 +69,14 @@ def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return training, stored.where(F.col("trade_date") >= cutoff)
 
 
-def _vectorised(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("features")))
-
+def _fit_and_reload(estimator: Estimator, training: DataFrame, path: str) -> Column:
+    """Fit a linear model, save it to a new `path`, and return the saved model's score of `features`.
 
-def _fit_and_reload(estimator: Estimator, training: DataFrame, path: str) -> Model:
-    """`path` must be new: a saved model is never overwritten."""
-    model = estimator.fit(_vectorised(training))
-    model.save(path)
-    return type(model).load(path)
+    Tasks finish in any order, which sways the last digits of the coefficients. Leaving those out makes
+    reruns agree exactly.
+    """
+    fitted = estimator.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    fitted.save(path)
+    model = type(fitted).load(path)
+    terms = (f"{weight:.6e}D * features[{index}]" for index, weight in enumerate(model.coefficients))
+    return F.expr(" + ".join([f"{model.intercept:.6e}D", *terms]))

@@ -39,8 +39,11 @@ def start_daily_summary(messages: DataFrame, settings: StreamSettings) -> Stream
     return sinks.fold_rows(days, table, settings, ["symbol", "trading_date"], aggregates.bar_merge())
 
 
-def start_corrected_ticks(messages: DataFrame, settings: StreamSettings) -> StreamJob:
-    """Keep one row per symbol and time: the last report to arrive, and the number of `reports`."""
+def start_corrected_ticks(messages: DataFrame, settings: StreamSettings, slot_minutes: int = 60) -> StreamJob:
+    """Keep one row per symbol and time: the last report to arrive, and the number of `reports`.
+
+    A batch rewrites the slots of the day that its ticks fall into, so shorten them as traffic grows.
+    """
     values = ("source", "close_price", "volume", "value")
     reports = topics.timed_ticks(messages).select(
         "symbol",
@@ -49,11 +52,11 @@ def start_corrected_ticks(messages: DataFrame, settings: StreamSettings) -> Stre
         F.lit(1).cast("long").alias("reports"),
         F.struct(*topics.ARRIVAL_ORDER).alias("arrival"),
         F.col("event_time").cast("date").alias("date"),
-        F.hour("event_time").alias("hour"),
+        F.expr(f"int((hour(event_time) * 60 + minute(event_time)) / {slot_minutes}) AS slot"),
     )
     merge = {name: F.max_by(name, "arrival") for name in values}
     merge |= {"reports": F.sum("reports"), "arrival": F.max("arrival")}
-    table = settings.table("silver/corrected_ticks", reports, "date", "hour")
+    table = settings.table("silver/corrected_ticks", reports, "date", "slot")
     return sinks.fold_rows(reports, table, settings, ["event_time", "symbol"], merge)
 
 

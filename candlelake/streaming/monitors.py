@@ -1,6 +1,7 @@
 """The streams that watch the feeds and raise alerts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from candlelake.functions.rolling import Series
 from candlelake.operators import messages as topics
 from candlelake.operators.ordering import top_per_group
 from candlelake.operators.vendors import TOLERANCE_PERCENT
+from candlelake.sources.tables import with_key_bucket
 from candlelake.streaming import aggregates, sinks
 from candlelake.streaming.runtime import StreamJob, StreamSettings
 
@@ -30,22 +32,25 @@ def start_volume_spikes(
     """Alert on minutes with over `multiple` times the mean volume of the symbol's `period` minutes before.
 
     Ticks are summed per minute before any shuffle, and the minutes kept in a table of their own. A batch
-    then judges the minutes it changed, and the later ones whose mean these enter.
+    judges the minutes it changed, and the later ones whose mean these enter. Live minutes are final and come
+    in order, so there the table keeps only what the batch needed, and does not grow with time.
     """
     totals = {"volume": F.sum("volume")}
     minutes = aggregates.per_window(topics.ticks(messages), ["symbol"], "1 minute", settings.lateness, totals)
-    minutes = _dated(minutes)
-    history = settings.table("monitoring/minute_volumes", minutes, "date")
-    alerts = settings.table("monitoring/volume_spikes", judge_volumes(minutes, multiple, period), "date")
+    judge = partial(judge_volumes, multiple=multiple, period=period)
+    alerts = settings.table("monitoring/volume_spikes", _dated(judge(minutes)), "date")
+    minutes = with_key_bucket(minutes, "symbol", settings.key_buckets)
+    history = settings.table("state/minute_volumes", minutes, "key_bucket")
 
-    def write(batch: DataFrame, _: int) -> None:
-        history.upsert(batch, _MINUTE)
+    def write(batch: DataFrame) -> None:
         changed = batch.groupBy("symbol").agg(F.min("window_start").alias("changed_from"))
-        known = history.read().join(changed, "symbol")
-        is_open = F.col("window_start") >= F.col("changed_from")
-        context = top_per_group(known.where(~is_open), ["symbol"], [F.desc("window_start")], period)
-        judged = judge_volumes(known.where(is_open).unionByName(context.drop("place")), multiple, period)
-        sinks.record_alerts(alerts, judged.where(is_open), _MINUTE)
+        known = history.read().join(batch, _MINUTE, "left_anti").unionByName(batch)
+        known = known.join(changed, "symbol", "left")
+        affected = F.expr("(window_start >= changed_from) IS TRUE")
+        context = top_per_group(known.where(~affected), ["symbol"], [F.desc("window_start")], period)
+        needed = known.where(affected).unionByName(context.drop("place"))
+        sinks.record_alerts(alerts, _dated(judge(needed).where(affected)), _MINUTE)
+        history.replace_partitions(needed if settings.lateness else known)
 
     return sinks.for_each_batch(minutes, alerts, settings, settings.window_mode, write)
 
@@ -84,10 +89,7 @@ def start_source_mismatches(
         "date",
     )
     alerts = settings.table("monitoring/source_mismatches", verdicts, "date")
-
-    def write(batch: DataFrame, _: int) -> None:
-        sinks.record_alerts(alerts, batch, [*_MINUTE, "other_source"])
-
+    write = partial(sinks.record_alerts, alerts, keys=[*_MINUTE, "other_source"])
     return sinks.for_each_batch(verdicts, alerts, settings, settings.window_mode, write)
 
 

@@ -1,6 +1,7 @@
 """Ways to keep a table current from a stream. After a restart Spark repeats the last batch; none minds."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -18,29 +19,22 @@ def append_rows(rows: DataFrame, table: Table, settings: StreamSettings) -> Stre
 
 
 def for_each_batch(
-    rows: DataFrame,
-    table: Table,
-    settings: StreamSettings,
-    mode: str,
-    write: Callable[[DataFrame, int], None],
+    rows: DataFrame, table: Table, settings: StreamSettings, mode: str, write: Callable[[DataFrame], None]
 ) -> StreamJob:
-    """Call `write` with each batch and its number. The batch is computed once, however often it is used."""
+    """Call `write` with each batch that has rows. The batch is computed once, however often it is used."""
 
-    def write_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+    def write_cached(batch: DataFrame, _: int) -> None:
+        with _cached(batch):
             # Counting also runs a stateful batch in full, as its state store requires.
             if batch.count():
-                write(batch, batch_id)
-        finally:
-            batch.unpersist()
+                write(batch)
 
     return settings.start(rows.writeStream.outputMode(mode).foreachBatch(write_cached), table)
 
 
 def upsert_rows(rows: DataFrame, table: Table, settings: StreamSettings, keys: Sequence[str]) -> StreamJob:
     """Keep one row per key: the latest result of a streaming aggregate."""
-    return for_each_batch(rows, table, settings, "update", lambda batch, _: table.upsert(batch, keys))
+    return for_each_batch(rows, table, settings, "update", partial(table.upsert, keys=keys))
 
 
 def fold_rows(
@@ -77,13 +71,10 @@ def fold_batch(
     if not table.exists():
         table.replace_partitions(fresh)
         return
-    fresh.persist()
-    try:
+    with _cached(fresh):
         stored = table.read_alongside(fresh)
         unseen = fresh.join(stored.where(F.col("batch_id") >= batch_id), groups, "left_anti")
         table.replace_partitions(table.gathered(merged(stored.unionByName(unseen))))
-    finally:
-        fresh.unpersist()
 
 
 def record_alerts(table: Table, verdicts: DataFrame, keys: Sequence[str]) -> None:
@@ -91,8 +82,19 @@ def record_alerts(table: Table, verdicts: DataFrame, keys: Sequence[str]) -> Non
 
     A withdrawn alert stays in the table with `is_active` false, as somebody may have acted on it.
     """
-    alerts = verdicts.where("is_active")
-    if table.exists():
+    if not table.exists():
+        table.append(verdicts.where("is_active"))
+        return
+    with _cached(verdicts):
         raised = table.read_alongside(verdicts).select(*keys)
-        alerts = alerts.unionByName(verdicts.where("NOT is_active").join(raised, list(keys), "left_semi"))
-    table.upsert(alerts, keys)
+        withdrawn = verdicts.where("NOT is_active").join(raised, list(keys), "left_semi")
+        table.upsert(verdicts.where("is_active").unionByName(withdrawn), keys)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

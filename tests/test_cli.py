@@ -7,7 +7,7 @@ from candlelake.plans.errors import NoDataError
 from tests.samples import at, point, tick, values
 
 
-def test_layers_are_built_from_dates_and_paths(spark, landing, tmp_path):
+def test_layers_are_built_from_dates_and_paths(spark, landing, tmp_path, capsys):
     landing.add("listings")
     landing.add("feed_payloads")
     data = ["--data", landing.folder]
@@ -20,7 +20,11 @@ def test_layers_are_built_from_dates_and_paths(spark, landing, tmp_path):
     main(["silver", *data, *bronze, *silver])
     main(["silver", *data, *bronze, *silver, "--date", "2024-03-05"])
     main(["gold", *data, *silver, *gold, "--date", "2024-03-05"])
+    main(["report", *data, *silver, *gold])
+    main(["retention", "--layout=bronze", f"--path={bronze[1]}", f"--root={tmp_path}", "--date=2024-03-12"])
 
+    assert "| 2024-03-05|            1|" in capsys.readouterr().out
+    assert values(spark.read.parquet(str(tmp_path / "archive")), "day") == [4, 4]
     assert len(spark.read.parquet(bronze[1]).inputFiles()) == 2
     assert values(spark.read.parquet(gold[1]), "date", "sma_5") == [("2024-03-05", 101)]
     with pytest.raises(NoDataError):

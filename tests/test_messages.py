@@ -57,7 +57,8 @@ def test_a_mistyped_field_leaves_the_others_intact(landing):
 
 
 def test_published_ticks_pass_strict_validation(spark, landing, tmp_path):
-    points = landing.add("market_points", [point(time=at(0.000001)), point(), point(volume=None)])
+    points = [point(time=at(0.000001), value=1e10), point(value=0.0), point(volume=None)]
+    points = landing.add("market_points", points)
     topics = topic_folders(spark, str(tmp_path / "topics"))
 
     assert publish(points, encoding.tick_messages, topics) == Dispatch(sent=2, unsendable=1)

@@ -33,7 +33,7 @@ def test_published_messages_read_back_as_sent(spark, data_dir, query, sql, data_
         payload = json.loads(row.payload)
         assert set(payload) == {"source", "symbol", "timestamp", "message_type", "sequence_id", "data"}
         assert payload["sequence_id"] > 0
-        assert all(payload["data"].get(key) == row[key] for key in data_keys)
+        assert all(payload["data"][key] == row[key] for key in data_keys)
 
 
 def test_json_folders_keep_every_point_and_its_raw_record(spark, data_dir):

@@ -117,6 +117,17 @@ def test_live_alerts_are_raised_when_their_minute_closes(landing, live):
     assert values(mismatches, "window_start", "base_source", "other_source") == [(at(300), "SSI", "TCBS")]
 
 
+def test_live_volume_history_does_not_grow(spark, landing, live):
+    for first in (0, 10, 20):
+        minutes = range(first, first + 10)
+        landing.add("market_messages", [tick(60 * n, volume=99 if n % 7 == 3 else n) for n in minutes])
+
+    spikes = monitors.start_volume_spikes(landing.stream(), live, period=3).finish()
+
+    assert values(spikes, "window_start", "usual_volume") == [(at(60 * n), n - 2) for n in (3, 10, 17)]
+    assert spark.read.parquet(f"{live.root}/state/minute_volumes").count() == 3 + 10
+
+
 def test_alerts_are_withdrawn_when_a_backlog_corrects_them(landing, backlog):
     landing.add("market_messages", [tick(0), tick(60, volume=99), tick(61, 110.0, source="TCBS")])
     landing.add("market_messages", [tick(1, volume=90), tick(62, 110.0)])
