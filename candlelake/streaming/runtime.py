@@ -1,8 +1,10 @@
 """How streams are run, and the handle to one that is running."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlelake.sources.tables import Table
@@ -45,12 +47,16 @@ class StreamSettings:
             late: every window is written at once and corrected as further rows arrive.
         trigger: The pause between micro-batches. With None a stream takes what is there and ends.
         key_buckets: The number of partitions of the tables that hold one current row per key.
+        state_partitions: The number of shuffle partitions of a stream, which its first run fixes for good.
+            By default it is the session's, but on a single machine no more than its cores: each partition
+            costs every batch several files, and Spark never merges them.
     """
 
     root: str
     lateness: str | None = "2 minutes"
     trigger: str | None = "10 seconds"
     key_buckets: int = 4
+    state_partitions: int | None = None
 
     @classmethod
     def for_backlog(cls, root: str) -> "StreamSettings":
@@ -71,4 +77,18 @@ class StreamSettings:
         name = table.path.removeprefix(f"{self.root}/")
         pace = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = writer.trigger(**pace).option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-        return StreamJob(writer.queryName(table.path).start(), table)
+        with _shuffle_partitions(table.spark, self.state_partitions):
+            return StreamJob(writer.queryName(table.path).start(), table)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream has no option for this; it copies the session's setting as it starts."""
+    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    usual = int(spark.conf.get(key))
+    default = min(usual, context.defaultParallelism) if context.master.startswith("local") else usual
+    spark.conf.set(key, count or default)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
