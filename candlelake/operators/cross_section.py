@@ -22,8 +22,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 def with_market_return(bars: DataFrame, member_bars: DataFrame) -> DataFrame:
     """Add `market_return`: the plain mean of the day's returns in `member_bars`, null if there are none."""
     per_day = daily_returns(member_bars).groupBy("trade_date").agg(F.avg("move").alias("market_return"))
-    # One row per date, however many symbols there are.
-    return bars.join(F.broadcast(per_day), "trade_date", "left")
+    return bars.join(lookup_side(per_day), "trade_date", "left")
 
 
 def with_sector_return(bars: DataFrame) -> DataFrame:
@@ -55,6 +54,5 @@ def with_index_weight(bars: DataFrame, member_bars: DataFrame, shares: DataFrame
     if shares is not None:
         shares = lookup_side(shares)
     caps = with_market_cap(member_bars, shares).groupBy("trade_date").agg(F.sum("market_cap").alias("total"))
-    # One row per date, however many symbols there are.
-    valued = with_market_cap(bars, shares).join(F.broadcast(caps), "trade_date", "left")
+    valued = with_market_cap(bars, shares).join(lookup_side(caps), "trade_date", "left")
     return valued.withColumn("vn30_weight", F.expr("if(is_vn30, market_cap / total, 0)")).drop("total")

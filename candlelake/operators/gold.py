@@ -17,7 +17,7 @@ from candlelake.workspace import lookup_side, materialize
 # How many rows the formulas look back at most: as far as the one-year and the three-month return.
 _REACH = market.TRADING_DAYS_PER_YEAR
 _SHORT_REACH = 63
-# What gold needs of a row. All joins are done, and stored, before the windows make it five times as wide.
+# What gold needs of a row. All joins are done before the windows make it five times as wide.
 _CARRIED = (
     "symbol", "timestamp", *schemas.BAR_VALUES, "vwap", *schemas.ROW_SCORES,
     "market_cap", "enterprise_value", "free_float_market_cap",
@@ -71,10 +71,10 @@ def daily_gold(silver: DataFrame, since: date | None = None, shares: DataFrame |
         performance.sector_strength(),
     )
     if since is None:
-        return _gold_columns(with_steps(materialize(rows), long_range, *_short_range_formulas(DAILY)))
+        return _gold_columns(with_steps(rows, long_range, *_short_range_formulas(DAILY)))
     # Most of the history is out of the short windows' reach, and need not go through them.
     too_old = [{"too_old": f"lead(trade_date, {_SHORT_REACH}) {DAILY.over()} < DATE '{since}'"}]
-    recent = with_steps(materialize(rows), long_range, too_old).where("too_old IS NOT TRUE")
+    recent = with_steps(rows, long_range, too_old).where("too_old IS NOT TRUE")
     complete = with_steps(recent, *_short_range_formulas(DAILY))
     return _gold_columns(complete.where(F.col("trade_date") >= since))
 

@@ -1,5 +1,7 @@
 """Mean-variance rebalancing of each portfolio's latest holdings, within its limits."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ from candlelake.operators.silver import classify
 from candlelake.workspace import materialize
 
 _FIGURES = ("expected_return", "volatility", "trimmed_return", "trimmed_volatility", "turnover")
+_PLAN = "portfolio_id long, basket string, " + ", ".join(f"{n} double" for n in ("trim", "scale", *_FIGURES))
 _MAX_STEPS = 200
 # The solver stops this close to the best annual return.
 _TOLERANCE = 1e-7
@@ -39,34 +42,33 @@ def mean_variance_weights(
     A portfolio of over `max_single_symbols` is traded in baskets of like symbols, which keeps its problem
     small enough for one task. All limits still hold for every single symbol.
     """
-    holdings = materialize(_with_caps(classify(latest_holdings(positions), listings), limits))
     moves = daily_returns(bars)
-    recent = f"trade_date BETWEEN date_sub(as_of, {lookback_days}) AND as_of"
 
-    is_wide = F.col("symbols") > max_single_symbols
-    past = holdings.where(is_wide).join(moves, "symbol").where(recent)
-    trends = past.groupBy("portfolio_id", "symbol").agg(F.avg("move").alias("trend"))
-    # Like symbols share a sector, a side and one of twenty grades of mean daily return.
-    alike = F.expr("to_json(struct(sector, signum(current_weight), floor(10 * tanh(500 * trend))))")
-    holdings = holdings.join(trends, ["portfolio_id", "symbol"], "left")
-    holdings = holdings.withColumn("basket", F.when(is_wide, alike).otherwise(F.col("symbol")))
+    def with_history(held: DataFrame) -> DataFrame:
+        recent = f"trade_date BETWEEN date_sub(as_of, {lookback_days}) AND as_of"
+        return held.join(moves, "symbol").where(recent)
+
+    holdings = materialize(_with_caps(classify(latest_holdings(positions), listings), limits))
+    holdings = _with_baskets(holdings, with_history, max_single_symbols)
 
     keys = ["portfolio_id", "basket"]
     invested = holdings.where("capped_weight != 0")
-    profits = invested.join(moves, "symbol").where(recent).groupBy(*keys, "trade_date").agg(
-        F.expr("sum(capped_weight * move) AS profit")
-    )
+    profit = F.expr("sum(capped_weight * move) AS profit")
+    profits = pack(with_history(invested).groupBy(*keys, "trade_date").agg(profit), keys, "profit")
     baskets = invested.groupBy(*keys, "sector", "sector_cap", "gross_cap").agg(
         F.expr("sum(abs(capped_weight)) AS exposure"),
         F.expr("min(symbol_cap / abs(capped_weight)) AS headroom"),
     )
-    plans = apply_per_group(
-        baskets.join(pack(profits, keys, "profit"), keys, "left"),
-        ["portfolio_id"],
-        lambda portfolio: _rebalance(portfolio, max_turnover, min_days),
-        f"portfolio_id long, basket string, trim double, scale double, {' double, '.join(_FIGURES)} double",
+    plans = materialize(
+        apply_per_group(
+            baskets.join(profits, keys, "left"),
+            ["portfolio_id"],
+            lambda portfolio: _rebalance(portfolio, max_turnover, min_days),
+            _PLAN,
+        )
     )
-    return holdings.join(plans, keys).selectExpr(
+    scaled = holdings.join(plans.drop(*_FIGURES), keys, "left").fillna(0, ["trim", "scale"])
+    return scaled.join(plans.select("portfolio_id", *_FIGURES).distinct(), "portfolio_id", "left").selectExpr(
         "portfolio_id",
         "as_of",
         "symbol",
@@ -74,10 +76,25 @@ def mean_variance_weights(
         "current_weight",
         "capped_weight * trim AS trimmed_weight",
         "capped_weight * scale AS weight",
-        *_FIGURES,
+        *(f"coalesce({name}, 0) AS {name}" for name in _FIGURES),
     )
 
 
+def _with_baskets(
+    holdings: DataFrame, with_history: Callable[[DataFrame], DataFrame], max_single_symbols: int
+) -> DataFrame:
+    """Add the `basket` in which a holding is traded: its symbol, unless its portfolio is too wide."""
+    single = holdings.where(F.col("symbols") <= max_single_symbols).withColumn("basket", F.col("symbol"))
+    wide = holdings.where(F.col("symbols") > max_single_symbols)
+    if wide.isEmpty():
+        return single
+    trends = with_history(wide).groupBy("portfolio_id", "symbol").agg(F.avg("move").alias("trend"))
+    # Like symbols share a sector, a side and one of twenty grades of mean daily return.
+    alike = F.expr("to_json(struct(sector, signum(current_weight), floor(10 * tanh(500 * trend))))")
+    grouped = wide.join(trends, ["portfolio_id", "symbol"], "left").withColumn("basket", alike)
+    return single.unionByName(materialize(grouped.drop("trend")))
+
+
 def _with_caps(holdings: DataFrame, limits: DataFrame) -> DataFrame:
     """Add weights and the tightest caps, as shares of the capital. Where no limit says less, a cap is 1."""
     exposure_limits = limits.where("is_active AND limit_type != 'MAX_LOSS' AND strategy_name IS NULL")
@@ -89,22 +106,22 @@ def _with_caps(holdings: DataFrame, limits: DataFrame) -> DataFrame:
         for scope in ("SYMBOL", "SECTOR", "PORTFOLIO")
     }
     own = exposure_limits.groupBy("symbol").agg(tightest.alias("own_limit"))
-    open_positions = holdings.where("worth != 0")
-    funds = open_positions.groupBy("portfolio_id").agg(
+    funds = holdings.groupBy("portfolio_id").agg(
         F.expr("if(max(capital) > 0, max(capital), sum(abs(worth))) AS funds"), F.count("*").alias("symbols")
     )
 
     def cap(*names: str) -> str:
-        return f"least(1, {', '.join(f'{name}.amount / funds, {name}.percent / 100' for name in names)})"
+        shares = ", ".join(f"try_divide({name}.amount, funds), {name}.percent / 100" for name in names)
+        return f"greatest(0, least(1, {shares}))"
 
-    limited = open_positions.join(funds, "portfolio_id").join(own, "symbol", "left").withColumns(general)
+    limited = holdings.join(funds, "portfolio_id").join(own, "symbol", "left").withColumns(general)
     return limited.selectExpr(
         "portfolio_id",
         "as_of",
         "symbol",
         "sector",
         "symbols",
-        "worth / funds AS current_weight",
+        "coalesce(try_divide(worth, funds), 0) AS current_weight",
         f"{cap('symbol_limit', 'own_limit')} AS symbol_cap",
         f"{cap('sector_limit')} AS sector_cap",
         f"{cap('portfolio_limit')} AS gross_cap",
@@ -178,6 +195,8 @@ def _best_return(
         aim = max(0.1, 1 - reach) * gap / len(room) / room
         normals = np.vstack([rows, 2 * risk @ point])
         curvature = 2 * prices[-1] * risk + (normals.T * (prices / room)) @ normals
+        # Symbols with the same returns would make the system singular.
+        curvature[np.diag_indices(2 * n)] *= 1 + 1e-13
         step = np.linalg.solve(curvature, gain - aim @ normals)
         repricing = aim - prices + prices / room * (normals @ step)
         reach = 0.95 / max(0.95, (-repricing / prices).max(), (normals @ step / room).max())

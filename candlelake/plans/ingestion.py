@@ -62,12 +62,7 @@ def ingest_points(points: DataFrame, bronze_path: str, min_score: float = MIN_BA
     # The raw JSON is as large as the rest of the row, so it is added only after the shuffle.
     appended = table.append(bronze.to_bronze(table.gathered(fresh)))
     logger.info("appended %d points to %s", appended, bronze_path)
-
-    owners = points.selectExpr("point_id AS sequence_id", "batch_id", "0 AS stored")
-    copies = table.read().selectExpr("sequence_id", "1 AS stored").unionByName(owners, True)
-    per_point = copies.groupBy("sequence_id").agg(F.max("batch_id").alias("batch_id"), F.sum("stored"))
-    written = per_point.groupBy("batch_id").agg(F.sum("sum(stored)").alias("records_written"))
-    return verdicts.join(written, "batch_id")
+    return verdicts.join(_stored_per_batch(points, table.read()), "batch_id")
 
 
 def ingest_signals(
@@ -112,6 +107,17 @@ def append_evolving(load: DataFrame, path: str, layout: Layout) -> SchemaChange:
     return change
 
 
+def _stored_per_batch(points: DataFrame, stored: DataFrame) -> DataFrame:
+    """Bronze does not keep the batch, so its rows are traced to theirs by their ids."""
+    owners = points.selectExpr("point_id AS sequence_id", "batch_id")
+    first_id = points.agg(F.min("point_id")).scalar()
+    recent = stored.select("sequence_id").where(F.col("sequence_id") >= first_id)
+    per_point = owners.unionByName(recent, allowMissingColumns=True).groupBy("sequence_id").agg(
+        F.max("batch_id").alias("batch_id"), F.count_if(F.col("batch_id").isNull()).alias("copies")
+    )
+    return per_point.groupBy("batch_id").agg(F.sum("copies").alias("records_written"))
+
+
 def _ingest_records(records: DataFrame, layout: Layout, path: str, rejects_path: str) -> RecordIntake:
     checked = conform(records, layout.schema)
     table = layout.at(records.sparkSession, path)

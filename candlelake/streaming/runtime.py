@@ -39,8 +39,8 @@ class StreamJob:
 class StreamSettings:
     """Where streams keep their tables and checkpoints, and how they treat time.
 
-    Start a stream again with the same `root` and it resumes. Do not switch one root between live input and
-    backlog, as they write windows differently.
+    Start a stream again with the same `root` and it resumes. A table and its checkpoint belong together, so
+    to start afresh, or to switch between live input and backlog, take a new root.
 
     Attributes:
         lateness: How long a window waits for stragglers before it is written for good. With None nothing is

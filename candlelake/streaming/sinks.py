@@ -1,4 +1,4 @@
-"""Ways to keep a table current from a stream. After a restart Spark repeats the last batch; none minds."""
+"""Ways to keep a table current from a stream. All of them allow for a batch repeated after a restart."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager

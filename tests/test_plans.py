@@ -65,6 +65,12 @@ def test_range_and_wildcard_matches_use_only_equi_joins(spark, small_data_dir, c
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", text)
 
 
+def test_a_join_side_is_broadcast_only_below_its_limit(spark, capsys, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 3)
+    small, large = (plan(workspace.lookup_side(spark.range(size)), capsys, "extended") for size in (3, 4))
+    assert "broadcast" in small and "broadcast" not in large
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     workspace.materialize(spark.range(1))

@@ -107,10 +107,12 @@ def test_mean_variance_is_as_good_as_a_grid_search(landing, prices):
 def test_mean_variance_keeps_every_limit(landing, prices, max_single_symbols):
     lots = [lot(1, name, (-1) ** (n % 5 == 4) * (5 + n), 80) for n, name in enumerate(SYMBOLS)]
     lots += [lot(1, "UNPRICED", 10, 80), lot(2, "FLAT", 10, 80, capital=None), lot(3, "S01", 10, 20)]
+    lots += [lot(4, "S01", None, capital=None), lot(5, "BANNED")]
     listings = landing.add("listings", [listing(name, sector=f"sector {name[1]}") for name in SYMBOLS[:60]])
     limits = [
         limit(1, "SYMBOL", 5), limit(2, "SYMBOL", None, 1_000, symbol="S50"), limit(3, "SECTOR", 20),
         limit(4, "PORTFOLIO", 90), limit(5, "PORTFOLIO", 1, is_active=False),
+        limit(6, "SYMBOL", 0, symbol="BANNED"),
     ]
 
     plans = rebalancing.mean_variance_weights(
@@ -127,6 +129,7 @@ def test_mean_variance_keeps_every_limit(landing, prices, max_single_symbols):
     assert (plan.volatility <= plan.trimmed_volatility).all()
     assert (plan.expected_return > plan.trimmed_return).all()
     assert list(idle.weight) == list(idle.trimmed_weight)
+    assert list(idle.sort_values("portfolio_id").weight) == pytest.approx([0.05, 0.01, 0, 0])
 
 
 def test_mean_variance_improves_the_sample_portfolios(spark, data_dir):

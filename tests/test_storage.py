@@ -101,6 +101,16 @@ def test_failed_overwrite_raises_and_leaves_a_plain_table_as_it_was(spark, tmp_p
     assert contents(plain.read()) == ROWS
 
 
+def test_compaction_of_a_revisioned_table_is_one_more_revision(spark, table):
+    table.append(spark.createDataFrame(ROWS * 3, SCHEMA).repartition(3))
+    before = contents(table.read())
+
+    assert maintenance.compact(table, replace(layouts.SILVER, cluster_by=("name",))) == 3
+
+    assert contents(table.read()) == before and len(table.read().inputFiles()) == 3
+    assert table.revisions() == [0, 1, 2]
+
+
 def test_compaction_clusters_rows_into_fewer_files_and_changes_none(spark, tmp_path):
     rows = spark.range(0, 40_000, numPartitions=12).selectExpr(
         "if(id % 3 = 0, 'HOT', string(id % 50)) AS symbol",
