@@ -10,6 +10,9 @@ from candlelake.operators.quantiles import exact_quantiles
 from candlelake.operators.silver import classify
 from candlelake.workspace import lookup_side, materialize
 
+# The severity of a breach, by the multiple of its threshold that it exceeds.
+_SEVERITY = (("CRITICAL", 2), ("HIGH", 1.5), ("MEDIUM", 1.25))
+
 
 def latest_holdings(positions: DataFrame) -> DataFrame:
     """The signed `worth` of each symbol in each portfolio on its latest date, `as_of`, with its `capital`."""
@@ -51,6 +54,28 @@ def limit_breaches(positions: DataFrame, limits: DataFrame, listings: DataFrame)
     return breaches.withColumn("breach_magnitude", F.expr("current_value - threshold_value"))
 
 
+def breach_events(breaches: DataFrame, limits: DataFrame) -> DataFrame:
+    """Breaches as open risk records, timed at the day's close, ready to be ingested or published."""
+    grades = " ".join(f"WHEN current_value > {m} * threshold_value THEN '{name}'" for name, m in _SEVERITY)
+    terms = limits.select("limit_id", "position_type", "symbol", "strategy_name")
+    return breaches.join(terms, "limit_id").selectExpr(
+        "concat_ws('/', 'limit', limit_id, portfolio_id, position_date, scope) AS event_id",
+        f"position_date || ' {market.AFTERNOON_SESSION[1]}' AS event_time",
+        "if(limit_type = 'MAX_LOSS', 'DRAWDOWN_ALERT', 'POSITION_LIMIT_BREACH') AS event_type",
+        f"CASE {grades} ELSE 'LOW' END AS severity",
+        "if(position_type = 'SYMBOL', scope, symbol) AS symbol",
+        "string(portfolio_id) AS portfolio",
+        "strategy_name AS strategy",
+        "limit_type AS risk_metric",
+        "current_value",
+        "threshold_value",
+        "breach_magnitude",
+        "true AS action_required",
+        "'Limit ' || limit_id || ' exceeded by ' || scope AS description",
+        "false AS is_resolved",
+    )
+
+
 def value_at_risk(positions: DataFrame, lookback_days: int = 252) -> DataFrame:
     """Per strategy and recent day: the exact 5% and 1% quantiles, mean and deviation of the lots' profit."""
     start = F.date_sub(greatest_of(positions, "position_date"), lookback_days)

@@ -13,6 +13,11 @@ def limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.limit_breaches(_positions(spark, data_dir), limits, listings)
 
 
+def limit_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limit breaches as risk records, graded by their size."""
+    return risk.breach_events(limit_breaches(spark, data_dir), load(spark, data_dir, "position_limits"))
+
+
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5% and 1% value at risk, mean and deviation of profit per strategy and day."""
     return risk.value_at_risk(_positions(spark, data_dir))

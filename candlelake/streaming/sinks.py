@@ -7,9 +7,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.sources.tables import Table
 from candlelake.streaming.runtime import StreamJob, StreamSettings
+from candlelake.workspace import new_folder
 
 
 def append_rows(rows: DataFrame, table: Table, settings: StreamSettings) -> StreamJob:
@@ -18,6 +20,12 @@ def append_rows(rows: DataFrame, table: Table, settings: StreamSettings) -> Stre
     return settings.start(writer.option("path", table.path), table)
 
 
+def print_rows(rows: DataFrame, count: int = 10) -> StreamingQuery:
+    """Print the first rows of every batch, to watch a stream while developing it."""
+    options = {"numRows": count, "checkpointLocation": new_folder(rows.sparkSession, "console")}
+    return rows.writeStream.format("console").outputMode("update").options(**options).start()
+
+
 def for_each_batch(
     rows: DataFrame, table: Table, settings: StreamSettings, mode: str, write: Callable[[DataFrame], None]
 ) -> StreamJob:

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, far from the exchange's: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

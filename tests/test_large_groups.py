@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from candlelake.functions import indicators, performance
@@ -13,6 +14,7 @@ from candlelake.operators.components import component_roots
 from candlelake.operators.ordering import number_rows
 from candlelake.operators.quantiles import exact_quantiles
 from candlelake.operators.tick_series import TickSeries, with_steps_in_blocks
+from candlelake.sources.tables import Table
 from tests.comparison import assert_same_rows
 from tests.samples import at, point, values
 
@@ -89,6 +91,23 @@ def test_rows_are_numbered_in_order_without_gaps(spark):
     assert numbered.key.is_monotonic_increasing and numbered.id.is_unique
 
 
+def test_numbers_and_write_counts_survive_failing_tasks(spark, tmp_path):
+    def fail_halfway_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("task lost")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_halfway_once, rows.schema)
+
+    numbered = number_rows(flaky(spark.range(0, 50_000, numPartitions=2)), ["id"], "number")
+    table = Table(spark, str(tmp_path / "numbered"), numbered.schema)
+
+    assert table.append(flaky(numbered)) == 50_000
+    assert values(table.read(), "id", "number") == [(n, n + 1) for n in range(50_000)]
+
+
 @pytest.mark.parametrize("accuracy", [10, 10_000])
 def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     random = np.random.default_rng(5)

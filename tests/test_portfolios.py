@@ -7,10 +7,11 @@ import pytest
 from candlelake.operators import rebalancing, risk, risk_parity
 from candlelake.operators.cleansing import clean_bars
 from candlelake.operators.cross_section import daily_returns
+from candlelake.plans.ingestion import ingest_risk_events
 from candlelake.queries import duckdb_sql, portfolios
 from candlelake.sources.landing import load
 from tests.comparison import assert_matches_sql
-from tests.samples import bars, listing, lot, values, walk
+from tests.samples import RUN_TIME, bars, listing, lot, values, walk
 
 SYMBOLS = [f"S{number:02}" for number in range(90)]
 
@@ -154,6 +155,12 @@ def test_limits_match_by_wildcard_and_equality_is_no_breach(landing):
     ]
 
 
+def test_breaches_become_complete_risk_records(spark, data_dir, tmp_path):
+    events = portfolios.limit_risk_events(spark, data_dir)
+    intake = ingest_risk_events(events, str(tmp_path / "table"), str(tmp_path / "rejects"), RUN_TIME)
+    assert intake.rejected == 0 and intake.accepted == events.select("event_id").distinct().count() > 0
+
+
 def test_tail_risk_covers_portfolios_without_returns_or_scenarios(landing, prices):
     lots = [
         lot(1, "S01"), lot(1, "S01"), lot(1, "S02", -70), lot(1, "S03", None), lot(1, "S04", number=1),

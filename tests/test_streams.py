@@ -11,7 +11,7 @@ import pytest
 from candlelake.operators import message_reports, messages
 from candlelake.queries import duckdb_sql
 from candlelake.sources.tables import Table
-from candlelake.streaming import consumers, layers, monitors
+from candlelake.streaming import consumers, layers, monitors, sinks
 from candlelake.streaming.runtime import StreamSettings
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import at, message, tick, values
@@ -149,6 +149,25 @@ def test_failed_messages_become_dead_letters(spark, landing, backlog):
     assert values(letters, *messages.POSITION) == [tuple(broken[name] for name in messages.POSITION)]
 
 
+def test_a_stream_can_be_watched_on_the_console(landing):
+    landing.add("market_messages", [tick(0), message("ping")])
+    query = sinks.print_rows(messages.ticks(landing.stream()))
+    query.processAllAvailable()
+    query.stop()
+    assert sum(batch.sink.numOutputRows for batch in query.recentProgress) == 1
+
+
+def test_state_partitions_apply_to_the_stream_and_not_to_the_session(spark, landing, backlog):
+    landing.add("market_messages", [tick(0)])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+
+    job = consumers.start_latest_prices(landing.stream(), replace(backlog, state_partitions=3))
+    job.finish()
+
+    assert job.query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_all_streams_resume_after_being_stopped(landing, backlog):
     landing.add("market_messages", [tick(0), tick(61)])
     for job in layers.start_all(landing.stream(), replace(backlog, trigger="1 second")).values():
