@@ -7,20 +7,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from candlelake import schemas
-
 _SPARK_TYPES = {
     "VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz",
 }
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, with their types as Spark names them, and the rows of SQL over the landed tables."""
+    """The columns, with their types as Spark names them, and the rows of SQL over a folder's tables."""
     with duckdb.connect() as connection:
-        for name in schemas.LANDED:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
