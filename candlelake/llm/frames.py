@@ -1,0 +1,96 @@
+"""DataFrame steps that the operators share: row identity, stored intermediates and joins on hot keys."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candlelake.workspace import new_folder
+
+# A key with fewer rows is never worth splitting.
+_LEAST_SHARE = 100
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def document_key() -> Column:
+    """What tells documents apart and orders them, also where ids are null or used twice. Never null."""
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `rows` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, which frees their shuffle files.
+
+    Unlike a checkpoint the table is compressed, is read by column and has a size that the planner knows.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def look_up(rows: DataFrame, key: Column, lookup: DataFrame, name: str, how: str = "left") -> DataFrame:
+    """Add the column `name` to `rows`: the `value` that the stored `lookup` has for their `key`.
+
+    `lookup` has one row per `key`, whose `n_rows` says how many of `rows` have it. A key with more than half a
+    task's share of them is salted. There are at most two such keys per task, which bounds their broadcast.
+    """
+    total = lookup.agg(F.sum("n_rows")).first()[0] or 0
+    share = max(_LEAST_SHARE, total / (2 * partitions(rows.sparkSession)))
+    on, ways, salt = (unused_name(rows, f"{name}_{part}") for part in ("key", "ways", "salt"))
+    lookup = lookup.select("key", F.ceil(F.col("n_rows") / share), "value").toDF(on, ways, name)
+    hot = lookup.where(F.col(ways) > 1).select(on, ways)
+    copies = lookup.select(on, name, F.explode(F.sequence(F.lit(0), F.col(ways) - 1)).alias(salt))
+    salted = (
+        rows.withColumns({on: key, salt: row_hash(rows)})
+        .join(F.broadcast(hot), on, "left")
+        .withColumn(salt, F.pmod(salt, F.coalesce(ways, F.lit(1))))
+    )
+    return salted.join(copies, [on, salt], how).drop(on, ways, salt)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*(F.col("`" + name.replace("`", "``") + "`") for name in names))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Inside a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def long_array(values: Sequence[int]) -> Column:
+    """A constant array, sent as one text rather than value by value."""
+    return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), "array<long>")
+
+
+def count_up_to(ascending: Sequence[int], value: Column) -> Column:
+    """How many of the `ascending` constants are at most `value`, by binary search."""
+    constants = long_array(ascending)
+    steps = F.lit([1 << power for power in range(len(ascending).bit_length(), -1, -1)])
+
+    def search(wanted: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.get(constants, count + step - 1) <= wanted, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return let(value, search)

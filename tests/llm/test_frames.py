@@ -1,0 +1,24 @@
+"""The steps that the operators share."""
+
+from bisect import bisect_right
+
+from pyspark.sql import functions as F
+
+from candlelake.llm.frames import count_up_to, look_up, stored
+
+
+def test_a_hot_key_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    for name, value in {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 20}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    rows = session.range(30_000).selectExpr("id", "if(id < 20000, 0, id % 500) AS key")
+    lookup = stored(rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("id").alias("value")), "test")
+    joined = look_up(rows, F.col("key"), lookup, "least").withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(joined) == 30_000 and (joined["least"] == joined.groupby("key")["id"].transform("min")).all()
+    assert joined["task"].value_counts().max() < 30_000 / 5
+
+
+def test_binary_search(spark):
+    for constants in ([], [5], [-3, 0, 0, 4, 9, 10, 11, 12]):
+        found = spark.range(-5, 15).select("id", count_up_to(constants, F.col("id"))).collect()
+        assert all(count == bisect_right(constants, value) for value, count in found)
