@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.workspace import materialize
+from candlelake.workspace import lookup_side, materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the row's offset below.
 _OFFSET_BITS = 33
@@ -51,4 +51,4 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     starts = ranges.groupBy("_range").count().select("_range", earlier.alias("_earlier"))
     number = F.col("_earlier") + F.col("_id") % (1 << _OFFSET_BITS) + 1
-    return ranges.join(F.broadcast(starts), "_range").select(*rows.columns, number.alias(name))
+    return ranges.join(lookup_side(starts), "_range").select(*rows.columns, number.alias(name))

@@ -1,5 +1,8 @@
 """Paths on whatever file system the session is configured for: local, HDFS or an object store."""
 
+from contextlib import closing
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -29,12 +32,42 @@ def size(spark: SparkSession, path: str) -> int:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match the glob `pattern`, relative to `folder`."""
     system, location = _resolve(spark, f"{folder}/{pattern}")
-    depth = pattern.count("/") + 1
     found = (status.getPath().toString() for status in system.globStatus(location) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in found)
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """The instant at which the file was last written."""
+    system, location = _resolve(spark, path)
+    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, with its folders. Fails if the file exists."""
+    write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, with its folders. Fails if the file exists."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made, with all that is in it."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this run has made removed when the application ends."""
+    system, location = _resolve(spark, folder)
+    system.deleteOnExit(location)

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlelake.sources import filesystem
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -33,6 +37,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, which frees their shuffle files.
+
+    Unlike a checkpoint the table is compressed, is read by column and has a size that the planner knows. It is
+    removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder)
+    filesystem.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Store the narrow side of a join, and have it broadcast if its counted size allows.
 
@@ -41,3 +59,24 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     stored = materialize(rows)
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
+def partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    usual = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in usual.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
