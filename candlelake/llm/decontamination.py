@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.frames import stored, unused_name
 from candlelake.llm.workers import byte_strings, per_batch, per_worker, utf8
+from candlelake.operators.skew import unused_name
+from candlelake.workspace import stored
 
 WINDOW_WORDS = 10
 # An automaton takes about 400 times its items' bytes in each Python worker.

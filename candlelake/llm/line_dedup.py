@@ -7,7 +7,9 @@ on the lines just before it, so a passage is cut alike wherever it stands and wh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.frames import document_key, let, look_up, stored, unused_name
+from candlelake.llm.columns import document_key, let
+from candlelake.operators.skew import look_up, unused_name
+from candlelake.workspace import stored
 
 WINDOW_LINES = 2
 # Every second line proposes a cut, which makes chunks of four lines on average.

@@ -11,8 +11,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.frames import look_up, stored, unused_name
 from candlelake.llm.text_classifier import TextClassifier
+from candlelake.operators.skew import look_up, unused_name
+from candlelake.workspace import stored
 
 # The range of a prior's weight, in documents, and how near to certainty a site alone can bring a document.
 _STRENGTHS = (1.0, 1e6)

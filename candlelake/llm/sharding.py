@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from candlelake.llm.frames import count_up_to, long_array, row_hash, unused_name
+from candlelake.llm.columns import count_up_to, long_array
 from candlelake.operators.ordering import number_rows
+from candlelake.operators.skew import row_hash, unused_name
 
 VIRTUAL_NODES = 256
 MAX_RING_NODES = 2**20

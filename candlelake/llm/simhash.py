@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.frames import document_key, look_up, row_hash, stored, unused_name
+from candlelake.llm.columns import document_key
 from candlelake.llm.hamming_index import spanning_links
 from candlelake.llm.shingles import shingle_hashes
 from candlelake.llm.workers import per_text
 from candlelake.operators.components import component_roots
+from candlelake.operators.skew import look_up, row_hash, unused_name
+from candlelake.workspace import stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

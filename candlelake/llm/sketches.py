@@ -15,9 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.frames import let, unused_name
+from candlelake.llm.columns import let
 from candlelake.llm.shingles import shingle_hashes
 from candlelake.llm.workers import per_text
+from candlelake.operators.skew import unused_name
 
 K = 128
 SHINGLE_WORDS = 5

@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from candlelake.llm import suffix_sort
-from candlelake.llm.frames import document_key, let, look_up, partitions, stored, unused_name
+from candlelake.llm.columns import document_key, let
 from candlelake.llm.suffix_sort import Run
 from candlelake.llm.workers import byte_strings, per_batch, per_text, utf8
+from candlelake.operators.skew import look_up, unused_name
+from candlelake.workspace import partitions, stored
 
 MIN_BYTES = 400
 RUNS_PER_BUCKET = 20_000

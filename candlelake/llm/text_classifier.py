@@ -14,10 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.frames import document_key, stored
+from candlelake.llm.columns import document_key
 from candlelake.llm.sketches import sketch
 from candlelake.llm.workers import per_text
 from candlelake.operators.ordering import top_per_group
+from candlelake.workspace import stored
 
 MAX_TRAINING_ROWS = 30_000
 MAX_MARKERS = 20_000

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlelake.llm.frames import look_up, partitions, stored, unused_name
 from candlelake.llm.warc_format import DamagedArchive, gzip_members, page_record, parse_record
 from candlelake.llm.workers import BATCH_BYTES, use_small_batches, utf8
+from candlelake.operators.skew import look_up, unused_name
 from candlelake.sources import filesystem
+from candlelake.workspace import partitions, stored
 
 MIN_REVISIT_BYTES = 100
 
