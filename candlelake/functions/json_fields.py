@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FLAWED = "flawed_text"
+_SEAL = "frame_seal"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,13 +24,18 @@ def computed_once(value: Column) -> Column:
 
 def with_json_object(rows: DataFrame, name: str, text_column: str, schema: str) -> DataFrame:
     """Add the struct `name`, parsed from `text_column`; null unless the text is one whole JSON object."""
-    # from_json ignores whatever follows the first value. A last key added behind the text exposes that.
-    framed = F.concat(F.lit('{"content":'), F.col(text_column), F.lit(',"end":true}'))
-    frame = f"content struct<{schema}>, end boolean, {_FLAWED} string"
+    # from_json ignores whatever follows the first value, so the text is parsed between two seals in a list. A
+    # seal is the text's own hash, which the text cannot forge in order to close the list early.
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text_column).cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"content":['), seal, F.lit(","), F.col(text_column), F.lit(","), seal, F.lit("]}"))
+    frame = f"content array<struct<{schema}, {_SEAL} long>>, {_FLAWED} string"
     parsed = rows.withColumn(name, F.from_json(framed, frame, _STANDARD_JSON))
-    # from_json skips over bad syntax as it does over a mistyped field, so flawed text gets a second look.
-    whole = f"{name}.end AND ({name}.{_FLAWED} IS NULL OR try_parse_json({name}.{_FLAWED}) IS NOT NULL)"
-    return parsed.withColumn(name, computed_once(F.expr(f"if({whole}, {name}.content, null)")))
+    content, flawed = F.col(name)["content"], F.col(name)[_FLAWED]
+    sealed = [F.get(content, place)[_SEAL] == F.xxhash64(text_column) for place in (0, 2)]
+    # from_json skips over bad syntax as it does over a mistyped field, so flawed text is read again without fields.
+    well_formed = flawed.isNull() | F.from_json(flawed, f"{_FLAWED} string", _STANDARD_JSON)[_FLAWED].isNull()
+    whole = (F.size(content) == 3) & sealed[0] & sealed[1] & well_formed
+    return parsed.withColumn(name, computed_once(F.when(whole, F.get(content, 1).dropFields(_SEAL))))
 
 
 def member(field: Column, key: str) -> Column:

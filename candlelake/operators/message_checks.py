@@ -11,6 +11,7 @@ from candlelake import market
 from candlelake.functions import times
 from candlelake.functions.json_fields import integer, is_object, member, number, text, with_json_object
 from candlelake.operators.messages import POSITION
+from candlelake.schemas import BAR_VALUES
 
 Check = Callable[[Column], Column]
 
@@ -35,43 +36,52 @@ def _all(conditions: Iterable[Column]) -> Column:
     return F.coalesce(reduce(and_, conditions), F.lit(False))
 
 
-def _object_with(required: Mapping[str, Check], optional: Mapping[str, Check]) -> Check:
-    def check(field: Column) -> Column:
-        needed = (fits(member(field, key)) for key, fits in required.items())
-        given = (member(field, key).isNull() | fits(member(field, key)) for key, fits in optional.items())
-        return _all([is_object(field), *needed, *given])
+def _data_with(required: Mapping[str, Check], optional: Mapping[str, Check]) -> Check:
+    def check(data: Column) -> Column:
+        needed = (fits(data[key]) for key, fits in required.items())
+        given = (data[key].isNull() | fits(data[key]) for key, fits in optional.items())
+        return _all([*needed, *given])
 
     return check
 
 
+def _are_metrics(field: Column) -> Column:
+    known = (member(field, key) for key in market.RISK_METRICS)
+    return _all([is_object(field), *(value.isNull() | number(value).isNotNull() for value in known)])
+
+
 _ENVELOPE: dict[str, Check] = {
     "source": _is_text,
     "symbol": _is_text,
     "timestamp": _is_text,
     "message_type": _is_text,
-    "data": is_object,
+    "data": F.isnotnull,
     "sequence_id": lambda field: field.isNull() | integer(field).isNotNull(),
 }
-_MARKET_DATA = _object_with(
+_DATA_KEYS = (
+    *BAR_VALUES, "timeframe", "action", "confidence", "price", "quantity", "strategy", "indicators",
+    "event_type", "severity", "details", "metrics",
+)
+_MARKET_DATA = _data_with(
     required={"close_price": _is_amount, "volume": _is_count},
     optional=dict.fromkeys(("open_price", "high_price", "low_price", "value"), _is_amount),
 )
-_BAR_EXTRAS = _object_with(required={}, optional={"timeframe": _is_text})
-_SIGNAL_DATA = _object_with(
+_BAR_EXTRAS = _data_with(required={}, optional={"timeframe": _is_text})
+_SIGNAL_DATA = _data_with(
     required={"action": _one_of(market.SIGNAL_TYPES), "confidence": lambda f: number(f).between(0, 1)},
     optional={"price": _is_amount, "quantity": _is_count, "strategy": _is_text, "indicators": is_object},
 )
-_RISK_DATA = _object_with(
+_RISK_DATA = _data_with(
     required={"event_type": _one_of(market.RISK_EVENT_TYPES), "severity": _one_of(market.SEVERITIES)},
-    optional={
-        "details": is_object,
-        "metrics": _object_with({}, dict.fromkeys(market.RISK_METRICS, lambda f: number(f).isNotNull())),
-    },
+    optional={"details": is_object, "metrics": _are_metrics},
 )
 
 
-def _with_body(messages: DataFrame) -> DataFrame:
-    return with_json_object(messages, "body", "payload", ", ".join(f"{key} variant" for key in _ENVELOPE))
+def _with_body(messages: DataFrame, data_keys: Sequence[str] = ()) -> DataFrame:
+    """`data` is read as a struct, because a variant refuses an object that repeats a key."""
+    data = ", ".join(f"{key} variant" for key in data_keys)
+    types = dict.fromkeys(_ENVELOPE, "variant") | {"data": f"struct<{data}>"}
+    return with_json_object(messages, "body", "payload", ", ".join(f"{key} {kind}" for key, kind in types.items()))
 
 
 def check_envelopes(messages: DataFrame) -> DataFrame:
@@ -119,5 +129,5 @@ def check_strictly(messages: DataFrame) -> DataFrame:
         ],
     }
     error = F.coalesce(*(F.when(~_all(conditions), name) for name, conditions in checks.items()))
-    checked = _with_body(messages.where(topic.isin(*market.TOPICS))).withColumn("error", error)
+    checked = _with_body(messages.where(topic.isin(*market.TOPICS)), _DATA_KEYS).withColumn("error", error)
     return checked.selectExpr(*POSITION, "error IS NULL AS is_valid", "error")

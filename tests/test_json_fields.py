@@ -21,6 +21,9 @@ def is_whole_object(text: str) -> bool:
 def test_only_whole_objects_are_read(spark, data_type):
     good = json.dumps(envelope({"open_price": "n/a", "close_price": 10.5, "volume": 3, "extra": [1, {}]}))
     texts = {"[]", f"[{good}]", "null", "{}", "{'source': 'SSI'}", good + good, f" {good}\n"}
+    endings = [',"junk":1', ',"end":true} more', ",{}", '],"content":[{}', '],"x":[1', ',{"frame_seal":0}]} more']
+    texts.update(good + ending for ending in endings)
+    texts.update(["", '{"data":{"close":1}},"x":1', good.replace('"volume"', '"volume": 2, "volume"')])
     for cut in range(len(good) + 1):
         head, tail = good[:cut], good[cut:]
         texts.update([head, tail, head + "}", head + tail[1:], *(head + junk + tail for junk in '{}[]",:x')])
