@@ -7,6 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.operators.skew import look_up
+from candlelake.workspace import partitions, stored
+
 Kernel = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -20,6 +23,15 @@ def pack(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     return packed.select(*keys, *(f"entries.{name}" for name in ("days", *columns)))
 
 
+def with_series(holdings: DataFrame, daily: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Add to each holding its symbol's packed `days` and `columns`. A symbol that very many hold is salted."""
+    holders = holdings.groupBy("symbol").agg(F.count("*").alias("n_rows"))
+    series = pack(daily, ["symbol"], *columns).join(holders, "symbol")
+    lookup = series.select(F.col("symbol").alias("key"), "n_rows", F.struct("days", *columns).alias("value"))
+    found = look_up(holdings, F.col("symbol"), stored(lookup, "series"), "series", how)
+    return found.select(*holdings.columns, "series.*")
+
+
 def on_one_calendar(days: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All dates of packed series, and two matrices of series by dates: the values or 0, and which exist."""
     calendar = np.unique(np.concatenate([np.empty(0, int), *(own for own in days if own is not None)]))
@@ -33,8 +45,7 @@ def on_one_calendar(days: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.
 
 def apply_per_group(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
     """`applyInPandas` for groups that are small but costly, which Spark would merge into too few tasks."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys).applyInPandas(kernel, schema)
+    return rows.repartition(partitions(rows.sparkSession), *keys).groupBy(*keys).applyInPandas(kernel, schema)
 
 
 def compare_peers(

@@ -1,6 +1,7 @@
 """Mean-variance rebalancing of each portfolio's latest holdings, within its limits."""
 
-from collections.abc import Callable
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -8,17 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake import market
+from candlelake.functions.allocation import Allocation
 from candlelake.operators.cross_section import daily_returns
-from candlelake.operators.packing import apply_per_group, on_one_calendar, pack
-from candlelake.operators.risk import latest_holdings
+from candlelake.operators.packing import apply_per_group, on_one_calendar, with_series
+from candlelake.operators.risk import latest_lots, with_limits
 from candlelake.operators.silver import classify
 from candlelake.workspace import materialize
 
-_FIGURES = ("expected_return", "volatility", "trimmed_return", "trimmed_volatility", "turnover")
-_PLAN = "portfolio_id long, basket string, " + ", ".join(f"{n} double" for n in ("trim", "scale", *_FIGURES))
-_MAX_STEPS = 200
-# The solver stops this close to the best annual return.
-_TOLERANCE = 1e-7
+_POSITION = ["portfolio_id", "as_of", "symbol", "strategy_name", "sector"]
+_MEASURES = (
+    "current_weight", "trimmed_weight", "weight", "current_exposure", "exposure", "expected_return", "volatility",
+    "trimmed_return", "trimmed_volatility", "forced_turnover", "turnover",
+)
+_PLAN = (
+    "portfolio_id long, as_of date, symbol string, strategy_name string, sector string, "
+    + "".join(f"{name} double, " for name in _MEASURES)
+    + "over_turnover_limit boolean"
+)
+# Each cap with the positions that share it, narrowest first. The `own` ones are those of a single strategy.
+_CAPS = {
+    f"{scope}{'_own' * own}_cap": [*columns, *["strategy_name"] * own]
+    for (scope, columns), own in product(
+        {"symbol": ["symbol"], "sector": ["sector"], "portfolio": ["portfolio_id"]}.items(), (True, False)
+    )
+}
+# With less than this left of the turnover, or of the risk, there is no budget to trade on.
+_LEAST_BUDGET = 1e-6
 
 
 def mean_variance_weights(
@@ -29,179 +45,101 @@ def mean_variance_weights(
     max_turnover: float = 0.25,
     lookback_days: int = 365,
     min_days: int = 60,
-    max_single_symbols: int = 300,
 ) -> DataFrame:
     """The weights with the best expected return at no more than each portfolio's present risk.
 
-    Weights are signed shares of the capital; the rest is cash. First the `current_weight` is cut back to the
-    active symbol, sector and portfolio exposure limits, which gives the `trimmed_weight`. From there at most
-    `max_turnover` of the capital is traded to reach `weight`. No position changes sides, and with fewer than
-    `min_days` dates of returns none is traded. Returns and volatilities are annualised, and missing returns
-    count as 0.
-
-    A portfolio of over `max_single_symbols` is traded in baskets of like symbols, which keeps its problem
-    small enough for one task. All limits still hold for every single symbol.
-    """
-    moves = daily_returns(bars)
-
-    def with_history(held: DataFrame) -> DataFrame:
-        recent = f"trade_date BETWEEN date_sub(as_of, {lookback_days}) AND as_of"
-        return held.join(moves, "symbol").where(recent)
-
-    holdings = materialize(_with_caps(classify(latest_holdings(positions), listings), limits))
-    holdings = _with_baskets(holdings, with_history, max_single_symbols)
-
-    keys = ["portfolio_id", "basket"]
-    invested = holdings.where("capped_weight != 0")
-    profit = F.expr("sum(capped_weight * move) AS profit")
-    profits = pack(with_history(invested).groupBy(*keys, "trade_date").agg(profit), keys, "profit")
-    baskets = invested.groupBy(*keys, "sector", "sector_cap", "gross_cap").agg(
-        F.expr("sum(abs(capped_weight)) AS exposure"),
-        F.expr("min(symbol_cap / abs(capped_weight)) AS headroom"),
-    )
-    plans = materialize(
-        apply_per_group(
-            baskets.join(profits, keys, "left"),
-            ["portfolio_id"],
-            lambda portfolio: _rebalance(portfolio, max_turnover, min_days),
-            _PLAN,
-        )
-    )
-    scaled = holdings.join(plans.drop(*_FIGURES), keys, "left").fillna(0, ["trim", "scale"])
-    return scaled.join(plans.select("portfolio_id", *_FIGURES).distinct(), "portfolio_id", "left").selectExpr(
-        "portfolio_id",
-        "as_of",
-        "symbol",
-        "sector",
-        "current_weight",
-        "capped_weight * trim AS trimmed_weight",
-        "capped_weight * scale AS weight",
-        *(f"coalesce({name}, 0) AS {name}" for name in _FIGURES),
-    )
+    A position is a strategy's lots of a symbol, which are scaled together. Its weight is their signed share of
+    the capital, and its exposure their absolute share; the rest is cash.
 
+    First the `current_weight` is cut back to all active exposure limits, those of single strategies included.
+    That gives the `trimmed_weight`, whose risk is the budget, and uses up `forced_turnover`. The final `weight`
+    is the exact optimum among those whose whole `turnover` from the current one is at most `max_turnover`. If
+    the forced cuts alone are more, they are all that is traded and `over_turnover_limit` is set.
 
-def _with_baskets(
-    holdings: DataFrame, with_history: Callable[[DataFrame], DataFrame], max_single_symbols: int
-) -> DataFrame:
-    """Add the `basket` in which a holding is traded: its symbol, unless its portfolio is too wide."""
-    single = holdings.where(F.col("symbols") <= max_single_symbols).withColumn("basket", F.col("symbol"))
-    wide = holdings.where(F.col("symbols") > max_single_symbols)
-    if wide.isEmpty():
-        return single
-    trends = with_history(wide).groupBy("portfolio_id", "symbol").agg(F.avg("move").alias("trend"))
-    # Like symbols share a sector, a side and one of twenty grades of mean daily return.
-    alike = F.expr("to_json(struct(sector, signum(current_weight), floor(10 * tanh(500 * trend))))")
-    grouped = wide.join(trends, ["portfolio_id", "symbol"], "left").withColumn("basket", alike)
-    return single.unionByName(materialize(grouped.drop("trend")))
-
-
-def _with_caps(holdings: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add weights and the tightest caps, as shares of the capital. Where no limit says less, a cap is 1."""
-    exposure_limits = limits.where("is_active AND limit_type != 'MAX_LOSS' AND strategy_name IS NULL")
-    tightest = F.expr("struct(double(min(limit_value)) AS amount, double(min(limit_percentage)) AS percent)")
-    general = {
-        f"{scope.lower()}_limit": exposure_limits.where(f"symbol IS NULL AND position_type = '{scope}'")
-        .agg(tightest)
-        .scalar()
-        for scope in ("SYMBOL", "SECTOR", "PORTFOLIO")
-    }
-    own = exposure_limits.groupBy("symbol").agg(tightest.alias("own_limit"))
-    funds = holdings.groupBy("portfolio_id").agg(
-        F.expr("if(max(capital) > 0, max(capital), sum(abs(worth))) AS funds"), F.count("*").alias("symbols")
+    No position changes sides, and with fewer than `min_days` dates of returns only forced cuts are made.
+    Returns and volatilities are annualised, and missing returns count as 0.
+    """
+    capped = materialize(_with_caps(classify(latest_lots(positions), listings), limits))
+    held = with_series(capped, daily_returns(bars), "move", how="left")
+    plan = partial(_rebalance, max_turnover=max_turnover, lookback_days=lookback_days, min_days=min_days)
+    return apply_per_group(held.withColumn("last_day", F.unix_date("as_of")), ["portfolio_id"], plan, _PLAN)
+
+
+def _with_caps(lots: DataFrame, limits: DataFrame) -> DataFrame:
+    """The positions with their weights and tightest `_CAPS`, as shares of the capital. No cap is above 1."""
+    lots = lots.selectExpr("*", "position_date AS as_of", "coalesce(quantity * market_price, 0) AS worth")
+    funds = lots.groupBy("portfolio_id").agg(F.expr("if(max(capital) > 0, max(capital), sum(abs(worth))) AS funds"))
+    held = lots.groupBy(*_POSITION).agg(F.sum("worth").alias("net"), F.expr("sum(abs(worth)) AS gross"))
+    shares = held.join(funds, "portfolio_id").selectExpr(
+        *_POSITION,
+        "funds",
+        "coalesce(try_divide(net, funds), 0) AS current_weight",
+        "coalesce(try_divide(gross, funds), 0) AS current_exposure",
     )
-
-    def cap(*names: str) -> str:
-        shares = ", ".join(f"try_divide({name}.amount, funds), {name}.percent / 100" for name in names)
-        return f"greatest(0, least(1, {shares}))"
-
-    limited = holdings.join(funds, "portfolio_id").join(own, "symbol", "left").withColumns(general)
-    return limited.selectExpr(
-        "portfolio_id",
-        "as_of",
-        "symbol",
-        "sector",
-        "symbols",
-        "coalesce(try_divide(worth, funds), 0) AS current_weight",
-        f"{cap('symbol_limit', 'own_limit')} AS symbol_cap",
-        f"{cap('sector_limit')} AS sector_cap",
-        f"{cap('portfolio_limit')} AS gross_cap",
-        "signum(worth) * least(abs(current_weight), symbol_cap) AS capped_weight",
+    # Whatever its type, a limit that names a symbol covers only that symbol's lots.
+    scope = (
+        "CASE WHEN position_type = 'SYMBOL' OR selector[0] IS NOT NULL THEN 'symbol' "
+        "WHEN position_type = 'SECTOR' THEN 'sector' ELSE 'portfolio' END || if(selector[1] IS NULL, '', '_own')"
     )
+    share = "least(try_divide(double(limit_value), funds), double(limit_percentage) / 100)"
+    tightest = (f"greatest(0, least(1, min({share}) FILTER (WHERE {scope} || '_cap' = '{name}')))" for name in _CAPS)
+    matched = with_limits(shares, limits.where("limit_type != 'MAX_LOSS'"), how="left")
+    return matched.groupBy(*shares.columns).agg(*(F.expr(sql).alias(name) for name, sql in zip(_CAPS, tightest)))
 
 
-def _rebalance(baskets: pd.DataFrame, max_turnover: float, min_days: int) -> pd.DataFrame:
-    """One portfolio's plan: the factors that trim and that finally scale each basket, and its figures."""
-    baskets = baskets.sort_values("basket")
-    exposure = baskets["exposure"].to_numpy()
-    sector_cap, gross_cap = baskets["sector_cap"].iat[0], baskets["gross_cap"].iat[0]
-    sectors = np.unique(baskets["sector"])[:, None] == baskets["sector"].to_numpy()
-    start = exposure * (np.minimum(1, sector_cap / (sectors @ exposure)) @ sectors)
-    start *= gross_cap / max(start.sum(), gross_cap, np.finfo(float).tiny)
+def _rebalance(book: pd.DataFrame, max_turnover: float, lookback_days: int, min_days: int) -> pd.DataFrame:
+    """One portfolio's plan."""
+    book = book.sort_values(["symbol", "strategy_name"], ignore_index=True)
+    held, start = book["current_exposure"].to_numpy(), _trimmed(book)
+    sides = (book["current_weight"] / book["current_exposure"]).fillna(0).to_numpy()
 
-    moves = on_one_calendar(baskets["days"], baskets["profit"])[1] / exposure[:, None]
+    calendar, moves, present = on_one_calendar(book["days"], book["move"])
+    age = book["last_day"].iat[0] - calendar
+    moves = moves[:, (age >= 0) & (age <= lookback_days) & present[start > 0].any(axis=0)] * sides[:, None]
     days = moves.shape[1]
     mean = moves.sum(axis=1) / max(days, 1)
-    centred = moves - mean[:, None]
     expected = mean * market.TRADING_DAYS_PER_YEAR
-    covariance = centred @ centred.T * market.TRADING_DAYS_PER_YEAR / max(days - 1, 1)
-
-    best = start
-    if days >= min_days and max_turnover > 0 and start @ covariance @ start > 0:
-        groups = np.vstack([np.eye(len(start)), sectors, np.ones_like(start)])
-        caps = np.r_[exposure * baskets["headroom"].to_numpy(), [sector_cap] * len(sectors), gross_cap]
-        found = _best_return(expected, covariance, start, groups, caps, max_turnover)
-        best = max(start, found, key=expected.dot)
-
-    figures = [figure for x in (best, start) for figure in (expected @ x, np.sqrt(abs(x @ covariance @ x)))]
-    plan = {"trim": start / exposure, "scale": best / exposure}
-    plan.update(zip(_FIGURES, [*figures, np.abs(best - start).sum()]))
-    return pd.DataFrame({name: baskets[name].to_numpy() for name in ("portfolio_id", "basket")} | plan)
-
-
-def _best_return(
-    expected: np.ndarray,
-    covariance: np.ndarray,
-    start: np.ndarray,
-    groups: np.ndarray,
-    caps: np.ndarray,
-    max_turnover: float,
-) -> np.ndarray:
-    """Maximise `expected @ x` for x >= 0 and `groups @ x <= caps`, within the risk and turnover of `start`.
+    loadings = (moves - mean[:, None]) * np.sqrt(market.TRADING_DAYS_PER_YEAR / max(days - 1, 1))
 
-    This is a primal-dual interior-point method (Boyd and Vandenberghe, "Convex Optimization", 11.7) on the
-    exposures and on bounds for their changes. Every point it visits meets all constraints.
-    """
-    n = len(start)
-    one, none = np.eye(n), np.zeros((n, n))
-    rows = np.block(
-        [[groups, 0 * groups], [-one, none], [one, -one], [-one, -one], [np.zeros(n), np.ones(n)]]
+    best, forced, risk = start, (held - start).sum(), np.linalg.norm(start @ loadings)
+    if days >= min_days and min(max_turnover - forced, risk) > _LEAST_BUDGET:
+        best = max(start, _optimum(book, start, expected, loadings / risk, max_turnover), key=expected.dot)
+
+    figures = [figure for x in (best, start) for figure in (expected @ x, np.linalg.norm(x @ loadings))]
+    measures = [held * sides, start * sides, best * sides, held, best, *figures, forced, np.abs(best - held).sum()]
+    return book[_POSITION].assign(**dict(zip(_MEASURES, measures)), over_turnover_limit=forced > max_turnover)
+
+
+def _groups(book: pd.DataFrame, cap: str) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each position's group under a cap, and each group's cap."""
+    groups = book.groupby(_CAPS[cap], dropna=False, sort=False)
+    return groups.ngroup().to_numpy(), groups[cap].min().to_numpy()
+
+
+def _trimmed(book: pd.DataFrame) -> np.ndarray:
+    """The exposures, with each group that is over its cap scaled down to it."""
+    exposures = book["current_exposure"].to_numpy()
+    for cap in _CAPS:
+        numbers, caps = _groups(book, cap)
+        totals = np.bincount(numbers, exposures)
+        exposures = exposures * np.divide(caps, totals, out=np.ones_like(caps), where=totals > caps)[numbers]
+    return exposures
+
+
+def _optimum(
+    book: pd.DataFrame, start: np.ndarray, expected: np.ndarray, loadings: np.ndarray, max_turnover: float
+) -> np.ndarray:
+    """The best exposures. Positions that are empty or banned stay at 0, which costs their part of the turnover."""
+    held, tradable = book["current_exposure"].to_numpy(), start > 0
+    (_, caps), (symbols, symbol_caps), *wide = (_groups(book[tradable], cap) for cap in _CAPS)
+    groups = np.vstack([numbers == np.arange(len(own))[:, None] for numbers, own in wide])
+    group_caps = np.concatenate([own for _, own in wide])
+    # A cap that is no tighter than the whole portfolio's, which comes last, adds nothing.
+    binding = np.append(group_caps[:-1] < group_caps[-1], True)
+    problem = Allocation(
+        expected[tradable], loadings[tradable], held[tradable], caps, symbols, symbol_caps,
+        groups[binding].astype(float), group_caps[binding], max_turnover - held[~tradable].sum(),
     )
-    bounds = np.r_[caps, np.zeros(n), start, -start, max_turnover]
-    risk = np.block([[covariance / (start @ covariance @ start), none], [none, none]])
-    gain = np.r_[expected, np.zeros(n)]
-    sold = start * min(0.5, max_turnover / 4 / start.sum())
-    point = np.r_[start - sold, sold + max_turnover / 4 / n]
-
-    def slack(z: np.ndarray) -> np.ndarray:
-        return np.append(bounds - rows @ z, 1 - z @ risk @ z)
-
-    room = slack(point)
-    prices, reach = np.abs(expected).max() / len(room) / room, 1.0
-    for _ in range(_MAX_STEPS):
-        gap = prices @ room
-        if gap < _TOLERANCE:
-            break
-        # Aim at a tenth of the gap after a full step, and nearer the centre after a short one.
-        aim = max(0.1, 1 - reach) * gap / len(room) / room
-        normals = np.vstack([rows, 2 * risk @ point])
-        curvature = 2 * prices[-1] * risk + (normals.T * (prices / room)) @ normals
-        # Symbols with the same returns would make the system singular.
-        curvature[np.diag_indices(2 * n)] *= 1 + 1e-13
-        step = np.linalg.solve(curvature, gain - aim @ normals)
-        repricing = aim - prices + prices / room * (normals @ step)
-        reach = 0.95 / max(0.95, (-repricing / prices).max(), (normals @ step / room).max())
-        while (slack(point + reach * step) < 0.04 * room).any():
-            reach *= 0.6
-        point, prices = point + reach * step, prices + reach * repricing
-        room = slack(point)
-    return point[:n]
+    best = np.zeros_like(start)
+    best[tradable] = problem.best(start[tradable])
+    return best

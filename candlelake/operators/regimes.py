@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.performance import change_over
 from candlelake.functions.rolling import DAILY
-from candlelake.operators.cross_section import daily_returns
 from candlelake.operators.packing import pack
 from candlelake.operators.silver import classify
 from candlelake.workspace import materialize
@@ -35,25 +35,30 @@ class RegimeModel(NamedTuple):
 
 
 def regime_features(bars: DataFrame, listings: DataFrame) -> DataFrame:
-    """One stored row per symbol, with its `sector` and its packed `FEATURES` for every bar but the first.
+    """One stored row per symbol, with its `sector` and its packed `FEATURES` for every bar.
 
     Returns are measured in the symbol's mean absolute return, so that a regime means the same for quiet and
     lively symbols. Unrest is the log of their mean size: over the symbol's last week, and over its sector
-    on that day.
+    on that day. A first bar has no return; its features are placeholders that the model ignores.
     """
     usual = "avg(abs(move)) OVER (PARTITION BY symbol)"
-    scaled = classify(daily_returns(bars), listings).withColumn(
-        "scaled_return", F.expr(f"greatest(-5, least(5, coalesce(try_divide(move, {usual}), 0)))")
+    moves = bars.selectExpr("symbol", "trade_date", f"{change_over(DAILY, 1)} AS move")
+    scaled = classify(moves, listings).withColumn(
+        "scaled_return", F.expr(f"nvl2(move, greatest(-5, least(5, coalesce(try_divide(move, {usual}), 0))), null)")
     )
     sectors = scaled.groupBy("sector", "trade_date").agg(
         F.expr("ln(0.25 + avg(abs(scaled_return))) AS sector_unrest")
     )
     own = scaled.withColumn("own_unrest", F.expr(f"ln(0.25 + avg(abs(scaled_return)) {DAILY.last(5)})"))
-    return materialize(pack(own.join(sectors, ["sector", "trade_date"]), ["symbol", "sector"], *FEATURES))
+    complete = own.join(sectors, ["sector", "trade_date"]).fillna(0, FEATURES)
+    return materialize(pack(complete, ["symbol", "sector"], *FEATURES))
 
 
-def fit_regimes(features: DataFrame, max_passes: int = 30, tolerance: float = 1e-3) -> RegimeModel:
-    """Fit until a pass adds less than `tolerance` to the mean log-likelihood. Regimes go from calm up."""
+def fit_regimes(features: DataFrame, max_passes: int = 100, tolerance: float = 1e-3) -> RegimeModel:
+    """Fit until a pass adds less than `tolerance` to the mean log-likelihood. Regimes go from calm up.
+
+    It raises if that takes more than `max_passes`.
+    """
     count = len(REGIMES)
     model = RegimeModel(
         start=np.full(count, 1 / count),
@@ -66,6 +71,8 @@ def fit_regimes(features: DataFrame, max_passes: int = 30, tolerance: float = 1e
         (model, fit), previous_fit = _improve(features, model), fit
         if fit - previous_fit < tolerance:
             break
+    else:
+        raise ArithmeticError(f"the regimes did not settle in {max_passes} passes")
     order = np.argsort(model.variances[:, 0])
     return RegimeModel(
         model.start[order], model.transitions[order][:, order], model.means[order], model.variances[order]
@@ -104,7 +111,7 @@ def _improve(features: DataFrame, model: RegimeModel) -> tuple[RegimeModel, floa
     def kernel(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, values, present in _batches(frames):
             chances, switches, likelihood = _forward_backward(model, values, present)
-            moments = (np.tensordot(chances, values**power, ([0, 1], [0, 1])) for power in (0, 1, 2))
+            moments = (np.tensordot(chances[1:], values[1:] ** power, ([0, 1], [0, 1])) for power in (0, 1, 2))
             parts = [[likelihood], chances[0].sum(axis=0), switches, *moments]
             sums = np.concatenate([np.ravel(part) for part in parts])
             yield pd.DataFrame({"slot": np.arange(len(sums)), "part": sums})
@@ -126,7 +133,7 @@ def _improve(features: DataFrame, model: RegimeModel) -> tuple[RegimeModel, floa
         means,
         np.maximum(variances, _MIN_VARIANCE),
     )
-    return improved, likelihood[0] / days[:, 0].sum()
+    return improved, likelihood[0] / max(days[:, 0].sum(), 1)
 
 
 def _batches(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -148,8 +155,9 @@ def _forward_backward(
     precision = 1 / model.variances
     constant = (model.means**2 * precision + np.log(2 * np.pi * model.variances)).sum(axis=1)
     log_density = values @ (model.means * precision).T - (values**2 @ precision.T + constant) / 2
-    # Steps beyond a symbol's end have density 1 in every regime, and so tell nothing.
+    # A symbol's first bar, and the steps beyond its end, have density 1 in every regime, and so tell nothing.
     density = np.exp(np.maximum(log_density, -300) * present[..., None])
+    density[0] = 1
 
     forward, evidence = np.empty_like(density), np.empty((*present.shape, 1))
     prior = model.start

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlelake import market
 from candlelake.operators.cross_section import daily_returns
 from candlelake.operators.ordering import greatest_of
+from candlelake.operators.packing import with_series
 from candlelake.operators.quantiles import exact_quantiles
 from candlelake.operators.silver import classify
 from candlelake.workspace import lookup_side, materialize
@@ -14,27 +15,62 @@ from candlelake.workspace import lookup_side, materialize
 _SEVERITY = (("CRITICAL", 2), ("HIGH", 1.5), ("MEDIUM", 1.25))
 
 
+def latest_lots(positions: DataFrame) -> DataFrame:
+    """The lots of each portfolio's latest date."""
+    latest = positions.groupBy("portfolio_id").agg(F.max("position_date").alias("position_date"))
+    return positions.join(lookup_side(latest), ["portfolio_id", "position_date"], "left_semi")
+
+
 def latest_holdings(positions: DataFrame) -> DataFrame:
     """The signed `worth` of each symbol in each portfolio on its latest date, `as_of`, with its `capital`."""
-    latest = positions.groupBy("portfolio_id").agg(F.max("position_date").alias("position_date"))
-    lots = positions.join(lookup_side(latest), ["portfolio_id", "position_date"], "left_semi")
-    return lots.groupBy("portfolio_id", F.col("position_date").alias("as_of"), "symbol").agg(
+    return latest_lots(positions).groupBy("portfolio_id", F.col("position_date").alias("as_of"), "symbol").agg(
         F.expr("coalesce(sum(quantity * market_price), 0) AS worth"), F.max("capital").alias("capital")
     )
 
 
+def marked_to_market(lots: DataFrame, last_ticks: DataFrame) -> DataFrame:
+    """The lots at the `close_price` of their symbol's last tick, if that `is_live`: from a later day than theirs.
+
+    `market_price` becomes that price, and `daily_pnl` the profit against the former one.
+    """
+    priced = lots.join(last_ticks, "symbol", "left")
+    priced = priced.withColumn("is_live", F.expr("(date(event_time) > position_date) IS TRUE"))
+    price = F.expr("if(is_live, close_price, market_price)")
+    profit = F.col("quantity") * (price - F.col("market_price"))
+    return priced.withColumns({"market_price": price, "daily_pnl": profit}).select(*lots.columns, "is_live")
+
+
+def live_values(marked: DataFrame, breaches: DataFrame) -> DataFrame:
+    """Per portfolio, the totals of its lots that are `marked_to_market`, and the number of its `breaches`."""
+    sums = {
+        "market_value": "quantity * market_price",
+        "gross_exposure": "abs(quantity) * market_price",
+        "live_pnl": "daily_pnl",
+    }
+    totals = marked.groupBy("portfolio_id", F.col("position_date").alias("as_of")).agg(
+        F.count("*").alias("lots"),
+        F.count_if("is_live").alias("live_lots"),
+        *(F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in sums.items()),
+    )
+    counts = breaches.groupBy("portfolio_id").agg(F.count("*").alias("breaches"))
+    return totals.join(counts, "portfolio_id", "left").fillna(0, ["breaches"])
+
+
+def with_limits(lots: DataFrame, limits: DataFrame, how: str = "inner") -> DataFrame:
+    """Pair each lot with the active limits that apply to it. `selector` has a limit's symbol and strategy."""
+    active = limits.where("is_active").withColumn("selector", F.array("symbol", "strategy_name"))
+    # Listing the four selectors that a lot answers to turns the wildcard match into an equi-join.
+    selectors = ", ".join(f"array({a}, {b})" for a in ("symbol", "null") for b in ("strategy_name", "null"))
+    listed = lots.selectExpr("*", f"explode(array_distinct(array({selectors}))) AS selector")
+    return listed.join(active.drop("symbol", "strategy_name"), "selector", how)
+
+
 def limit_breaches(positions: DataFrame, limits: DataFrame, listings: DataFrame) -> DataFrame:
     """Each active limit's breaches per portfolio, day and scope (a symbol, a sector or the portfolio).
 
     A limit applies to the lots of its symbol and strategy, where null means all. Its threshold is its amount
     or its percentage of the capital, whichever is less.
     """
-    active = limits.where("is_active").withColumn("selector", F.array("symbol", "strategy_name"))
-    # Listing the four selectors that a lot answers to turns the wildcard match into an equi-join.
-    selectors = ", ".join(f"array({a}, {b})" for a in ("symbol", "null") for b in ("strategy_name", "null"))
-    lots = classify(positions, listings).selectExpr(
-        "*", f"explode(array_distinct(array({selectors}))) AS selector"
-    )
     scope = (
         "CASE position_type WHEN 'SYMBOL' THEN symbol WHEN 'SECTOR' THEN sector "
         f"ELSE '{market.WHOLE_PORTFOLIO}' END AS scope"
@@ -43,7 +79,7 @@ def limit_breaches(positions: DataFrame, limits: DataFrame, listings: DataFrame)
     # In whole hundredths of a percent the product is exact, so equality with the threshold is too.
     share_of_capital = "max(capital) * double(max(limit_percentage) * 100) / 10000"
     measured = (
-        lots.join(active.drop("symbol", "strategy_name"), "selector")
+        with_limits(classify(positions, listings), limits)
         .groupBy("limit_id", "portfolio_id", "position_date", F.expr(scope), "limit_type")
         .agg(
             F.expr(f"coalesce(sum({usage}), 0) AS current_value"),
@@ -107,12 +143,12 @@ def tail_risk(
             f"coalesce(get(calendar, greatest(known_days - {scenarios}, 0)), as_of) AS first_day",
         )
     )
-    # One row per date, however many portfolios there are.
-    dated = holdings.join(F.broadcast(periods), "as_of")
+    dated = holdings.join(lookup_side(periods), "as_of")
     profits = (
-        dated.join(daily_returns(bars), "symbol")
-        .where("trade_date BETWEEN first_day AND as_of")
-        .groupBy("portfolio_id", "trade_date")
+        with_series(dated, daily_returns(bars), "move")
+        .select("portfolio_id", "as_of", "first_day", "worth", F.inline(F.arrays_zip("days", "move")))
+        .where("date_from_unix_date(days) BETWEEN first_day AND as_of")
+        .groupBy("portfolio_id", "days")
         .agg(F.expr("sum(worth * move) AS profit"))
         .groupBy("portfolio_id")
         .agg(F.collect_list("profit").alias("profits"))

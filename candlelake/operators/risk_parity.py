@@ -7,6 +7,8 @@ into chunks, and Spark adds up their sums once per step; the others are solved w
 """
 
 from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,47 +17,63 @@ from pyspark.sql import functions as F
 
 from candlelake import market
 from candlelake.operators.cross_section import daily_returns
-from candlelake.operators.packing import apply_per_group, pack
+from candlelake.operators.packing import apply_per_group, with_series
 from candlelake.operators.risk import latest_holdings
 from candlelake.workspace import materialize
 
-_MAX_STEPS = 100
+MAX_STEPS = 100
 _TOLERANCE = 1e-9
-_SIZES = "portfolio_id long, symbol string, size double"
-_STATE = "portfolio_id long, targets array<array<double>>, error double"
+# A mix with less than this share of its symbols' own volatility has none, as far as doubles can tell.
+_RISKLESS = 1e-6
+_SOLVED = "solved"
+_SIZES = "portfolio_id long, symbol string, size double, outcome string"
+_STATE = "portfolio_id long, targets array<array<double>>"
 
 
-def risk_parity_weights(
+class RiskParity(NamedTuple):
+    """The `weights` of the portfolios that have a solution, and the `reason` of each of the `unsolved`."""
+
+    weights: DataFrame
+    unsolved: DataFrame
+
+
+def risk_parity(
     positions: DataFrame,
     bars: DataFrame,
     max_days: int = market.TRADING_DAYS_PER_YEAR,
     min_days: int = 60,
     chunk_symbols: int = 5_000,
-) -> DataFrame:
+) -> RiskParity:
     """The long-only `weight` of each symbol a portfolio last held, and the resulting annualised volatility.
 
-    Risk is measured on the last `max_days` dates on which all of the portfolio's priced symbols have a
-    return. A portfolio is left out if there are too few, or if some long-only mix has no risk on them.
+    Risk is measured on the last `max_days` dates on which all of the portfolio's priced symbols have a return.
+    A portfolio is unsolved if it has `too_few_dates` or a `constant_symbol`, or if a `riskless_mix` of its
+    symbols was found, which proves that there is no solution. Running out of steps fails the job.
     """
-    samples = materialize(_samples(positions, bars, max_days, min_days))
+    held = materialize(latest_holdings(positions).selectExpr("portfolio_id", "symbol", "unix_date(as_of) AS last_day"))
+    samples = materialize(_samples(held, bars, max_days, min_days))
     narrow, wide = (samples.where(f"symbols {test} {chunk_symbols}") for test in ("<=", ">"))
-    sizes = apply_per_group(narrow, ["portfolio_id"], _solve_in_task, _SIZES)
+    outcomes = apply_per_group(narrow, ["portfolio_id"], _solve_in_task, _SIZES)
     if not wide.isEmpty():
-        sizes = sizes.unionByName(_solve_in_chunks(wide, chunk_symbols))
-    sizes = materialize(sizes)
+        outcomes = outcomes.unionByName(_solve_in_chunks(wide, chunk_symbols))
+    outcomes = materialize(outcomes)
+    sizes = outcomes.where(f"outcome = '{_SOLVED}'")
     totals = sizes.groupBy("portfolio_id").agg(F.sum("size").alias("total"), F.count("*").alias("symbols"))
     # At the solution each symbol's size adds exactly 1 to the variance.
     volatility = f"sqrt(symbols * {market.TRADING_DAYS_PER_YEAR}) / total AS portfolio_volatility"
-    return sizes.join(totals, "portfolio_id").selectExpr(
+    weights = sizes.join(totals, "portfolio_id").selectExpr(
         "portfolio_id", "symbol", "size / total AS weight", volatility
     )
+    verdicts = outcomes.select("portfolio_id", "outcome").distinct()
+    reasons = held.select("portfolio_id").distinct().join(verdicts, "portfolio_id", "left").selectExpr(
+        "portfolio_id", "coalesce(outcome, 'too_few_dates') AS reason"
+    )
+    return RiskParity(weights, reasons.where(f"reason != '{_SOLVED}'"))
 
 
-def _samples(positions: DataFrame, bars: DataFrame, max_days: int, min_days: int) -> DataFrame:
+def _samples(held: DataFrame, bars: DataFrame, max_days: int, min_days: int) -> DataFrame:
     """Per holding: its packed returns, and its portfolio's number of `symbols` and `sample` of dates."""
-    series = pack(daily_returns(bars), ["symbol"], "move")
-    held = latest_holdings(positions).selectExpr("portfolio_id", "symbol", "unix_date(as_of) AS last_day")
-    priced = materialize(held.join(series, "symbol").where("days[0] <= last_day"))
+    priced = materialize(with_series(held, daily_returns(bars), "move").where("days[0] <= last_day"))
     # A symbol is counted on each of its dates, and once more as a holding on its first.
     dates = (
         priced.select("portfolio_id", "last_day", F.posexplode("days").alias("index", "day"))
@@ -99,23 +117,26 @@ def _newton_step(moves: np.ndarray, sizes: np.ndarray, target: np.ndarray) -> tu
     return sizes * np.clip(1 - errors, 0.25, 4), np.abs(errors).max()
 
 
+def _outcome(error: float, returns: np.ndarray, total_size: float) -> str | None:
+    """How the search has ended, given the portfolio's returns at the present sizes; None if it has not."""
+    if np.isnan(returns).any():
+        return "constant_symbol"
+    if error < _TOLERANCE:
+        return _SOLVED
+    return "riskless_mix" if np.linalg.norm(returns) < _RISKLESS * total_size else None
+
+
 def _solve_in_task(holdings: pd.DataFrame) -> pd.DataFrame:
     moves, deviations = _standardised(holdings)
-    sizes, error = np.ones(len(moves)), np.inf
     if np.isfinite(deviations).all():
         # The triangular factor has the same covariances in no more columns than there are symbols.
         moves = np.linalg.qr(moves.T, mode="r").T
-        for _ in range(_MAX_STEPS):
-            sizes, error = _newton_step(moves, sizes, _newton_target(_newton_sums(moves, sizes)))
-            if error < _TOLERANCE or _diverges(sizes):
-                break
-    solved = holdings[["portfolio_id", "symbol"]].assign(size=sizes / deviations)
-    return solved if error < _TOLERANCE else solved.iloc[:0]
-
-
-def _diverges(sizes: np.ndarray) -> bool:
-    """A riskless mix lets the sizes grow without bound."""
-    return not sizes.max() < 1e6
+    sizes, error = np.ones(len(moves)), np.inf
+    for _ in range(MAX_STEPS):
+        if outcome := _outcome(error, sizes @ moves, sizes.sum()):
+            return holdings[["portfolio_id", "symbol"]].assign(size=sizes / deviations, outcome=outcome)
+        sizes, error = _newton_step(moves, sizes, _newton_target(_newton_sums(moves, sizes)))
+    raise ArithmeticError(f"portfolio {holdings['portfolio_id'].iat[0]} is undecided after {MAX_STEPS} steps")
 
 
 def _solve_in_chunks(samples: DataFrame, chunk_symbols: int) -> DataFrame:
@@ -132,15 +153,15 @@ def _solve_in_chunks(samples: DataFrame, chunk_symbols: int) -> DataFrame:
         return sides.applyInPandas(kernel, schema)
 
     active = names.selectExpr("portfolio_id", "cast(array() AS array<array<double>>) AS targets").distinct()
-    solved = active.limit(0)
-    for _ in range(_MAX_STEPS):
-        parts = per_chunk(active, _chunk_sums, f"{_STATE}, sums array<double>")
-        states = materialize(parts.groupBy("portfolio_id").applyInPandas(_next_state, _STATE))
-        solved = solved.unionByName(states.where(F.col("error") < _TOLERANCE).drop("error"))
-        active = states.where(F.col("error") >= _TOLERANCE).drop("error")
+    ended = []
+    for _ in range(MAX_STEPS):
+        parts = per_chunk(active, _chunk_sums, f"{_STATE}, error double, total_size double, sums array<double>")
+        states = materialize(parts.groupBy("portfolio_id").applyInPandas(_next_state, f"{_STATE}, outcome string"))
+        ended.append(states.where("outcome IS NOT NULL"))
+        active = states.where("outcome IS NULL").drop("outcome")
         if active.isEmpty():
-            break
-    return per_chunk(solved, _chunk_sizes, _SIZES)
+            return per_chunk(reduce(DataFrame.union, ended), _chunk_sizes, _SIZES)
+    raise ArithmeticError(f"portfolio {active.first().portfolio_id} is undecided after {MAX_STEPS} steps")
 
 
 def _replay(moves: np.ndarray, state: pd.DataFrame) -> tuple[np.ndarray, float]:
@@ -151,23 +172,21 @@ def _replay(moves: np.ndarray, state: pd.DataFrame) -> tuple[np.ndarray, float]:
 
 
 def _chunk_sums(holdings: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    moves, deviations = _standardised(holdings)
+    moves, _ = _standardised(holdings)
     sizes, error = _replay(moves, state)
-    hopeless = _diverges(sizes) or np.isnan(deviations).any()
-    return state.drop(columns="chunk").assign(
-        error=np.nan if hopeless else error, sums=[_newton_sums(moves, sizes).ravel()]
-    )
+    sums = _newton_sums(moves, sizes).ravel()
+    return state.drop(columns="chunk").assign(error=error, total_size=sizes.sum(), sums=[sums])
 
 
 def _next_state(parts: pd.DataFrame) -> pd.DataFrame:
-    state = parts.iloc[:1].drop(columns="sums")
-    if parts["error"].isna().any():
-        return state.iloc[:0]
-    sums = sum(parts["sums"])
-    target = _newton_target(sums.reshape(-1, int(np.sqrt(len(sums)))))
-    return state.assign(targets=[[*parts["targets"].iat[0], target]], error=parts["error"].max())
+    sums, targets = sum(parts["sums"]), list(parts["targets"].iat[0])
+    sums = sums.reshape(-1, int(np.sqrt(len(sums))))
+    if not (outcome := _outcome(parts["error"].max(), sums[-1] / 2, parts["total_size"].sum())):
+        targets.append(_newton_target(sums))
+    return parts[["portfolio_id"]].iloc[:1].assign(targets=[targets], outcome=outcome)
 
 
 def _chunk_sizes(holdings: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
     moves, deviations = _standardised(holdings)
-    return holdings[["portfolio_id", "symbol"]].assign(size=_replay(moves, state)[0] / deviations)
+    sizes = _replay(moves, state)[0] / deviations
+    return holdings[["portfolio_id", "symbol"]].assign(size=sizes, outcome=state["outcome"].iat[0])

@@ -101,15 +101,17 @@ def test_regimes_recover_planted_spells_of_volatility(landing):
     model = regimes.fit_regimes(features)
     labels = regimes.label_regimes(features, model).orderBy(*BAR).toPandas()
 
-    listed = labels[labels.sector == "Metals"]
+    listed = labels[(labels.sector == "Metals") & (labels.groupby("symbol").cumcount() > 0)]
     assert (listed.regime == planted[listed.groupby("symbol").cumcount()]).mean() > 0.95
-    assert len(labels) == len(prices) - len(symbols) - 2
+    assert len(labels) == len(prices)
     assert set(labels.regime_name[labels.symbol == "FLAT"]) == {"calm"}
     assert np.diag(model.transitions).min() > 0.9
+    with pytest.raises(ArithmeticError):
+        regimes.fit_regimes(features, max_passes=1)
 
 
 def test_regimes_of_the_sample_go_from_small_moves_to_large_ones(spark, data_dir, truth):
-    labels = trading.market_regimes(spark, data_dir).toPandas().merge(truth[truth.bar > 1], "outer", BAR)
+    labels = trading.market_regimes(spark, data_dir).toPandas().merge(truth, "outer", BAR)
     assert labels.probability.between(1 / 3, 1).all()
     calm, normal, turbulent = labels.groupby("regime").move.std()
     assert calm < normal < turbulent

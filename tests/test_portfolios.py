@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from candlelake.functions import allocation
 from candlelake.operators import rebalancing, risk, risk_parity
 from candlelake.operators.cleansing import clean_bars
 from candlelake.operators.cross_section import daily_returns
@@ -49,22 +50,30 @@ def assert_equal_risk(weights: pd.DataFrame, sample: pd.DataFrame) -> None:
 
 
 @pytest.mark.parametrize("chunk_symbols", [2, 5_000])
-def test_risk_parity_equalises_contributions_or_leaves_the_portfolio_out(landing, prices, chunk_symbols):
+def test_risk_parity_equalises_contributions_or_says_why_not(landing, prices, chunk_symbols):
     books = {
         1: SYMBOLS, 2: ["S01", "S01", "UNPRICED"], 3: ["S01", "S02", "FLAT"], 4: ["S01", "UP", "DOWN"],
     }
     lots = [lot(number, symbol) for number, symbols in books.items() for symbol in symbols]
     lots += [lot(2, "S02", number=399), lot(5, "S01", number=59)]
 
-    found = risk_parity.risk_parity_weights(
-        landing.add("portfolio_positions", lots), prices, chunk_symbols=chunk_symbols
-    ).toPandas()
+    solution = risk_parity.risk_parity(landing.add("portfolio_positions", lots), prices, chunk_symbols=chunk_symbols)
 
+    found = solution.weights.toPandas()
+    assert dict(solution.unsolved.collect()) == {3: "constant_symbol", 4: "riskless_mix", 5: "too_few_dates"}
     assert found.groupby("portfolio_id").size().to_dict() == {1: len(SYMBOLS), 2: 1}
     for _, weights in found.groupby("portfolio_id"):
         assert_equal_risk(weights, return_table(prices))
 
 
+@pytest.mark.parametrize("chunk_symbols", [2, 5_000])
+def test_risk_parity_fails_when_its_steps_run_out(landing, prices, monkeypatch, chunk_symbols):
+    monkeypatch.setattr(risk_parity, "MAX_STEPS", 2)
+    positions = landing.add("portfolio_positions", [lot(1, symbol) for symbol in SYMBOLS[:5]])
+    with pytest.raises(Exception, match="portfolio 1 is undecided"):
+        risk_parity.risk_parity(positions, prices, chunk_symbols=chunk_symbols)
+
+
 def test_risk_parity_on_the_sample_portfolios(spark, data_dir):
     moves = return_table(clean_bars(load(spark, data_dir, "daily_prices")))
     found = portfolios.risk_parity_weights(spark, data_dir).toPandas()
@@ -104,41 +113,107 @@ def test_mean_variance_is_as_good_as_a_grid_search(landing, prices):
     assert best @ covariance @ best <= start @ covariance @ start
 
 
-@pytest.mark.parametrize("max_single_symbols", [5, 300])
-def test_mean_variance_keeps_every_limit(landing, prices, max_single_symbols):
-    lots = [lot(1, name, (-1) ** (n % 5 == 4) * (5 + n), 80) for n, name in enumerate(SYMBOLS)]
-    lots += [lot(1, "UNPRICED", 10, 80), lot(2, "FLAT", 10, 80, capital=None), lot(3, "S01", 10, 20)]
-    lots += [lot(4, "S01", None, capital=None), lot(5, "BANNED")]
-    listings = landing.add("listings", [listing(name, sector=f"sector {name[1]}") for name in SYMBOLS[:60]])
+def test_mean_variance_keeps_every_limit_and_counts_all_turnover(landing, prices):
+    lots = [
+        lot(1, name, (-1) ** (n % 5 == 4) * (3 + n // 8), 80, strategy_name="xyz"[n % 3])
+        for n, name in enumerate(SYMBOLS)
+    ]
+    lots += [lot(1, "S50", 60, 80), lot(1, "UNPRICED", 10, 80), lot(2, "FLAT", 10, 80, capital=None)]
+    lots += [lot(3, "S01", 10, 20), lot(4, "S01", None, capital=None), lot(5, "BANNED")]
+    listings = landing.add("listings", [listing(name, sector=f"sector {name[1]}") for name in SYMBOLS[:70]])
     limits = [
-        limit(1, "SYMBOL", 5), limit(2, "SYMBOL", None, 1_000, symbol="S50"), limit(3, "SECTOR", 20),
-        limit(4, "PORTFOLIO", 90), limit(5, "PORTFOLIO", 1, is_active=False),
-        limit(6, "SYMBOL", 0, symbol="BANNED"),
+        limit(1, "SYMBOL", 5), limit(2, "SYMBOL", None, 4_000, symbol="S50"), limit(3, "SECTOR", 20),
+        limit(4, "PORTFOLIO", 90), limit(5, "PORTFOLIO", 1, is_active=False), limit(6, "SYMBOL", 0, symbol="BANNED"),
+        limit(7, "PORTFOLIO", 20, strategy_name="x"), limit(8, "SYMBOL", 1, strategy_name="y"),
+        limit(9, "SECTOR", 6, strategy_name="z"),
     ]
 
     plans = rebalancing.mean_variance_weights(
-        landing.add("portfolio_positions", lots), prices, listings, landing.add("position_limits", limits),
-        max_single_symbols=max_single_symbols,
-    ).toPandas()
+        landing.add("portfolio_positions", lots), prices, listings, landing.add("position_limits", limits)
+    ).orderBy("portfolio_id").toPandas()
 
-    plan, idle = plans[plans.portfolio_id == 1].set_index("symbol"), plans[plans.portfolio_id > 1]
-    exposure = plan.weight.abs()
+    plan, idle = plans[plans.portfolio_id == 1], plans[plans.portfolio_id > 1]
+    per_symbol, own = plan.groupby("symbol").exposure.sum(), plan.groupby("strategy_name").get_group
     assert len(plans) == len(lots) and (np.sign(plan.weight) == np.sign(plan.current_weight)).all()
-    assert exposure.max() <= 0.05 and exposure["S50"] <= 0.01
-    assert exposure.groupby(plan.sector).sum().max() <= 0.2 and exposure.sum() <= 0.9
-    assert (plan.weight - plan.trimmed_weight).abs().sum() <= 0.25
+    assert per_symbol.max() <= 0.05 and per_symbol["S50"] <= 0.04
+    assert plan.groupby("sector").exposure.sum().max() <= 0.2 and plan.exposure.sum() <= 0.9
+    assert own("x").exposure.sum() <= 0.2 < own("x").current_exposure.sum()
+    assert own("y").exposure.max() == pytest.approx(0.01, abs=1e-5) and own("y").exposure.max() <= 0.01
+    assert own("z").groupby("sector").exposure.sum().max() <= 0.06
+    assert 0 < plan.forced_turnover.iat[0] < (plan.weight - plan.current_weight).abs().sum() <= 0.25
     assert (plan.volatility <= plan.trimmed_volatility).all()
     assert (plan.expected_return > plan.trimmed_return).all()
-    assert list(idle.weight) == list(idle.trimmed_weight)
-    assert list(idle.sort_values("portfolio_id").weight) == pytest.approx([0.05, 0.01, 0, 0])
+    assert list(idle.weight) == list(idle.trimmed_weight) == pytest.approx([0.05, 0.01, 0, 0])
+    assert list(idle.over_turnover_limit) == [True, False, False, False]
+
+
+def wide_allocation(count: int) -> allocation.Allocation:
+    random = np.random.default_rng(12)
+    moves = (random.normal(0, 0.01, 70) + random.normal(0.001, 0.01, (count, 70))) * random.uniform(0.3, 3, (count, 1))
+    held, centred = random.dirichlet(np.full(count, 3)) * 0.8, moves - moves.mean(axis=1, keepdims=True)
+    groups = np.vstack([np.arange(count) % 4 == np.arange(4)[:, None], np.ones(count)])
+    return allocation.Allocation(
+        moves.mean(axis=1) * 252, centred / np.linalg.norm(held @ centred), held, np.full(count, 0.02),
+        np.arange(count) * 31 // 32, np.full(count * 31 // 32, 0.025), groups, groups @ held + 0.01, 0.25,
+    )
 
 
-def test_mean_variance_improves_the_sample_portfolios(spark, data_dir):
-    plans = portfolios.mean_variance_portfolios(spark, data_dir).toPandas()
-    assert plans.notna().all().all() and plans.turnover.max() <= 0.25
+def dense_optimum(problem: allocation.Allocation) -> np.ndarray:
+    """The textbook barrier method on the full covariance matrix, in purchases and sales."""
+    held, one = problem.held, np.eye(len(problem.held))
+    change = np.hstack([one, -one])
+    sums = np.vstack([one, -one, problem.symbols == np.unique(problem.symbols)[:, None], problem.groups])
+    caps = np.r_[problem.caps, 0 * held, problem.symbol_caps, problem.group_caps] - sums @ held
+    rows, bounds = np.vstack([sums @ change, np.ones(2 * len(held))]), np.r_[caps, problem.max_turnover]
+    covariance, trades = problem.loadings @ problem.loadings.T, np.r_[held * 0.02, held * 0.12]
+    for weight in np.geomspace(1e3, 1e9, 13):
+        decrement = 1.0
+        while decrement > 0.1:
+            x = held + change @ trades
+            spare = 1 - x @ covariance @ x
+            normals = np.vstack([rows / (bounds - rows @ trades)[:, None], 2 * x @ covariance @ change / spare])
+            gradient = normals.sum(axis=0) - 1 / trades - weight * problem.expected @ change
+            curvature = normals.T @ normals + np.diag(trades**-2) + np.kron([[2, -2], [-2, 2]], covariance / spare)
+            step = np.linalg.solve(curvature, gradient)
+            decrement, size = np.sqrt(step @ gradient), 1 / max(1, 1.2 * np.r_[step / trades, -normals @ step].max())
+            while 1 - (moved := x - size * change @ step) @ covariance @ moved < spare / 2:
+                size /= 2
+            trades -= size * step
+    return held + change @ trades
+
+
+def test_a_portfolio_of_over_300_symbols_gets_the_dense_optimum():
+    problem = wide_allocation(320)
+    best, dense = problem.best(problem.held), dense_optimum(problem)
+    assert best @ problem.expected == pytest.approx(dense @ problem.expected, abs=3e-6)
+    assert best @ problem.expected > problem.held @ problem.expected + 0.05
+    assert np.abs(best - dense).max() < 1e-3 and np.linalg.norm(best @ problem.loadings) <= 1
+
+
+def test_the_optimiser_fails_when_its_steps_run_out(monkeypatch):
+    monkeypatch.setattr(allocation, "MAX_STEPS", 3)
+    with pytest.raises(ArithmeticError):
+        wide_allocation(320).best(wide_allocation(320).held)
+
+
+def test_mean_variance_improves_the_sample_portfolios_and_leaves_no_breach(spark, data_dir):
+    result = portfolios.mean_variance_portfolios(spark, data_dir).cache()
+    plans = result.toPandas()
+    traded = (plans.weight - plans.current_weight).abs().groupby(plans.portfolio_id).transform("sum")
+    assert plans.drop(columns="strategy_name").notna().all().all() and (traded <= plans.turnover + 1e-12).all()
+    assert ((plans.turnover > 0.25) == plans.over_turnover_limit).all()
+    assert (plans.weight == plans.trimmed_weight)[plans.over_turnover_limit].all()
     assert (plans.expected_return >= plans.trimmed_return).all()
     assert (plans.volatility <= plans.trimmed_volatility).all()
 
+    positions, limits = load(spark, data_dir, "portfolio_positions"), load(spark, data_dir, "position_limits")
+    funds = risk.latest_lots(positions).groupBy("portfolio_id").agg({"capital": "max"}).toDF("portfolio_id", "capital")
+    rebalanced = result.join(funds, "portfolio_id").selectExpr(
+        "portfolio_id", "as_of AS position_date", "symbol", "strategy_name", "capital", "0D AS daily_pnl",
+        "1 AS quantity", "exposure * capital * (1 - 1e-12) AS market_price",
+    )
+    assert risk.limit_breaches(rebalanced, limits, load(spark, data_dir, "listings")).isEmpty()
+
 
 def test_limits_match_by_wildcard_and_equality_is_no_breach(landing):
     lots = [lot(1, "AAA", 1), lot(1, "BBB", -1), lot(1, "BBB", 1, strategy_name="x"), lot(1, "CCC", None)]
