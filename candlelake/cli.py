@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from candlelake import layouts, market, queries
 from candlelake.operators import reports
+from candlelake.operators.bronze import UNKNOWN
 from candlelake.operators.inventory import DatedTable
+from candlelake.operators.resampling import daily_bars
 from candlelake.operators.silver import classify, daily_silver
-from candlelake.plans import ingestion, maintenance, refinement
+from candlelake.plans import catalogue, ingestion, maintenance, refinement
 from candlelake.session import build_session
 from candlelake.sources.landing import load, load_stream
+from candlelake.sources.revisions import RevisionedTable
 from candlelake.sources.topics import KafkaTopics
-from candlelake.sources.vendor_companies import share_counts
+from candlelake.sources.vendor_companies import dividends, share_counts
 from candlelake.streaming import layers
 from candlelake.streaming.runtime import StreamSettings
 
@@ -52,34 +55,37 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the landed points into bronze and show the batches that were rejected."""
-    verdicts = ingestion.ingest_points(load(spark, args.data, "market_points"), args.bronze)
-    verdicts.where("NOT accepted").show()
+    points = load(spark, args.data, "market_points")
+    ingestion.ingest_points(points, args.bronze, market_type=args.market_type).where("NOT accepted").show()
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild one day of silver from bronze, or without a date all days."""
-    bronze, listings = layouts.BRONZE.at(spark, args.bronze).read(), load(spark, args.data, "listings")
+    bronze, facts = layouts.BRONZE.at(spark, args.bronze).read(), _facts(spark, args.data)
     if args.date:
-        refinement.refine_day(bronze, listings, args.silver, args.date, _now())
+        refinement.refine_day(bronze, facts, args.silver, args.date, _now())
     else:
-        refinement.backfill_silver(bronze, listings, args.silver, _now())
+        refinement.backfill_silver(bronze, facts, args.silver, _now())
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild gold from a table of intraday silver, or without one from the landed daily prices."""
+    """Rebuild gold from a silver table, or without one from the landed daily prices."""
     if args.silver:
-        rows = layouts.SILVER.at(spark, args.silver).read()
+        table = layouts.SILVER.at(spark, args.silver)
+        rows = table.read() if args.intraday else daily_bars(table.read())
+        day = args.date or refinement.latest_stored_day(table)
     else:
-        rows = daily_silver(load(spark, args.data, "daily_prices"), load(spark, args.data, "listings"))
+        prices = load(spark, args.data, "daily_prices")
+        rows = daily_silver(prices, load(spark, args.data, "listings"))
+        day = args.date or refinement.latest_day(prices)
     shares = share_counts(load(spark, args.data, "feed_payloads"))
-    day = args.date or refinement.latest_day(rows)
-    refinement.build_gold(rows, args.gold, day, args.since, shares, intraday=bool(args.silver))
+    refinement.build_gold(rows, args.gold, day, args.since, shares, intraday=bool(args.silver) and args.intraday)
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the landed points through bronze, silver and gold."""
-    points, listings = load(spark, args.data, "market_points"), load(spark, args.data, "listings")
-    refinement.run_lake(points, listings, args.root, _now())
+    points = load(spark, args.data, "market_points")
+    refinement.run_lake(points, _facts(spark, args.data), args.root, _now(), args.intraday)
 
 
 def _streams(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,6 +99,8 @@ def _streams(spark: SparkSession, args: argparse.Namespace) -> None:
     try:
         while not all([job.query.awaitTermination(timeout=1) for job in jobs.values()]):
             pass
+        for job in jobs.values():
+            job.finish()
     finally:
         for name, job in jobs.items():
             job.query.stop()
@@ -100,9 +108,16 @@ def _streams(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a lake table's fragmented partitions into few, clustered files."""
-    layout = layouts.BY_NAME[args.layout]
-    maintenance.compact(layout.at(spark, args.path), layout)
+    """Rewrite a lake table's fragmented partitions into few, clustered files; list the superseded folders."""
+    table = RevisionedTable.open(spark, args.path)
+    maintenance.compact(table, layouts.BY_NAME[args.layout])
+    for folder in table.superseded():
+        print(f"{table.path}/{folder}")
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a stored table's versions, with their time, size and changed fields."""
+    catalogue.describe_versions(spark, {args.path: args.path}).drop("table_name", "fields").show(truncate=False)
 
 
 def _retention(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,6 +139,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     reports.best_performers(day).show()
 
 
+def _facts(spark: SparkSession, data: str) -> refinement.CompanyFacts:
+    payloads = load(spark, data, "feed_payloads")
+    return refinement.CompanyFacts(load(spark, data, "listings"), dividends(payloads), share_counts(payloads))
+
+
 def _now() -> datetime:
     return datetime.now(ZoneInfo(market.TIME_ZONE)).replace(tzinfo=None)
 
@@ -144,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result, as Parquet")
 
-    add("ingest", _ingest, "data", "bronze")
+    ingest = add("ingest", _ingest, "data", "bronze")
+    ingest.add_argument("--market-type", default=UNKNOWN, help="the kind of instrument that the points price")
 
     silver = add("silver", _silver, "data", "bronze", "silver")
     silver.add_argument("--date", type=date.fromisoformat, help="the processing date")
@@ -154,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     gold.add_argument("--date", type=date.fromisoformat, help="the processing date; by default the latest")
     gold.add_argument("--since", type=date.fromisoformat, help="also rebuild the days from this one on")
 
-    add("lake", _lake, "data", "root")
+    for command in (gold, add("lake", _lake, "data", "root")):
+        command.add_argument("--intraday", action="store_true", help="a gold row per silver point, not per day")
 
     streams = add("streams", _streams, "root")
     source = streams.add_mutually_exclusive_group(required=True)
@@ -169,5 +191,6 @@ def _parser() -> argparse.ArgumentParser:
     retention.add_argument("--layout", required=True, choices=layouts.BY_NAME)
     retention.add_argument("--date", type=date.fromisoformat, help="the run date; by default today")
 
+    add("versions", _versions, "path")
     add("report", _report, "data", "silver", "gold")
     return parser

@@ -8,6 +8,7 @@ from candlelake.functions.rolling import DAILY, Series, Steps, WindowSums, toget
 
 # Rows per momentum horizon.
 MOMENTUM_HORIZONS = {"1m": 21, "3m": 63, "6m": 126, "12m": 252}
+SECTOR_STRENGTH = "try_divide(1 + returns_21d, 1 + sector_return)"
 
 
 def change_over(series: Series, rows: int) -> str:
@@ -32,8 +33,7 @@ def momentum_scores(series: Series = DAILY) -> Steps:
 
 def sector_strength(series: Series = DAILY) -> Steps:
     """`sector_relative_strength` of the 21-row return against a `sector_return` column; above 1 it leads."""
-    strength = "try_divide(1 + returns_21d, 1 + sector_return)"
-    return [*returns(series, [21]), {"sector_relative_strength": strength}]
+    return [*returns(series, [21]), {"sector_relative_strength": SECTOR_STRENGTH}]
 
 
 def volatility(series: Series = DAILY, periods: Sequence[int] = (10, 30, 60)) -> Steps:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from candlelake import schemas
-from candlelake.sources.tables import Table
+from candlelake.sources.revisions import RevisionedTable
 
 BY_DAY = ("year", "month", "day")
 BY_MONTH = ("year", "month")
@@ -24,21 +24,22 @@ class Layout:
     retention_days: int
     may_drop_columns: bool = False
 
-    def at(self, spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
+    def at(self, spark: SparkSession, path: str) -> RevisionedTable:
         """The table with this layout that lives, or will live, at `path`."""
-        return Table(spark, path, self.schema, self.partition_by, file_format)
+        return RevisionedTable(spark, path, self.schema, self.partition_by)
 
 
 BRONZE = Layout(
     schemas.BRONZE, BY_DAY, cluster_by=("symbol", "data_timestamp"),
     file_mb=128, cold_after_days=7, retention_days=30,
 )
+# Silver and gold have day folders below their months, so that a daily run replaces no other day.
 SILVER = Layout(
-    schemas.SILVER, BY_MONTH, cluster_by=("symbol", "timestamp"),
+    schemas.SILVER, BY_DAY, cluster_by=("symbol", "timestamp"),
     file_mb=256, cold_after_days=90, retention_days=365,
 )
 GOLD = Layout(
-    schemas.GOLD, BY_MONTH, cluster_by=("symbol", "date"),
+    schemas.GOLD, BY_DAY, cluster_by=("symbol", "date"),
     file_mb=512, cold_after_days=None, retention_days=1095, may_drop_columns=True,
 )
 SIGNALS = Layout(

@@ -10,11 +10,10 @@ HISTORY_FALLBACK = ("VNDirect", "SSI", "TCBS")
 SOURCE_RELIABILITY = {"SSI": 1.0, "VNDirect": 1.0, "TCBS": 0.9}
 OTHER_SOURCE_RELIABILITY = 0.7
 
-# Listing rules: the exchanges, the kind of instrument, the form of a ticker and the daily price band.
+# Listing rules: the exchanges, the form of a ticker and the daily price band.
 EXCHANGES = ("HOSE", "HNX", "UPCOM")
 MAIN_EXCHANGE = "HOSE"
 SECOND_EXCHANGE = "HNX"
-MARKET_TYPE = "STOCK"
 SYMBOL_PATTERN = r"\A[A-Z]{3,4}\z"
 PRICE_BAND_PERCENT = 7
 

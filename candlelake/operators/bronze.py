@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from candlelake import market, schemas
 from candlelake.functions import times
 
+UNKNOWN = "unknown"
 
-def to_bronze(points: DataFrame, default_source: str | None = "unknown") -> DataFrame:
-    """Add what landed market points lack of the bronze schema. Their `point_id` becomes the `sequence_id`."""
+
+def to_bronze(points: DataFrame, default_source: str | None = UNKNOWN, market_type: str = UNKNOWN) -> DataFrame:
+    """Add what landed market points lack of the bronze schema. Their `point_id` becomes the `sequence_id`.
+
+    The points do not say what kind of instrument they price, so the caller names it in `market_type`.
+    """
     as_reported = F.struct(
         "symbol", F.col("data_timestamp").cast("string").alias("timestamp"), *schemas.BAR_VALUES
     )
@@ -19,7 +24,7 @@ def to_bronze(points: DataFrame, default_source: str | None = "unknown") -> Data
             "sequence_id": F.col("point_id"),
             "source": F.coalesce("source", F.lit(default_source)),
             "exchange": F.coalesce("exchange", F.lit(market.MAIN_EXCHANGE)),
-            "market_type": F.lit(market.MARKET_TYPE),
+            "market_type": F.lit(market_type),
             "trading_session": times.trading_session("data_timestamp"),
             "is_trading_halt": F.lit(False),
             "raw_data": F.to_json(as_reported, {"ignoreNullFields": "false"}),

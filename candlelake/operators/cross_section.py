@@ -28,6 +28,11 @@ def with_market_return(bars: DataFrame, member_bars: DataFrame) -> DataFrame:
 def with_sector_return(bars: DataFrame) -> DataFrame:
     """Add `sector_return`: the plain mean of the day's 21-bar returns in the bar's `sector`."""
     monthly = bars.selectExpr("sector", "trade_date", f"{change_over(DAILY, 21)} AS returns_21d")
+    return with_sector_mean(bars, monthly)
+
+
+def with_sector_mean(bars: DataFrame, monthly: DataFrame) -> DataFrame:
+    """As `with_sector_return`, where the rows of `monthly` already have their `returns_21d`."""
     means = monthly.groupBy("sector", "trade_date").agg(F.avg("returns_21d").alias("sector_return"))
     return bars.join(lookup_side(means), ["sector", "trade_date"], "left")
 

@@ -7,15 +7,25 @@ from candlelake.schemas import PRICES
 
 
 def adjust_for_dividends(daily_prices: DataFrame, dividends: DataFrame) -> DataFrame:
-    """Adjusted prices and volume of every bar with a positive close.
+    """Adjusted prices and volume of every bar with a positive close."""
+    bars = daily_prices.where("close_price > 0").selectExpr(
+        "symbol", "trade_date", *(f"double({name}) AS {name}" for name in PRICES), "volume"
+    )
+    return with_dividend_factors(bars, dividends).selectExpr(
+        "symbol",
+        "trade_date",
+        *(f"{name} * price_factor AS adj_{name.removesuffix('_price')}" for name in PRICES),
+        "volume * volume_factor AS adj_volume",
+    )
+
+
+def with_dividend_factors(bars: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Add `price_factor` and `volume_factor` to rows with one `close_price` per `symbol` and `trade_date`.
 
     A dividend scales the prices before its ex-date by `(1 - cash / prior close) / (1 + share ratio)` and the
     volumes by `1 + share ratio`. Negative amounts, and cash that would wipe out the price, count as 0.
     Events are sorted in among the symbol's bars, so no range join is needed.
     """
-    bars = daily_prices.where("close_price > 0").selectExpr(
-        "symbol", "trade_date", "true AS is_bar", *(f"double({name}) AS {name}" for name in PRICES), "volume"
-    )
     events = dividends.selectExpr(
         "symbol",
         "ex_date AS trade_date",
@@ -29,7 +39,8 @@ def adjust_for_dividends(daily_prices: DataFrame, dividends: DataFrame) -> DataF
     future = per_symbol.orderBy(F.desc("trade_date"), F.desc("is_bar"))
     factor = F.expr("if(cash < prior_close, 1 - cash / prior_close, 1) / dilution")
     timeline = (
-        bars.unionByName(events, allowMissingColumns=True)
+        bars.withColumn("is_bar", F.lit(True))
+        .unionByName(events, allowMissingColumns=True)
         .withColumn("prior_close", F.last("close_price", True).over(past))
         .withColumns(
             {
@@ -38,9 +49,4 @@ def adjust_for_dividends(daily_prices: DataFrame, dividends: DataFrame) -> DataF
             }
         )
     )
-    return timeline.where("is_bar").selectExpr(
-        "symbol",
-        "trade_date",
-        *(f"{name} * price_factor AS adj_{name.removesuffix('_price')}" for name in PRICES),
-        "volume * volume_factor AS adj_volume",
-    )
+    return timeline.where("is_bar").select(*bars.columns, "price_factor", "volume_factor")

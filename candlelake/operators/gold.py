@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlelake import market, schemas
@@ -17,11 +17,9 @@ from candlelake.workspace import lookup_side, materialize
 # How many rows the formulas look back at most: as far as the one-year and the three-month return.
 _REACH = market.TRADING_DAYS_PER_YEAR
 _SHORT_REACH = 63
-# What gold needs of a row. All joins are done before the windows make it five times as wide.
-_CARRIED = (
-    "symbol", "timestamp", *schemas.BAR_VALUES, "vwap", *schemas.ROW_SCORES,
-    "market_cap", "enterprise_value", "free_float_market_cap",
-)
+# What gold needs of a silver row.
+_BAR = ("symbol", "timestamp", *schemas.BAR_VALUES, "vwap", *schemas.ROW_SCORES)
+_VALUATIONS = ("market_cap", "enterprise_value", "free_float_market_cap")
 _CROSS_SECTIONAL = (
     "vn_index_correlation_30d", "vn30_weight", "sector_relative_strength", "beta_60d", "beta_252d",
 )
@@ -55,28 +53,34 @@ def _short_range_formulas(series: Series) -> list[Steps]:
     ]
 
 
-def daily_gold(silver: DataFrame, since: date | None = None, shares: DataFrame | None = None) -> DataFrame:
-    """Gold rows from silver with one row per symbol and day. Rows before `since` serve only as history."""
-    bars = silver.withColumn("trade_date", F.col("timestamp").cast("date"))
-    members = bars.where("is_vn30")
-    compared = cross_section.with_sector_return(bars)
-    compared = cross_section.with_market_return(compared, members)
-    compared = cross_section.with_index_weight(compared, members, shares)
-    rows = compared.select(*_CARRIED, "trade_date", "sector_return", "market_return", "vn30_weight")
+def daily_gold(
+    silver: DataFrame, since: date | None = None, shares: DataFrame | None = None, read: Observation | None = None
+) -> DataFrame:
+    """Gold rows from silver with one row per symbol and day. Rows before `since` serve only as history.
+
+    The history goes through one shuffle by symbol, during which `read` counts its `rows`. Sector means and
+    index weights are then taken over the wanted days alone.
+    """
+    rows = materialize(own_measures(silver, since, read))
+    compared = cross_section.with_sector_mean(rows, rows)
+    compared = cross_section.with_index_weight(compared, rows.where("is_vn30"), shares)
+    return _gold_columns(compared.withColumn("sector_relative_strength", F.expr(performance.SECTOR_STRENGTH)))
+
 
+def own_measures(silver: DataFrame, since: date | None = None, read: Observation | None = None) -> DataFrame:
+    """The bars from `since` on, with all that follows from each symbol's history and the market's return."""
+    bars = silver.select(*_BAR, "sector", "is_vn30", F.col("timestamp").cast("date").alias("trade_date"))
+    counted = bars.observe(read, F.count("*").alias("rows")) if read else bars
+    rows = cross_section.with_market_return(counted, bars.where("is_vn30"))
     long_range = together(
-        *_long_range_formulas(DAILY),
-        indicators.on_balance_volume(),
-        performance.market_sensitivity(),
-        performance.sector_strength(),
+        *_long_range_formulas(DAILY), indicators.on_balance_volume(), performance.market_sensitivity()
     )
     if since is None:
-        return _gold_columns(with_steps(rows, long_range, *_short_range_formulas(DAILY)))
+        return with_steps(rows, long_range, *_short_range_formulas(DAILY))
     # Most of the history is out of the short windows' reach, and need not go through them.
     too_old = [{"too_old": f"lead(trade_date, {_SHORT_REACH}) {DAILY.over()} < DATE '{since}'"}]
     recent = with_steps(rows, long_range, too_old).where("too_old IS NOT TRUE")
-    complete = with_steps(recent, *_short_range_formulas(DAILY))
-    return _gold_columns(complete.where(F.col("trade_date") >= since))
+    return with_steps(recent, *_short_range_formulas(DAILY)).where(F.col("trade_date") >= since)
 
 
 def intraday_gold(
@@ -98,7 +102,7 @@ def intraday_gold(
     balances = lookup_side(silver.groupBy("symbol").agg(opening.alias("opening_balance")))
     current = series.with_running_totals(silver.where(wanted), {"position": F.lit(1), "flow_so_far": flow})
     current = cross_section.with_market_cap(current.join(balances, "symbol"), shares).selectExpr(
-        *_CARRIED, "position", "opening_balance + flow_so_far AS on_balance_volume"
+        *_BAR, *_VALUATIONS, "position", "opening_balance + flow_so_far AS on_balance_volume"
     )
 
     earlier = silver.where(~wanted).select("symbol", "timestamp", *schemas.PRICES, "volume")

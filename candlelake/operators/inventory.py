@@ -60,19 +60,6 @@ def partition_profile(tables: Sequence[DatedTable]) -> DataFrame:
     )
 
 
-def catalogue(tables: Sequence[DatedTable]) -> DataFrame:
-    """One row per table: its size, date span, fields and partition columns."""
-    return _union(
-        t.rows.select(
-            F.lit(t.name).alias("table_name"),
-            *_extent(t.date),
-            F.lit(",".join(t.rows.columns)).alias("fields"),
-            F.lit(",".join(t.layout.partition_by)).alias("partition_columns"),
-        )
-        for t in tables
-    )
-
-
 def _extent(day: Column) -> list[Column]:
     return [F.count("*").alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date")]
 

@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlelake import schemas
 from candlelake.functions import indicators, times
 from candlelake.functions.performance import change_over
 from candlelake.functions.rolling import Series, with_steps
@@ -13,14 +14,24 @@ from candlelake.functions.rolling import Series, with_steps
 def resample(points: DataFrame, length: timedelta) -> DataFrame:
     """One bar per symbol and clock-aligned window with points, built from the points' closes."""
     window_start = times.floor_time("data_timestamp", length).alias("window_start")
-    return points.groupBy("symbol", window_start).agg(
-        F.min_by("close_price", "data_timestamp").alias("open_price"),
-        F.max("close_price").alias("high_price"),
-        F.min("close_price").alias("low_price"),
-        F.max_by("close_price", "data_timestamp").alias("close_price"),
-        F.sum("volume").alias("volume"),
-        F.count("*").alias("tick_count"),
-        F.expr("sum(close_price * volume) AS traded_value"),
+    return points.groupBy("symbol", window_start).agg(*_bar_values("data_timestamp"))
+
+
+def daily_bars(silver: DataFrame) -> DataFrame:
+    """One bar per symbol and day from the closes of intraday silver, with the columns that gold is built from.
+
+    The date parts are among the keys, so a filter on them still prunes the silver table's partitions.
+    """
+    bars = silver.groupBy("symbol", "year", "month", "day", "sector", "is_vn30").agg(
+        *_bar_values("timestamp"),
+        F.sum("value").alias("value"),
+        *(F.avg(name).alias(name) for name in schemas.ROW_SCORES),
+    )
+    return bars.withColumns(
+        {
+            "timestamp": F.make_date("year", "month", "day").cast("timestamp_ntz"),
+            "vwap": F.expr("coalesce(try_divide(traded_value, volume), close_price)"),
+        }
     )
 
 
@@ -43,3 +54,15 @@ def daily_activity(points: DataFrame, shares: DataFrame) -> DataFrame:
     return days.join(shares, "symbol", "left").selectExpr(
         *days.columns, "volume / trades_count AS avg_trade_size", "volume / shares AS turnover_ratio"
     )
+
+
+def _bar_values(time_column: str) -> list[Column]:
+    return [
+        F.min_by("close_price", time_column).alias("open_price"),
+        F.max("close_price").alias("high_price"),
+        F.min("close_price").alias("low_price"),
+        F.max_by("close_price", time_column).alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("tick_count"),
+        F.expr("sum(close_price * volume) AS traded_value"),
+    ]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from candlelake import market, schemas
 from candlelake.functions import prices, times
 from candlelake.operators import cleansing
+from candlelake.operators.dividends import with_dividend_factors
 from candlelake.operators.tick_series import TickSeries
-from candlelake.workspace import lookup_side
+from candlelake.workspace import lookup_side, materialize
 
 
 def classify(rows: DataFrame, listings: DataFrame) -> DataFrame:
@@ -31,11 +32,17 @@ def index_members(listings: DataFrame) -> DataFrame:
     return listings.where("is_vn30").select("symbol")
 
 
-def last_closes(bronze: DataFrame) -> DataFrame:
-    """Each symbol's `last_close` among the given bronze rows, as cleansing would leave it."""
-    recency = F.struct("data_timestamp", *cleansing.report_order(bronze))
-    last_close = F.max_by("close_price", recency).alias("last_close")
-    return cleansing.usable_points(bronze).groupBy("symbol").agg(last_close)
+def day_closes(rows: DataFrame) -> DataFrame:
+    """Each symbol's last `close_price` of each day, and its `timestamp`, from one row per symbol and time."""
+    days = (part.alias(name) for name, part in times.date_parts("timestamp").items())
+    return rows.groupBy("symbol", *days).agg(
+        F.max("timestamp").alias("timestamp"), F.max_by("close_price", "timestamp").alias("close_price")
+    )
+
+
+def last_closes(closes: DataFrame) -> DataFrame:
+    """Each symbol's `last_close` among its `day_closes`."""
+    return closes.groupBy("symbol").agg(F.max_by("close_price", "timestamp").alias("last_close"))
 
 
 def points_to_silver(
@@ -58,6 +65,35 @@ def points_to_silver(
     return _silver_columns(rows.withColumnRenamed("data_timestamp", "timestamp"), listings, run_time)
 
 
+def enrich(
+    silver: DataFrame, dividends: DataFrame | None, shares: DataFrame | None, other_days: DataFrame | None = None
+) -> DataFrame:
+    """Fill the adjusted prices and the day's trade activity of silver rows that cover whole days.
+
+    A dividend is measured against the last close before its ex-date. Where that may lie outside `silver`, pass
+    the `day_closes` of the `other_days`. Only unadjusted values are read, so nothing is adjusted twice.
+    """
+    silver, day = materialize(silver), F.col("timestamp").cast("date").alias("trade_date")
+    days = silver.groupBy("symbol", day).agg(
+        F.max_by("close_price", "timestamp").alias("close_price"),
+        F.count("*").alias("day_trades"),
+        F.sum("volume").alias("day_volume"),
+    )
+    filled = {"trades_count": "int(day_trades)", "avg_trade_size": "day_volume / day_trades"}
+    if shares is not None:
+        days = days.join(shares.select("symbol", "shares"), "symbol", "left")
+        filled["turnover_ratio"] = "day_volume / shares"
+    if dividends is not None:
+        if other_days is not None:
+            days = days.unionByName(other_days.select("symbol", day, "close_price"), allowMissingColumns=True)
+        days = with_dividend_factors(days, dividends).where("day_trades > 0")
+        filled |= {f"adj_{name.removesuffix('_price')}": f"{name} * price_factor" for name in schemas.PRICES}
+        # The inner rounding keeps an exact half from falling just short in binary.
+        filled["adj_volume"] = "bigint(round(round(volume * volume_factor, 6)))"
+    joined = silver.select("*", day).join(lookup_side(days.drop("close_price")), ["symbol", "trade_date"])
+    return joined.selectExpr(*(f"{filled.get(name, name)} AS {name}" for name in schemas.SILVER.names))
+
+
 def daily_silver(daily_prices: DataFrame, listings: DataFrame) -> DataFrame:
     """Clean daily bars, timed at midnight, with the silver columns that gold is built from.
 
@@ -87,9 +123,9 @@ def _silver_columns(rows: DataFrame, listings: DataFrame, run_time: datetime) ->
         "bid_ask_spread_pct": "(ask_price - bid_price) / close_price",
         "foreign_ownership_limit_pct": "foreign_ownership_limit",
         "data_sources": "source",
-        # A row is unadjusted when written; `operators.dividends` restates history for later events.
+        # Unadjusted, unless `enrich` is given dividends.
         **{f"adj_{name.removesuffix('_price')}": name for name in (*schemas.PRICES, "volume")},
-        # A single row does not tell these; `operators.resampling` derives the first three per day.
+        # A single row does not tell these; `enrich` derives the first three per day.
         "trades_count": "int(null)",
         **dict.fromkeys(("avg_trade_size", "turnover_ratio", "foreign_ownership_pct"), "double(null)"),
     }

@@ -12,7 +12,7 @@ from candlelake.functions.times import wall_clock
 from candlelake.operators.history import DELETE, ChangeLog
 from candlelake.operators.ordering import latest_per_key
 from candlelake.plans.errors import VerificationError
-from candlelake.sources.revisions import RevisionedTable
+from candlelake.sources.revisions import ACTION, RevisionedTable
 from candlelake.sources.tables import Table
 from candlelake.workspace import materialize
 
@@ -49,12 +49,12 @@ def merge(
     matched = (
         whole(old, "old")
         .join(whole(new, "new"), list(keys), "full")
-        .selectExpr("coalesce(new, old) AS survivor", f"{action} AS action")
-        .select("survivor.*", "action")
+        .selectExpr("coalesce(new, old) AS survivor", f"{action} AS {ACTION}")
+        .select("survivor.*", ACTION)
     )
     # Null keys would all meet in one task of the join, and have no business there.
-    strays = old.selectExpr("*", "'kept' AS action").union(new.selectExpr("*", "'inserted'")).where(unkeyed)
-    table.commit(table.gathered(matched.unionByName(strays)))
+    strays = old.selectExpr("*", f"'kept' AS {ACTION}").union(new.selectExpr("*", "'inserted'")).where(unkeyed)
+    table.replace_partitions(table.gathered(matched.unionByName(strays)))
     return _report(table)
 
 
@@ -64,7 +64,7 @@ def delete_where(table: RevisionedTable, condition: str) -> EditReport:
     counts = dict(rows.where(doomed).groupBy(table.partition_name()).count().collect())
     if counts:
         survivors = rows.where(table.partition_name().isin(*counts) & ~doomed)
-        table.commit(survivors.withColumn("action", F.lit("kept")), counts)
+        table.replace_partitions(survivors, counts)
     return _report(table, changed=bool(counts), deleted=sum(counts.values()))
 
 
@@ -77,12 +77,12 @@ def update_where(table: RevisionedTable, condition: str, assignments: Mapping[st
     }
     partitions = table.partitions_of(rows.where(hit))
     if partitions:
-        changes["action"] = F.when(hit, "updated").otherwise("kept")
+        changes[ACTION] = F.when(hit, "updated").otherwise("kept")
         updated = rows.withColumns(changes)
         if set(assignments) & set(table.partition_by):
             # Rows move, so the partitions that receive them are rewritten too.
-            partitions += table.partitions_of(updated.where("action = 'updated'"))
-        table.commit(updated.where(table.partition_name().isin(partitions)), partitions)
+            partitions += table.partitions_of(updated.where(F.col(ACTION) == "updated"))
+        table.replace_partitions(updated.where(table.partition_name().isin(partitions)), partitions)
     return _report(table, changed=bool(partitions))
 
 

@@ -15,7 +15,8 @@ from candlelake.operators.silver import index_members
 from candlelake.plans.errors import VerificationError
 from candlelake.schemas import BAR_VALUES
 from candlelake.sources import csv_bars
-from candlelake.sources.tables import Table, with_key_bucket
+from candlelake.sources.revisions import RevisionedTable
+from candlelake.sources.tables import with_key_bucket
 from candlelake.sources.vendor_bars import all_vendor_bars
 from candlelake.workspace import materialize
 
@@ -42,8 +43,8 @@ def extract_history(payloads: DataFrame, history_path: str, buckets: int = 8) ->
     chosen = vendors.first_source(offered, "symbol", market.HISTORY_FALLBACK)
     bars = latest_per_key(chosen, ["symbol", "bar_time"], ["payload_id", "item_index"])
     rows = with_key_bucket(bars.select("symbol", "bar_time", "source", *BAR_VALUES), "symbol", buckets)
-    table = Table(payloads.sparkSession, history_path, rows.schema, ("key_bucket",))
-    table.replace_partitions(table.gathered(rows))
+    table = RevisionedTable(payloads.sparkSession, history_path, rows.schema, ("key_bucket",))
+    table.replace_all(table.gathered(rows))
     stored = table.read().drop("key_bucket")
     return Extraction(stored, report_unserved(requests.select(F.upper("symbol").alias("symbol")), stored))
 

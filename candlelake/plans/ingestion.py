@@ -1,10 +1,10 @@
 """Loading landed data into the lake."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake import layouts, market
@@ -13,14 +13,14 @@ from candlelake.layouts import Layout
 from candlelake.operators import bronze, quality
 from candlelake.operators.conformance import SchemaChange, conform, schema_change
 from candlelake.operators.quality_rules import bronze_rules
-from candlelake.sources import filesystem
+from candlelake.plans.errors import VerificationError
+from candlelake.sources.revisions import RevisionedTable
 from candlelake.sources.tables import Table
 from candlelake.workspace import lookup_side, materialize
 
 logger = logging.getLogger(__name__)
 
 MIN_BATCH_SCORE = 0.5
-_SCHEMAS = "_schemas"
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,9 @@ class RecordIntake:
         return stored.unionByName(self.rejects.read())
 
 
-def ingest_points(points: DataFrame, bronze_path: str, min_score: float = MIN_BATCH_SCORE) -> DataFrame:
+def ingest_points(
+    points: DataFrame, bronze_path: str, min_score: float = MIN_BATCH_SCORE, market_type: str = bronze.UNKNOWN
+) -> DataFrame:
     """Append to bronze the batches that score at least `min_score`, each as a whole.
 
     Points that the table already holds are skipped, so the job can be rerun or restarted. Returns one row
@@ -56,13 +58,18 @@ def ingest_points(points: DataFrame, bronze_path: str, min_score: float = MIN_BA
     )
     rejected = lookup_side(verdicts.where("NOT accepted").select("batch_id"))
     fresh = points.join(rejected, "batch_id", "left_anti").withColumns(date_parts("data_timestamp"))
+    known = 0
     if table.exists():
-        stored_ids = table.read_alongside(fresh).selectExpr("sequence_id AS point_id").distinct()
-        fresh = fresh.join(stored_ids, "point_id", "left_anti")
+        stored_ids = table.read_alongside(fresh).selectExpr("sequence_id AS point_id")
+        repeated = materialize(fresh.select("point_id").join(stored_ids, "point_id", "left_semi"))
+        fresh, known = fresh.join(repeated.distinct(), "point_id", "left_anti"), repeated.count()
     # The raw JSON is as large as the rest of the row, so it is added only after the shuffle.
-    appended = table.append(bronze.to_bronze(table.gathered(fresh)))
+    appended = table.append(bronze.to_bronze(table.gathered(fresh), market_type=market_type))
+    accepted = verdicts.where("accepted").agg(F.zeroifnull(F.sum("records"))).first()[0]
+    if known + appended != accepted:
+        raise VerificationError(f"{bronze_path} holds {known + appended} of the {accepted} accepted points")
     logger.info("appended %d points to %s", appended, bronze_path)
-    return verdicts.join(_stored_per_batch(points, table.read()), "batch_id")
+    return verdicts.withColumn("records_written", F.expr("if(accepted, records, 0)"))
 
 
 def ingest_signals(
@@ -81,43 +88,22 @@ def ingest_risk_events(
     return _ingest_records(records, layouts.RISK_EVENTS, path, rejects_path)
 
 
-def evolved_table(spark: SparkSession, path: str, layout: Layout) -> Table | None:
-    """The table at `path`, if any, with the columns added since. Older rows read as null in those."""
-    table = layout.at(spark, path)
-    if filesystem.matching(spark, path, f"{_SCHEMAS}/*.parquet"):
-        noted = spark.read.option("mergeSchema", True).parquet(f"{path}/{_SCHEMAS}")
-        return replace(table, schema=noted.schema)
-    return table if table.exists() else None
-
-
 def append_evolving(load: DataFrame, path: str, layout: Layout) -> SchemaChange:
     """Append a load unless its schema breaks the table's evolution rules, in which case nothing changes.
 
-    Each new schema is noted in an empty file, so that no reader has to open all data files to learn it.
+    `RevisionedTable.open` gives the table with the added columns. Older rows read as null in those.
     """
-    stored = evolved_table(load.sparkSession, path, layout)
+    spark = load.sparkSession
+    stored = RevisionedTable.open(spark, path) if layout.at(spark, path).exists() else None
     change = schema_change(stored and stored.schema, load.schema, layout.may_drop_columns)
-    if change in (SchemaChange.CREATED, SchemaChange.COLUMNS_ADDED):
-        widened = stored.read().unionByName(load, allowMissingColumns=True) if stored else load
-        widened.limit(0).write.mode("append").parquet(f"{path}/{_SCHEMAS}")
     if change.allowed:
-        table = Table(load.sparkSession, path, load.schema, layout.partition_by)
-        table.append(table.gathered(load))
+        rows = stored.read_folders([]).unionByName(load, allowMissingColumns=True) if stored else load
+        table = RevisionedTable(spark, path, rows.schema, layout.partition_by)
+        table.append(table.gathered(rows))
     logger.info("load offered to %s: %s", path, change)
     return change
 
 
-def _stored_per_batch(points: DataFrame, stored: DataFrame) -> DataFrame:
-    """Bronze does not keep the batch, so its rows are traced to theirs by their ids."""
-    owners = points.selectExpr("point_id AS sequence_id", "batch_id")
-    first_id = points.agg(F.min("point_id")).scalar()
-    recent = stored.select("sequence_id").where(F.col("sequence_id") >= first_id)
-    per_point = owners.unionByName(recent, allowMissingColumns=True).groupBy("sequence_id").agg(
-        F.max("batch_id").alias("batch_id"), F.count_if(F.col("batch_id").isNull()).alias("copies")
-    )
-    return per_point.groupBy("batch_id").agg(F.sum("copies").alias("records_written"))
-
-
 def _ingest_records(records: DataFrame, layout: Layout, path: str, rejects_path: str) -> RecordIntake:
     checked = conform(records, layout.schema)
     table = layout.at(records.sparkSession, path)

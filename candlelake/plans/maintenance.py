@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from candlelake.functions.times import date_parts
 from candlelake.layouts import Layout
 from candlelake.operators.inventory import DatedTable
-from candlelake.sources.tables import Table
+from candlelake.sources.revisions import RevisionedTable
 
 logger = logging.getLogger(__name__)
 
 
-def compact(table: Table, layout: Layout) -> int:
+def compact(table: RevisionedTable, layout: Layout) -> int:
     """Rewrite fragmented partitions into files of about the layout's size, sorted by its clustering columns.
 
     A partition that fits one file is sent to one task. Larger ones are cut into ranges, so that a busy
     symbol spreads over several files and every file covers its own stretch of the clustering columns.
     Returns the number of partitions rewritten; those that would not end up with fewer files are left alone.
+    The new files are one more revision, so a stop at any point leaves the old ones in force.
     """
     file_bytes = layout.file_mb * 2**20
     partitions = table.files().groupBy(table.partition_name()).agg(F.count("*"), F.sum("file_size")).collect()
@@ -48,7 +49,7 @@ def apply_retention(source: DatedTable, today: date, live_path: str, archive_pat
     """
     rows = source.rows.withColumns(date_parts(source.date))
     tables = {
-        tier: Table(rows.sparkSession, path, rows.schema, source.layout.partition_by)
+        tier: RevisionedTable(rows.sparkSession, path, rows.schema, source.layout.partition_by)
         for tier, path in (("hot", live_path), ("cold", archive_path))
     }
     for table in tables.values():

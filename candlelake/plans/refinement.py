@@ -1,18 +1,18 @@
-"""From bronze to silver to gold. Every job replaces the days it covers, so any of them can be rerun."""
+"""From bronze to silver to gold. Every job replaces just the days it covers, so any of them can be rerun."""
 
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from candlelake import layouts
+from candlelake import layouts, schemas
 from candlelake.functions.times import on_dates
-from candlelake.operators import gold, reports, silver
+from candlelake.operators import cleansing, gold, reports, resampling, silver
 from candlelake.plans.errors import NoDataError
 from candlelake.plans.ingestion import ingest_points
-from candlelake.sources.tables import Table
+from candlelake.sources.revisions import RevisionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -23,13 +23,27 @@ GOLD_LOOKBACK = timedelta(days=365)
 class LayerRun:
     """What a job read and wrote. Only silver runs have a quality score."""
 
-    table: Table
+    table: RevisionedTable
     rows_read: int
     rows_written: int
     quality_score: float | None = None
 
 
-def backfill_silver(bronze: DataFrame, listings: DataFrame, silver_path: str, run_time: datetime) -> LayerRun:
+@dataclass(frozen=True)
+class CompanyFacts:
+    """What is known of the symbols: their listings and, optionally, their dividends and share counts."""
+
+    listings: DataFrame
+    dividends: DataFrame | None = None
+    shares: DataFrame | None = None
+
+
+def valid_points(bronze: DataFrame, day: date) -> DataFrame:
+    """The points of one day that their sender flagged valid. Of a stored table, only that partition is read."""
+    return bronze.where(on_dates("data_timestamp", day, day)).where("is_valid")
+
+
+def backfill_silver(bronze: DataFrame, facts: CompanyFacts, silver_path: str, run_time: datetime) -> LayerRun:
     """Rebuild silver for all the days from the first to the last that `bronze` has valid points for."""
     valid = bronze.where("is_valid")
     day = F.col("data_timestamp").cast("date")
@@ -37,20 +51,29 @@ def backfill_silver(bronze: DataFrame, listings: DataFrame, silver_path: str, ru
     table = layouts.SILVER.at(bronze.sparkSession, silver_path)
     if not count:
         return _logged(LayerRun(table, 0, 0, 0.0))
-    return _write_silver(table, silver.points_to_silver(valid, listings, run_time), count, first, last)
+    closes = _day_closes(table)
+    other_days = closes.read().where(~on_dates("timestamp", first, last)) if closes.exists() else None
+    return _write_silver(table, _silver_rows(valid, facts, other_days, first, run_time), count, first, last)
 
 
-def refine_day(
-    bronze: DataFrame, listings: DataFrame, silver_path: str, day: date, run_time: datetime
-) -> LayerRun:
-    """Rebuild one day of silver, with the same rows as a backfill. Days may be run in any order."""
-    valid = bronze.where(on_dates("data_timestamp", day, day)).where("is_valid")
+def refine_day(bronze: DataFrame, facts: CompanyFacts, silver_path: str, day: date, run_time: datetime) -> LayerRun:
+    """Rebuild one day of silver, with the same rows as a backfill. Days may be run in any order.
+
+    Each symbol's last close of a day is kept beside silver. Bronze is therefore read only for this day and for
+    days that were never refined, and may have expired for the others.
+    """
+    valid = valid_points(bronze, day)
     count = valid.count()
     if not count:
         raise NoDataError(f"bronze has no valid points on {day}")
-    earlier = silver.last_closes(bronze.where(on_dates("data_timestamp", None, day - timedelta(days=1))))
-    rows = silver.points_to_silver(valid, listings, run_time, earlier)
-    return _write_silver(layouts.SILVER.at(bronze.sparkSession, silver_path), rows, count, day, day)
+    table = layouts.SILVER.at(bronze.sparkSession, silver_path)
+    closes = _day_closes(table)
+    unrefined = bronze.where(~F.make_date("year", "month", "day").isin(day, *stored_days(closes)))
+    if facts.dividends is None:
+        unrefined = unrefined.where(on_dates("data_timestamp", None, day))
+    unrefined = cleansing.clean_points(unrefined).withColumnRenamed("data_timestamp", "timestamp")
+    other_days = closes.read().where(~on_dates("timestamp", day, day)).unionByName(silver.day_closes(unrefined))
+    return _write_silver(table, _silver_rows(valid, facts, other_days, day, run_time), count, day, day)
 
 
 def build_gold(
@@ -63,54 +86,93 @@ def build_gold(
 ) -> LayerRun:
     """Rebuild gold for `day`, or for the days from `since` to it, reading only the year of silver before.
 
-    Silver must hold one row per symbol and day unless `intraday` is set.
+    Silver must hold one row per symbol and day, as `resampling.daily_bars` gives, unless `intraday` is set.
     """
     first = since or day
     history = silver_rows.where(on_dates("timestamp", first - GOLD_LOOKBACK, day))
-    count, newest = history.agg(F.count("*"), F.max("timestamp").cast("date")).first()
-    if not count or newest < first:
+    if history.where(on_dates("timestamp", first, day)).isEmpty():
         raise NoDataError(f"silver has no rows from {first} to {day}")
-    rows = (gold.intraday_gold if intraday else gold.daily_gold)(history, first, shares)
+    if intraday:
+        rows, count = gold.intraday_gold(history, first, shares), history.count()
+    else:
+        read = Observation()
+        rows, count = gold.daily_gold(history, first, shares, read), read.get["rows"]
     table = layouts.GOLD.at(silver_rows.sparkSession, gold_path)
-    return _logged(LayerRun(table, count, _replace_days(table, rows, first, day).count()))
+    return _logged(LayerRun(table, count, _replace_days(table, rows, first, day)))
 
 
-def run_lake(points: DataFrame, listings: DataFrame, root: str, run_time: datetime) -> dict[str, LayerRun]:
+def run_lake(
+    points: DataFrame, facts: CompanyFacts, root: str, run_time: datetime, intraday: bool = False
+) -> dict[str, LayerRun]:
     """Take landed points through the tables `bronze`, `silver` and `gold` under `root`.
 
-    Gold is built for the latest day. Each layer reads the stored one before it and can be repeated, so after
-    a stop it is enough to run this again.
+    Gold gets a row per symbol and day for all days or, if `intraday`, a row per point of the latest day. Each
+    layer reads the stored one before it and can be repeated, so after a stop it is enough to run this again.
     """
     bronze = layouts.BRONZE.at(points.sparkSession, f"{root}/bronze")
     ingest_points(points, bronze.path)
     landed = _logged(LayerRun(bronze, points.count(), bronze.read().count()))
-    refined = backfill_silver(bronze.read(), listings, f"{root}/silver", run_time)
-    silver_rows = refined.table.read()
-    analysed = build_gold(silver_rows, f"{root}/gold", latest_day(silver_rows), intraday=True)
+    refined = backfill_silver(bronze.read(), facts, f"{root}/silver", run_time)
+    rows, last = refined.table.read(), latest_stored_day(refined.table)
+    if intraday:
+        analysed = build_gold(rows, f"{root}/gold", last, shares=facts.shares, intraday=True)
+    else:
+        first = min(stored_days(refined.table))
+        analysed = build_gold(resampling.daily_bars(rows), f"{root}/gold", last, first, facts.shares)
     return {"bronze": landed, "silver": refined, "gold": analysed}
 
 
-def latest_day(silver_rows: DataFrame) -> date:
-    """The date of the newest silver row."""
-    day = silver_rows.agg(F.max("timestamp").cast("date")).first()[0]
+def stored_days(table: RevisionedTable) -> dict[date, str]:
+    """The days that a table partitioned by day has folders for, with the names of those partitions."""
+    values = {name: [part.partition("=")[2] for part in name.split("/")] for name in table.folders()}
+    return {date(*map(int, parts)): name for name, parts in values.items() if parts[0].isdigit()}
+
+
+def latest_stored_day(table: RevisionedTable, condition: str = "true") -> date:
+    """The newest day with a row that meets `condition`. Older partitions are not opened."""
+    folders = table.folders()
+    for day, partition in sorted(stored_days(table).items(), reverse=True):
+        if not table.read_folders(folders[partition]).where(condition).isEmpty():
+            return day
+    raise NoDataError(f"{table.path} is empty")
+
+
+def latest_day(daily_prices: DataFrame) -> date:
+    """The date of the newest usable bar."""
+    day = cleansing.clean_bars(daily_prices).agg(F.max("trade_date")).first()[0]
     if day is None:
-        raise NoDataError("silver is empty")
+        raise NoDataError("there are no daily prices")
     return day
 
 
-def _write_silver(table: Table, rows: DataFrame, rows_read: int, first: date, last: date) -> LayerRun:
-    report = reports.silver_quality(_replace_days(table, rows, first, last)).first()
+def _day_closes(silver_table: RevisionedTable) -> RevisionedTable:
+    return RevisionedTable(silver_table.spark, f"{silver_table.path}/day_closes", schemas.DAY_CLOSES, layouts.BY_DAY)
+
+
+def _silver_rows(
+    valid: DataFrame, facts: CompanyFacts, other_days: DataFrame | None, first: date, run_time: datetime
+) -> DataFrame:
+    """Silver rows from `first` on, given the closes of the days that `valid` does not cover."""
+    before = on_dates("timestamp", None, first - timedelta(days=1))
+    earlier = other_days and silver.last_closes(other_days.where(before))
+    rows = silver.points_to_silver(valid, facts.listings, run_time, earlier)
+    if facts.dividends is None and facts.shares is None:
+        return rows
+    return silver.enrich(rows, facts.dividends, facts.shares, other_days)
+
+
+def _write_silver(table: RevisionedTable, rows: DataFrame, rows_read: int, first: date, last: date) -> LayerRun:
+    _replace_days(table, rows, first, last)
+    written = table.read().where(on_dates("timestamp", first, last))
+    _replace_days(_day_closes(table), silver.day_closes(written), first, last)
+    report = reports.silver_quality(written).first()
     return _logged(LayerRun(table, rows_read, report.total_records, report.quality_score))
 
 
-def _replace_days(table: Table, rows: DataFrame, first: date, last: date) -> DataFrame:
-    """Store `rows` in place of these days and read them back. Their months' other days are carried over."""
-    in_range = on_dates("timestamp", first, last)
-    if table.exists():
-        same_months = F.make_date("year", "month", F.lit(1)).between(first.replace(day=1), last)
-        rows = table.read().where(same_months & ~in_range).unionByName(rows)
-    table.replace_partitions(rows)
-    return table.read().where(in_range)
+def _replace_days(table: RevisionedTable, rows: DataFrame, first: date, last: date) -> int:
+    """Store `rows` in place of these days and return their number. No file of another day is touched."""
+    replaced = [name for day, name in stored_days(table).items() if first <= day <= last]
+    return table.replace_partitions(rows if first == last else table.gathered(rows), replaced)
 
 
 def _logged(run: LayerRun) -> LayerRun:

@@ -1,5 +1,6 @@
 """Queries that fill the bronze, silver and gold tables or report on them."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from candlelake.functions.times import on_dates
 from candlelake.operators import bronze, cleansing, gold, reports, silver
 from candlelake.operators.conformance import conform
 from candlelake.plans import ingestion, refinement
+from candlelake.plans.refinement import CompanyFacts
 from candlelake.schemas import BAR_VALUES, PRICES
 from candlelake.sources.landing import load
-from candlelake.sources.vendor_companies import share_counts
+from candlelake.sources.tables import Table
+from candlelake.sources.vendor_companies import dividends, share_counts
 from candlelake.workspace import new_folder
 
 # The queries stamp their rows with a fixed time, so that their results can be compared between runs.
@@ -27,10 +30,10 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingest_points(load(spark, data_dir, "market_points"), new_folder(spark, "bronze"))
 
 
-def bronze_json_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_json_folders(spark: SparkSession, data_dir: str, market_type: str = "EQUITY") -> DataFrame:
     """Store all points as bronze records in JSON day folders, and read them back."""
-    table = layouts.BRONZE.at(spark, new_folder(spark, "bronze-json"), file_format="json")
-    table.append(table.gathered(bronze.to_bronze(load(spark, data_dir, "market_points"))))
+    table = Table(spark, new_folder(spark, "bronze-json"), schemas.BRONZE, layouts.BY_DAY, file_format="json")
+    table.append(table.gathered(bronze.to_bronze(load(spark, data_dir, "market_points"), market_type=market_type)))
     return table.read().selectExpr(
         "sequence_id AS point_id", "source", "symbol", "exchange", "market_type", "data_timestamp",
         *BAR_VALUES, "trading_session", "raw_data", *table.partition_by,
@@ -65,10 +68,10 @@ def ingest_risk_events(spark: SparkSession, data_dir: str, run_time: datetime =
 
 
 def scan_bronze_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """One day's bronze points that their sender flagged valid; by default the latest day's."""
-    points = bronze.to_bronze(load(spark, data_dir, "market_points")).where("is_valid")
-    day = day or points.agg(F.max("data_timestamp").cast("date")).first()[0]
-    return points.where(on_dates("data_timestamp", day, day)).select(
+    """Store all points as bronze, and read the valid ones of one day's partition, by default the latest."""
+    table = layouts.BRONZE.at(spark, new_folder(spark, "bronze"))
+    table.append(table.gathered(bronze.to_bronze(load(spark, data_dir, "market_points"))))
+    return refinement.valid_points(table.read(), day or refinement.latest_stored_day(table, "is_valid")).select(
         "sequence_id", "source", "symbol", "data_timestamp", "trading_session", *BAR_VALUES
     )
 
@@ -76,7 +79,7 @@ def scan_bronze_day(spark: SparkSession, data_dir: str, day: date | None = None)
 def bronze_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Backfill silver from all points, and give its main columns."""
     points, listings = load(spark, data_dir, "market_points"), load(spark, data_dir, "listings")
-    run = refinement.backfill_silver(points, listings, new_folder(spark, "silver"), run_time)
+    run = refinement.backfill_silver(points, CompanyFacts(listings), new_folder(spark, "silver"), run_time)
     return run.table.read().selectExpr(
         "symbol", "timestamp AS data_timestamp", "exchange", "sector", "market_cap_category", "is_vn30",
         *PRICES, "volume", *CHANGE_COLUMNS, "vwap", "bid_ask_spread",
@@ -84,12 +87,23 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = RU
     )
 
 
+def enrich_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Backfill silver with the vendor's dividends and share counts; give its adjusted prices and activity."""
+    facts = replace(_listings_and_shares(spark, data_dir), dividends=dividends(load(spark, data_dir, "feed_payloads")))
+    points = load(spark, data_dir, "market_points")
+    return refinement.backfill_silver(points, facts, new_folder(spark, "silver"), run_time).table.read().selectExpr(
+        "symbol", "timestamp AS data_timestamp", "close_price", "volume",
+        "adj_open", "adj_high", "adj_low", "adj_close", "adj_volume",
+        "trades_count", "avg_trade_size", "turnover_ratio",
+    )
+
+
 def scan_date_range(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """The clean daily bars of a date range; by default the year that the latest gold day looks back on."""
     bars = _daily_silver(spark, data_dir)
-    last = last or refinement.latest_day(bars)
+    last = last or refinement.latest_day(load(spark, data_dir, "daily_prices"))
     in_range = on_dates("timestamp", first or last - refinement.GOLD_LOOKBACK, last)
     return bars.where(in_range).select("symbol", "trade_date", "sector", *BAR_VALUES)
 
@@ -97,7 +111,7 @@ def scan_date_range(
 def silver_to_gold(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Store one day's gold rows, by default the latest's, from the daily bars; give their main columns."""
     bars, shares = _daily_silver(spark, data_dir), share_counts(load(spark, data_dir, "feed_payloads"))
-    day = day or refinement.latest_day(bars)
+    day = day or refinement.latest_day(load(spark, data_dir, "daily_prices"))
     run = refinement.build_gold(bars, new_folder(spark, "gold"), day, shares=shares)
     return run.table.read().selectExpr(
         "symbol", "date(date) AS trade_date", "close", "returns_1d", "returns_21d", "returns_252d",
@@ -113,14 +127,24 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Take the intraday points through all three layers, and give the latest day's main indicators."""
-    points, listings = load(spark, data_dir, "market_points"), load(spark, data_dir, "listings")
-    runs = refinement.run_lake(points, listings, new_folder(spark, "lake"), run_time)
+    points, facts = load(spark, data_dir, "market_points"), _listings_and_shares(spark, data_dir)
+    runs = refinement.run_lake(points, facts, new_folder(spark, "lake"), run_time, intraday=True)
     return runs["gold"].table.read().selectExpr(
         "symbol", "timestamp AS data_timestamp", "close", "returns_1d", "returns_21d",
         "sma_20", "sma_200", "macd", "on_balance_volume", "quality_score",
     )
 
 
+def lake_daily_gold(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Take the intraday points through all three layers to daily gold, and give its market-wide measures."""
+    points, facts = load(spark, data_dir, "market_points"), _listings_and_shares(spark, data_dir)
+    return refinement.run_lake(points, facts, new_folder(spark, "lake"), run_time)["gold"].table.read().selectExpr(
+        "symbol", "date(date) AS trade_date", "open", "high", "low", "close", "volume", "quality_score",
+        "returns_1d", "returns_21d", "volatility_30d", "beta_60d", "beta_252d", "vn_index_correlation_30d",
+        "sector_relative_strength", "market_cap", "vn30_weight",
+    )
+
+
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, time span and mean scores of the points that cleansing keeps."""
     points = cleansing.clean_points(load(spark, data_dir, "market_points"))
@@ -133,6 +157,10 @@ def silver_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.busiest_symbols(usable.select("symbol", "data_timestamp").distinct())
 
 
+def _listings_and_shares(spark: SparkSession, data_dir: str) -> CompanyFacts:
+    return CompanyFacts(load(spark, data_dir, "listings"), shares=share_counts(load(spark, data_dir, "feed_payloads")))
+
+
 def _daily_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, listings = load(spark, data_dir, "daily_prices"), load(spark, data_dir, "listings")
     return silver.daily_silver(prices, listings)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,13 @@ from candlelake.functions import times
 from candlelake.functions.prices import source_rank
 from candlelake.operators import inventory
 from candlelake.operators.history import ChangeLog
-from candlelake.plans import edits, maintenance
+from candlelake.plans import catalogue, edits, ingestion, maintenance
 from candlelake.queries.lake import RUN_TIME
 from candlelake.schemas import BAR_VALUES
 from candlelake.sources.landing import load
 from candlelake.sources.revisions import RevisionedTable
 from candlelake.sources.tables import Table
-from candlelake.workspace import materialize, new_folder
+from candlelake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -85,9 +86,9 @@ def restore_version(spark: SparkSession, data_dir: str, target: int | datetime =
 
 def compare_versions(spark: SparkSession, data_dir: str, first: int = 10, second: int = 30) -> DataFrame:
     """Two versions of the versioned price table, compared by size and by changed rows."""
-    comparison = materialize(_price_log(spark, data_dir).compare(first, second))
-    logger.info("versions %d and %d differ in schema: %s", first, second, comparison.first().schema_changed)
-    return comparison.drop("schema_changed")
+    log = _price_log(spark, data_dir)
+    logger.info("versions %d and %d differ in schema: %s", first, second, log.differ_in_schema(first, second))
+    return log.compare(first, second)
 
 
 def change_feed(spark: SparkSession, data_dir: str, first: int = 10, last: int = 30) -> DataFrame:
@@ -113,8 +114,13 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, date span, fields and partition columns of four tables."""
-    return inventory.catalogue(_dated_tables(spark, data_dir))
+    """Store bronze and the daily prices, and tell from their files each one's size, fields and latest version."""
+    paths = {"bronze": new_folder(spark, "bronze"), "daily_prices": _stored_prices(spark, data_dir).path}
+    ingestion.ingest_points(load(spark, data_dir, "market_points"), paths["bronze"])
+    return catalogue.describe_versions(spark, paths).where("is_latest").selectExpr(
+        "table_name", "row_count", "file_count", "fields", "partition_columns",
+        "table_version AS latest_version", "committed_at",
+    )
 
 
 def _price_log(spark: SparkSession, data_dir: str) -> ChangeLog:
@@ -131,7 +137,7 @@ def _stored_prices(spark: SparkSession, data_dir: str) -> RevisionedTable:
 def _dated_tables(spark: SparkSession, data_dir: str) -> list[inventory.DatedTable]:
     policies = {
         "market_points": (F.col("data_timestamp"), layouts.BRONZE),
-        "daily_prices": (F.col("trade_date"), layouts.SILVER),
+        "daily_prices": (F.col("trade_date"), replace(layouts.SILVER, partition_by=layouts.BY_MONTH)),
         "trading_signals": (F.col("signal_time"), layouts.SIGNALS),
         "risk_events": (times.read_time(F.col("event_time")), layouts.RISK_EVENTS),
     }

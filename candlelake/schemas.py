@@ -116,6 +116,8 @@ SILVER = _record(
     **_doubles(*ROW_SCORES), last_updated=TIME, data_sources=STRING, **_DATE_PARTS,
 )
 
+DAY_CLOSES = _record(symbol=STRING, timestamp=TIME, close_price=DOUBLE, **_DATE_PARTS)
+
 GOLD = _record(
     required={"symbol", "date", "timestamp", "open", "high", "low", "close", "volume", "vwap", *_DATE_PARTS},
     symbol=STRING, date=STRING, timestamp=TIME,

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake import schemas
-from candlelake.sources import filesystem
 
-# The tables that hold JSON, each with a column that spreads its rows evenly.
-_JSON_TABLES = {"market_messages": "kafka_offset", "feed_payloads": "payload_id"}
-# Spark makes no smaller input splits than this by default.
-_MIN_SPLIT_BYTES = 4 * 2**20
+# A stream takes its backlog in batches of this much for every core, so that a failure repeats only one of them.
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
@@ -24,25 +21,15 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema."""
     reader = spark.read.schema(schemas.LANDED[name])
-    return _prepared(reader.parquet(f"{folder}/{name}.parquet"), folder, name)
+    return nan_as_null(reader.parquet(f"{folder}/{name}.parquet"))
 
 
-def load_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def load_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a landed table as a stream that also picks up the files added to it later."""
     reader = spark.readStream.schema(schemas.LANDED[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # A file stream takes a plain path for a folder; as a glob, the path may also name a single file.
-    return _prepared(reader.parquet(f"{folder}/{{{name}.parquet}}"), folder, name)
-
-
-def _prepared(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """JSON compresses so well that a table with splits for under half the cores is still worth spreading."""
-    spark = rows.sparkSession
-    if name in _JSON_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if filesystem.size(spark, f"{folder}/{name}.parquet") < cores / 2 * _MIN_SPLIT_BYTES:
-            rows = rows.repartition(cores, _JSON_TABLES[name])
-    return nan_as_null(rows)
+    return nan_as_null(reader.parquet(f"{folder}/{{{name}.parquet}}"))

@@ -1,79 +1,156 @@
-"""A table whose edits appear all at once and never touch existing files."""
+"""A table whose changes appear all at once and never touch existing files."""
 
-from collections.abc import Collection
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlelake.sources import filesystem
 from candlelake.sources.tables import Table
 
+# The optional column in which an edit notes what it did to a row: inserted, updated or kept.
+ACTION = "edit_action"
+
 _COMPLETE = "_COMPLETE"
 _EMPTY = "_EMPTY"
+_DEFINITION = "_definition.json"
 
 
-def _revision_of(path: str) -> int:
-    return int(path.split("/")[0].removeprefix("revision="))
+class Revision(NamedTuple):
+    """A complete write. `batch_id` is that of the stream's batch that it came from, or -1."""
+
+    number: int
+    appends: bool
+    batch_id: int
+    marker: str
 
 
 class RevisionedTable(Table):
-    """Every write puts the partitions it changes into a new folder `revision=N` and then marks it complete.
+    """Every write goes to a new folder `revision=N`, which an empty file then marks as complete.
 
-    Readers take each partition from the newest complete revision that has it. A write that stops at any
-    point is therefore never seen, and earlier revisions stay readable. Partition by numbers or dates.
+    A revision either appends to its partitions or replaces them. Readers take each partition from its last
+    replacement and the appends since. A write that stops at any point is therefore never seen, and earlier
+    revisions stay readable until their owner removes the `superseded` folders. Partition by numbers or dates.
     """
 
-    def revisions(self) -> list[int]:
+    @staticmethod
+    def open(spark: SparkSession, path: str, revision: int | None = None) -> "RevisionedTable":
+        """The table at `path`, with the schema and partitioning of a revision, by default the newest."""
+        numbers = [found.number for found in RevisionedTable(spark, path, StructType()).revisions(revision)]
+        if not numbers:
+            raise FileNotFoundError(f"there is no table at {path}")
+        noted = json.loads(filesystem.read_text(spark, f"{path}/revision={numbers[-1]}/{_DEFINITION}"))
+        schema = StructType.fromJson(noted["schema"])
+        return RevisionedTable(spark, path, schema, tuple(noted["partition_by"]), noted["format"])
+
+    def exists(self) -> bool:
+        """Whether a write has been completed."""
+        return bool(self.revisions())
+
+    def revisions(self, up_to: int | None = None) -> list[Revision]:
         """The complete revisions, oldest first."""
-        return sorted(map(_revision_of, filesystem.matching(self.spark, self.path, f"*/{_COMPLETE}")))
+        found = []
+        for marker in filesystem.matching(self.spark, self.path, f"revision=*/{_COMPLETE}.*"):
+            kind, batch_id = marker.split(".")[1:]
+            found.append(Revision(_revision_of(marker), kind == "append", int(batch_id), marker))
+        if up_to is not None and all(revision.number != up_to for revision in found):
+            raise ValueError(f"{self.path} has no complete revision {up_to}")
+        return sorted(revision for revision in found if up_to is None or revision.number <= up_to)
+
+    def committed_at(self, revision: Revision) -> datetime:
+        """The instant at which a revision was completed."""
+        return filesystem.modified_at(self.spark, f"{self.path}/{revision.marker}")
+
+    def last_batch(self) -> int:
+        """The greatest `batch_id` that has been written, by which a stream recognises a repeated batch."""
+        return max((revision.batch_id for revision in self.revisions()), default=-1)
+
+    def folders(self, revision: int | None = None) -> dict[str, list[str]]:
+        """For each partition, the folders below the table that make it up, oldest first."""
+        appends = {found.number: found.appends for found in self.revisions(revision)}
+        parts = defaultdict(list)
+        for folder in sorted(self._partition_folders("revision=*"), key=_revision_of):
+            if (number := _revision_of(folder)) in appends:
+                partition = folder.partition("/")[2]
+                parts[partition] = [*parts[partition], folder] if appends[number] else [folder]
+        return dict(parts)
+
+    def superseded(self) -> list[str]:
+        """The folders that only earlier revisions, or writes that were given up, have a use for."""
+        newest = max((revision.number for revision in self.revisions()), default=-1)
+        current = {folder for folders in self.folders().values() for folder in folders}
+        older = (folder for folder in self._partition_folders("revision=*") if _revision_of(folder) < newest)
+        return [folder for folder in older if folder not in current]
 
     def read(self, revision: int | None = None) -> DataFrame:
         """The rows as of `revision`, by default the newest."""
-        return self.read_with_actions(revision).selectExpr(*self.schema.names)
-
-    def read_with_actions(self, revision: int | None = None) -> DataFrame:
-        """As `read`, with the `action` that the revision took on each row: inserted, updated or kept."""
-        visible = [number for number in self.revisions() if revision is None or number <= revision]
-        if revision is not None and revision not in visible:
-            raise ValueError(f"{self.path} has no complete revision {revision}")
-        folders = sorted(self._partition_folders("revision=*"), key=_revision_of)
-        newest = {folder.split("/", 1)[1]: folder for folder in folders if _revision_of(folder) in visible}
-        schema = StructType(list(self.schema)).add("action", "string").add("revision", "integer")
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        rows = reader.options(basePath=self.path, **self._options).load(
-            [f"{self.path}/{folder}" for folder in newest.values()]
-        )
-        action = F.when(F.col("revision") == max(visible, default=None), F.col("action"))
+        return self.read_folders(folder for folders in self.folders(revision).values() for folder in folders)
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of some of the `folders`."""
+        return self._load(folders).selectExpr(*self.schema.names)
+
+    def read_with_actions(self) -> DataFrame:
+        """All rows, with the `action` that the newest revision took on each: inserted, updated or kept."""
+        rows = self._load(folder for folders in self.folders().values() for folder in folders)
+        newest = max((revision.number for revision in self.revisions()), default=None)
+        action = F.when(F.col("revision") == newest, F.col(ACTION))
         return rows.select(*self.schema.names, F.coalesce(action, F.lit("kept")).alias("action"))
 
-    def commit(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
-        """Write `rows`, with their `action`, as a new revision and return their number.
+    def append(self, rows: DataFrame, batch_id: int = -1) -> int:
+        """Add `rows` in a new revision and return their number."""
+        return self._commit(rows, f"append.{batch_id}")
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = (), batch_id: int = -1) -> int:
+        """Write `rows` as a new revision and return their number.
 
         They replace the partitions they fall into; any other of the named `partitions` becomes empty.
         """
-        taken = map(_revision_of, filesystem.matching(self.spark, self.path, "revision=*"))
-        revision = f"revision={max(taken, default=-1) + 1}"
-        rows = rows.selectExpr(*self.schema.names, "action")
-        count = self._save(rows, f"{self.path}/{revision}", "errorifexists")
-        named = {f"{revision}/{partition}" for partition in partitions}
+        return self._commit(rows, f"replace.{batch_id}", partitions)
+
+    def replace_all(self, rows: DataFrame, batch_id: int = -1) -> int:
+        """Make `rows` the whole table, in a new revision, and return their number."""
+        return self.replace_partitions(rows, self.folders(), batch_id)
+
+    def _commit(self, rows: DataFrame, kind: str, partitions: Collection[str] = ()) -> int:
+        revision = self._new_revision()
+        folder = f"{self.path}/{revision}"
+        noted = [ACTION] if ACTION in rows.columns else []
+        count = self._save(rows.selectExpr(*self.schema.names, *noted), folder, "errorifexists")
+        named = {f"{revision}/{partition}" for partition in partitions if partition}
         for emptied in named.difference(self._partition_folders(revision)):
             filesystem.create_marker(self.spark, f"{self.path}/{emptied}/{_EMPTY}")
-        filesystem.create_marker(self.spark, f"{self.path}/{revision}/{_COMPLETE}")
+        definition = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "format": self.file_format}
+        filesystem.write_text(self.spark, f"{folder}/{_DEFINITION}", json.dumps(definition))
+        filesystem.create_marker(self.spark, f"{folder}/{_COMPLETE}.{kind}")
         return count
 
-    def append(self, rows: DataFrame) -> int:
-        """Add `rows` in a new revision and return their number."""
-        fresh = rows.selectExpr(*self.schema.names, "'inserted' AS action")
-        if not self.exists():
-            return self.commit(fresh)
-        stored = self.read_alongside(rows).withColumn("action", F.lit("kept"))
-        return self.commit(stored.unionByName(fresh)) - stored.count()
+    def _new_revision(self) -> str:
+        taken = map(_revision_of, filesystem.matching(self.spark, self.path, "revision=*"))
+        return f"revision={max(taken, default=-1) + 1}"
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that `rows` fall into in a new revision."""
-        return self.commit(rows.withColumn("action", F.lit("updated")))
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(ACTION, "string").add("revision", "integer")
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**self._options)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return (reader.option("basePath", self.path) if paths else reader).load(paths)
 
     def _partition_folders(self, revisions: str) -> list[str]:
         pattern = "/".join([revisions, *(f"{name}=*" for name in self.partition_by)])
         return filesystem.matching(self.spark, self.path, pattern)
+
+
+def rewritten(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the whole of the unpartitioned table at `path`, and read them back."""
+    table = RevisionedTable(rows.sparkSession, path, rows.schema)
+    table.replace_all(rows)
+    return table.read()
+
+
+def _revision_of(path: str) -> int:
+    return int(path.split("/")[0].removeprefix("revision="))

@@ -1,6 +1,5 @@
 """Partitioned tables of plain files, with the few ways of writing that the jobs need."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,9 +17,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A folder of files with a declared schema. It is created by the first write and has one writer.
 
-    Replacing rows uses Spark's dynamic partition overwrite: new files are staged, and swapped in only after
-    every task has succeeded, so a failed or stopped job leaves the table as it was. The swap itself goes
-    partition by partition; use `RevisionedTable` where it must be all or nothing.
+    Rows can only be added. A table whose rows are replaced must be a `RevisionedTable`.
     """
 
     spark: SparkSession
@@ -47,25 +44,6 @@ class Table:
         """Add `rows` and return their number."""
         return self._save(rows.selectExpr(*self.schema.names), self.path, "append")
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that `rows` fall into, leave the others, and return the number of rows."""
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions to replace")
-        mode = "overwrite" if self.exists() else "append"
-        return self._save(rows.selectExpr(*self.schema.names), self.path, mode)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows with the same `keys`, null equal to null, and insert the rest.
-
-        The keys must determine the partition. `rows` is used several times, so persist it if it is costly.
-        """
-        if self.exists():
-            same_key = [F.expr(f"stored.{key} <=> fresh.{key}") for key in keys]
-            stored = self.read_alongside(rows).alias("stored")
-            kept = stored.join(rows.alias("fresh"), same_key, "left_anti")
-            rows = self.gathered(kept.unionByName(rows.selectExpr(*self.schema.names)))
-        self.replace_partitions(rows)
-
     def partition_name(self) -> Column:
         """The folder of a row's partition, such as `year=2024/month=12`. Filters on it prune partitions."""
         parts = (f"'{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')" for name in self.partition_by)
@@ -92,7 +70,7 @@ class Table:
     def _save(self, rows: DataFrame, path: str, mode: str) -> int:
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by)
-        writer.options(partitionOverwriteMode="dynamic", **self._options).save(path, self.file_format, mode)
+        writer.options(**self._options).save(path, self.file_format, mode)
         return written.get["rows"]
 
 

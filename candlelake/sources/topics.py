@@ -11,12 +11,17 @@ from candlelake import market
 from candlelake.functions import times
 from candlelake.sources.tables import Table
 
-_OUTGOING = StructType().add("topic", "string").add("message_key", "string").add("payload", "string")
+OUTGOING = StructType().add("topic", "string").add("message_key", "string").add("payload", "string")
 
 
 def topic_folders(spark: SparkSession, path: str) -> Table:
     """A table of keys and payloads with one folder per topic."""
-    return Table(spark, path, _OUTGOING, partition_by=("topic",))
+    return Table(spark, path, OUTGOING, partition_by=("topic",))
+
+
+def read_topic_folders(topics: Table) -> DataFrame:
+    """The messages of `topic_folders` as a stream."""
+    return topics.spark.readStream.schema(topics.schema).parquet(topics.path)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -46,7 +51,10 @@ class KafkaTopics:
         writer.option("kafka.bootstrap.servers", self.servers).save()
         return sent.get["rows"]
 
-    def read_stream(self, topics: Sequence[str] = market.TOPICS, start: str = "latest") -> DataFrame:
+    def read_stream(
+        self, topics: Sequence[str] = market.TOPICS, start: str = "latest", messages_per_batch: int = 50_000_000
+    ) -> DataFrame:
         """Subscribe to `topics`, beginning at the `latest` or the `earliest` offsets."""
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.options(subscribe=",".join(topics), startingOffsets=start).load())
+        reader = reader.options(subscribe=",".join(topics), startingOffsets=start)
+        return from_kafka_records(reader.option("maxOffsetsPerTrigger", messages_per_batch).load())

@@ -2,7 +2,8 @@
 
 import itertools
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,10 +11,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlelake import market, schemas
+from candlelake.sources import filesystem
 from candlelake.sources.landing import load, load_stream
 
 FIRST_DAY = date(2024, 1, 1)
@@ -132,6 +135,23 @@ def lot(portfolio: int, symbol: str, quantity: int | None = 100, number: int = 4
     }
 
 
+@contextmanager
+def power_cut(monkeypatch: pytest.MonkeyPatch, after_commit: bool, spared: int = 0) -> Iterator[None]:
+    """Let `spared` commits pass, and fail the next just before or just after it is marked complete."""
+    create, commits = filesystem.create_marker, itertools.count()
+
+    def fail(spark: SparkSession, path: str) -> None:
+        doomed = "_COMPLETE" in path and next(commits) >= spared
+        if after_commit or not doomed:
+            create(spark, path)
+        if doomed:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="power cut"):
+        patched.setattr(filesystem, "create_marker", fail)
+        yield
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns' values in ascending order, as tuples unless there is only one column."""
     found = rows.select(*columns).orderBy(*range(1, len(columns) + 1)).collect()

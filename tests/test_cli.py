@@ -4,6 +4,7 @@ import pytest
 
 from candlelake.cli import main
 from candlelake.plans.errors import NoDataError
+from candlelake.sources.revisions import RevisionedTable
 from tests.samples import at, point, tick, values
 
 
@@ -20,13 +21,16 @@ def test_layers_are_built_from_dates_and_paths(spark, landing, tmp_path, capsys)
     main(["silver", *data, *bronze, *silver])
     main(["silver", *data, *bronze, *silver, "--date", "2024-03-05"])
     main(["gold", *data, *silver, *gold, "--date", "2024-03-05"])
+    main(["versions", "--path", bronze[1]])
     main(["report", *data, *silver, *gold])
     main(["retention", "--layout=bronze", f"--path={bronze[1]}", f"--root={tmp_path}", "--date=2024-03-12"])
 
     assert "| 2024-03-05|            1|" in capsys.readouterr().out
     assert values(spark.read.parquet(str(tmp_path / "archive")), "day") == [4, 4]
-    assert len(spark.read.parquet(bronze[1]).inputFiles()) == 2
-    assert values(spark.read.parquet(gold[1]), "date", "sma_5") == [("2024-03-05", 101)]
+    assert len(RevisionedTable.open(spark, bronze[1]).read().inputFiles()) == 2
+    assert values(RevisionedTable.open(spark, gold[1]).read(), "date", "sma_5") == [("2024-03-05", 101.5)]
+    main(["gold", *data, *silver, *gold, "--intraday"])
+    assert values(RevisionedTable.open(spark, gold[1]).read(), "date", "sma_5") == [("2024-03-05", 101)]
     with pytest.raises(NoDataError):
         main(["silver", *data, *bronze, *silver, "--date", "2024-03-06"])
 

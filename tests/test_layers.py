@@ -1,5 +1,6 @@
 """The bronze, silver and gold jobs: what they store, and that they can be rerun."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from candlelake.operators.conformance import SchemaChange
 from candlelake.operators.tick_series import TickSeries
 from candlelake.plans import ingestion, refinement
 from candlelake.plans.errors import NoDataError
+from candlelake.sources.revisions import RevisionedTable
 from tests.comparison import assert_same_rows
 from tests.samples import RUN_TIME, at, bars, day, listing, point, values, walk
 
@@ -23,8 +25,14 @@ def listings(landing):
     return landing.add("listings", [listing("AAA", sector="Metals", is_vn30=True), listing("BBB")])
 
 
+@pytest.fixture
+def facts(listings):
+    return refinement.CompanyFacts(listings)
+
+
 def partitions(path) -> set[str]:
-    return {str(file.parent.relative_to(path)) for file in Path(path).rglob("*.parquet")}
+    files = Path(path).glob("revision=*/**/*.parquet")
+    return {"/".join(file.parent.relative_to(path).parts[1:]) for file in files}
 
 
 def test_layers_have_their_declared_widths():
@@ -45,7 +53,7 @@ def test_gate_rejects_whole_batches_and_a_rerun_adds_nothing(spark, landing, tmp
         (1, 3, True, 3), (2, 2, False, 0), (3, 2, True, 2),
     ]
     assert table.read().count() == 5
-    assert spark.read.parquet(table.path).columns == schemas.BRONZE.names
+    assert spark.read.parquet(table.path).drop("revision").columns == schemas.BRONZE.names
     assert {"year=2024/month=3/day=4", "year=2024/month=3/day=5"} < partitions(table.path)
 
 
@@ -74,7 +82,7 @@ def test_loads_may_add_columns_but_drop_them_only_in_gold(spark, tmp_path):
     assert offer("bronze", "3 AS a", "'x' AS b") == SchemaChange.COLUMNS_ADDED
     assert offer("bronze", "4L AS a", "'x' AS b") == SchemaChange.TYPE_CHANGED
     assert offer("bronze", "5 AS a") == SchemaChange.COLUMN_MISSING
-    stored = ingestion.evolved_table(spark, str(tmp_path / "bronze"), layouts.BRONZE).read()
+    stored = RevisionedTable.open(spark, str(tmp_path / "bronze")).read()
     assert values(stored, "a", "b") == [(1, None), (2, None), (3, "x")]
 
     offer("gold", "1 AS a", "'x' AS b")
@@ -87,7 +95,7 @@ def test_an_ingested_table_evolves_from_its_declared_schema(spark, landing, tmp_
 
     assert ingestion.append_evolving(points, path, layouts.BRONZE) == SchemaChange.COLUMN_MISSING
     assert ingestion.append_evolving(to_bronze(points), path, layouts.BRONZE) == SchemaChange.COLUMNS_ADDED
-    assert values(ingestion.evolved_table(spark, path, layouts.BRONZE).read(), "batch_id") == [None, 1]
+    assert values(RevisionedTable.open(spark, path).read(), "batch_id") == [None, 1]
 
 
 def test_cleansing_keeps_the_latest_usable_report_and_repairs_it(landing):
@@ -108,30 +116,79 @@ def test_cleansing_keeps_the_latest_usable_report_and_repairs_it(landing):
     ]
 
 
-def test_days_run_in_any_order_and_twice_equal_a_backfill(landing, listings, tmp_path):
+def test_days_run_in_any_order_and_twice_equal_a_backfill(landing, facts, tmp_path):
     moments = [("AAA", 0, 0), ("AAA", 5, 0), ("AAA", 0, 1), ("AAA", 0, 30), ("BBB", 0, 0), ("BBB", 9, 30)]
     points = [point(name, at(seconds, days), 100.0 + n) for n, (name, seconds, days) in enumerate(moments)]
     bronze = to_bronze(landing.add("market_points", points))
     path = str(tmp_path / "daily")
 
-    whole = refinement.backfill_silver(bronze, listings, str(tmp_path / "whole"), RUN_TIME)
+    whole = refinement.backfill_silver(bronze, facts, str(tmp_path / "whole"), RUN_TIME)
     for days in (1, 30, 0, 1):
-        run = refinement.refine_day(bronze, listings, path, at(days=days).date(), RUN_TIME)
+        run = refinement.refine_day(bronze, facts, path, at(days=days).date(), RUN_TIME)
 
     assert (whole.rows_read, whole.rows_written, whole.quality_score) == (6, 6, 1.0)
     assert (run.rows_read, run.rows_written) == (1, 1)
     assert_same_rows(run.table.read().collect(), whole.table.read().collect())
-    assert partitions(path) == {"year=2024/month=3", "year=2024/month=4"}
+    assert partitions(path) == {f"year=2024/month={month}/day={day}" for month, day in ((3, 4), (3, 5), (4, 3))}
     with pytest.raises(NoDataError):
-        refinement.refine_day(bronze, listings, path, date(2024, 3, 9), RUN_TIME)
+        refinement.refine_day(bronze, facts, path, date(2024, 3, 9), RUN_TIME)
+
+
+def test_a_daily_run_reads_one_bronze_day_and_touches_no_other(spark, landing, facts, tmp_path):
+    bronze, path = layouts.BRONZE.at(spark, str(tmp_path / "bronze")), str(tmp_path / "silver")
+    bronze.append(to_bronze(landing.add("market_points", [point("AAA", at(days=n), 100.0 + 10 * n) for n in range(3)])))
+    table = refinement.backfill_silver(bronze.read(), facts, path, RUN_TIME).table
+    others = {file for file in table.read().inputFiles() if "day=5" not in file}
+    # The other days of bronze are corrupted on purpose, so that reading them would fail.
+    for file in Path(bronze.path).glob("**/day=[46]/*.parquet"):
+        file.write_text("expired")
+
+    for rows in (bronze.read(), bronze.read().where("day = 5")):
+        refinement.refine_day(rows, facts, path, at(days=1).date(), RUN_TIME)
+        assert values(table.read(), "day", "price_change") == [(4, None), (5, 10), (6, 10)]
+    assert len(others) == 2 and others < set(table.read().inputFiles())
+
+
+def test_silver_takes_dividends_and_shares_alike_by_day_and_at_once(spark, landing, facts, tmp_path):
+    points = [point("AAA", at(n, n // 2), 100.0 * (1 + n), volume=10) for n in range(5)] + [point("BBB")]
+    bronze = to_bronze(landing.add("market_points", points))
+    events = "'AAA' AS symbol, DATE '2024-03-06' AS ex_date, 100D AS cash_dividend, 0.15D AS share_dividend"
+    facts = replace(facts, dividends=spark.sql(f"SELECT {events}"), shares=spark.sql("SELECT 'AAA' symbol, 80D shares"))
+
+    whole = refinement.backfill_silver(bronze, facts, str(tmp_path / "whole"), RUN_TIME).table.read()
+    for days in (0, 1, 2, 0):
+        daily = refinement.refine_day(bronze, facts, str(tmp_path / "daily"), at(days=days).date(), RUN_TIME)
+
+    assert_same_rows(daily.table.read().collect(), whole.collect())
+    found = values(whole, "symbol", "timestamp", "adj_close", "adj_volume", "trades_count", "turnover_ratio")
+    assert [row[2:] for row in (found[0], *found[-2:])] == [
+        (pytest.approx(100 * 0.75 / 1.15), 12, 2, 0.25), (500, 10, 1, 0.125), (100, 100, 1, None),
+    ]
+
+
+def test_daily_gold_from_landed_points_compares_the_symbols(landing, tmp_path):
+    symbols, random = ("AAA", "BBB", "CCC"), np.random.default_rng(8)
+    listings = landing.add("listings", [listing(name, sector="Metals", is_vn30=name != "CCC") for name in symbols])
+    closes = {name: np.round(walk(random.normal(0, 0.01, 47))).tolist() for name in symbols}
+    points = [point(name, at(n, n // 2), close) for name in symbols for n, close in enumerate(closes[name])]
+
+    runs = refinement.run_lake(
+        landing.add("market_points", points), refinement.CompanyFacts(listings), str(tmp_path), RUN_TIME
+    )
+
+    days = runs["gold"].table.read().toPandas()
+    compared = ["beta_60d", "beta_252d", "vn_index_correlation_30d", "sector_relative_strength"]
+    assert len(days) == runs["gold"].rows_written == 72
+    assert days[days.date == days.date.max()][compared].notna().all().all()
+    np.testing.assert_allclose(days.groupby("date").vn30_weight.sum(), 1)
 
 
-def test_backfill_keeps_the_days_that_bronze_no_longer_has(landing, listings, tmp_path):
+def test_backfill_keeps_the_days_that_bronze_no_longer_has(landing, facts, tmp_path):
     bronze = to_bronze(landing.add("market_points", [point(time=at(days=days)) for days in range(3)]))
     path = str(tmp_path / "silver")
 
-    refinement.backfill_silver(bronze, listings, path, RUN_TIME)
-    rerun = refinement.backfill_silver(bronze.where("day > 4"), listings, path, RUN_TIME)
+    refinement.backfill_silver(bronze, facts, path, RUN_TIME)
+    rerun = refinement.backfill_silver(bronze.where("day > 4"), facts, path, RUN_TIME)
 
     assert rerun.rows_written == 2
     assert values(rerun.table.read(), "day") == [4, 5, 6]
@@ -164,11 +221,11 @@ def test_intraday_gold_of_one_day_equals_that_day_of_the_whole_series(landing, l
     assert_same_rows(last_day, gold.intraday_gold(rows).where("day = 6").collect())
 
 
-def test_lake_can_be_restarted_after_its_first_layer(landing, listings, tmp_path):
+def test_lake_can_be_restarted_after_its_first_layer(landing, facts, tmp_path):
     points = landing.add("market_points", [point(time=at(n, n // 2), close=100.0 + n) for n in range(4)])
     ingestion.ingest_points(points, str(tmp_path / "bronze"))
 
-    runs = refinement.run_lake(points, listings, str(tmp_path), RUN_TIME)
+    runs = refinement.run_lake(points, facts, str(tmp_path), RUN_TIME, intraday=True)
 
     assert {layer: run.rows_written for layer, run in runs.items()} == {"bronze": 4, "silver": 4, "gold": 2}
     assert values(runs["gold"].table.read(), "sma_5", "on_balance_volume") == [(101, 200), (101.5, 300)]

@@ -10,8 +10,9 @@ from candlelake.functions.times import on_dates
 from candlelake.operators import messages
 from candlelake.operators.bronze import to_bronze
 from candlelake.operators.cleansing import clean_bars, clean_points
-from candlelake.operators.gold import windowed_formulas
-from candlelake.plans.refinement import backfill_silver
+from candlelake.operators.gold import own_measures, windowed_formulas
+from candlelake.operators.silver import daily_silver
+from candlelake.plans.refinement import CompanyFacts, backfill_silver
 from candlelake.sources import vendor_bars
 from tests.samples import RUN_TIME, at, point
 
@@ -27,6 +28,17 @@ def test_all_indicators_share_one_shuffle_and_one_sort(landing, capsys):
     assert (text.count("Exchange"), text.count("Sort "), text.count("Window ")) == (1, 1, 3)
 
 
+def test_gold_shuffles_its_history_once(landing, capsys):
+    silver = daily_silver(landing.add("daily_prices"), landing.add("listings"))
+    text = plan(own_measures(silver, since=at().date()), capsys)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["symbol"] and text.count("Sort ") == 1
+
+
+def test_the_bronze_day_query_prunes_partitions(spark, small_data_dir, capsys):
+    text = plan(queries.by_name()["scan_bronze_day"](spark, small_data_dir), capsys, "formatted")
+    assert re.search(r"PartitionFilters: \[.*make_date", text)
+
+
 def test_repeated_reports_are_dropped_before_the_shuffle(landing, capsys):
     text = plan(clean_points(landing.add("market_points")), capsys)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
@@ -34,7 +46,7 @@ def test_repeated_reports_are_dropped_before_the_shuffle(landing, capsys):
 
 def test_messages_are_parsed_once_and_only_for_their_topic(landing, capsys):
     text = plan(messages.timed_ticks(landing.add("market_messages")), capsys, "formatted")
-    assert text.count("from_json") == 1 and "EqualTo(topic," in text
+    assert len(re.findall(r"from_json\(.*payload#", text)) == 1 and "EqualTo(topic," in text
 
 
 def test_vendor_bars_need_no_shuffle(spark, small_data_dir, capsys):
@@ -46,7 +58,8 @@ def test_vendor_bars_need_no_shuffle(spark, small_data_dir, capsys):
 def test_date_ranges_prune_partitions_and_reach_the_files(spark, landing, tmp_path, capsys):
     bronze = layouts.BRONZE.at(spark, str(tmp_path / "bronze"))
     bronze.append(to_bronze(landing.add("market_points", [point()])))
-    silver = backfill_silver(bronze.read(), landing.add("listings"), str(tmp_path / "silver"), RUN_TIME).table
+    facts = CompanyFacts(landing.add("listings"))
+    silver = backfill_silver(bronze.read(), facts, str(tmp_path / "silver"), RUN_TIME).table
 
     for table, column in ((bronze, "data_timestamp"), (silver, "timestamp")):
         text = plan(table.read().where(on_dates(column, at().date(), at().date())), capsys, "formatted")

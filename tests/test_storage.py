@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from candlelake import layouts
 from candlelake.operators.history import ChangeLog
 from candlelake.operators.inventory import DatedTable
-from candlelake.plans import edits, extraction, maintenance
+from candlelake.plans import catalogue, edits, extraction, maintenance
 from candlelake.plans.edits import EditReport
 from candlelake.sources import csv_bars, filesystem
 from candlelake.sources.landing import load
 from candlelake.sources.revisions import RevisionedTable
 from candlelake.sources.tables import Table
 from tests.comparison import assert_same_rows
-from tests.samples import RUN_TIME, bars, values
+from tests.samples import RUN_TIME, bars, power_cut, values
 
 ROWS = [("a", 1, 10, 5), ("b", 1, None, 6), ("c", 2, 30, 40), ("d", None, 7, 7)]
 SCHEMA = "name string, month int, high int, low int"
@@ -35,6 +35,10 @@ def contents(rows):
     return values(rows, "name", "month", "high", "low")
 
 
+def numbers(table):
+    return [revision.number for revision in table.revisions()]
+
+
 def test_delete_keeps_unknown_rows_and_can_empty_a_partition(table):
     assert edits.delete_where(table, "high > 8") == EditReport(table_rows=2, deleted=2)
     assert edits.delete_where(table, "high > 8") == EditReport(table_rows=2)
@@ -83,22 +87,43 @@ def test_revision_that_was_not_completed_is_never_seen(table, monkeypatch):
 
     assert contents(table.read()) == ROWS
     edits.delete_where(table, "name = 'a'")
-    assert (table.revisions(), contents(table.read())) == ([0, 2], ROWS[1:])
+    assert (numbers(table), contents(table.read())) == ([0, 2], ROWS[1:])
     with pytest.raises(ValueError):
         table.read(revision=1)
 
 
-def test_failed_overwrite_raises_and_leaves_a_plain_table_as_it_was(spark, tmp_path):
-    rows = spark.createDataFrame(ROWS, SCHEMA)
-    plain = Table(spark, str(tmp_path / "plain"), rows.schema, ("month",))
-    assert plain.read().isEmpty()
-    plain.append(rows)
-
-    failing = rows.withColumn("low", F.expr("if(name = 'd', raise_error('disk full'), 0)"))
+def test_failed_overwrite_raises_and_leaves_the_table_as_it_was(table):
+    failing = table.read().withColumn("low", F.expr("if(name = 'd', raise_error('disk full'), 0)"))
     with pytest.raises(Exception, match="disk full"):
-        plain.replace_partitions(failing)
+        table.replace_partitions(failing)
+
+    assert contents(table.read()) == ROWS
+
+
+def test_compaction_that_stops_inside_its_commit_loses_nothing(spark, table, monkeypatch):
+    table.append(spark.createDataFrame(ROWS, SCHEMA))
+    layout, before = replace(layouts.SILVER, cluster_by=("name",)), contents(table.read())
+
+    with power_cut(monkeypatch, after_commit=False):
+        maintenance.compact(table, layout)
+
+    assert contents(table.read()) == before
+    assert maintenance.compact(table, layout) == 3 and contents(table.read()) == before
+
+
+def test_a_table_is_described_from_its_path_alone(spark, table, tmp_path):
+    changed = table.read().where("low > 5").selectExpr("name", "month", "string(high) AS high", "1 AS note")
+    replace(table, schema=changed.schema).replace_all(changed)
+
+    first, second = catalogue.describe_versions(spark, {"t": table.path}).orderBy("table_version").collect()
 
-    assert contents(plain.read()) == ROWS
+    assert (first.row_count, first.is_latest, first.schema_changed) == (4, False, False)
+    assert (second.row_count, second.is_latest, second.partition_columns) == (3, True, "month")
+    assert second.fields == "name:string,month:int,high:string,note:int"
+    assert (second.added_fields, second.removed_fields) == ("high,note", "high,low")
+    assert first.committed_at <= second.committed_at
+    with pytest.raises(FileNotFoundError):
+        catalogue.describe_versions(spark, {"t": str(tmp_path)})
 
 
 def test_compaction_of_a_revisioned_table_is_one_more_revision(spark, table):
@@ -108,7 +133,7 @@ def test_compaction_of_a_revisioned_table_is_one_more_revision(spark, table):
     assert maintenance.compact(table, replace(layouts.SILVER, cluster_by=("name",))) == 3
 
     assert contents(table.read()) == before and len(table.read().inputFiles()) == 3
-    assert table.revisions() == [0, 1, 2]
+    assert numbers(table) == [0, 1, 2] and len(table.superseded()) == 6
 
 
 def test_compaction_clusters_rows_into_fewer_files_and_changes_none(spark, tmp_path):
@@ -117,7 +142,7 @@ def test_compaction_clusters_rows_into_fewer_files_and_changes_none(spark, tmp_p
         "xxhash64(id) AS moment",
         "int(id % 100 = 0) AS day",
     )
-    plain = Table(spark, str(tmp_path / "plain"), rows.schema, ("day",))
+    plain = RevisionedTable(spark, str(tmp_path / "plain"), rows.schema, ("day",))
     plain.append(rows)
     layout = replace(layouts.BRONZE, cluster_by=("symbol", "moment"), file_mb=0.1)
 
@@ -126,7 +151,7 @@ def test_compaction_clusters_rows_into_fewer_files_and_changes_none(spark, tmp_p
 
     assert_same_rows(plain.read().collect(), rows.collect())
     for partition, allowed in (("day=0", range(2, 6)), ("day=1", [1])):
-        files = (tmp_path / "plain" / partition).glob("*.parquet")
+        files = (tmp_path / "plain" / "revision=1" / partition).glob("*.parquet")
         stretches = sorted(list(zip(*pq.ParquetFile(file).read().to_pydict().values())) for file in files)
         in_file_order = [row for stretch in stretches for row in stretch]
         assert len(stretches) in allowed and in_file_order == sorted(in_file_order)
@@ -177,11 +202,10 @@ def test_replaying_the_change_feed_reproduces_the_snapshot(spark, small_data_dir
     assert state == {row[:2]: row[2:5] for row in log.at_version(30).collect()}
 
 
-def test_a_column_that_only_later_versions_fill_is_a_schema_change(spark, small_data_dir):
+def test_filling_nulls_is_no_schema_change(spark, small_data_dir):
     commits = load(spark, small_data_dir, "price_commits")
-    log = ChangeLog(commits.withColumn("note", F.expr("if(commit_version > 15, 'checked', null)")))
-    assert log.compare(10, 30).first().schema_changed
-    assert not log.compare(20, 30).first().schema_changed
+    log = ChangeLog(commits.withColumn("volume", F.expr("if(commit_version > 15, volume, null)")))
+    assert not log.differ_in_schema(10, 30)
 
 
 def test_csv_keeps_awkward_symbols_and_nulls(landing, tmp_path):
