@@ -1,17 +1,22 @@
 """Messages from rows: a `topic`, a `message_key` and the JSON envelope as `payload`.
 
 The envelope carries the time of the event, not of sending, so replayed history lands in its own windows.
-Rows that lack what their message requires are left out; other missing values are sent as JSON null.
+Rows that lack what their message requires are left out. Other missing values are JSON null in ticks and bars,
+and are left out of the other messages.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake import market
+from candlelake.functions.json_fields import with_json_object
 from candlelake.operators.bronze import with_event_timestamp
+from candlelake.operators.messages import RISK_HEADLINE, SIGNAL_KEYS
 from candlelake.operators.ordering import number_rows
 from candlelake.schemas import BAR_VALUES, PRICES
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def tick_messages(points: DataFrame) -> DataFrame:
     """Landed points as ticks, keyed by symbol and numbered without gaps in market order."""
@@ -44,34 +49,41 @@ def index_messages(snapshots: DataFrame) -> DataFrame:
     data = F.expr(
         "struct(index_level AS close_price, volume, traded_value AS value, index_change, change_percent)"
     )
-    return _wrap(rows.dropna(subset=["index_level", "volume"]), market.INDEX_TOPIC, "index", data)
+    return _wrap(rows.dropna(subset=["index_level", "volume"]), market.INDEX_TOPIC, "index", data, nulls=False)
 
 
 def signal_messages(signals: DataFrame) -> DataFrame:
-    """Signal records, keyed by symbol and sent in the name of their strategy."""
+    """Whole signal records, keyed by symbol and sent in the name of their strategy."""
     rows = signals.dropna(subset=["symbol", "signal_time"]).withColumns(
         {"source": F.coalesce("strategy_name", F.lit("strategy")), "event_time": F.col("signal_time")}
     )
-    data = F.expr("struct(signal_type AS action, confidence, market_price AS price)")
-    return _wrap(rows, market.SIGNAL_TOPIC, "signal", data)
+    # Features that are a JSON object travel as one, under `indicators`; any others stay text.
+    rows = with_json_object(rows, "indicators", "signal_features", "any_key string")
+    rows = rows.withColumn("indicators", F.expr("if(indicators IS NULL, null, try_parse_json(signal_features))"))
+    rows = rows.withColumn("signal_features", F.expr("if(indicators IS NULL, signal_features, null)"))
+    data = F.struct(*(F.col(name).alias(SIGNAL_KEYS.get(name, name)) for name in signals.columns), "indicators")
+    return _wrap(rows, market.SIGNAL_TOPIC, "signal", data, nulls=False)
 
 
 def risk_messages(risk_events: DataFrame) -> DataFrame:
-    """Risk records, keyed by symbol, or by event type where they concern the whole portfolio."""
-    symbol = F.nullif("symbol", F.lit(""))
+    """Whole risk records, keyed by symbol, or by event type where they concern the whole portfolio."""
+    symbol, measured = F.nullif("symbol", F.lit("")), F.isnotnull("risk_metric") & F.isnotnull("current_value")
     rows = with_event_timestamp(risk_events).dropna(subset=["event_type", "event_timestamp"]).withColumns(
         {
             "source": F.lit(market.RISK_SOURCE),
             "event_time": F.col("event_timestamp"),
+            "details": F.struct(*(name for name in risk_events.columns if name not in RISK_HEADLINE)),
+            "metrics": F.when(measured, F.create_map("risk_metric", "current_value")),
             "scope": F.coalesce(symbol, "event_type"),
             "symbol": F.coalesce(symbol, F.lit(market.WHOLE_PORTFOLIO)),
         }
     )
-    return _wrap(rows, market.RISK_TOPIC, "risk", F.struct("event_type", "severity"), key=F.col("scope"))
+    data = F.struct(*RISK_HEADLINE, "details", "metrics")
+    return _wrap(rows, market.RISK_TOPIC, "risk", data, key=F.col("scope"), nulls=False)
 
 
 def _wrap(
-    rows: DataFrame, topic: str, message_type: str, data: Column, key: Column | None = None
+    rows: DataFrame, topic: str, message_type: str, data: Column, key: Column | None = None, nulls: bool = True
 ) -> DataFrame:
     """Rows without a `sequence_id` get one that is positive and distinct, but in no particular order."""
     numbered = "sequence_id" in rows.columns
@@ -86,5 +98,5 @@ def _wrap(
     return rows.select(
         F.lit(topic).alias("topic"),
         (F.col("symbol") if key is None else key).alias("message_key"),
-        F.to_json(envelope, {"ignoreNullFields": "false"}).alias("payload"),
+        F.to_json(envelope, {"ignoreNullFields": not nulls, **_EXACT_TIMES}).alias("payload"),
     )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlelake.functions.times import floor_time, micros
@@ -24,10 +24,17 @@ def late_ticks(
     reported = ["kafka_partition", "kafka_offset", "symbol", "event_time", "volume"]
     parsed = materialize(ticks.select(*reported, "kafka_timestamp"))
     batched = parsed.withColumn("batch", floor_time("kafka_timestamp", trigger))
-    # There is one watermark per trigger interval, however heavy the traffic.
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    newest = batched.groupBy("batch").agg(F.max("event_time").alias("newest"))
-    watermarks = newest.select("batch", (F.max("newest").over(earlier) - F.lit(lateness)).alias("watermark"))
+
+    # There is one watermark per trigger interval, however heavy the traffic. Each day is a window of its own,
+    # and only the days' maxima meet in one task.
+    def earlier(window: WindowSpec) -> Column:
+        return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    newest = batched.groupBy("batch", F.expr("date(batch) AS day")).agg(F.max("event_time").alias("newest"))
+    days = newest.groupBy("day").agg(F.max("newest").alias("newest"))
+    carried = days.select("day", earlier(Window.orderBy("day")).alias("carried"))
+    seen = F.greatest("carried", earlier(Window.partitionBy("day").orderBy("batch")))
+    watermarks = newest.join(carried, "day").select("batch", (seen - F.lit(lateness)).alias("watermark"))
     bar_end = floor_time("event_time", bar_length) + F.lit(bar_length)
     late = batched.join(lookup_side(watermarks), "batch").where(bar_end <= F.col("watermark"))
     delay = (micros("kafka_timestamp") - micros("event_time")) / 1e6

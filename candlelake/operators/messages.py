@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake import market
+from candlelake import market, schemas
 from candlelake.functions import json_fields, times
 from candlelake.functions.json_fields import text, with_json_object
 
@@ -22,6 +22,10 @@ PRICE_DATA = (
 SIGNAL_DATA = "action variant, confidence double, price double, quantity long, strategy variant"
 RISK_DATA = "event_type variant, severity variant, details variant, metrics variant"
 
+# The columns of a signal record that travel under another key, and those of a risk record outside its `details`.
+SIGNAL_KEYS = {"signal_type": "action", "market_price": "price", "strategy_name": "strategy"}
+RISK_HEADLINE = ("event_type", "severity")
+
 POSITION = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_timestamp", *POSITION)
 MARKET_ORDER = ("event_time", "sequence_id", "kafka_partition", "kafka_offset")
@@ -99,6 +103,27 @@ def risk_events(messages: DataFrame) -> DataFrame:
     )
 
 
+def whole_records(messages: DataFrame) -> DataFrame:
+    """Every signal and risk message, with the landed record that `encoding` made it from: `signal` or `risk`."""
+    signal_fields, risk_fields = schemas.LANDED["trading_signals"], schemas.LANDED["risk_events"]
+    keys = {field.name: SIGNAL_KEYS.get(field.name, field.name) for field in signal_fields}
+    declared = [f"{keys[field.name]} {field.dataType.simpleString()}" for field in signal_fields]
+    declared += ["indicators variant", f"details {risk_fields.simpleString()}", *(f"{k} string" for k in RISK_HEADLINE)]
+    data, topic = F.col("data"), F.col("topic")
+    signal = F.struct(*(data[key].alias(name) for name, key in keys.items()))
+    signal = signal.withField("signal_features", F.coalesce(F.to_json(data["indicators"]), data["signal_features"]))
+    holders = {name: data if name in RISK_HEADLINE else data["details"] for name in risk_fields.names}
+    risk = F.struct(*(holder[name].alias(name) for name, holder in holders.items()))
+    return parse(messages, [market.SIGNAL_TOPIC, market.RISK_TOPIC], ", ".join(declared)).select(
+        "topic",
+        "symbol",
+        "event_time",
+        "payload",
+        F.when(topic == market.SIGNAL_TOPIC, signal).alias("signal"),
+        F.when(topic == market.RISK_TOPIC, risk).alias("risk"),
+    )
+
+
 def handled_ticks(messages: DataFrame) -> DataFrame:
     """Sound ticks of all market topics as the price handler takes them: 0 for a missing close or volume."""
     return _sound(messages, market.MARKET_TOPICS, "tick", "close_price double, volume long").withColumns(

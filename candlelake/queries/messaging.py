@@ -6,8 +6,10 @@ from candlelake.operators import encoding, message_checks, message_reports, mess
 from candlelake.plans import publishing
 from candlelake.sources.landing import load
 from candlelake.sources.tables import Table
-from candlelake.sources.topics import topic_folders
+from candlelake.sources.topics import read_topic_folders, topic_folders
 from candlelake.sources.vendor_quotes import index_snapshots
+from candlelake.streaming.consumers import start_records
+from candlelake.streaming.runtime import StreamSettings
 from candlelake.workspace import new_folder
 
 
@@ -32,6 +34,29 @@ def publish_bars_signals_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signal_risk_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish whole signal and risk records, and give what a stream reads back from their topics."""
+    topics = _new_topics(spark)
+    publishing.publish(load(spark, data_dir, "trading_signals"), encoding.signal_messages, topics)
+    publishing.publish(load(spark, data_dir, "risk_events"), encoding.risk_messages, topics)
+    job = start_records(read_topic_folders(topics), StreamSettings.for_backlog(new_folder(spark, "streams")))
+    return job.finish().selectExpr(
+        "topic",
+        "symbol",
+        "event_time",
+        "coalesce(signal.signal_id, risk.event_id) AS record_id",
+        "coalesce(signal.strategy_name, risk.strategy) AS strategy",
+        "signal.signal_type AS action",
+        "signal.confidence",
+        "signal.market_price AS price",
+        *(f"signal.{name}" for name in ("stop_loss", "take_profit", "expires_at")),
+        *(f"risk.{name}" for name in ("event_type", "severity", "risk_metric", "current_value", "threshold_value")),
+        "risk.description",
+        "risk.is_resolved",
+        "payload",
+    )
+
+
 def publish_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the vendors' index snapshots, and give what a reader of the topic gets back."""
     topics = _new_topics(spark)

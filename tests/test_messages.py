@@ -1,14 +1,19 @@
 """Encoding and validation of messages. The payloads are made up, and many are corrupted on purpose."""
 
+import json
 from datetime import datetime
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake import market, schemas
 from candlelake.operators import encoding, message_checks, messages
 from candlelake.plans.publishing import Dispatch, publish
 from candlelake.sources.topics import from_kafka_records, topic_folders
-from tests.samples import at, envelope, message, point, values
+from candlelake.sources.vendor_quotes import index_snapshots
+from tests.comparison import assert_same_rows
+from tests.samples import at, bars, envelope, message, point, response, values
 
 PRICES = {"close_price": 10, "volume": 1}
 SIGNAL = {"action": "BUY", "confidence": 1}
@@ -24,6 +29,8 @@ def test_both_validations_name_what_is_wrong(landing):
         # message, errors of the envelope check, error of the strict check
         (message(envelope(PRICES, sequence_id=0)), "", None),
         (message('{"source": "SSI", "data": {"value": 3.'), "json", "envelope"),
+        (message(json.dumps(envelope(PRICES)) + ',"junk":1'), "json", "envelope"),
+        (message(json.dumps(envelope(PRICES)).replace('"volume"', '"volume": 1, "volume"')), "", None),
         (message(envelope("none", source=7, sequence_id=None)), "source,data,sequence_id", "envelope"),
         (message(envelope(PRICES, timestamp="noon")), "", "envelope"),
         (message(envelope(PRICES, sequence_id=-1)), "", "envelope"),
@@ -68,6 +75,30 @@ def test_published_ticks_pass_strict_validation(spark, landing, tmp_path):
     assert values(messages.parse(log), "sequence_id", "event_time") == [(1, at()), (2, at(0.000001))]
 
 
+def test_every_encoder_passes_strict_validation_and_records_come_back_whole(landing):
+    prices = landing.add("daily_prices", bars("AAA", [10], value=1))
+    payloads = landing.add("feed_payloads", [response("TCBS", "index", {"data": {"close": 9, "volume": 1}}, "VN30")])
+    signal = {
+        "symbol": "AAA", "signal_time": at(0.000001), "signal_type": "BUY", "confidence": 0.5, "strategy_name": "s",
+        "signal_features": '{"rsi":30}', "expires_at": at(1.234567), "market_volume": 2**60, "is_active": False,
+    }
+    signals = landing.add("trading_signals", [signal, signal | {"signal_features": '{"rsi": 30} and more'}])
+    event = RISK | {"event_time": "2024-03-04", "risk_metric": "beta", "current_value": 1e-7, "description": 'a\n"b"'}
+    events = landing.add("risk_events", [event, event | {"risk_metric": None, "symbol": ""}])
+    sent = [
+        encoding.bar_messages(prices), encoding.replayed_messages(prices), encoding.signal_messages(signals),
+        encoding.index_messages(index_snapshots(payloads)), encoding.risk_messages(events),
+    ]
+
+    log = reduce(DataFrame.union, sent).selectExpr("*", "0 AS kafka_partition", "0 AS kafka_offset")
+
+    assert values(message_checks.check_strictly(log), "error") == [None] * 7
+    assert values(messages.handled_signals(log), "strategy") == ["s", "s"]
+    for kind, records in (("signal", signals), ("risk", events)):
+        received = messages.whole_records(log).dropna(subset=kind).select(f"{kind}.*")
+        assert_same_rows(received.collect(), records.collect())
+
+
 def test_kafka_records_take_the_schema_of_the_log_in_exchange_time(spark):
     records = spark.range(1).selectExpr(
         "binary('k') AS key", "binary('{}') AS value", "'t' AS topic", "1 AS partition", "2L AS offset",
