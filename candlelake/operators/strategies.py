@@ -1,43 +1,89 @@
-"""Trading signals from one symbol's own daily bars."""
+"""Trading signals from one symbol's own bars."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlelake.functions import indicators
-from candlelake.functions.rolling import DAILY, with_steps
+from candlelake.functions.rolling import DAILY, Series, Steps, exponential_mean, together, with_steps
 
 # Values this close to a threshold are on it.
-_SLACK = 1e-9
+SLACK = 1e-9
+# The bars that `crossovers` needs in order to carry on: as many as the relative strength looks back.
+CROSSOVER_REACH = 14
 
 
-def mean_reversion(
-    bars: DataFrame, period: int = 20, entry_z: float = 2.0, exit_z: float = 0.5
-) -> DataFrame:
+def reversion_position(period: int = 20, entry_z: float = 2.0, exit_z: float = 0.5) -> Steps:
     """Bet against closes `entry_z` deviations from their mean, and leave within `exit_z` of it.
 
-    Every bar gets its `z_score` (null while the window is short or flat), the `held_position` after it (1, 0
-    or -1), and the `signal_type` that takes the previous position there.
+    Every bar gets its `z_score`, null while the window is short or flat, and the `held_position` after it: 1,
+    0 or -1.
     """
     window = DAILY.last(period)
     z_score = f"try_divide(close_price - avg(close_price) {window}, stddev_samp(close_price) {window})"
     decision = (
-        f"CASE WHEN z_score <= {-entry_z + _SLACK} THEN 1 WHEN z_score >= {entry_z - _SLACK} THEN -1 "
-        f"WHEN abs(z_score) <= {exit_z + _SLACK} THEN 0 END"
+        f"CASE WHEN z_score <= {-entry_z + SLACK} THEN 1 WHEN z_score >= {entry_z - SLACK} THEN -1 "
+        f"WHEN abs(z_score) <= {exit_z + SLACK} THEN 0 END"
     )
-    steps = [
+    return [
         {"z_score": f"if(row_number() {DAILY.over()} >= {period}, {z_score}, null)"},
-        {"held_position": f"coalesce(last({decision}, true) {DAILY.so_far}, 0)"},
+        {"held_position": _standing(decision)},
+    ]
+
+
+def mean_reversion(
+    bars: DataFrame, period: int = 20, entry_z: float = 2.0, exit_z: float = 0.5
+) -> DataFrame:
+    """Every bar's `reversion_position`, and the `signal_type` that takes the previous position there."""
+    steps = [
+        *reversion_position(period, entry_z, exit_z),
         {"_trade": f"held_position - coalesce({DAILY.lag('held_position')}, 0)"},
         {"signal_type": "CASE WHEN _trade > 0 THEN 'BUY' WHEN _trade < 0 THEN 'SELL' ELSE 'HOLD' END"},
     ]
     return with_steps(bars, steps).select("symbol", "trade_date", "z_score", "held_position", "signal_type")
 
 
+def breakout_position(period: int = 50, threshold: float = 0.05, volume_multiple: float = 2.0) -> Steps:
+    """`is_breakout`: the bar closes over `threshold` above its mean on a multiple of the usual volume.
+
+    `breakout_position` is 1 from such a bar until a close falls below the mean, and otherwise 0.
+    """
+    mean = f"sma_{period}"
+    decision = f"CASE WHEN is_breakout THEN 1 WHEN {mean} - close_price > {SLACK} THEN 0 END"
+    return [
+        *together(indicators.moving_averages(periods=[period]), indicators.relative_volume()),
+        {"is_breakout": f"close_price - {1 + threshold} * {mean} > {SLACK} AND volume_ratio > {volume_multiple}"},
+        {"breakout_position": _standing(decision)},
+    ]
+
+
 def breakouts(
     bars: DataFrame, period: int = 50, threshold: float = 0.05, volume_multiple: float = 2.0
 ) -> DataFrame:
     """A BUY for each bar that closes over `threshold` above its mean on a multiple of the usual volume."""
-    mean = f"sma_{period}"
-    measured = with_steps(bars, indicators.moving_averages(periods=[period]), indicators.relative_volume())
-    return measured.where(
-        f"close_price - {1 + threshold} * {mean} > {_SLACK} AND volume_ratio > {volume_multiple}"
-    ).selectExpr("symbol", "trade_date", "'BUY' AS signal_type", "close_price AS close", mean, "volume_ratio")
+    measured = with_steps(bars, breakout_position(period, threshold, volume_multiple))
+    return measured.where("is_breakout").selectExpr(
+        "symbol", "trade_date", "'BUY' AS signal_type", "close_price AS close", f"sma_{period}", "volume_ratio"
+    )
+
+
+def crossovers(bars: DataFrame) -> DataFrame:
+    """Add `ema_12`, `ema_26`, `rsi_14` and an `action` to intraday bars: BUY or SELL where the averages cross.
+
+    To carry a series on, put its last `CROSSOVER_REACH` bars in front, with the averages that they were given.
+    """
+    series, averages = Series(order="window_start"), {"ema_12": 12, "ema_26": 26}
+    bars = bars.withColumns({name: F.lit(None).cast("double") for name in averages if name not in bars.columns})
+    seeded = {name: f"if(_row = 0, coalesce({name}, close_price), close_price)" for name in averages}
+    was_bullish = f"({series.lag('_bullish')} IS TRUE)"
+    steps = [
+        {"_row": f"row_number() {series.over()} - 1"},
+        {name: exponential_mean(series.keys, seeded[name], "_row", span) for name, span in averages.items()},
+        {"_bullish": f"ema_12 - ema_26 > {SLACK} * close_price"},
+        {"action": f"CASE WHEN _bullish = {was_bullish} THEN 'HOLD' WHEN _bullish THEN 'BUY' ELSE 'SELL' END"},
+    ]
+    return with_steps(bars, steps, indicators.rsi(series, CROSSOVER_REACH))
+
+
+def _standing(decision: str) -> str:
+    """The position that the latest decision left; 0 before the first."""
+    return f"coalesce(last({decision}, true) {DAILY.so_far}, 0)"

@@ -1,6 +1,7 @@
 """Queries that run a stream over the whole stored backlog and return the table that it leaves."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlelake.operators.message_reports import success_rates
 from candlelake.schemas import BAR_VALUES
 from candlelake.sources.landing import load, load_stream
-from candlelake.streaming import consumers, layers, monitors
+from candlelake.streaming import consumers, layers, monitors, trading
 from candlelake.streaming.runtime import StreamJob, StreamSettings
 from candlelake.workspace import new_folder
 
@@ -24,10 +25,13 @@ def stream_ticks_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_minute_bars(
     spark: SparkSession, data_dir: str, lengths: Sequence[str] = ("1 minute", "5 minutes")
 ) -> DataFrame:
-    """Bars of each length with their per-bar indicators, from one stream and table per length."""
+    """Bars of each length with their per-bar indicators, from one table per length."""
     messages, settings = load_stream(spark, data_dir, "market_messages"), _new_settings(spark)
-    jobs = [layers.start_bars(messages, settings, length) for length in lengths]
-    return reduce(DataFrame.union, [job.finish() for job in jobs]).drop("processing_time", "date")
+    bars = reduce(DataFrame.union, [job.finish() for job in layers.start_bar_rollups(messages, settings, lengths)])
+    return bars.select(
+        "timeframe", "symbol", "window_start", *BAR_VALUES, "tick_count", "source", "price_change",
+        "price_change_pct", "high_low_spread", "high_low_spread_pct", "typical_price", "vwap",
+    )
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +62,9 @@ def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal counts and mean confidence per strategy and hour."""
-    return _run(spark, data_dir, layers.start_signal_summary).drop("processing_time", "date")
+    return _run(spark, data_dir, layers.start_signal_summary).select(
+        "strategy", "window_start", "signal_count", "avg_confidence", "buy_signals", "sell_signals", "hold_signals"
+    )
 
 
 def stream_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,17 +85,17 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest price and cumulative volume."""
-    return _run(spark, data_dir, consumers.start_latest_prices).drop("key_bucket")
+    return _run(spark, data_dir, consumers.start_latest_prices).drop("arrival")
 
 
 def stream_active_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's most recent trading signal."""
-    return _run(spark, data_dir, consumers.start_active_signals).drop("key_bucket")
+    return _run(spark, data_dir, consumers.start_active_signals).drop("arrival")
 
 
 def stream_portfolio_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of each risk metric of the whole portfolio."""
-    return _run(spark, data_dir, consumers.start_portfolio_metrics).drop("key_bucket")
+    return _run(spark, data_dir, consumers.start_portfolio_metrics).drop("arrival")
 
 
 def stream_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +110,23 @@ def stream_source_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's throughput, failures and delivery delay per minute, with alerts."""
-    return _run(spark, data_dir, monitors.start_feed_monitor).drop("date")
+    return _run(spark, data_dir, monitors.start_feed_monitor).select(
+        "topic", "window_start", "messages", "failed", "slow", "avg_latency_ms", "max_latency_ms",
+        "error_alert", "lag_alert",
+    )
+
+
+def stream_strategy_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute bar's exponential averages and strength, and what a crossover strategy does on it."""
+    bars = _run(spark, data_dir, trading.start_strategy_engine)
+    return bars.select("symbol", "window_start", "close_price", "ema_12", "ema_26", "rsi_14", "action")
+
+
+def stream_portfolio_pnl(spark: SparkSession, data_dir: str, trading_day: date = date(2024, 12, 31)) -> DataFrame:
+    """Each portfolio's value, exposure, profit and number of limit breaches at the latest ticks."""
+    messages = load_stream(spark, data_dir, "market_messages")
+    tables = (load(spark, data_dir, name) for name in ("portfolio_positions", "position_limits", "listings"))
+    return trading.start_portfolio_pnl(messages, *tables, trading_day, _new_settings(spark)).finish()
 
 
 def _new_settings(spark: SparkSession) -> StreamSettings:

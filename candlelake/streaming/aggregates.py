@@ -1,6 +1,7 @@
 """The aggregates behind the streams. Each also works on a batch DataFrame."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +18,50 @@ LAG_ALERT_MS = 10_000
 ERROR_ALERT_PERCENT = 5
 
 
-def per_window(
-    rows: DataFrame,
-    keys: Sequence[str],
-    length: str,
-    lateness: str | None,
-    aggregates: Mapping[str, Column],
-    time_column: str = "event_time",
-) -> DataFrame:
-    """Aggregate per key and clock-aligned window, named by its `window_start`. Rows need a time to count."""
-    timed = rows.where(F.col(time_column).isNotNull()).withColumn("instant", times.to_instant(time_column))
-    if lateness:
-        timed = timed.withWatermark("instant", lateness)
-    windows = timed.groupBy(*keys, F.window("instant", length)).agg(*_named(aggregates))
-    return windows.select(*keys, times.from_instant("window.start").alias("window_start"), *aggregates)
+@dataclass(frozen=True)
+class Summary:
+    """An aggregate that can be computed piece by piece, because `merge` also applies to its own results.
+
+    Attributes:
+        parts: One row per message, with the `keys` and a column for each aggregate.
+        derived: Further columns, which follow from the aggregates.
+    """
+
+    parts: DataFrame
+    keys: Sequence[str]
+    merge: Mapping[str, Column]
+    derived: Mapping[str, Column] = field(default_factory=dict)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from parts or from earlier results."""
+        return rows.groupBy(*self.keys).agg(*_named(self.merge)).withColumns(dict(self.derived))
+
+
+@dataclass(frozen=True)
+class Windows:
+    """A `Summary` per clock-aligned window of `length`, named by `window_start`. Parts need a time to count."""
+
+    parts: DataFrame
+    keys: Sequence[str]
+    length: str
+    merge: Mapping[str, Column]
+    derived: Mapping[str, Column] = field(default_factory=dict)
+    time_column: str = "event_time"
+
+    def summary(self) -> Summary:
+        """The summary that has the window and its `date` among its keys."""
+        windowed = self._timed().withColumn("window", F.window("instant", self.length))
+        return Summary(_dated(windowed), [*self.keys, "window_start", "date"], self.merge, self.derived)
+
+    def closed(self, lateness: str | None) -> DataFrame:
+        """The windows as Spark aggregates them. A stream gives each once it is over by `lateness`."""
+        timed = self._timed().withWatermark("instant", lateness) if lateness else self._timed()
+        windows = timed.groupBy(*self.keys, F.window("instant", self.length)).agg(*_named(self.merge))
+        return _dated(windows).select(*self.keys, "window_start", "date", *self.merge).withColumns(dict(self.derived))
+
+    def _timed(self) -> DataFrame:
+        timed = self.parts.where(F.isnotnull(self.time_column))
+        return timed.withColumn("instant", times.to_instant(self.time_column))
 
 
 def single_tick_bars(ticks: DataFrame) -> DataFrame:
@@ -63,63 +94,76 @@ def bar_merge() -> dict[str, Column]:
     }
 
 
-def tick_bars(ticks: DataFrame, length: str, lateness: str | None = None) -> DataFrame:
+def tick_bars(ticks: DataFrame, length: str) -> Windows:
     """Bars of `length`, such as "5 minutes", with their change and range in percent and two mean prices."""
-    bars = per_window(single_tick_bars(ticks), ["symbol"], length, lateness, bar_merge())
-    return bars.drop("first_tick", "last_tick").select(
-        F.lit(length).alias("timeframe"),
-        "*",
-        F.expr("close_price - open_price AS price_change"),
-        F.expr("(close_price - open_price) / open_price * 100 AS price_change_pct"),
-        F.expr("high_price - low_price AS high_low_spread"),
-        F.expr("(high_price - low_price) / low_price * 100 AS high_low_spread_pct"),
-        typical_price().alias("typical_price"),
-        F.expr("if(volume > 0, value / volume, close_price) AS vwap"),
-    )
+    derived = {
+        "price_change": F.expr("close_price - open_price"),
+        "price_change_pct": F.expr("(close_price - open_price) / open_price * 100"),
+        "high_low_spread": F.expr("high_price - low_price"),
+        "high_low_spread_pct": F.expr("(high_price - low_price) / low_price * 100"),
+        "typical_price": typical_price(),
+        "vwap": F.expr("if(volume > 0, value / volume, close_price)"),
+        "timeframe": F.lit(length),
+        "processing_time": times.now(),
+    }
+    return Windows(single_tick_bars(ticks), ["symbol"], length, bar_merge(), derived)
 
 
-def signal_summary(signals: DataFrame, lateness: str | None = None, length: str = "1 hour") -> DataFrame:
+def signal_summary(signals: DataFrame, length: str = "1 hour") -> Windows:
     """Per strategy and window: the signals, their mean confidence and how many call for each action."""
-    aggregates = {
-        "signal_count": F.count("*"),
-        "avg_confidence": F.avg("confidence"),
-        **{f"{kind.lower()}_signals": F.count_if(F.col("action") == kind) for kind in market.SIGNAL_TYPES},
+    sums = {
+        "signal_count": "1L",
+        **{f"{kind.lower()}_signals": f"bigint(action <=> '{kind}')" for kind in market.SIGNAL_TYPES},
+        "rated_signals": "bigint(confidence IS NOT NULL)",
+        "total_confidence": "confidence",
     }
-    return per_window(signals, ["strategy"], length, lateness, aggregates)
+    parts = signals.selectExpr("strategy", "event_time", *(f"{sql} AS {name}" for name, sql in sums.items()))
+    derived = {"avg_confidence": F.try_divide("total_confidence", "rated_signals"), "processing_time": times.now()}
+    return Windows(parts, ["strategy"], length, {name: F.sum(name) for name in sums}, derived)
 
 
-def risk_summary(events: DataFrame, lateness: str | None = None, length: str = "15 minutes") -> DataFrame:
+def risk_summary(events: DataFrame, length: str = "15 minutes") -> Windows:
     """Per severity and window: the number of events, and their distinct types and symbols in order."""
-    aggregates = {
-        "event_count": F.count("*"),
-        "event_types": F.sort_array(F.collect_set("event_type")),
-        "affected_symbols": F.sort_array(F.collect_set("symbol")),
-    }
-    return per_window(events, ["severity"], length, lateness, aggregates)
+    sets = {"event_types": "event_type", "affected_symbols": "symbol"}
+    singletons = (f"array_compact(array({member})) AS {name}" for name, member in sets.items())
+    parts = events.selectExpr("severity", "event_time", "1L AS event_count", *singletons)
+    unions = {name: F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))) for name in sets}
+    merge = {"event_count": F.sum("event_count"), **unions}
+    return Windows(parts, ["severity"], length, merge, {"processing_time": times.now()})
 
 
-def feed_health(parsed: DataFrame, lateness: str | None = None) -> DataFrame:
+def feed_health(parsed: DataFrame) -> Windows:
     """Per topic and minute of arrival: throughput, failures, delivery delay, and whether to raise alerts."""
     delay = F.when(F.col("is_sound"), (times.micros("kafka_timestamp") - times.micros("event_time")) / 1000)
-    aggregates = {
-        "messages": F.count("*"),
-        "failed": F.count_if(~F.col("is_sound")),
-        "slow": F.count_if(F.col("latency_ms") > SLOW_MS),
-        "avg_latency_ms": F.avg("latency_ms"),
-        "max_latency_ms": F.max("latency_ms"),
+    sums = {
+        "messages": "1L",
+        "failed": "bigint(NOT is_sound)",
+        "slow": f"bigint((max_latency_ms > {SLOW_MS}) IS TRUE)",
+        "total_latency_ms": "max_latency_ms",
     }
-    timed = parsed.withColumn("latency_ms", delay)
-    return per_window(timed, ["topic"], "1 minute", lateness, aggregates, "kafka_timestamp").selectExpr(
-        "*",
-        f"failed * 100 > messages * {ERROR_ALERT_PERCENT} AS error_alert",
-        f"(max_latency_ms > {LAG_ALERT_MS}) IS TRUE AS lag_alert",
+    parts = parsed.withColumn("max_latency_ms", delay).selectExpr(
+        "topic", "kafka_timestamp", "max_latency_ms", *(f"{sql} AS {name}" for name, sql in sums.items())
     )
+    merge = {name: F.sum(name) for name in sums} | {"max_latency_ms": F.max("max_latency_ms")}
+    derived = {
+        "avg_latency_ms": F.expr("try_divide(total_latency_ms, messages - failed)"),
+        "error_alert": F.expr(f"failed * 100 > messages * {ERROR_ALERT_PERCENT}"),
+        "lag_alert": F.expr(f"(max_latency_ms > {LAG_ALERT_MS}) IS TRUE"),
+    }
+    return Windows(parts, ["topic"], "1 minute", merge, derived, time_column="kafka_timestamp")
+
+
+def last_to_arrive(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], **totals: str) -> Summary:
+    """Per key, the `columns` of its last message to arrive, and the sums of the SQL expressions `totals`."""
+    sums = (f"{sql} AS {name}" for name, sql in totals.items())
+    parts = rows.selectExpr(*keys, *columns, *sums, f"struct({', '.join(ARRIVAL_ORDER)}) AS arrival")
+    merge = {name: F.max_by(name, "arrival") for name in columns} | {name: F.sum(name) for name in totals}
+    return Summary(parts, keys, merge | {"arrival": F.max("arrival")})
 
 
-def last_to_arrive(rows: DataFrame, key: str, columns: Sequence[str], **totals: Column) -> DataFrame:
-    """Per key, the `columns` of its last message to arrive, and `totals` over all its messages."""
-    last = F.max_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("last")
-    return rows.groupBy(key).agg(last, *_named(totals)).select(key, "last.*", *totals)
+def _dated(windowed: DataFrame) -> DataFrame:
+    start = times.from_instant("window.start")
+    return windowed.withColumns({"window_start": start, "date": start.cast("date")}).drop("window", "instant")
 
 
 def _named(aggregates: Mapping[str, Column]) -> list[Column]:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.operators import messages as topics
-from candlelake.sources.tables import with_key_bucket
 from candlelake.streaming import sinks
 from candlelake.streaming.aggregates import last_to_arrive
 from candlelake.streaming.runtime import StreamJob, StreamSettings
@@ -20,31 +19,30 @@ def start_routing(messages: DataFrame, settings: StreamSettings) -> StreamJob:
     routed = topics.parse(messages).withColumn("route", topics.route())
     outlet = F.when(F.col("is_sound"), F.col("route")).otherwise(DEAD_LETTERS)
     rows = routed.select(*messages.columns, "route", "is_sound", outlet.alias("outlet"))
-    return sinks.append_rows(rows, settings.table("routed", rows, "outlet"), settings)
+    return sinks.append_rows(rows, "routed", settings, "outlet")
+
+
+def start_records(messages: DataFrame, settings: StreamSettings) -> StreamJob:
+    """Append every signal and risk message, with the whole record that it carries as `signal` or `risk`."""
+    return sinks.append_rows(topics.whole_records(messages), "records", settings, "topic")
 
 
 def start_latest_prices(messages: DataFrame, settings: StreamSettings) -> StreamJob:
     """Keep each symbol's latest price, total volume and number of ticks."""
     ticks = topics.handled_ticks(messages).withColumnRenamed("close_price", "latest_price")
-    totals = {"total_volume": F.sum("volume"), "tick_count": F.count("*")}
-    prices = last_to_arrive(ticks, "symbol", ["latest_price"], **totals)
-    return _keep_current(prices, "state/latest_prices", "symbol", settings)
+    prices = last_to_arrive(ticks, ["symbol"], ["latest_price"], total_volume="volume", tick_count="1L")
+    return sinks.fold_rows(prices, "state/latest_prices", settings)
 
 
 def start_active_signals(messages: DataFrame, settings: StreamSettings) -> StreamJob:
     """Keep each symbol's most recent signal. Signals do not expire."""
     columns = ["event_time", "source", "action", "confidence", "price", "quantity", "strategy"]
-    signals = last_to_arrive(topics.handled_signals(messages), "symbol", columns)
-    return _keep_current(signals, "state/active_signals", "symbol", settings)
+    signals = last_to_arrive(topics.handled_signals(messages), ["symbol"], columns)
+    return sinks.fold_rows(signals, "state/active_signals", settings)
 
 
 def start_portfolio_metrics(messages: DataFrame, settings: StreamSettings) -> StreamJob:
     """Keep the latest value of each risk metric of the whole portfolio."""
     updates = topics.portfolio_metric_updates(messages)
-    metrics = last_to_arrive(updates, "metric", ["metric_value", "event_time"], updates=F.count("*"))
-    return _keep_current(metrics, "state/portfolio_metrics", "metric", settings)
-
-
-def _keep_current(state: DataFrame, name: str, key: str, settings: StreamSettings) -> StreamJob:
-    rows = with_key_bucket(state, key, settings.key_buckets)
-    return sinks.upsert_rows(rows, settings.table(name, rows, "key_bucket"), settings, [key])
+    metrics = last_to_arrive(updates, ["metric"], ["metric_value", "event_time"], updates="1L")
+    return sinks.fold_rows(metrics, "state/portfolio_metrics", settings)

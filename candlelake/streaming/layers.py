@@ -3,8 +3,9 @@
 Each takes a stream of messages in the schema of the landed log, from `landing.load_stream` or from Kafka.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from candlelake.operators import messages as topics
 from candlelake.sources.vendor_quotes import socket_ticks
 from candlelake.streaming import aggregates, sinks
 from candlelake.streaming.runtime import StreamJob, StreamSettings
+from candlelake.workspace import materialize
 
 # The column in which a summary table counts the messages behind each of its rows.
 _MESSAGE_COUNTS = ("tick_count", "signal_count", "event_count")
@@ -27,43 +29,48 @@ def start_ticks(messages: DataFrame, settings: StreamSettings) -> StreamJob:
 
 def start_bars(messages: DataFrame, settings: StreamSettings, length: str) -> StreamJob:
     """Write silver bars of `length`, such as "1 minute" or "1 hour", to a table named after it."""
-    bars = aggregates.tick_bars(topics.ticks(messages), length, settings.lateness)
-    return _store_windows(bars, f"silver/bars_{length.replace(' ', '_')}", "symbol", settings)
+    return sinks.store_windows(aggregates.tick_bars(topics.ticks(messages), length), _bar_table(length), settings)
+
+
+def start_bar_rollups(messages: DataFrame, settings: StreamSettings, lengths: Sequence[str]) -> list[StreamJob]:
+    """As `start_bars` for several lengths of whole minutes. A backlog is parsed once and rolled up from minutes."""
+    if settings.lateness:
+        return [start_bars(messages, settings, length) for length in lengths]
+    minutes = aggregates.tick_bars(topics.ticks(messages), "1 minute").summary()
+    rollups = [aggregates.tick_bars(topics.ticks(messages), length) for length in lengths]
+    tables = [sinks.folded_table(bars.summary(), _bar_table(bars.length), settings, "date") for bars in rollups]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        shortest = materialize(minutes.combine(batch))
+        for bars, table in zip(rollups, tables):
+            table.fold(replace(bars, parts=shortest, time_column="window_start").summary().parts, batch_id)
+
+    job = sinks.for_each_batch(minutes.parts, tables, settings, write)
+    return [replace(job, table=table, conclude=table.compact) for table in tables]
 
 
 def start_daily_summary(messages: DataFrame, settings: StreamSettings) -> StreamJob:
     """Keep one gold row per symbol and day current. A tick counts however late it is."""
     bars = aggregates.single_tick_bars(topics.timed_ticks(messages))
-    days = bars.withColumn("trading_date", F.col("event_time").cast("date")).drop("event_time")
-    table = settings.table("gold/daily_summary", days, "trading_date")
-    return sinks.fold_rows(days, table, settings, ["symbol", "trading_date"], aggregates.bar_merge())
+    days = bars.withColumn("trading_date", F.col("event_time").cast("date"))
+    summary = aggregates.Summary(days, ["symbol", "trading_date"], aggregates.bar_merge())
+    return sinks.fold_rows(summary, "gold/daily_summary", settings, "trading_date")
 
 
 def start_corrected_ticks(messages: DataFrame, settings: StreamSettings, slot_minutes: int = 60) -> StreamJob:
-    """Keep one row per symbol and time: the last report to arrive, and the number of `reports`.
-
-    A batch rewrites the slots of the day that its ticks fall into, so shorten them as traffic grows.
-    """
-    values = ("source", "close_price", "volume", "value")
-    reports = topics.timed_ticks(messages).select(
-        "symbol",
-        "event_time",
-        *values,
-        F.lit(1).cast("long").alias("reports"),
-        F.struct(*topics.ARRIVAL_ORDER).alias("arrival"),
-        F.col("event_time").cast("date").alias("date"),
-        F.expr(f"int((hour(event_time) * 60 + minute(event_time)) / {slot_minutes}) AS slot"),
+    """Keep one row per symbol and time: the last report to arrive, and the number of `reports`."""
+    ticks = topics.timed_ticks(messages).selectExpr(
+        "*", "date(event_time) AS date", f"int((hour(event_time) * 60 + minute(event_time)) / {slot_minutes}) AS slot"
     )
-    merge = {name: F.max_by(name, "arrival") for name in values}
-    merge |= {"reports": F.sum("reports"), "arrival": F.max("arrival")}
-    table = settings.table("silver/corrected_ticks", reports, "date", "slot")
-    return sinks.fold_rows(reports, table, settings, ["event_time", "symbol"], merge)
+    keys, values = ["event_time", "symbol", "date", "slot"], ["source", "close_price", "volume", "value"]
+    reports = aggregates.last_to_arrive(ticks, keys, values, reports="1L")
+    return sinks.fold_rows(reports, "silver/corrected_ticks", settings, "date", "slot")
 
 
 def start_socket_ticks(payloads: DataFrame, listings: DataFrame, settings: StreamSettings) -> StreamJob:
     """Append the ticks of listed symbols from a stream of landed socket frames."""
     ticks = socket_ticks(payloads, listings).withColumn("date", F.col("received_at").cast("date"))
-    return sinks.append_rows(ticks, settings.table("bronze/socket_ticks", ticks, "date"), settings)
+    return sinks.append_rows(ticks, "bronze/socket_ticks", settings, "date")
 
 
 def start_signals(messages: DataFrame, settings: StreamSettings) -> StreamJob:
@@ -73,8 +80,7 @@ def start_signals(messages: DataFrame, settings: StreamSettings) -> StreamJob:
 
 def start_signal_summary(messages: DataFrame, settings: StreamSettings) -> StreamJob:
     """Write each strategy's hourly summary to gold."""
-    summary = aggregates.signal_summary(topics.signals(messages), settings.lateness)
-    return _store_windows(summary, "gold/signal_summary", "strategy", settings)
+    return sinks.store_windows(aggregates.signal_summary(topics.signals(messages)), "gold/signal_summary", settings)
 
 
 def start_risk_events(messages: DataFrame, settings: StreamSettings) -> StreamJob:
@@ -84,8 +90,7 @@ def start_risk_events(messages: DataFrame, settings: StreamSettings) -> StreamJo
 
 def start_risk_summary(messages: DataFrame, settings: StreamSettings) -> StreamJob:
     """Write each severity's quarter-hourly summary to gold."""
-    summary = aggregates.risk_summary(topics.risk_events(messages), settings.lateness)
-    return _store_windows(summary, "gold/risk_summary", "severity", settings)
+    return sinks.store_windows(aggregates.risk_summary(topics.risk_events(messages)), "gold/risk_summary", settings)
 
 
 def start_all(messages: DataFrame, settings: StreamSettings) -> dict[str, StreamJob]:
@@ -124,12 +129,8 @@ def account_for_messages(jobs: Mapping[str, StreamJob]) -> DataFrame:
 def _append_by_arrival(rows: DataFrame, name: str, stamp: str, settings: StreamSettings) -> StreamJob:
     """Partitioned by the day of arrival, a batch adds to one partition however late its rows are."""
     rows = rows.withColumns({stamp: times.now(), "arrival_date": F.col("kafka_timestamp").cast("date")})
-    return sinks.append_rows(rows, settings.table(name, rows, "arrival_date"), settings)
+    return sinks.append_rows(rows, name, settings, "arrival_date")
 
 
-def _store_windows(windows: DataFrame, name: str, key: str, settings: StreamSettings) -> StreamJob:
-    rows = windows.withColumns({"processing_time": times.now(), "date": F.col("window_start").cast("date")})
-    table = settings.table(name, rows, "date")
-    if settings.window_mode == "append":
-        return sinks.append_rows(rows, table, settings)
-    return sinks.upsert_rows(rows, table, settings, [key, "window_start"])
+def _bar_table(length: str) -> str:
+    return f"silver/bars_{length.replace(' ', '_')}"

@@ -10,10 +10,9 @@ from candlelake import market
 from candlelake.functions.prices import differs_by_more_than
 from candlelake.functions.rolling import Series
 from candlelake.operators import messages as topics
-from candlelake.operators.ordering import top_per_group
 from candlelake.operators.vendors import TOLERANCE_PERCENT
-from candlelake.sources.tables import with_key_bucket
 from candlelake.streaming import aggregates, sinks
+from candlelake.streaming.aggregates import Windows
 from candlelake.streaming.runtime import StreamJob, StreamSettings
 
 _MINUTE = ["symbol", "window_start"]
@@ -21,49 +20,30 @@ _MINUTE = ["symbol", "window_start"]
 
 def start_feed_monitor(messages: DataFrame, settings: StreamSettings) -> StreamJob:
     """Keep each topic's health per minute, the running minute included."""
-    health = _dated(aggregates.feed_health(topics.parse(messages), settings.lateness))
-    table = settings.table("monitoring/feed_health", health, "date")
-    return sinks.upsert_rows(health, table, settings, ["topic", "window_start"])
+    health = aggregates.feed_health(topics.parse(messages))
+    return sinks.fold_rows(health.summary(), "monitoring/feed_health", settings, "date")
 
 
 def start_volume_spikes(
     messages: DataFrame, settings: StreamSettings, multiple: float = 5, period: int = 20
 ) -> StreamJob:
-    """Alert on minutes with over `multiple` times the mean volume of the symbol's `period` minutes before.
-
-    Ticks are summed per minute before any shuffle, and the minutes kept in a table of their own. A batch
-    judges the minutes it changed, and the later ones whose mean these enter. Live minutes are final and come
-    in order, so there the table keeps only what the batch needed, and does not grow with time.
-    """
-    totals = {"volume": F.sum("volume")}
-    minutes = aggregates.per_window(topics.ticks(messages), ["symbol"], "1 minute", settings.lateness, totals)
+    """Alert on minutes with over `multiple` times the mean volume of the symbol's `period` minutes before."""
+    ticks = topics.ticks(messages).select("symbol", "event_time", "volume")
+    minutes = Windows(ticks, ["symbol"], "1 minute", {"volume": F.sum("volume")})
     judge = partial(judge_volumes, multiple=multiple, period=period)
-    alerts = settings.table("monitoring/volume_spikes", _dated(judge(minutes)), "date")
-    minutes = with_key_bucket(minutes, "symbol", settings.key_buckets)
-    history = settings.table("state/minute_volumes", minutes, "key_bucket")
-
-    def write(batch: DataFrame) -> None:
-        changed = batch.groupBy("symbol").agg(F.min("window_start").alias("changed_from"))
-        known = history.read().join(batch, _MINUTE, "left_anti").unionByName(batch)
-        known = known.join(changed, "symbol", "left")
-        affected = F.expr("(window_start >= changed_from) IS TRUE")
-        context = top_per_group(known.where(~affected), ["symbol"], [F.desc("window_start")], period)
-        needed = known.where(affected).unionByName(context.drop("place"))
-        sinks.record_alerts(alerts, _dated(judge(needed).where(affected)), _MINUTE)
-        history.replace_partitions(needed if settings.lateness else known)
-
-    return sinks.for_each_batch(minutes, alerts, settings, settings.window_mode, write)
+    judgement = sinks.Judgement(judge, reach=period, select=partial(_alerts, keys=_MINUTE))
+    return sinks.judge_windows(minutes, judgement, "monitoring/volume_spikes", settings)
 
 
 def judge_volumes(minutes: DataFrame, multiple: float, period: int) -> DataFrame:
     """Add each minute's `usual_volume`, its `volume_ratio` to that, and `is_active` if it is a spike."""
     before = Series(order="window_start").before(period)
     total, count = f"sum(double(volume)) {before}", f"count(*) {before}"
-    return minutes.selectExpr(
-        "*",
-        f"try_divide({total}, {count}) AS usual_volume",
-        f"try_divide(double(volume) * {count}, {total}) AS volume_ratio",
-    ).withColumn("is_active", F.expr(f"(volume_ratio > {multiple}) IS TRUE"))
+    measures = {
+        "usual_volume": F.expr(f"try_divide({total}, {count})"),
+        "volume_ratio": F.expr(f"try_divide(double(volume) * {count}, {total})"),
+    }
+    return minutes.withColumns(measures).withColumn("is_active", F.expr(f"(volume_ratio > {multiple}) IS TRUE"))
 
 
 def start_source_mismatches(
@@ -71,14 +51,24 @@ def start_source_mismatches(
 ) -> StreamJob:
     """Alert where a vendor's last price of a minute strays from that of the first vendor that has one."""
     ticks = topics.ticks(messages).where(F.col("source").isin(*vendors))
-    quote, place = F.struct("source", F.col("close_price").alias("price")), F.struct(*topics.MARKET_ORDER)
-    last_quotes = F.array(*(F.max_by(quote, F.when(F.col("source") == name, place)) for name in vendors))
-    minutes = aggregates.per_window(ticks, ["symbol"], "1 minute", settings.lateness, {"quotes": last_quotes})
-    compared = minutes.selectExpr(
-        *_MINUTE, "array_compact(quotes)[0] AS base", "explode(array_compact(quotes)) AS other"
-    )
+    # With its place in front, the greatest of a vendor's quotes is its last.
+    quote = F.struct(*topics.MARKET_ORDER, "source", F.col("close_price").alias("price"))
+    quotes = F.array(*(F.when(F.col("source") == name, quote) for name in vendors)).alias("quotes")
+    last_quotes = F.array(*(F.max(F.col("quotes")[place]) for place in range(len(vendors))))
+    minutes = Windows(ticks.select("symbol", "event_time", quotes), ["symbol"], "1 minute", {"quotes": last_quotes})
+    judgement = sinks.Judgement(_judge_quotes, select=partial(_alerts, keys=[*_MINUTE, "other_source"]))
+    return sinks.judge_windows(minutes, judgement, "monitoring/source_mismatches", settings)
+
+
+def active_alerts(alerts: DataFrame) -> DataFrame:
+    """The rows of an alert table that have not been withdrawn."""
+    return alerts.where("is_active").drop("is_active", "date")
+
+
+def _judge_quotes(minutes: DataFrame) -> DataFrame:
+    compared = minutes.selectExpr("*", "array_compact(quotes)[0] AS base", "explode(array_compact(quotes)) AS other")
     strays = differs_by_more_than(F.col("other.price"), F.col("base.price"), TOLERANCE_PERCENT["close_price"])
-    verdicts = _dated(compared.withColumn("is_active", strays)).selectExpr(
+    return compared.withColumn("is_active", strays).selectExpr(
         *_MINUTE,
         "base.source AS base_source",
         "other.source AS other_source",
@@ -88,15 +78,9 @@ def start_source_mismatches(
         "is_active",
         "date",
     )
-    alerts = settings.table("monitoring/source_mismatches", verdicts, "date")
-    write = partial(sinks.record_alerts, alerts, keys=[*_MINUTE, "other_source"])
-    return sinks.for_each_batch(verdicts, alerts, settings, settings.window_mode, write)
-
-
-def active_alerts(alerts: DataFrame) -> DataFrame:
-    """The rows of an alert table that have not been withdrawn."""
-    return alerts.where("is_active").drop("is_active", "date")
 
 
-def _dated(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("date", F.col("window_start").cast("date"))
+def _alerts(verdicts: DataFrame, replaced: DataFrame, keys: list[str]) -> DataFrame:
+    """The active verdicts. An alert that has turned stays, inactive, as somebody may have acted on it."""
+    raised = replaced.select(*keys, F.lit(True).alias("was_raised"))
+    return verdicts.join(raised, keys, "left").where("is_active OR was_raised")

@@ -1,25 +1,30 @@
 """How streams are run, and the handle to one that is running."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlelake.sources.tables import Table
+from candlelake.workspace import session_settings
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A running stream and the table that it writes."""
+    """A running stream, the table that it writes, and what remains to do once it has ended."""
 
     query: StreamingQuery
     table: Table
+    conclude: Callable[[], None] = lambda: None
 
     def finish(self) -> DataFrame:
-        """Wait until the stream ends, raise its error if it failed, and return its table."""
+        """Wait until the stream ends, raise its error if it failed, conclude it and return its table."""
         self.query.awaitTermination()
+        self.conclude()
         return self.table.read()
 
     def status(self) -> dict:
@@ -44,18 +49,15 @@ class StreamSettings:
 
     Attributes:
         lateness: How long a window waits for stragglers before it is written for good. With None nothing is
-            late: every window is written at once and corrected as further rows arrive.
+            late, and Spark holds no state: each batch adds its part of every window to the table.
         trigger: The pause between micro-batches. With None a stream takes what is there and ends.
-        key_buckets: The number of partitions of the tables that hold one current row per key.
         state_partitions: The number of shuffle partitions of a stream, which its first run fixes for good.
-            By default it is the session's, but on a single machine no more than its cores: each partition
-            costs every batch several files, and Spark never merges them.
+            By default it is the session's.
     """
 
     root: str
     lateness: str | None = "2 minutes"
     trigger: str | None = "10 seconds"
-    key_buckets: int = 4
     state_partitions: int | None = None
 
     @classmethod
@@ -63,32 +65,18 @@ class StreamSettings:
         """Settings to work through stored messages, in whatever order they lie, and then end."""
         return cls(root, lateness=None, trigger=None)
 
-    @property
-    def window_mode(self) -> str:
-        """The output mode of windowed aggregates."""
-        return "append" if self.lateness else "update"
-
-    def table(self, name: str, rows: DataFrame, *partition_by: str) -> Table:
-        """The table `name` under the root, for rows like these."""
-        return Table(rows.sparkSession, f"{self.root}/{name}", rows.schema, partition_by)
+    def path(self, name: str) -> str:
+        """The path of the table `name`."""
+        return f"{self.root}/{name}"
 
     def start(self, writer: DataStreamWriter, table: Table) -> StreamJob:
-        """Start the stream that writes `table`, with a checkpoint of its own."""
+        """Start the stream that writes `table`, with a checkpoint of its own and, by default, state on disk."""
         name = table.path.removeprefix(f"{self.root}/")
         pace = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = writer.trigger(**pace).option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-        with _shuffle_partitions(table.spark, self.state_partitions):
+        chosen = {_STATE_STORE: table.spark.conf.get(_STATE_STORE, _ROCKSDB)}
+        if self.state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream has no options for these; it copies the session's settings as it starts.
+        with session_settings(table.spark, chosen):
             return StreamJob(writer.queryName(table.path).start(), table)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A stream has no option for this; it copies the session's setting as it starts."""
-    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    usual = int(spark.conf.get(key))
-    default = min(usual, context.defaultParallelism) if context.master.startswith("local") else usual
-    spark.conf.set(key, count or default)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, usual)

@@ -1,22 +1,24 @@
-"""Ways to keep a table current from a stream. All of them allow for a batch repeated after a restart."""
+"""Ways to keep a table current from a stream. All of them allow for a stop at any point and a repeated batch."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import replace
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlelake.operators.ordering import top_per_group
 from candlelake.sources.tables import Table
+from candlelake.streaming.aggregates import Summary, Windows
 from candlelake.streaming.runtime import StreamJob, StreamSettings
-from candlelake.workspace import new_folder
+from candlelake.streaming.tables import TIDY_EVERY, FoldedTable, StreamTable
+from candlelake.workspace import materialize, new_folder
 
 
-def append_rows(rows: DataFrame, table: Table, settings: StreamSettings) -> StreamJob:
+def append_rows(rows: DataFrame, name: str, settings: StreamSettings, *partition_by: str) -> StreamJob:
     """Append every row exactly once, through Spark's file sink."""
-    writer = rows.writeStream.format(table.file_format).partitionBy(*table.partition_by)
+    table = Table(rows.sparkSession, settings.path(name), rows.schema, partition_by)
+    writer = rows.writeStream.format(table.file_format).partitionBy(*partition_by)
     return settings.start(writer.option("path", table.path), table)
 
 
@@ -26,83 +28,118 @@ def print_rows(rows: DataFrame, count: int = 10) -> StreamingQuery:
     return rows.writeStream.format("console").outputMode("update").options(**options).start()
 
 
-def for_each_batch(
-    rows: DataFrame, table: Table, settings: StreamSettings, mode: str, write: Callable[[DataFrame], None]
-) -> StreamJob:
-    """Call `write` with each batch that has rows. The batch is computed once, however often it is used."""
-
-    def write_cached(batch: DataFrame, _: int) -> None:
-        with _cached(batch):
-            # Counting also runs a stateful batch in full, as its state store requires.
-            if batch.count():
-                write(batch)
+def stream_table(rows: DataFrame, name: str, settings: StreamSettings, *partition_by: str) -> StreamTable:
+    """The table `name` under the root, for rows like these."""
+    return StreamTable(rows.sparkSession, settings.path(name), rows.schema, partition_by)
 
-    return settings.start(rows.writeStream.outputMode(mode).foreachBatch(write_cached), table)
 
+def folded_table(summary: Summary, name: str, settings: StreamSettings, *partition_by: str) -> FoldedTable:
+    """The table `name` under the root, for the rows of a summary."""
+    rows = summary.combine(summary.parts)
+    return FoldedTable(rows.sparkSession, settings.path(name), rows.schema, partition_by, combine=summary.combine)
 
-def upsert_rows(rows: DataFrame, table: Table, settings: StreamSettings, keys: Sequence[str]) -> StreamJob:
-    """Keep one row per key: the latest result of a streaming aggregate."""
-    return for_each_batch(rows, table, settings, "update", partial(table.upsert, keys=keys))
 
-
-def fold_rows(
+def for_each_batch(
     rows: DataFrame,
-    table: Table,
+    tables: Sequence[StreamTable],
     settings: StreamSettings,
-    keys: Sequence[str],
-    merge: Mapping[str, Column],
+    write: Callable[[DataFrame, int], None],
 ) -> StreamJob:
-    """Aggregate a stream into the table itself, by `fold_batch`.
+    """Call `write` with each batch and its id, and keep the `tables` tidy. The job is that of the first."""
 
-    This suits keys that keep coming and may be corrected at any time: Spark would have to hold all of them
-    in its state for ever, whereas a batch here reads only the partitions that it touches.
-    """
-    table = replace(table, schema=rows.withColumn("batch_id", F.lit(0).cast("long")).schema)
-    fold = partial(fold_batch, table, keys=keys, merge=merge)
-    return settings.start(rows.writeStream.foreachBatch(fold), table)
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if (batch_id + 1) % TIDY_EVERY == 0:
+            for table in tables:
+                table.tidy()
+
+    return settings.start(rows.writeStream.foreachBatch(write_and_tidy), tables[0])
+
+
+def fold_rows(summary: Summary, name: str, settings: StreamSettings, *partition_by: str) -> StreamJob:
+    """Aggregate a stream into a `FoldedTable`. Spark holds no state, and no row is too late."""
+    table = folded_table(summary, name, settings, *partition_by)
+    return replace(for_each_batch(summary.parts, [table], settings, table.fold), conclude=table.compact)
 
 
-def fold_batch(
-    table: Table, batch: DataFrame, batch_id: int, keys: Sequence[str], merge: Mapping[str, Column]
-) -> None:
-    """Merge a batch with the stored rows of its keys, by aggregates that also apply to their own results.
+def store_windows(windows: Windows, name: str, settings: StreamSettings) -> StreamJob:
+    """Append each live window when it closes, or fold the windows of a backlog."""
+    if settings.lateness:
+        return append_rows(windows.closed(settings.lateness), name, settings, "date")
+    return fold_rows(windows.summary(), name, settings, "date")
 
-    Every stored row notes the last batch that went into it, so a repeated batch changes nothing.
+
+@dataclass(frozen=True)
+class Judgement:
+    """What a stream makes of each key's windows, in the order of time.
+
+    Attributes:
+        judge: Makes the verdicts from windows. With a `reach` it must give one per window, and earlier windows
+            come to it with the columns of their verdicts.
+        reach: How many earlier windows a verdict depends on.
+        select: Picks the rows to store, from the verdicts and from the stored rows that they replace.
+        announce: Is called with verdicts that are final and the id of their batch, again if that is repeated.
     """
-    groups = list(dict.fromkeys([*keys, *table.partition_by]))
 
-    def merged(parts: DataFrame) -> DataFrame:
-        aggregates = (aggregate.alias(name) for name, aggregate in merge.items())
-        return parts.groupBy(*groups).agg(*aggregates, F.max("batch_id").alias("batch_id"))
+    judge: Callable[[DataFrame], DataFrame]
+    reach: int = 0
+    select: Callable[[DataFrame, DataFrame], DataFrame] = lambda verdicts, replaced: verdicts
+    announce: Callable[[DataFrame, int], None] = lambda verdicts, batch_id: None
+
 
-    fresh = merged(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    if not table.exists():
-        table.replace_partitions(fresh)
-        return
-    with _cached(fresh):
-        stored = table.read_alongside(fresh)
-        unseen = fresh.join(stored.where(F.col("batch_id") >= batch_id), groups, "left_anti")
-        table.replace_partitions(table.gathered(merged(stored.unionByName(unseen))))
+def judge_windows(windows: Windows, judgement: Judgement, name: str, settings: StreamSettings) -> StreamJob:
+    """Keep a table of verdicts on windows."""
+    no_windows = windows.parts.sparkSession.createDataFrame([], windows.closed(None).schema)
+    table = stream_table(judgement.judge(no_windows), name, settings, "date")
+    return (_judge_live if settings.lateness else _judge_backlog)(windows, judgement, table, name, settings)
 
 
-def record_alerts(table: Table, verdicts: DataFrame, keys: Sequence[str]) -> None:
-    """Store the verdicts with `is_active` set, and withdraw stored alerts whose verdict has turned.
+def _judge_live(
+    windows: Windows, judgement: Judgement, table: StreamTable, name: str, settings: StreamSettings
+) -> StreamJob:
+    """Closed windows are final and come in order, so a batch needs only each key's last few verdicts."""
+    recent = stream_table(table.read_folders([]), f"state/{name}", settings)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A stateful batch must run once and in full, even if its results have been written before.
+        known = materialize(batch).withColumn("is_new", F.lit(True))
+        if batch_id <= recent.last_batch():
+            return
+        if judgement.reach:
+            known = known.unionByName(recent.read(), allowMissingColumns=True)
+        verdicts = judgement.judge(known)
+        fresh = verdicts.where("is_new") if judgement.reach else verdicts
+        if batch_id > table.last_batch():
+            table.append(judgement.select(fresh, table.read_folders([])), batch_id)
+        judgement.announce(fresh, batch_id)
+        if judgement.reach:
+            latest = top_per_group(verdicts, windows.keys, [F.desc("window_start")], judgement.reach)
+            recent.replace_all(latest, batch_id)
+
+    return for_each_batch(windows.closed(settings.lateness), [table, recent], settings, write)
+
+
+def _judge_backlog(
+    windows: Windows, judgement: Judgement, table: StreamTable, name: str, settings: StreamSettings
+) -> StreamJob:
+    """Any batch may correct any window, so verdicts are final only at the end.
 
-    A withdrawn alert stays in the table with `is_active` false, as somebody may have acted on it.
+    Until then all are made anew whenever the number of batches has doubled, which keeps the total work linear.
     """
-    if not table.exists():
-        table.append(verdicts.where("is_active"))
-        return
-    with _cached(verdicts):
-        raised = table.read_alongside(verdicts).select(*keys)
-        withdrawn = verdicts.where("NOT is_active").join(raised, list(keys), "left_semi")
-        table.upsert(verdicts.where("is_active").unionByName(withdrawn), keys)
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[None]:
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
+    summary = windows.summary()
+    folded = folded_table(summary, f"state/{name}", settings, "date")
+
+    def judge_all() -> None:
+        if (batch_id := folded.last_batch()) > table.last_batch():
+            table.replace_all(judgement.select(judgement.judge(folded.read()), table.read()), batch_id)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folded.fold(batch, batch_id)
+        if (batch_id + 1).bit_count() == 1:
+            judge_all()
+
+    def conclude() -> None:
+        judge_all()
+        judgement.announce(table.read(), table.last_batch())
+
+    return replace(for_each_batch(summary.parts, [table, folded], settings, write), conclude=conclude)

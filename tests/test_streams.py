@@ -1,5 +1,6 @@
 """Real streams over files: many batches, restarts, repeated batches and late rows."""
 
+import math
 import random
 from dataclasses import replace
 from functools import partial
@@ -10,11 +11,11 @@ import pytest
 
 from candlelake.operators import message_reports, messages
 from candlelake.queries import duckdb_sql
-from candlelake.sources.tables import Table
-from candlelake.streaming import consumers, layers, monitors, sinks
+from candlelake.sources.revisions import RevisionedTable
+from candlelake.streaming import consumers, layers, monitors, sinks, trading
 from candlelake.streaming.runtime import StreamSettings
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import at, message, tick, values
+from tests.samples import at, message, power_cut, tick, values
 
 STREAMS = {
     "valid_ticks": layers.start_ticks,
@@ -29,6 +30,7 @@ STREAMS = {
     "stream_feed_monitor": monitors.start_feed_monitor,
     "stream_volume_spikes": monitors.start_volume_spikes,
     "stream_source_mismatches": monitors.start_source_mismatches,
+    "stream_strategy_engine": trading.start_strategy_engine,
 }
 
 
@@ -68,23 +70,63 @@ def test_result_does_not_depend_on_batches_or_restarts(data_dir, landing, backlo
         (consumers.start_latest_prices, "tick_count"),
     ],
 )
-def test_batch_that_was_written_but_not_committed_counts_once(landing, backlog, monkeypatch, start, counter):
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_batch_that_stops_at_its_commit_counts_once(landing, backlog, monkeypatch, start, counter, after_commit):
     landing.add("market_messages", [tick(1)])
-    start(landing.stream(), backlog).finish()
+    job = start(landing.stream(), backlog)
+    job.finish()
     landing.add("market_messages", [tick(1), tick(1)])
-    write = Table.replace_partitions
-
-    def write_and_crash(table, rows):
-        write(table, rows)
-        raise OSError("power cut")
 
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="power cut"):
-        patched.setattr(Table, "replace_partitions", write_and_crash)
+    with power_cut(monkeypatch, after_commit):
         start(landing.stream(), backlog).finish()
 
+    assert values(job.table.read(), counter) == [3 if after_commit else 1]
     assert values(start(landing.stream(), backlog).finish(), counter) == [3]
 
 
+def test_a_backlog_holds_no_state_and_each_batch_writes_only_its_own_rows(spark, landing, backlog):
+    for delivery in range(10):
+        landing.add("market_messages", [tick(0), *(tick(60 * (3 * delivery + n + 1)) for n in range(3))])
+
+    job = layers.start_bars(landing.stream(), backlog, "1 minute")
+
+    assert values(job.finish(), "tick_count") == [1] * 30 + [10]
+    assert len(job.query.recentProgress) == 10 and not any(batch.stateOperators for batch in job.query.recentProgress)
+    written = spark.read.parquet(job.table.path).groupBy("revision").count()
+    assert [count for _, count in values(written, "revision", "count")] == [4] * 10 + [31]
+
+
+def test_a_long_stream_keeps_few_folders(landing, backlog, monkeypatch):
+    monkeypatch.setattr(sinks, "TIDY_EVERY", 2)
+    for delivery in range(8):
+        landing.add("market_messages", [tick(delivery, close=100.0 + delivery)])
+
+    job = consumers.start_latest_prices(landing.stream(), backlog)
+
+    assert values(job.finish(), "latest_price", "tick_count") == [(107, 8)]
+    assert len(job.table.revisions()) == 4 and job.table.last_batch() == 7
+
+
+def test_live_strategy_survives_a_stop_and_signals_as_a_backlog_does(spark, landing, live, tmp_path, monkeypatch):
+    closes = [round(100 + 10 * math.sin(minute / 5), 2) for minute in range(90)]
+    for first in (0, 45):
+        landing.add("market_messages", [tick(60 * n, closes[n]) for n in range(first, first + 45)])
+    backlog = StreamSettings.for_backlog(str(tmp_path / "backlog"))
+    expected = trading.start_strategy_engine(landing.stream(), backlog).finish()
+    landing.add("market_messages", [tick(9000)])
+
+    with power_cut(monkeypatch, after_commit=True, spared=7):
+        trading.start_strategy_engine(landing.stream(), live).finish()
+    found = trading.start_strategy_engine(landing.stream(), live).finish()
+
+    assert_same_rows(found.drop("last_tick").collect(), expected.drop("last_tick").collect())
+    signals = values(expected.where("action != 'HOLD'"), "window_start", "action")
+    assert len(signals) > 3 and [action for _, action in signals[:3]] == ["BUY", "SELL", "BUY"]
+    for settings in (live, backlog):
+        outbox = RevisionedTable.open(spark, settings.path(trading.OUTBOX)).read()
+        assert values(messages.handled_signals(outbox), "event_time", "action") == signals
+
+
 def test_live_bars_drop_exactly_the_ticks_that_the_audit_lists(landing, live):
     def arriving(seconds, *ticks):
         return landing.add("market_messages", [row | {"kafka_timestamp": at(seconds)} for row in ticks])
@@ -125,7 +167,7 @@ def test_live_volume_history_does_not_grow(spark, landing, live):
     spikes = monitors.start_volume_spikes(landing.stream(), live, period=3).finish()
 
     assert values(spikes, "window_start", "usual_volume") == [(at(60 * n), n - 2) for n in (3, 10, 17)]
-    assert spark.read.parquet(f"{live.root}/state/minute_volumes").count() == 3 + 10
+    assert RevisionedTable.open(spark, live.path("state/monitoring/volume_spikes")).read().count() == 3
 
 
 def test_alerts_are_withdrawn_when_a_backlog_corrects_them(landing, backlog):
@@ -157,11 +199,11 @@ def test_a_stream_can_be_watched_on_the_console(landing):
     assert sum(batch.sink.numOutputRows for batch in query.recentProgress) == 1
 
 
-def test_state_partitions_apply_to_the_stream_and_not_to_the_session(spark, landing, backlog):
+def test_state_partitions_apply_to_the_stream_and_not_to_the_session(spark, landing, live):
     landing.add("market_messages", [tick(0)])
     usual = spark.conf.get("spark.sql.shuffle.partitions")
 
-    job = consumers.start_latest_prices(landing.stream(), replace(backlog, state_partitions=3))
+    job = layers.start_bars(landing.stream(), replace(live, state_partitions=3), "1 minute")
     job.finish()
 
     assert job.query.lastProgress.stateOperators[0].numShufflePartitions == 3
