@@ -9,7 +9,7 @@ import math
 from dataclasses import dataclass
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 
 Step = dict[str, str]
 Steps = list[Step]
@@ -63,6 +63,10 @@ class Series:
         """The window from the first row to the current one."""
         return self.over("ROWS UNBOUNDED PRECEDING")
 
+    def window_so_far(self) -> WindowSpec:
+        """`so_far` for the few aggregates that SQL has no name for."""
+        return Window.partitionBy(*self.keys).orderBy(self.order).rowsBetween(Window.unboundedPreceding, 0)
+
     def lag(self, value: str, rows: int = 1) -> str:
         """`value` as it was `rows` rows earlier."""
         return f"lag({value}, {rows}) {self.over()}" if rows else value

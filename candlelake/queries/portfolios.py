@@ -1,11 +1,17 @@
 """Limits, risk, attribution and optimal weights of the portfolios."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from candlelake.operators import rebalancing, risk, risk_parity
+from candlelake.operators import backtests, rebalancing, risk
 from candlelake.operators.cleansing import clean_bars
+from candlelake.operators.risk_parity import risk_parity
+from candlelake.operators.silver import index_members
 from candlelake.sources.landing import load
 
+logger = logging.getLogger(__name__)
+
 
 def limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's daily breaches of the symbol, sector and portfolio limits."""
@@ -35,7 +41,21 @@ def pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights at which each portfolio's symbols contribute equally to its risk."""
-    return risk_parity.risk_parity_weights(_positions(spark, data_dir), _bars(spark, data_dir))
+    solution = risk_parity(_positions(spark, data_dir), _bars(spark, data_dir))
+    if unsolved := dict(solution.unsolved.groupBy("reason").count().collect()):
+        logger.warning("portfolios without weights, as listed by risk_parity_unsolved: %s", unsolved)
+    return solution.weights
+
+
+def risk_parity_unsolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolios that have no risk parity weights, each with the reason."""
+    return risk_parity(_positions(spark, data_dir), _bars(spark, data_dir)).unsolved
+
+
+def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's realised return, drawdown and risk-adjusted ratios, and how it tracks the index."""
+    members = _bars(spark, data_dir).join(index_members(load(spark, data_dir, "listings")), "symbol", "left_semi")
+    return backtests.portfolio_performance(_positions(spark, data_dir), members)
 
 
 def mean_variance_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlelake.operators import networks, outcomes, pairs, regimes, strategies
+from candlelake.operators import drift, networks, outcomes, pairs, regimes, strategies
 from candlelake.operators.cleansing import clean_bars, clean_points
 from candlelake.operators.tick_series import TickSeries
-from candlelake.plans import training
+from candlelake.plans import backtesting, training
 from candlelake.sources.landing import load
+from candlelake.sources.revisions import rewritten
+from candlelake.sources.vendor_companies import dividends
 from candlelake.workspace import new_folder
 
 # Models learn from the time before this day and are judged on the time from it on.
@@ -66,6 +68,30 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.label_regimes(features, regimes.fit_regimes(features))
 
 
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the mean-reversion and breakout strategies would have earned on each symbol, after costs."""
+    backtest = backtesting.run_backtest(*_bars_and_dividends(spark, data_dir), new_folder(spark, "backtest"))
+    return backtest.per_symbol().select(
+        "strategy_name", "symbol", "total_return", "max_drawdown", "sharpe_ratio", "trades", "winning_trades"
+    )
+
+
+def walk_forward_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's best moving-average crossover as chosen before each month, and its return in the month."""
+    return backtesting.run_walk_forward(*_bars_and_dividends(spark, data_dir), new_folder(spark, "walk-forward"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feature table, and report per feature and month its range, nulls and drift."""
+    folder = new_folder(spark, "features")
+    features = rewritten(drift.feature_table(_bars(spark, data_dir)), f"{folder}/table")
+    return rewritten(drift.monthly_drift(features), f"{folder}/drift")
+
+
+def _bars_and_dividends(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _bars(spark, data_dir), dividends(load(spark, data_dir, "feed_payloads"))
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(load(spark, data_dir, "daily_prices"))
 

@@ -5,8 +5,8 @@ import math
 
 import pytest
 
-from candlelake import market, queries
-from candlelake.queries import analytics, data_quality, duckdb_sql, lake, messaging, streams
+from candlelake import market, queries, schemas
+from candlelake.queries import analytics, data_quality, duckdb_sql, lake, messaging, storage, streams
 from candlelake.schemas import BAR_VALUES
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
@@ -41,10 +41,28 @@ def test_json_folders_keep_every_point_and_its_raw_record(spark, data_dir):
     assert_matches_sql(stored.drop("raw_data", "market_type"), duckdb_sql("bronze_records"), data_dir)
     for row in stored.collect():
         raw = json.loads(row.raw_data)
-        assert row.market_type == market.MARKET_TYPE
+        assert row.market_type == "EQUITY"
         assert all(raw[key] == row[key] for key in ("symbol", *BAR_VALUES))
 
 
+def test_whole_records_come_back_from_their_topics(spark, data_dir):
+    found = messaging.signal_risk_round_trip(spark, data_dir)
+    assert_matches_sql(found.drop("payload"), duckdb_sql("received_records"), data_dir)
+    for row in found.where(found.topic == market.RISK_TOPIC).collect():
+        measured = row.risk_metric is not None and row.current_value is not None
+        metrics = json.loads(row.payload)["data"].get("metrics")
+        assert metrics == ({row.risk_metric: row.current_value} if measured else None)
+
+
+def test_table_stats_come_from_the_stored_tables(spark, small_data_dir):
+    found = {row.table_name: row for row in storage.table_stats(spark, small_data_dir).collect()}
+    accepted = run_sql(f"SELECT sum(records_written) FROM ({duckdb_sql('ingest_bronze')})", small_data_dir)[1][0][0]
+    assert (found["bronze"].row_count, found["bronze"].partition_columns) == (accepted, "year,month,day")
+    assert f"struct<{found['bronze'].fields}>" == schemas.BRONZE.simpleString()
+    assert (found["daily_prices"].latest_version, found["daily_prices"].partition_columns) == (0, "year,month")
+    assert found["daily_prices"].committed_at <= found["bronze"].committed_at
+
+
 def test_streamed_ticks_are_the_valid_ones(spark, data_dir):
     ticks = streams.stream_ticks_to_bronze(spark, data_dir)
     assert_matches_sql(ticks.drop("ingestion_time"), duckdb_sql("valid_ticks"), data_dir)
