@@ -13,11 +13,10 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.pretokens import SPLIT_PATTERN, PretokenCache
+from candlelake.llm.pretokens import SPLIT_PATTERN, PretokenCache, Splitter, unknown_characters
 from candlelake.llm.workers import per_batch, per_text, per_worker
 
 # The ranks are broadcast.
@@ -27,13 +26,12 @@ MAX_RANKS = 2**21
 class BytePairCodec:
     """Column functions that turn texts into token ids and back, without special tokens.
 
-    They work row by row, so ids, repeated rows, other columns and empty tables need no care. Letters and digits
-    in `pattern` are those of the `regex` package's Unicode version.
+    They work row by row, so ids, repeated rows, other columns and empty tables need no care.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(rank_file)
-        self._encoder = per_worker(spark, _Encoder, ranks, pattern)
+        self._encoder = per_worker(spark, _Encoder, ranks, pattern, unknown_characters())
         self._tokens = per_worker(spark, _tokens_by_id, ranks)
 
     def encode(self, text: Column | str) -> Column:
@@ -95,15 +93,15 @@ class RankQueue:
 
 
 class _Encoder:
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, unknown: frozenset[str] = frozenset()):
         self._ranks = ranks
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._split = Splitter(pattern, unknown)
         self._queue = RankQueue(max(ranks.values()) + 1)
         self._cache = PretokenCache(self._packed_ids)
 
     def ids(self, text: bytes) -> np.ndarray:
-        pretokens = self._split(text.decode(errors="replace"), concurrent=False)
+        pretokens = self._split(text.decode(errors="replace"))
         return np.frombuffer(b"".join(map(self._cache.__getitem__, pretokens)), np.intc)
 
     def _packed_ids(self, pretoken: str) -> bytes:

@@ -1,9 +1,14 @@
 """What byte-level tokenizers share: their files, their split into pre-tokens, and a cache of pre-tokens."""
 
 import os
+import sys
 from collections.abc import Callable
+from functools import cache
 from typing import Any
 
+import regex
+from tokenizers import Regex, normalizers
+
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -16,6 +21,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def unknown_characters() -> frozenset[str]:
+    """The letters and digits of the `regex` package that are too new for the tokenizer libraries' Unicode tables."""
+    either = r"[\p{L}\p{N}]+"
+    ours = "".join(regex.findall(either, "".join(map(chr, range(sys.maxunicode + 1)))))
+    return frozenset(normalizers.Replace(Regex(either), "").normalize_str(ours))
+
+
+class Splitter:
+    """Finds the pre-tokens of a text. The `unknown` characters count as symbols, as they do in those libraries."""
+
+    def __init__(self, pattern: str, unknown: frozenset[str]):
+        self._pattern, self._unknown = regex.compile(pattern), unknown
+        self._as_symbols = dict.fromkeys(map(ord, unknown), "\N{REPLACEMENT CHARACTER}")
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or self._unknown.isdisjoint(text):
+            return self._pattern.findall(text, concurrent=False)
+        return [text[found.start() : found.end()] for found in self._pattern.finditer(text.translate(self._as_symbols))]
+
+
 class PretokenCache(dict):
     """`cache[pretoken]` is `compute(pretoken)`, remembered for up to twice `entries` short pre-tokens.
 

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from candlelake.llm.pretokens import SPLIT_PATTERN, PretokenCache
+from candlelake.llm.pretokens import SPLIT_PATTERN, PretokenCache, Splitter, unknown_characters
 from candlelake.llm.workers import byte_strings, per_batch, per_worker, use_small_batches, utf8
 
 # At 17 bytes a slot and two slots an entry, the broadcast table has 4.5 MB at most.
@@ -41,7 +41,7 @@ def with_token_counts(
     """
     definition = _read_definition(tokenizer_file)
     table = LengthTable.of(_frequent_lengths(docs, definition, table_entries, sample_documents))
-    counter = per_worker(docs.sparkSession, _TwoTierCounter, definition, table.keys, table.lengths)
+    counter = per_worker(docs.sparkSession, _TwoTierCounter, definition, unknown_characters(), table.keys, table.lengths)
     counts = per_batch(lambda texts: counter().count(byte_strings(texts)), "long", utf8("text"))
     return docs.withColumn("n_tokens", counts)
 
@@ -90,7 +90,7 @@ class LengthTable:
 class _Pretokenizer:
     """A tokenizer taken apart into its split and the encoding of single pre-tokens."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, unknown: frozenset[str]):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -98,14 +98,14 @@ class _Pretokenizer:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         any_added = "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)"
         self._around_added = regex.compile(f"({any_added})").split
-        self._ordinary = regex.compile(SPLIT_PATTERN).findall
+        self._ordinary = Splitter(SPLIT_PATTERN, unknown)
 
     def split(self, text: bytes) -> list[str]:
         """The text's added tokens and pre-tokens, in no particular order."""
         parts = self._around_added(text.decode(errors="replace"))
         found = parts[1::2]
         for part in parts[::2]:
-            found += self._ordinary(part, concurrent=False)
+            found += self._ordinary(part)
         return found
 
     def length(self, pretoken: str) -> int:
@@ -113,8 +113,8 @@ class _Pretokenizer:
 
 
 class _TwoTierCounter:
-    def __init__(self, definition: str, keys: np.ndarray, lengths: np.ndarray):
-        self._pretokenizer = _Pretokenizer(definition)
+    def __init__(self, definition: str, unknown: frozenset[str], keys: np.ndarray, lengths: np.ndarray):
+        self._pretokenizer = _Pretokenizer(definition, unknown)
         self._table = LengthTable(keys, lengths)
         self._cache = PretokenCache(self._pretokenizer.length)
 
@@ -143,9 +143,10 @@ def _read_definition(path: str) -> str:
 
 def _frequent_lengths(docs: DataFrame, definition: str, entries: int, sample_documents: int) -> dict[str, int]:
     """The lengths of the sample's most frequent pre-tokens. A fixed number of tasks each report their own."""
+    unknown = unknown_characters()
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pretokenizer, counts = _Pretokenizer(definition), Counter()
+        pretokenizer, counts = _Pretokenizer(definition, unknown), Counter()
         for batch in batches:
             for text in byte_strings(batch.column(0)):
                 counts.update(pretokenizer.split(text))

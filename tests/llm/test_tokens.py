@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from candlelake.llm import bpe, queries
 from candlelake.llm.corpus import load
-from candlelake.llm.pretokens import SPLIT_PATTERN, PretokenCache, tokenizer_file
+from candlelake.llm.pretokens import SPLIT_PATTERN, PretokenCache, tokenizer_file, unknown_characters
 from candlelake.llm.token_counts import LengthTable, with_token_counts
 from tests.llm.samples import assert_clashes_kept, odd_rows, prose, table, with_clashes
 
@@ -38,6 +38,13 @@ def test_any_ranks_merge_as_in_the_library(tokens, text):
     assert ids == library_encoding(ranks).encode_ordinary(text)
 
 
+def test_old_and_new_characters_split_as_in_the_libraries():
+    ranks, unknown = bpe.read_ranks(tokenizer_file(queries.RANK_FILE)), unknown_characters()
+    text = "".join(f"a{character}'s " for character in [*unknown, *map(chr, range(0x3000))])
+    ids = bpe._Encoder(ranks, SPLIT_PATTERN, unknown).ids(text.encode()).tolist()
+    assert ids == library_encoding(ranks).encode_ordinary(text)
+
+
 def test_queue_gives_the_lowest_rank_leftmost_first():
     chance, queue = random.Random(0), bpe.RankQueue(300_000)
     entries = [(chance.choice([0, 63, 64, 4095, 4096, chance.randrange(300_000)]), n * 7 % 500) for n in range(500)]
