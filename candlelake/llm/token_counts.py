@@ -41,7 +41,8 @@ def with_token_counts(
     """
     definition = _read_definition(tokenizer_file)
     table = LengthTable.of(_frequent_lengths(docs, definition, table_entries, sample_documents))
-    counter = per_worker(docs.sparkSession, _TwoTierCounter, definition, unknown_characters(), table.keys, table.lengths)
+    shared = definition, unknown_characters(), table.keys, table.lengths
+    counter = per_worker(docs.sparkSession, _TwoTierCounter, *shared)
     counts = per_batch(lambda texts: counter().count(byte_strings(texts)), "long", utf8("text"))
     return docs.withColumn("n_tokens", counts)
 
