@@ -7,8 +7,9 @@ work per signal is constant or logarithmic in the symbol's points.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.operators.skew import look_up
 from candlelake.operators.tick_series import TickSeries
-from candlelake.workspace import materialize
+from candlelake.workspace import materialize, stored
 
 _SEARCH = ["symbol", "signal_time", "expires_at", "floor", "ceiling"]
 
@@ -22,20 +23,18 @@ def actionable(signals: DataFrame) -> DataFrame:
 def strategy_outcomes(signals: DataFrame, points: DataFrame, series: TickSeries) -> DataFrame:
     """Win rate and mean return per strategy and direction, leaving at each signal's last price seen."""
     priced = actionable(signals).where("strategy_name IS NOT NULL AND market_price > 0")
-    terms = ["signal_time", "strategy_name", "signal_type", "market_price"]
-    expiries = priced.groupBy("symbol", F.col("expires_at").alias(series.time), *terms).agg(
-        F.count("*").alias("copies")
-    )
+    terms = ["symbol", "expires_at", "signal_time", "strategy_name", "signal_type", "market_price"]
+    distinct = priced.groupBy(*terms).agg(F.count("*").alias("copies"))
+    expiries = distinct.groupBy("symbol", F.col("expires_at").alias(series.time)).agg(F.count("*").alias("n_rows"))
     prices = points.select("symbol", series.time, "close_price")
-    # Points have no `copies`, and nulls sort first: a point at the very moment of expiry still counts.
+    # Points have no `n_rows`, and nulls sort first: a point at the very moment of expiry still counts.
     timeline = prices.unionByName(expiries, allowMissingColumns=True)
-    point = F.when(F.col("copies").isNull(), F.struct(F.col(series.time).alias("time"), "close_price"))
+    point = F.when(F.col("n_rows").isNull(), F.struct(F.col(series.time).alias("time"), "close_price"))
+    sales = series.with_previous(timeline, "value", point, tiebreak=["n_rows"]).where("n_rows IS NOT NULL")
+    sales = sales.selectExpr(f"struct(symbol, {series.time} AS expires_at) AS key", "n_rows", "value")
     gain = "(sale.close_price / market_price - 1) * if(signal_type = 'BUY', 1, -1)"
-    results = (
-        series.with_previous(timeline, "sale", point, tiebreak=["copies"])
-        .where("copies IS NOT NULL")
-        .withColumn("gain", F.expr(f"if(sale.time > signal_time, {gain}, null)"))
-    )
+    sold = look_up(distinct, F.struct("symbol", "expires_at"), stored(sales, "sales"), "sale")
+    results = sold.withColumn("gain", F.expr(f"if(sale.time > signal_time, {gain}, null)"))
     totals = results.groupBy("strategy_name", "signal_type").agg(
         F.expr("sum(copies) AS signals"),
         F.expr("sum(if(gain IS NOT NULL, copies, 0)) AS evaluated"),
@@ -109,7 +108,11 @@ def _first_crossings(searches: DataFrame, levels: list[DataFrame]) -> DataFrame:
     )
     frontier = searches.withColumn("node", F.lit(0).cast("long"))
     for level in levels:
-        opened = frontier.select(*_SEARCH, "node").join(level, ["symbol", "node"])
+        # Near the root, all searches of a busy symbol stand at the same few nodes.
+        frontier = materialize(frontier.select(*_SEARCH, "node"))
+        visited = frontier.groupBy("symbol", "node").agg(F.count("*").alias("n_rows")).join(level, ["symbol", "node"])
+        visited = visited.selectExpr("struct(symbol, node) AS key", "n_rows", "children AS value")
+        opened = look_up(frontier, F.struct("symbol", "node"), stored(visited, "nodes"), "children", "inner")
         frontier = opened.selectExpr(*_SEARCH, f"inline(slice(filter(children, {promising}), 1, 2))")
     return frontier.groupBy(*_SEARCH).agg(
         F.min("first_time").alias("hit_time"), F.min_by("low", "first_time").alias("hit_price")

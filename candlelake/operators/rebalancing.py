@@ -1,6 +1,5 @@
 """Mean-variance rebalancing of each portfolio's latest holdings, within its limits."""
 
-from functools import partial
 from itertools import product
 
 import numpy as np
@@ -61,7 +60,10 @@ def mean_variance_weights(
     """
     capped = materialize(_with_caps(classify(latest_lots(positions), listings), limits))
     held = with_series(capped, daily_returns(bars), "move", how="left")
-    plan = partial(_rebalance, max_turnover=max_turnover, lookback_days=lookback_days, min_days=min_days)
+
+    def plan(book: pd.DataFrame) -> pd.DataFrame:
+        return _rebalance(book, max_turnover, lookback_days, min_days)
+
     return apply_per_group(held.withColumn("last_day", F.unix_date("as_of")), ["portfolio_id"], plan, _PLAN)
 
 

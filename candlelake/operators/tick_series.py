@@ -6,40 +6,48 @@ average) is worked out on one summary row per slice and joined back. Other symbo
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlelake.functions import rolling, times
+from candlelake.workspace import partitions
 
 _SLICE = ["symbol", "_slice"]
+_CUTS_PER_BURST = 1_000
 
 
 @dataclass(frozen=True)
 class TickSeries:
     """Rows per `symbol` in the order of their `time` column, which must not be null.
 
-    Results never depend on `busy_symbols` or `slice_length`; they only decide how the work is spread.
+    Results never depend on the other attributes; they only decide how the work is spread. `bursts` are the
+    starts, in microseconds, of slices so full that they are cut further.
     """
 
     time: str
     busy_symbols: tuple[str, ...] = ()
     slice_length: timedelta = timedelta(minutes=1)
+    bursts: tuple[int, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, time: str, min_busy_rows: int = 50_000) -> "TickSeries":
-        """Find the symbols that would fill over a quarter of an even shuffle partition.
+        """Find the symbols, and their slices, that would fill over a quarter of an even shuffle partition.
 
-        This reads only the symbol column, so pass the rows as stored. There cannot be more such symbols
-        than four times the number of shuffle partitions.
+        This reads only the symbols and times, so pass the rows as stored. There cannot be more such symbols or
+        slices than four times the number of shuffle partitions.
         """
-        shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = 4 * partitions(rows.sparkSession)
         sizes = rows.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count("*").alias("size"))
         largest = sizes.where(F.col("size") > min_busy_rows).orderBy(F.desc("size")).take(shares)
-        limit = rows.count() / shares if largest else 0
-        return cls(time, tuple(sorted(row.symbol for row in largest if row.size > limit)))
+        limit = max(min_busy_rows, rows.count() / shares) if largest else 0
+        series = cls(time, tuple(sorted(row.symbol for row in largest if row.size > limit)))
+        if not series.busy_symbols:
+            return series
+        overfull = series._summaries(series._sliced(rows), size=F.count(time)).where(F.col("size") > limit)
+        return replace(series, bursts=tuple(sorted({row["_slice"] for row in overfull.collect()})))
 
     def with_previous(
         self, rows: DataFrame, name: str, value: Column, tiebreak: Sequence[str] = ()
@@ -114,6 +122,9 @@ class TickSeries:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         start = times.micros(times.floor_time(self.time, self.slice_length))
+        if self.bursts:
+            finer = times.micros(times.floor_time(self.time, self.slice_length / _CUTS_PER_BURST))
+            start = F.when(start.isin(*self.bursts), finer).otherwise(start)
         return rows.withColumn("_slice", F.coalesce(F.when(self._is_busy(), start), F.lit(0)))
 
     def _summaries(self, sliced: DataFrame, **aggregates: Column) -> DataFrame:

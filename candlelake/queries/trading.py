@@ -98,5 +98,5 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _signals_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, TickSeries]:
     signals, points = load(spark, data_dir, "trading_signals"), load(spark, data_dir, "market_points")
-    traffic = points.select("symbol").union(signals.select("symbol"))
+    traffic = points.select("symbol", "data_timestamp").union(signals.select("symbol", "expires_at"))
     return signals, clean_points(points), TickSeries.measure(traffic, "data_timestamp")

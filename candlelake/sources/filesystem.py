@@ -67,7 +67,10 @@ def remove(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a folder that this run has made removed when the application ends."""
-    system, location = _resolve(spark, folder)
+def make_scratch_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that is removed when the application ends. Fails if there is one already."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
     system.deleteOnExit(location)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlelake.sources import filesystem
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder. What is written there is removed when the application ends."""
+    own = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    filesystem.make_scratch_folder(spark, own)
+    return f"{own}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,25 +43,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back, which frees their shuffle files.
 
-    Unlike a checkpoint the table is compressed, is read by column and has a size that the planner knows. It is
-    removed when the application ends.
+    Unlike a checkpoint the table is compressed, is read by column and has a size that the planner knows.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Store the narrow side of a join, and have it broadcast if its counted size allows.
+    """Store the narrow side of a join, and have it broadcast if its counted rows and bytes allow.
 
     Spark cannot tell how small an aggregate is until it has shuffled both sides. Beyond the limit the join
     is shuffled after all, and adaptive execution splits its skewed keys.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    side = materialize(rows)
+    widths = (F.greatest(F.octet_length(side[name].cast("string")), F.lit(8)) for name in side.columns)
+    count, size = side.agg(F.count("*"), F.zeroifnull(F.sum(sum(widths)))).first()
+    return F.broadcast(side) if count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else side
 
 
 def partitions(spark: SparkSession) -> int:

@@ -46,6 +46,16 @@ def test_only_symbols_with_a_large_share_count_as_busy(ticks):
     assert TickSeries.measure(ticks, "data_timestamp").busy_symbols == ()
 
 
+def test_a_burst_within_one_minute_is_cut_further(landing):
+    seconds = [-100, *(n / 10 for n in range(600)), 100]
+    rows = landing.add("market_points", [point("HOT", at(second), float(n + 1)) for n, second in enumerate(seconds)])
+
+    series = TickSeries.measure(rows, "data_timestamp", min_busy_rows=10)
+
+    assert len(series.bursts) == 1 and series._sliced(rows).select("_slice").distinct().count() == 602
+    assert values(series.with_previous(rows, "previous", F.col("close_price")), "previous") == [None, *range(1, 602)]
+
+
 @pytest.mark.parametrize("series", SPLITS)
 def test_previous_value_crosses_slices_and_nulls(ticks, series):
     rows = in_order(series.with_previous(ticks, "previous", F.col("value")))

@@ -82,6 +82,9 @@ def test_a_join_side_is_broadcast_only_below_its_limit(spark, capsys, monkeypatc
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 3)
     small, large = (plan(workspace.lookup_side(spark.range(size)), capsys, "extended") for size in (3, 4))
     assert "broadcast" in small and "broadcast" not in large
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 100)
+    wide = workspace.lookup_side(spark.range(1).selectExpr("space(101) AS text"))
+    assert "broadcast" not in plan(wide, capsys, "extended")
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
