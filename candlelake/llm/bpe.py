@@ -6,9 +6,9 @@ so a pre-token of a million bytes costs about as much per byte as a word.
 """
 
 import base64
-from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.pretokens import SPLIT_PATTERN, PretokenCache, Splitter, unknown_characters
-from candlelake.llm.workers import per_batch, per_text, per_worker
+from candlelake.llm.workers import byte_strings, per_batch, per_worker, utf8
 
 # The ranks are broadcast.
 MAX_RANKS = 2**21
+_MERGED_AT_ONCE = 2_000
 
 
 class BytePairCodec:
@@ -37,7 +38,7 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text; none for a null or empty one. Bytes that are not UTF-8 become U+FFFD."""
         encoder = self._encoder
-        return per_text(lambda content: encoder().ids(content), "array<int>", text)
+        return per_batch(lambda texts: encoder().encode(byte_strings(texts)), "array<int>", utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the array, or one of its ids, is null or unknown."""
@@ -64,69 +65,103 @@ class RankQueue:
         self._lower = [0] * (n_ranks // 64 + 1)
         self._middle = [0] * (n_ranks // 64**2 + 1)
         self._top = 0
+        # The rank that is being taken out, and whether a lower one has come in since.
+        self._current, self._overtaken = 0, False
 
     def push(self, rank: int, position: int) -> None:
         """Add a position to the bucket of its rank."""
-        heappush(self._buckets[rank], position)
-        self._lower[rank >> 6] |= 1 << (rank & 63)
-        self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self._top |= 1 << (rank >> 12)
+        if not (bucket := self._buckets[rank]):
+            self._lower[rank >> 6] |= 1 << (rank & 63)
+            self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
+            self._top |= 1 << (rank >> 12)
+            self._overtaken |= rank < self._current
+        heappush(bucket, position)
+
+    def fill(self, ranks: np.ndarray) -> None:
+        """Start an empty queue with every position at which `ranks` is not negative."""
+        positions = np.argsort(ranks, kind="stable")
+        used, starts = np.unique(ranks[positions], return_index=True)
+        for rank, own in zip(used.tolist(), np.split(positions, starts[1:])):
+            if rank >= 0:
+                self.push(rank, 0)
+                # An ascending list is a heap.
+                self._buckets[rank] = own.tolist()
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out the lowest rank and its leftmost position again and again, heeding pushes in between."""
-        buckets, lower, middle = self._buckets, self._lower, self._middle
-        while bits := self._top:
-            # `bits & -bits` isolates the first set bit, and `bits & bits - 1` clears it.
-            block = (bits & -bits).bit_length() - 1
-            bits = middle[block]
-            word = (block << 6) + (bits & -bits).bit_length() - 1
-            bits = lower[word]
-            rank = (word << 6) + (bits & -bits).bit_length() - 1
-            position = heappop(bucket := buckets[rank])
+        while self._top:
+            block = _first_set(self._top)
+            word = 64 * block + _first_set(self._middle[block])
+            rank = 64 * word + _first_set(self._lower[word])
+            bucket, self._current, self._overtaken = self._buckets[rank], rank, False
+            while bucket and not self._overtaken:
+                yield rank, heappop(bucket)
             if not bucket:
-                lower[word] = bits = bits & bits - 1
-                if not bits:
-                    middle[block] &= middle[block] - 1
-                    if not middle[block]:
-                        self._top &= self._top - 1
-            yield rank, position
+                self._lower[word] ^= 1 << (rank & 63)
+                self._middle[block] ^= (not self._lower[word]) << (word & 63)
+                self._top ^= (not self._middle[block]) << block
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
 
 
 class _Encoder:
+    """The cache holds each pre-token's packed ids. Those of a batch's new ones are filled in together."""
+
     def __init__(self, ranks: dict[bytes, int], pattern: str, unknown: frozenset[str] = frozenset()):
         self._ranks = ranks
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
+        self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.intc)
+        self._pair_ranks = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
         self._split = Splitter(pattern, unknown)
         self._queue = RankQueue(max(ranks.values()) + 1)
-        self._cache = PretokenCache(self._packed_ids)
-
-    def ids(self, text: bytes) -> np.ndarray:
-        pretokens = self._split(text.decode(errors="replace"))
-        return np.frombuffer(b"".join(map(self._cache.__getitem__, pretokens)), np.intc)
-
-    def _packed_ids(self, pretoken: str) -> bytes:
-        piece = pretoken.encode()
-        return array("i", [self._ranks[piece]] if piece in self._ranks else self._merge(piece)).tobytes()
-
-    def _merge(self, piece: bytes) -> list[int]:
-        """The tokens form a linked list over byte positions; one that was merged away has the `end` 0."""
-        rank_of, push, size = self._ranks.get, self._queue.push, len(piece)
-        ends, previous = [*range(1, size + 1), 0], [*range(-1, size)]
-        for start in range(size - 1):
-            if (rank := rank_of(piece[start : start + 2])) is not None:
-                push(rank, start)
+        self._cache = PretokenCache(self._reserve)
+        self._waiting: list[tuple[bytes, bytearray]] = []
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        split = (self._split(text.decode(errors="replace")) for text in texts)
+        packed = [list(map(self._cache.__getitem__, pretokens)) for pretokens in split]
+        self._merge_waiting()
+        return [np.frombuffer(b"".join(parts), np.intc) for parts in packed]
+
+    def _reserve(self, pretoken: str) -> bytearray:
+        if (piece := pretoken.encode()) in self._ranks:
+            return bytearray(np.intc(self._ranks[piece]).tobytes())
+        if len(self._waiting) == _MERGED_AT_ONCE:
+            self._merge_waiting()
+        self._waiting.append((piece, packed := bytearray()))
+        return packed
+
+    def _merge_waiting(self) -> None:
+        """The waiting pre-tokens share the queue. They lie in one string, kept apart by a gap of one byte."""
+        pieces = [piece for piece, _ in self._waiting]
+        gaps = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+        starts, ids = self._merge(b" ".join([b"", *pieces, b""]), gaps)
+        content, offsets = ids.tobytes(), (starts.searchsorted(gaps) * ids.itemsize).tolist()
+        for (_, packed), (start, end) in zip(self._waiting, pairwise(offsets)):
+            packed += content[start:end]
+        self._waiting.clear()
+
+    def _merge(self, text: bytes, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The final tokens' positions and ids. Tokens form a linked list; a gap or a merged one has the `end` 0."""
+        rank_of, push, lengths = self._ranks.get, self._queue.push, self._lengths
+        codes, places = np.frombuffer(text, np.uint8), np.arange(len(text), dtype=np.intc)
+        pair_ranks, following = self._pair_ranks[codes, np.roll(codes, -1)], places + 1
+        pair_ranks[gaps], pair_ranks[gaps - 1], following[gaps] = -1, -1, 0
+        ids, ends, previous = map(memoryview, (self._byte_ranks[codes], following, places - 1))
+        self._queue.fill(pair_ranks)
         for merged, start in self._queue.drain():
-            second = ends[start]
-            end = ends[second]
             # Tokens only grow, so an entry is stale if its pair no longer has the length of its rank's token.
-            if not second or end - start != self._lengths[merged]:
+            if not (second := ends[start]) or (end := ends[second]) - start != lengths[merged]:
                 continue
-            ends[start], ends[second], previous[end] = end, 0, start
-            if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-                push(rank, previous[start])
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
+            ids[start], ends[start], ends[second], previous[end] = merged, end, 0, start
+            if ends[before := previous[start]] and (rank := rank_of(text[before:end])) is not None:
+                push(rank, before)
+            if (after := ends[end]) and (rank := rank_of(text[start:after])) is not None:
                 push(rank, start)
-        return [rank_of(piece[start:end]) for start, end in enumerate(ends) if end]
+        starts = np.flatnonzero(ends)
+        return starts, np.asarray(ids)[starts]
 
 
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:

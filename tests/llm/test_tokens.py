@@ -34,14 +34,14 @@ def library_counts(rows):
 def test_any_ranks_merge_as_in_the_library(tokens, text):
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {token.encode(): 256 + 500 * place for place, token in enumerate(tokens)}
-    ids = bpe._Encoder(ranks, SPLIT_PATTERN).ids(text.encode()).tolist()
+    ids = bpe._Encoder(ranks, SPLIT_PATTERN).encode([text.encode()])[0].tolist()
     assert ids == library_encoding(ranks).encode_ordinary(text)
 
 
 def test_old_and_new_characters_split_as_in_the_libraries():
     ranks, unknown = bpe.read_ranks(tokenizer_file(queries.RANK_FILE)), unknown_characters()
     text = "".join(f"a{character}'s " for character in [*unknown, *map(chr, range(0x3000))])
-    ids = bpe._Encoder(ranks, SPLIT_PATTERN, unknown).ids(text.encode()).tolist()
+    ids = bpe._Encoder(ranks, SPLIT_PATTERN, unknown).encode([text.encode()])[0].tolist()
     assert ids == library_encoding(ranks).encode_ordinary(text)
 
 
