@@ -70,7 +70,9 @@ def _repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
     def sort_bucket(bucket: pa.Table) -> pa.Table:
         return _spans_of_bucket(bucket, depth)
 
-    found = _in_buckets(runs, depth).groupBy("bucket").applyInArrow(sort_bucket, schema)
+    # Dealt in turn, since hashing would give some tasks several times the buckets of others.
+    dealt = _in_buckets(runs, depth).repartitionById(2 * partitions(docs.sparkSession), "bucket")
+    found = dealt.groupBy("bucket").applyInArrow(sort_bucket, schema)
     return found.union(pieces.where("segment IS NULL").select(*schema.names))
 
 
@@ -169,7 +171,7 @@ def _in_buckets(runs: DataFrame, depth: int) -> DataFrame:
     sliced = F.col("bucket") * slices + F.pmod(F.xxhash64(lead), F.lit(slices))
     anywhere = F.pmod(F.xxhash64("document", "start", F.spark_partition_id()), F.lit(buckets))
     segment = F.when(F.isnotnull("bucket"), F.col("segment"))
-    return dealt.withColumns({"segment": segment, "bucket": F.coalesce(sliced, anywhere)})
+    return dealt.withColumns({"segment": segment, "bucket": F.coalesce(sliced, anywhere).cast("int")})
 
 
 def _as_runs(rows: pa.Table | pa.RecordBatch, depth: int) -> list[Run]:
