@@ -13,7 +13,6 @@ from candlelake import layouts, market, queries
 from candlelake.operators import reports
 from candlelake.operators.bronze import UNKNOWN
 from candlelake.operators.inventory import DatedTable
-from candlelake.operators.resampling import daily_bars
 from candlelake.operators.silver import classify, daily_silver
 from candlelake.plans import catalogue, ingestion, maintenance, refinement
 from candlelake.session import build_session
@@ -72,7 +71,7 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild gold from a silver table, or without one from the landed daily prices."""
     if args.silver:
         table = layouts.SILVER.at(spark, args.silver)
-        rows = table.read() if args.intraday else daily_bars(table.read())
+        rows = (table if args.intraday else refinement.daily_bars_of(table)).read()
         day = args.date or refinement.latest_stored_day(table)
     else:
         prices = load(spark, args.data, "daily_prices")

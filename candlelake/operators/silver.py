@@ -32,11 +32,11 @@ def index_members(listings: DataFrame) -> DataFrame:
     return listings.where("is_vn30").select("symbol")
 
 
-def day_closes(rows: DataFrame) -> DataFrame:
-    """Each symbol's last `close_price` of each day, and its `timestamp`, from one row per symbol and time."""
-    days = (part.alias(name) for name, part in times.date_parts("timestamp").items())
-    return rows.groupBy("symbol", *days).agg(
-        F.max("timestamp").alias("timestamp"), F.max_by("close_price", "timestamp").alias("close_price")
+def day_closes(bronze: DataFrame) -> DataFrame:
+    """Each symbol's last `close_price` of each day, and its `timestamp`, as cleansing would leave them."""
+    recency = F.struct("data_timestamp", *cleansing.report_order(bronze))
+    return cleansing.usable_points(bronze).groupBy("symbol", "year", "month", "day").agg(
+        F.max("data_timestamp").alias("timestamp"), F.max_by("close_price", recency).alias("close_price")
     )
 
 

@@ -51,28 +51,28 @@ def backfill_silver(bronze: DataFrame, facts: CompanyFacts, silver_path: str, ru
     table = layouts.SILVER.at(bronze.sparkSession, silver_path)
     if not count:
         return _logged(LayerRun(table, 0, 0, 0.0))
-    closes = _day_closes(table)
-    other_days = closes.read().where(~on_dates("timestamp", first, last)) if closes.exists() else None
+    bars = daily_bars_of(table)
+    other_days = bars.read().where(~on_dates("timestamp", first, last)) if bars.exists() else None
     return _write_silver(table, _silver_rows(valid, facts, other_days, first, run_time), count, first, last)
 
 
 def refine_day(bronze: DataFrame, facts: CompanyFacts, silver_path: str, day: date, run_time: datetime) -> LayerRun:
     """Rebuild one day of silver, with the same rows as a backfill. Days may be run in any order.
 
-    Each symbol's last close of a day is kept beside silver. Bronze is therefore read only for this day and for
-    days that were never refined, and may have expired for the others.
+    Bronze is read only for this day and for days that were never refined. It may have expired for the others,
+    whose closes come from `daily_bars_of`.
     """
     valid = valid_points(bronze, day)
     count = valid.count()
     if not count:
         raise NoDataError(f"bronze has no valid points on {day}")
     table = layouts.SILVER.at(bronze.sparkSession, silver_path)
-    closes = _day_closes(table)
-    unrefined = bronze.where(~F.make_date("year", "month", "day").isin(day, *stored_days(closes)))
+    bars = daily_bars_of(table)
+    unrefined = bronze.where(~F.make_date("year", "month", "day").isin(day, *stored_days(bars)))
     if facts.dividends is None:
         unrefined = unrefined.where(on_dates("data_timestamp", None, day))
-    unrefined = cleansing.clean_points(unrefined).withColumnRenamed("data_timestamp", "timestamp")
-    other_days = closes.read().where(~on_dates("timestamp", day, day)).unionByName(silver.day_closes(unrefined))
+    closes = silver.day_closes(unrefined)
+    other_days = bars.read().where(~on_dates("timestamp", day, day)).select(*closes.columns).union(closes)
     return _write_silver(table, _silver_rows(valid, facts, other_days, day, run_time), count, day, day)
 
 
@@ -86,7 +86,7 @@ def build_gold(
 ) -> LayerRun:
     """Rebuild gold for `day`, or for the days from `since` to it, reading only the year of silver before.
 
-    Silver must hold one row per symbol and day, as `resampling.daily_bars` gives, unless `intraday` is set.
+    Silver must hold one row per symbol and day, as `daily_bars_of` does, unless `intraday` is set.
     """
     first = since or day
     history = silver_rows.where(on_dates("timestamp", first - GOLD_LOOKBACK, day))
@@ -113,15 +113,21 @@ def run_lake(
     ingest_points(points, bronze.path)
     landed = _logged(LayerRun(bronze, points.count(), bronze.read().count()))
     refined = backfill_silver(bronze.read(), facts, f"{root}/silver", run_time)
-    rows, last = refined.table.read(), latest_stored_day(refined.table)
-    if intraday:
-        analysed = build_gold(rows, f"{root}/gold", last, shares=facts.shares, intraday=True)
-    else:
-        first = min(stored_days(refined.table))
-        analysed = build_gold(resampling.daily_bars(rows), f"{root}/gold", last, first, facts.shares)
+    last = latest_stored_day(refined.table)
+    source = refined.table if intraday else daily_bars_of(refined.table)
+    first = last if intraday else min(stored_days(source))
+    analysed = build_gold(source.read(), f"{root}/gold", last, first, facts.shares, intraday)
     return {"bronze": landed, "silver": refined, "gold": analysed}
 
 
+def daily_bars_of(silver_table: RevisionedTable) -> RevisionedTable:
+    """The bars, one per symbol and day, that the silver jobs keep in step with their table.
+
+    Later runs take earlier closes and gold's year of history from here, and not from the points.
+    """
+    return RevisionedTable(silver_table.spark, f"{silver_table.path}/daily_bars", schemas.DAILY_BARS, layouts.BY_DAY)
+
+
 def stored_days(table: RevisionedTable) -> dict[date, str]:
     """The days that a table partitioned by day has folders for, with the names of those partitions."""
     values = {name: [part.partition("=")[2] for part in name.split("/")] for name in table.folders()}
@@ -145,10 +151,6 @@ def latest_day(daily_prices: DataFrame) -> date:
     return day
 
 
-def _day_closes(silver_table: RevisionedTable) -> RevisionedTable:
-    return RevisionedTable(silver_table.spark, f"{silver_table.path}/day_closes", schemas.DAY_CLOSES, layouts.BY_DAY)
-
-
 def _silver_rows(
     valid: DataFrame, facts: CompanyFacts, other_days: DataFrame | None, first: date, run_time: datetime
 ) -> DataFrame:
@@ -164,7 +166,7 @@ def _silver_rows(
 def _write_silver(table: RevisionedTable, rows: DataFrame, rows_read: int, first: date, last: date) -> LayerRun:
     _replace_days(table, rows, first, last)
     written = table.read().where(on_dates("timestamp", first, last))
-    _replace_days(_day_closes(table), silver.day_closes(written), first, last)
+    _replace_days(daily_bars_of(table), resampling.daily_bars(written), first, last)
     report = reports.silver_quality(written).first()
     return _logged(LayerRun(table, rows_read, report.total_records, report.quality_score))
 

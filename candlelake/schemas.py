@@ -116,7 +116,10 @@ SILVER = _record(
     **_doubles(*ROW_SCORES), last_updated=TIME, data_sources=STRING, **_DATE_PARTS,
 )
 
-DAY_CLOSES = _record(symbol=STRING, timestamp=TIME, close_price=DOUBLE, **_DATE_PARTS)
+DAILY_BARS = _record(
+    symbol=STRING, timestamp=TIME, sector=STRING, is_vn30=BOOLEAN, **_BAR, **_doubles("vwap", *ROW_SCORES),
+    **_DATE_PARTS,
+)
 
 GOLD = _record(
     required={"symbol", "date", "timestamp", "open", "high", "low", "close", "volume", "vwap", *_DATE_PARTS},

@@ -11,7 +11,7 @@ from candlelake.operators.ordering import top_per_group
 from candlelake.sources.tables import Table
 from candlelake.streaming.aggregates import Summary, Windows
 from candlelake.streaming.runtime import StreamJob, StreamSettings
-from candlelake.streaming.tables import TIDY_EVERY, FoldedTable, StreamTable
+from candlelake.streaming.tables import FoldedTable, StreamTable
 from candlelake.workspace import materialize, new_folder
 
 
@@ -49,9 +49,8 @@ def for_each_batch(
 
     def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)
-        if (batch_id + 1) % TIDY_EVERY == 0:
-            for table in tables:
-                table.tidy()
+        for table in tables:
+            table.tidy_after(batch_id)
 
     return settings.start(rows.writeStream.foreachBatch(write_and_tidy), tables[0])
 

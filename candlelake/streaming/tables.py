@@ -1,4 +1,4 @@
-"""The tables of streams that correct their rows. A batch writes only what it brings."""
+"""The tables that streams write batch by batch. A batch writes only what it brings."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -8,18 +8,46 @@ from pyspark.sql import DataFrame
 from candlelake.sources import filesystem
 from candlelake.sources.revisions import RevisionedTable
 
-# A stream tidies its table after this many batches.
+# A stream tidies its table after this many batches, and lets no partition have many more folders than this.
 TIDY_EVERY = 16
+MAX_FOLDERS = 512
 
 
 @dataclass(frozen=True)
 class StreamTable(RevisionedTable):
-    """A table that gets a revision with every batch, and so removes those of its own that are superseded."""
+    """A table that gets a revision with every batch, and so keeps their number down by itself."""
 
     _written: set[str] = field(default_factory=set, init=False)
     _doomed: set[str] = field(default_factory=set, init=False)
 
-    def tidy(self) -> None:
+    def tidy_after(self, batch_id: int) -> None:
+        """Now and then, compact the partitions that have grown by half or have come to rest in many folders.
+
+        A row is thus rewritten only a few times, and a stray late row does not have an old partition rewritten.
+        """
+        if (batch_id + 1) % TIDY_EVERY:
+            return
+        recent = {f"revision={revision.number}" for revision in self.revisions()[-TIDY_EVERY:]}
+
+        def is_due(folders: list[str]) -> bool:
+            if folders[-1].partition("/")[0] not in recent:
+                return len(folders) >= TIDY_EVERY
+            first, *later = (filesystem.size(self.spark, f"{self.path}/{folder}") for folder in folders)
+            return 2 * sum(later) >= first or len(folders) >= MAX_FOLDERS
+
+        self.compact(is_due)
+        self._retire()
+
+    def compact(self, is_due: Callable[[list[str]], bool] = bool) -> None:
+        """Rewrite partitions of several folders, by default all, as one folder each."""
+        partitions = (folders for folders in self.folders().values() if len(folders) > 1 and is_due(folders))
+        if scattered := [folder for folders in partitions for folder in folders]:
+            self.replace_partitions(self._joined(self.read_folders(scattered)), batch_id=self.last_batch())
+
+    def _joined(self, parts: DataFrame) -> DataFrame:
+        return self.gathered(parts)
+
+    def _retire(self) -> None:
         """Remove the revisions that this run wrote and that were already superseded at the previous call.
 
         The delay lets readers finish. Revisions of earlier runs are left to the table's owner.
@@ -58,24 +86,5 @@ class FoldedTable(StreamTable):
         scattered = [folder for folders in partitions if len(folders) > 1 for folder in folders]
         return whole.unionByName(self.combine(self.read_folders(scattered))) if scattered else whole
 
-    def compact(self, is_due: Callable[[list[str]], bool] = bool) -> None:
-        """Rewrite partitions of several folders, by default all, with one row per key."""
-        partitions = (folders for folders in self.folders().values() if len(folders) > 1 and is_due(folders))
-        if scattered := [folder for folders in partitions for folder in folders]:
-            self.replace_partitions(self.combine(self.read_folders(scattered)), batch_id=self.last_batch())
-
-    def tidy(self) -> None:
-        """Also compact the partitions that have grown by half, or have come to rest in many folders.
-
-        A row is thus rewritten only a few times, and a stray late row does not have an old partition rewritten.
-        """
-        recent = tuple(f"revision={revision.number}/" for revision in self.revisions()[-TIDY_EVERY:])
-
-        def is_due(folders: list[str]) -> bool:
-            if not f"{folders[-1]}/".startswith(recent):
-                return len(folders) >= TIDY_EVERY
-            first, *later = (filesystem.size(self.spark, f"{self.path}/{folder}") for folder in folders)
-            return 2 * sum(later) >= first
-
-        self.compact(is_due)
-        super().tidy()
+    def _joined(self, parts: DataFrame) -> DataFrame:
+        return self.combine(parts)

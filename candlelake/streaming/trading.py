@@ -38,6 +38,7 @@ def start_strategy_engine(messages: DataFrame, settings: StreamSettings) -> Stre
             signals = signals.join(sent.select("symbol", "event_time", "data.action"), _SIGNAL, "left_anti")
         if batch_id > outbox.last_batch():
             outbox.append(encoding.signal_messages(_signal_records(signals)), batch_id)
+            outbox.tidy_after(batch_id)
 
     minutes = Windows(_closes(messages), ["symbol"], "1 minute", _last_close())
     judgement = sinks.Judgement(strategies.crossovers, reach=strategies.CROSSOVER_REACH, announce=publish)

@@ -12,7 +12,7 @@ import pytest
 from candlelake.operators import message_reports, messages
 from candlelake.queries import duckdb_sql
 from candlelake.sources.revisions import RevisionedTable
-from candlelake.streaming import consumers, layers, monitors, sinks, trading
+from candlelake.streaming import consumers, layers, monitors, sinks, tables, trading
 from candlelake.streaming.runtime import StreamSettings
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import at, message, power_cut, tick, values
@@ -97,7 +97,7 @@ def test_a_backlog_holds_no_state_and_each_batch_writes_only_its_own_rows(spark,
 
 
 def test_a_long_stream_keeps_few_folders(landing, backlog, monkeypatch):
-    monkeypatch.setattr(sinks, "TIDY_EVERY", 2)
+    monkeypatch.setattr(tables, "TIDY_EVERY", 2)
     for delivery in range(8):
         landing.add("market_messages", [tick(delivery, close=100.0 + delivery)])
 
