@@ -22,6 +22,7 @@ from candlelake.llm.workers import byte_strings, per_batch, per_worker, utf8
 # The ranks are broadcast.
 MAX_RANKS = 2**21
 _MERGED_AT_ONCE = 2_000
+_ID = np.dtype("<i4")
 
 
 class BytePairCodec:
@@ -38,7 +39,7 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text; none for a null or empty one. Bytes that are not UTF-8 become U+FFFD."""
         encoder = self._encoder
-        return per_batch(lambda texts: encoder().encode(byte_strings(texts)), "array<int>", utf8(text))
+        return per_batch(lambda texts: _unpacked(encoder().packed_ids(byte_strings(texts))), "array<int>", utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the array, or one of its ids, is null or unknown."""
@@ -46,6 +47,21 @@ class BytePairCodec:
         ids = F.col(ids) if isinstance(ids, str) else ids
         return per_batch(lambda lists: _decoded(lists, tokens()), "binary", ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """The text's `ids` and the bytes `decoded` from them, made by one Python worker rather than two.
+
+        If `packed`, the ids come as training loaders map them: one binary of little-endian 32-bit integers.
+        """
+        encoder, tokens = self._encoder, self._tokens
+
+        def both(texts: pa.Array) -> pa.Array:
+            encoded = encoder().packed_ids(byte_strings(texts))
+            id_lists = _unpacked(encoded)
+            fields = pa.array(encoded, pa.binary()) if packed else id_lists, _decoded(id_lists, tokens())
+            return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+        return per_batch(both, f"struct<ids:{'binary' if packed else 'array<int>'}, decoded:binary>", utf8(text))
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a file whose lines hold a token in base 64 and its rank, which is also its id."""
@@ -109,7 +125,7 @@ def _first_set(bits: int) -> int:
 class _Encoder:
     """The cache holds each pre-token's packed ids. Those of a batch's new ones are filled in together."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, unknown: frozenset[str] = frozenset()):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, unknown: frozenset[str]):
         self._ranks = ranks
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.intc)
@@ -117,30 +133,34 @@ class _Encoder:
         self._split = Splitter(pattern, unknown)
         self._queue = RankQueue(max(ranks.values()) + 1)
         self._cache = PretokenCache(self._reserve)
-        self._waiting: list[tuple[bytes, bytearray]] = []
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = (self._split(text.decode(errors="replace")) for text in texts)
-        packed = [list(map(self._cache.__getitem__, pretokens)) for pretokens in split]
-        self._merge_waiting()
-        return [np.frombuffer(b"".join(parts), np.intc) for parts in packed]
-
-    def _reserve(self, pretoken: str) -> bytearray:
-        if (piece := pretoken.encode()) in self._ranks:
-            return bytearray(np.intc(self._ranks[piece]).tobytes())
-        if len(self._waiting) == _MERGED_AT_ONCE:
-            self._merge_waiting()
-        self._waiting.append((piece, packed := bytearray()))
-        return packed
+        self._waiting: dict[str, bytearray] = {}
+
+    def packed_ids(self, texts: list[bytes]) -> list[bytes]:
+        done, open_texts = [], []
+        for count, text in enumerate(texts, 1):
+            open_texts.append(list(map(self._cache.__getitem__, self._split(text.decode(errors="replace")))))
+            if len(self._waiting) >= _MERGED_AT_ONCE or count == len(texts):
+                self._merge_waiting()
+                done += map(b"".join, open_texts)
+                open_texts.clear()
+        return done
+
+    def _reserve(self, pretoken: str) -> bytes | bytearray:
+        if (rank := self._ranks.get(pretoken.encode())) is not None:
+            return rank.to_bytes(_ID.itemsize, "little")
+        return self._waiting.setdefault(pretoken, bytearray())
 
     def _merge_waiting(self) -> None:
         """The waiting pre-tokens share the queue. They lie in one string, kept apart by a gap of one byte."""
-        pieces = [piece for piece, _ in self._waiting]
+        pieces = [pretoken.encode() for pretoken in self._waiting]
         gaps = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
         starts, ids = self._merge(b" ".join([b"", *pieces, b""]), gaps)
-        content, offsets = ids.tobytes(), (starts.searchsorted(gaps) * ids.itemsize).tolist()
-        for (_, packed), (start, end) in zip(self._waiting, pairwise(offsets)):
-            packed += content[start:end]
+        content, offsets = ids.astype(_ID).tobytes(), (starts.searchsorted(gaps) * _ID.itemsize).tolist()
+        for (pretoken, reserved), (start, end) in zip(self._waiting.items(), pairwise(offsets)):
+            reserved += (packed := content[start:end])
+            if pretoken in self._cache:
+                # Bytes take half the memory of the reserved buffer.
+                self._cache[pretoken] = packed
         self._waiting.clear()
 
     def _merge(self, text: bytes, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,6 +190,11 @@ def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
 
 
+def _unpacked(packed: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, packed)]) // _ID.itemsize
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), _ID))
+
+
 def _decoded(id_lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     ids, unknown = id_lists.values.fill_null(-1).to_numpy(), len(tokens) - 1
     pieces = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))

@@ -12,7 +12,7 @@ from tokenizers import Regex, normalizers
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 500_000
 _LONGEST_CACHED = 64
 
 

@@ -1,8 +1,5 @@
 """Ready-made reports over a whole corpus. Each takes a session and the folder of the `corpus` tables."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ from candlelake.llm.simhash import near_duplicate_groups
 from candlelake.llm.suffix_dedup import remove_repeated_strings
 from candlelake.llm.text_classifier import fit_classifier
 from candlelake.llm.token_counts import with_token_counts
-from candlelake.llm.workers import per_batch, utf8
+from candlelake.llm.workers import utf8
 from candlelake.workspace import new_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -122,12 +119,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded bytes."""
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
-    encoded = load(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = load(spark, data_dir, "documents").select("doc_id", codec.round_trip("text", packed=True).alias("trip"))
+    return coded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        per_batch(_id_digests, "string", F.col("ids")).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "length(trip.ids) div 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
@@ -160,7 +157,3 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         f"n_tokens > {TOKEN_LIMIT} AS over_limit",
     )
-
-
-def _id_digests(id_lists: pa.Array) -> list[str]:
-    return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]

@@ -24,6 +24,11 @@ def library_encoding(ranks):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def own_ids(ranks, text):
+    (packed,) = bpe._Encoder(ranks, SPLIT_PATTERN, unknown_characters()).packed_ids([text.encode()])
+    return [token for (token,) in struct.iter_unpack("<I", packed)]
+
+
 def library_counts(rows):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER_FILE))
     return Counter((doc_id, len(tokenizer.encode(text or "", add_special_tokens=False))) for doc_id, text in rows)
@@ -34,15 +39,13 @@ def library_counts(rows):
 def test_any_ranks_merge_as_in_the_library(tokens, text):
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {token.encode(): 256 + 500 * place for place, token in enumerate(tokens)}
-    ids = bpe._Encoder(ranks, SPLIT_PATTERN).encode([text.encode()])[0].tolist()
-    assert ids == library_encoding(ranks).encode_ordinary(text)
+    assert own_ids(ranks, text) == library_encoding(ranks).encode_ordinary(text)
 
 
 def test_old_and_new_characters_split_as_in_the_libraries():
     ranks, unknown = bpe.read_ranks(tokenizer_file(queries.RANK_FILE)), unknown_characters()
     text = "".join(f"a{character}'s " for character in [*unknown, *map(chr, range(0x3000))])
-    ids = bpe._Encoder(ranks, SPLIT_PATTERN, unknown).encode([text.encode()])[0].tolist()
-    assert ids == library_encoding(ranks).encode_ordinary(text)
+    assert own_ids(ranks, text) == library_encoding(ranks).encode_ordinary(text)
 
 
 def test_queue_gives_the_lowest_rank_leftmost_first():
