@@ -62,9 +62,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, whatever its id. Extra columns are dropped; no rows give no rows.
     """
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
-    encoded = docs.select(*DOCUMENT, codec.encode("text").alias("token_ids"))
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": codec.decode("token_ids") == utf8("text")}
-    return encoded.withColumns(checks)
+    return docs.select(*DOCUMENT, codec.round_trip("text").alias("trip")).select(
+        *DOCUMENT,
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        (F.col("trip.decoded") == utf8("text")).alias("round_trips"),
+    )
 
 
 STAGES = [
