@@ -70,7 +70,11 @@ class ChangeLog:
         return metrics.withColumn("table_rows", size).orderBy(F.desc("commit_version")).limit(count)
 
     def compare(self, first_version: int, second_version: int) -> DataFrame:
-        """One row: the sizes of two versions and the keys added, removed and changed between them."""
+        """One row: the sizes of two versions and the keys added, removed and changed between them.
+
+        They cannot differ in schema, as a log records one for all its versions. For tables that record one with
+        each, see `plans.catalogue.differing_fields`.
+        """
         return self._two_versions(first_version, second_version).selectExpr(
             f"{first_version}L AS first_version",
             f"{second_version}L AS second_version",
@@ -82,15 +86,6 @@ class ChangeLog:
             "count_if(old != new) AS changed",
         )
 
-    def differ_in_schema(self, first_version: int, second_version: int) -> bool:
-        """Whether two versions have other fields or types. Values, null or not, play no part.
-
-        A log records one schema for all its versions. For a table that records one with each, see
-        `plans.catalogue.differing_fields`.
-        """
-        version = F.col("commit_version")
-        return self._snapshot(version <= first_version).dtypes != self._snapshot(version <= second_version).dtypes
-
     def difference(self, from_version: int, to_version: int) -> DataFrame:
         """The inserts, updates and deletes that turn one version into another, with the new values."""
         kind = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"

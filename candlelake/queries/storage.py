@@ -87,7 +87,7 @@ def restore_version(spark: SparkSession, data_dir: str, target: int | datetime =
 def compare_versions(spark: SparkSession, data_dir: str, first: int = 10, second: int = 30) -> DataFrame:
     """Two versions of the versioned price table, compared by size and by changed rows."""
     log = _price_log(spark, data_dir)
-    logger.info("versions %d and %d differ in schema: %s", first, second, log.differ_in_schema(first, second))
+    logger.info("versions %d and %d have the same schema, that of their log: %s", first, second, log.commits.dtypes)
     return log.compare(first, second)
 
 

@@ -202,10 +202,9 @@ def test_replaying_the_change_feed_reproduces_the_snapshot(spark, small_data_dir
     assert state == {row[:2]: row[2:5] for row in log.at_version(30).collect()}
 
 
-def test_filling_nulls_is_no_schema_change(spark, small_data_dir):
-    commits = load(spark, small_data_dir, "price_commits")
-    log = ChangeLog(commits.withColumn("volume", F.expr("if(commit_version > 15, volume, null)")))
-    assert not log.differ_in_schema(10, 30)
+def test_filling_a_null_is_no_schema_change(spark, table):
+    edits.update_where(table, "high IS NULL", {"high": "5"})
+    assert catalogue.differing_fields(spark, table.path, 0, 1) == ([], [])
 
 
 def test_csv_keeps_awkward_symbols_and_nulls(landing, tmp_path):
