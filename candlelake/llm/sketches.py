@@ -9,15 +9,16 @@ empty tables need no care. A null sketch counts as an empty one.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.llm.columns import let
 from candlelake.llm.shingles import shingle_hashes
-from candlelake.llm.workers import per_text
+from candlelake.llm.workers import byte_strings, per_batch, per_text, utf8
 from candlelake.operators.skew import unused_name
 
 K = 128
@@ -31,6 +32,16 @@ def sketch(text: Column | str, k: int = K, shingle_words: int = SHINGLE_WORDS) -
     return per_text(partial(_lowest_hashes, k=k, shingle_words=shingle_words), "array<long>", text)
 
 
+def sketch_each(*texts: Column | str, k: int = K, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The array of the sketches of several texts. One that comes again in nearby rows is sketched only once."""
+
+    def sketch_rows(*columns: pa.Array) -> list[list[np.ndarray]]:
+        lowest = cache(partial(_lowest_hashes, k=k, shingle_words=shingle_words))
+        return [list(map(lowest, row)) for row in zip(*map(byte_strings, columns))]
+
+    return per_batch(sketch_rows, "array<array<long>>", *map(utf8, texts))
+
+
 def merge(*sketches: Column | str, k: int = K) -> Column:
     """The sketch of all shingles of the given parts.
 

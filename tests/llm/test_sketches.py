@@ -17,7 +17,8 @@ def plain_sketch(shingle_set):
 
 
 def estimates(spark, pairs):
-    both = table(spark, pairs, "a string, b string").select(*(sketches.sketch(n).alias(n) for n in "ab"))
+    both = table(spark, pairs, "a string, b string").select(sketches.sketch_each("a", "b").alias("both"))
+    both = both.selectExpr("both[0] AS a", "both[1] AS b")
     columns = sketches.resemblance("a", "b"), sketches.containment("a", "b"), sketches.distinct_shingles("a")
     return [tuple(row) for row in both.select(*columns).collect()]
 
