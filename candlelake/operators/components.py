@@ -2,42 +2,49 @@
 
 Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond", 2014.
 The number of edges never grows, and the number of passes grows with the logarithm of a component's size.
+All edges of a component come to meet in its root, so the joins salt the nodes that have many.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.workspace import materialize
+from candlelake.operators.skew import look_up
+from candlelake.workspace import stored
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """From a two-column edge list, the smallest node, `root`, of every other `node`'s component."""
     a, b = edges.columns
     stars = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    stars = stars.where("node != root").distinct()
-    while not _settled(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+    stars = stored(stars.where("node != root").distinct(), "stars")
+    while not _settled(nodes := _nodes(stars)):
+        stars = _large_star(stars, nodes)
+        stars = _small_star(stars, _nodes(stars))
     return stars
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node as `key`, with `n_larger` and `n_smaller` neighbours. `value` is the least of the smaller ones."""
+    ends = edges.selectExpr("stack(2, node, root, root, null) AS (key, smaller)")
+    summary = ("count_if(smaller IS NULL) AS n_larger", "count(smaller) AS n_smaller", "min(smaller) AS value")
+    return stored(ends.groupBy("key").agg(*map(F.expr, summary)), "nodes")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    onward = edges.join(_smallest_neighbours(edges).toDF("root", "smallest"), "root", "left")
-    return onward.selectExpr("node", "coalesce(smallest, root) AS root").distinct()
+    centres = nodes.where("n_larger > 0").withColumnRenamed("n_larger", "n_rows")
+    onward = look_up(edges, F.col("root"), centres, "smallest")
+    return stored(onward.selectExpr("node", "coalesce(smallest, root) AS root").distinct(), "stars")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    onward = edges.join(_smallest_neighbours(edges), "node")
-    return onward.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    centres = nodes.where("n_smaller > 0").withColumnRenamed("n_smaller", "n_rows")
+    onward = look_up(edges, F.col("node"), centres, "smallest")
+    tied = onward.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    return stored(tied.distinct(), "stars")
 
 
-def _settled(edges: DataFrame) -> bool:
+def _settled(nodes: DataFrame) -> bool:
     """Whether every node that has a root has just one, and is itself the root of none."""
-    roles = edges.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")
-    unsettled = roles.groupBy("id").agg(F.expr("bool_or(has_root) AND count(*) > 1 AS unsettled"))
-    return unsettled.where("unsettled").isEmpty()
+    return nodes.where("n_smaller > 0 AND n_smaller + n_larger > 1").isEmpty()

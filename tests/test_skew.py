@@ -1,17 +1,39 @@
 """Joins on hot keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from candlelake.operators import components
 from candlelake.operators.skew import look_up
 from candlelake.workspace import stored
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
-    session = spark.newSession()
+@pytest.fixture(scope="module")
+def session(spark):
+    """A session that shuffles every join into twenty tasks and splits no skew by itself."""
+    plain = spark.newSession()
     for name, value in {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 20}.items():
-        session.conf.set(f"spark.sql.{name}", value)
+        plain.conf.set(f"spark.sql.{name}", value)
+    return plain
+
+
+def test_a_hot_key_is_spread_over_tasks(session):
     rows = session.range(30_000).selectExpr("id", "if(id < 20000, 0, id % 500) AS key")
     lookup = stored(rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("id").alias("value")), "test")
     joined = look_up(rows, F.col("key"), lookup, "least").withColumn("task", F.spark_partition_id()).toPandas()
     assert len(joined) == 30_000 and (joined["least"] == joined.groupby("key")["id"].transform("min")).all()
     assert joined["task"].value_counts().max() < 30_000 / 5
+
+
+def test_the_hub_of_a_component_is_spread_over_tasks(session, monkeypatch):
+    fullest_tasks = []
+
+    def watched_look_up(*arguments):
+        joined = look_up(*arguments)
+        fullest_tasks.append(joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return joined
+
+    monkeypatch.setattr(components, "look_up", watched_look_up)
+    roots = components.component_roots(session.range(30_000).selectExpr("id", "15000L AS hub")).toPandas()
+    assert sorted(roots["node"]) == list(range(1, 30_000)) and (roots["root"] == 0).all()
+    assert max(fullest_tasks) < 30_000 / 5
