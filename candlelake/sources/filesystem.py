@@ -2,6 +2,7 @@
 
 from contextlib import closing
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,12 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def uri(spark: SparkSession, path: str) -> str:
-    """The path in full, with the scheme of its file system, for readers other than Spark's."""
+    """Where the path lies or will lie, in full and behind any mount points, for readers other than Spark's."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    location = system.makeQualified(location)
+    if location.isRoot() or system.exists(location):
+        return system.resolvePath(location).toUri().toASCIIString()
+    return f"{uri(spark, location.getParent().toString()).rstrip('/')}/{quote(location.getName())}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
