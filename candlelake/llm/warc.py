@@ -1,13 +1,17 @@
 """Writing pages to WARC archives, and reading archives record by record.
 
 Each task streams its files through PyArrow, so they may be of any size and must lie on a file system that
-PyArrow opens: a shared mount, HDFS, S3, GCS or Azure.
+PyArrow opens: a shared mount, HDFS, S3, GCS or Azure. Folders are named as for Spark, so `s3a://` and `viewfs://`
+will do. PyArrow takes its credentials from the executors' environment, not from Hadoop's settings.
 """
 
+import re
+import string
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -77,7 +81,8 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
     and reading goes on; broken compression gives such a row without an offset and ends that file. The `payload`
     of a revisit is empty; see `resolve_revisits`.
     """
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    target = filesystem.uri(spark, folder)
+    listing = spark.read.load(unquote(target), "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     files = listing.select("_metadata.file_path").repartition(partitions(spark))
     records = files.mapInArrow(partial(_read_archives, strict=strict), from_arrow_schema(_READ))
     return records.selectExpr(
@@ -106,6 +111,11 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return resolved if original == "original" else resolved.drop("original").withColumnRenamed(original, "original")
 
 
+def _arrow_uri(hadoop_uri: str) -> str:
+    """PyArrow takes only ASCII, and has one scheme for S3 where Hadoop has one for each connector."""
+    return re.sub("^s3[an]:", "s3:", quote(hadoop_uri, safe=string.punctuation))
+
+
 def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     def member(row: dict) -> bytes:
         page, original = (named and (named["page_id"], named["url"]) for named in (row["page"], row["original"]))
@@ -113,7 +123,7 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, date: str) ->
 
     members = (member(row) for batch in batches for row in batch.to_pylist())
     if first := next(members, None):
-        system, root = FileSystem.from_uri(folder)
+        system, root = FileSystem.from_uri(_arrow_uri(folder))
         system.create_dir(root)
         unfinished, count = f"{root}/.{uuid.uuid4().hex}.open", 1
         with system.open_output_stream(unfinished, buffer_size=BATCH_BYTES) as archive:
@@ -140,7 +150,7 @@ def _read_archives(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[
 
 def _rows_of_archive(file: str) -> Iterator[tuple[dict, int]]:
     """Each record or problem of one archive, with its size."""
-    system, path = FileSystem.from_uri(file)
+    system, path = FileSystem.from_uri(_arrow_uri(file))
     with system.open_input_stream(path, compression=None, buffer_size=BATCH_BYTES) as archive:
         try:
             for offset, member in gzip_members(archive):

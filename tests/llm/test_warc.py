@@ -87,3 +87,15 @@ def test_damage_is_reported_or_fails_the_job(spark, tmp_path):
     assert all(word in problems for word in ("does not match", "does not end", "no WARC", "cut off", "not gzip"))
     with pytest.raises(Exception, match="DamagedArchive"):
         warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def test_a_folder_behind_a_mount_point(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./mounted", tmp_path.as_uri())
+    folder = "viewfs://crawls/mounted/not yet/100% é"
+    assert warc.write_archives(table(spark, [(1, "http://a.example/", "<p>one</p>")], PAGE), folder) == 1
+    assert list((tmp_path / "not yet" / "100% é").glob("*.warc.gz"))
+    assert [(row.page_id, row.payload) for row in warc.read_archives(spark, folder).collect()] == [(1, b"<p>one</p>")]
+
+
+def test_the_schemes_of_s3_connectors():
+    assert {warc._arrow_uri(f"{scheme}://bucket/s3a:") for scheme in ("s3", "s3a", "s3n")} == {"s3://bucket/s3a:"}
