@@ -2,6 +2,7 @@
 
 A text is cut into chunks where a rolling hash over the hashes of its latest lines says so. A cut depends only
 on the lines just before it, so a passage is cut alike wherever it stands and whatever is inserted above it.
+Where the hash leaves a long stretch, as it does in periodic text, further cuts are counted from its latest one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,18 +13,24 @@ from candlelake.operators.skew import look_up, unused_name
 from candlelake.workspace import stored
 
 WINDOW_LINES = 2
-# Every second line proposes a cut, which makes chunks of four lines on average.
+# Every second line proposes a cut, which makes stretches of four lines on average.
 DIVISOR = 2
+MAX_LINES = 4
 _TWO_LINES_OF_TEXT = r"\S[^\S\n]*+\n\s*+\S"
 
 
-def line_chunks(text: Column | str, window_lines: int = WINDOW_LINES, divisor: int = DIVISOR) -> Column:
+def line_chunks(
+    text: Column | str, window_lines: int = WINDOW_LINES, divisor: int = DIVISOR, max_lines: int = MAX_LINES
+) -> Column:
     """The text's chunks, which give it back when joined by line feeds; null for null.
 
     A line proposes a cut if `divisor` divides the rolling hash of the `window_lines` lines that end with it.
-    The cut is made unless the line before proposed one too, or a single line would be left at either end. So
-    every chunk has at least two lines, if the text has.
+    The cut is made unless the line before proposed one too, or a single line would be left at either end. A
+    stretch of more than `max_lines` between two such cuts is cut again after every `max_lines - 1`, but for
+    a single last line. So every chunk has two to `max_lines` lines, if the text has two.
     """
+    if max_lines < 3:
+        raise ValueError("max_lines must be at least 3")
 
     def cuts(hashes: Column) -> Column:
         def proposes(index: Column) -> Column:
@@ -36,6 +43,13 @@ def line_chunks(text: Column | str, window_lines: int = WINDOW_LINES, divisor: i
         inner_cuts = F.array_compact(F.transform(hashes, cut_after))
         return F.concat(F.lit([0]), inner_cuts, F.array(F.size(hashes)))
 
+    def with_forced_cuts(bounds: Column) -> Column:
+        def starts(start: Column, index: Column) -> Column:
+            last = F.greatest(start, F.get(bounds, index + 1) - 2)
+            return F.sequence(start, last, F.lit(max_lines - 1))
+
+        return F.flatten(F.transform(bounds, starts))
+
     def chunks(lines: Column, bounds: Column) -> Column:
         def chunk(start: Column, index: Column) -> Column:
             return F.array_join(F.transform(F.sequence(start, bounds[index + 1] - 1), lambda i: lines[i]), "\n")
@@ -44,13 +58,14 @@ def line_chunks(text: Column | str, window_lines: int = WINDOW_LINES, divisor: i
 
     def split(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(hashes, cuts), lambda bounds: chunks(lines, bounds))
+        all_cuts = let(let(hashes, cuts), with_forced_cuts)
+        return let(all_cuts, lambda bounds: chunks(lines, bounds))
 
     return let(F.split(text, "\n"), split)
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window_lines: int = WINDOW_LINES, divisor: int = DIVISOR
+    docs: DataFrame, window_lines: int = WINDOW_LINES, divisor: int = DIVISOR, max_lines: int = MAX_LINES
 ) -> DataFrame:
     """Every row, its `text` without the chunks that came earlier, with `n_chunks` and `n_removed_chunks`.
 
@@ -61,7 +76,7 @@ def remove_repeated_chunks(
     and text are one document: they get the same result and take nothing from each other. Other columns pass
     through, and an empty table stays empty.
     """
-    chunks = line_chunks("text", window_lines, divisor)
+    chunks = line_chunks("text", window_lines, divisor, max_lines)
     key, suspects, outcome = (unused_name(docs, name) for name in ("document", "suspects", "outcome"))
     judged = (
         docs.withColumn(key, document_key())

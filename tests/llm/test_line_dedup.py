@@ -21,7 +21,13 @@ def plain_chunks(text):
     hashes = [0, *map(signed_hash, lines)]
     proposes = [(newer & 1) == (older < 0) for older, newer in zip(hashes, hashes[1:])]
     cuts = [n + 1 for n in range(1, len(lines) - 2) if proposes[n] and not proposes[n - 1]]
-    return [tuple(lines[start:end]) for start, end in zip([0, *cuts], [*cuts, len(lines)])]
+    chunks = []
+    for start, end in zip([0, *cuts], [*cuts, len(lines)]):
+        while end - start > 4:
+            chunks.append(tuple(lines[start : start + 3]))
+            start += 3
+        chunks.append(tuple(lines[start:end]))
+    return chunks
 
 
 def plain_removal(rows):
@@ -67,10 +73,17 @@ def test_cuts_withstand_a_shift(spark):
     body = prose(1, 500, per_line=5)
     docs = table(spark, [(n, "a new line\n" * n + body) for n in range(4)])
     chunks = dict(docs.select("doc_id", line_chunks("text")).collect())
-    assert "\n".join(chunks[0]) == body and all("\n" in chunk for chunk in chunks[0])
+    assert "\n".join(chunks[0]) == body and all(1 <= chunk.count("\n") <= 3 for chunk in chunks[0])
     assert len(chunks[0]) > 15 and all(chunks[n][-14:] == chunks[0][-14:] for n in range(4))
 
 
+def test_periodic_text_is_cut_although_its_hash_never_changes(spark):
+    docs = table(spark, [(1, "\n".join(["again"] * 30_000)), (2, "\n".join(["tick", "tock"] * 15_000))])
+    texts = dict(remove_repeated_chunks(docs).select("doc_id", "text").collect())
+    assert texts[1] == "again\nagain\nagain"
+    assert texts[2].startswith("tick\ntock") and texts[2].count("\n") < 10
+
+
 def test_a_suspect_with_other_bytes_removes_nothing(spark):
     outcome = line_dedup._without(F.lit(["a\nb", "c\nd", "a\nb"]), F.lit(["1:other\nbytes", "2:a\nb"]))
     assert tuple(spark.range(1).select(outcome).first()[0]) == ("a\nb\nc\nd", 3, 1)
