@@ -1,7 +1,7 @@
 """A document's own evidence of being fit for training: a logistic regression on statistics of its whole text.
 
 The statistics tell prose from junk in any language that uses spaces. One more counts *marker words*, which are
-learned from the labels: words that many different toxic documents have and hardly any others.
+learned from the labels: words that hardly any harmless document has, and more toxic ones than chance explains.
 """
 
 import math
@@ -22,7 +22,8 @@ from candlelake.workspace import stored
 
 MAX_TRAINING_ROWS = 30_000
 MAX_MARKERS = 20_000
-_MARKER_DOCUMENTS = 8
+# How many words may be expected to become markers by chance alone.
+_CHANCE_MARKERS = 0.1
 _MARKER_PRECISION = 0.95
 _LONGEST_MARKER = 64
 _RIDGE = 0.01
@@ -91,17 +92,28 @@ def _vocabulary(text: bytes) -> set[bytes]:
 
 def _marker_words(examples: DataFrame) -> frozenset[bytes]:
     words = per_text(lambda text: list(_vocabulary(text)), "array<binary>", "text").alias("words")
-    markers = (
+    counts = (
         examples.select("toxic", words)
         .select("toxic", F.explode("words").alias("word"))
         .where(F.length("word") <= _LONGEST_MARKER)
         .groupBy("word")
         .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"))
-        .where(f"n_toxic >= {_MARKER_DOCUMENTS} AND n_toxic >= {_MARKER_PRECISION} * n")
-        .orderBy(F.desc("n_toxic"), "word")
-        .limit(MAX_MARKERS)
     )
-    return frozenset(bytes(row.word) for row in markers.collect())
+    counts = stored(counts, "word-counts")
+    least = _least_support(counts, examples.selectExpr("coalesce(avg(int(toxic)), 0)").first()[0])
+    markers = counts.where(f"n_toxic >= {least} AND n_toxic >= {_MARKER_PRECISION} * n")
+    return frozenset(bytes(row.word) for row in markers.orderBy(F.desc("n_toxic"), "word").take(MAX_MARKERS))
+
+
+def _least_support(counts: DataFrame, toxic_share: float) -> int:
+    """The fewest documents that a marker needs. By chance all `n` of a word are toxic with `toxic_share ** n`."""
+    by_chance = 0.0
+    # No word is in more documents than there are examples, which bounds these rows.
+    for n, n_words in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        by_chance += n_words * toxic_share**n
+        if by_chance > _CHANCE_MARKERS:
+            return n + 1
+    return 1
 
 
 def _features(text: bytes, markers: frozenset[bytes]) -> np.ndarray | None:

@@ -1,6 +1,7 @@
 """The classifier on held-out labels, and the shrinking of sites towards the level above."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -42,6 +43,18 @@ def test_held_out_accuracy(spark, data_dir):
     assert np.mean([row.keep for row in held_out if row.toxic and row.lang == "en"]) <= 0.25
 
 
+@pytest.mark.parametrize("n_toxic", [5, 100])
+def test_markers_need_more_documents_than_chance_explains(spark, n_toxic):
+    """Each harmless word is in eight of 200 documents. The insult is made up for the test."""
+    chance, texts = random.Random(0), [["zzwit"] * (n < n_toxic) for n in range(200)]
+    for word in sorted(set(prose(0, 3000).split())):
+        for text in chance.sample(texts, 8):
+            text.append(word)
+    docs = table(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    labels = table(spark, [(n, 1, int(n < n_toxic)) for n in range(200)], LABEL)
+    assert fit_classifier(docs, labels).markers == {b"zzwit"}
+
+
 def test_sites_decide_doubtful_pages_and_sparse_ones_shrink(spark):
     sites = {f"http://good{n}.example/a/": (45, 5) for n in range(5)}
     sites |= {f"http://bad{n}.example/a/": (5, 45) for n in range(5)}
