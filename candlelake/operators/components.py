@@ -2,49 +2,56 @@
 
 Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond", 2014.
 The number of edges never grows, and the number of passes grows with the logarithm of a component's size.
-All edges of a component come to meet in its root, so the joins salt the nodes that have many.
+All edges of a component come to meet in its root. Those of such a *hub* are joined in the tasks where they lie.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from candlelake.operators.skew import look_up
-from candlelake.workspace import stored
+from candlelake.workspace import materialize, partitions
+
+# A node with fewer edges is never worth treating apart.
+_LEAST_HUB_EDGES = 1_000
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """From a two-column edge list, the smallest node, `root`, of every other `node`'s component."""
     a, b = edges.columns
     stars = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    stars = stored(stars.where("node != root").distinct(), "stars")
-    while not _settled(nodes := _nodes(stars)):
-        stars = _large_star(stars, nodes)
-        stars = _small_star(stars, _nodes(stars))
+    stars = stars.where("node != root").distinct()
+    while (shape := _shape(stars)).unsettled:
+        stars = materialize(_small_star(_large_star(stars, shape.hubs), shape.hubs))
     return stars
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    """Each node as `key`, with `n_larger` and `n_smaller` neighbours. `value` is the least of the smaller ones."""
-    ends = edges.selectExpr("stack(2, node, root, root, null) AS (key, smaller)")
-    summary = ("count_if(smaller IS NULL) AS n_larger", "count(smaller) AS n_smaller", "min(smaller) AS value")
-    return stored(ends.groupBy("key").agg(*map(F.expr, summary)), "nodes")
+def _shape(edges: DataFrame) -> Row:
+    """The `hubs`, and whether a node is `unsettled`: has several roots, or has one and is one itself.
 
+    A hub has over half a task's share of the edges, so there are at most four for each task.
+    """
+    share = max(_LEAST_HUB_EDGES, edges.count() / (2 * partitions(edges.sparkSession)))
+    roles = edges.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")
+    nodes = roles.groupBy("id").agg(F.bool_or("has_root").alias("has_root"), F.count("*").alias("degree"))
+    hubs = F.collect_list(F.when(F.col("degree") > share, F.col("id"))).alias("hubs")
+    return nodes.agg(hubs, F.expr("bool_or(has_root AND degree > 1) AS unsettled")).first()
 
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours on to its smallest one."""
-    centres = nodes.where("n_larger > 0").withColumnRenamed("n_larger", "n_rows")
-    onward = look_up(edges, F.col("root"), centres, "smallest")
-    return stored(onward.selectExpr("node", "coalesce(smallest, root) AS root").distinct(), "stars")
 
+def _with_smallest(edges: DataFrame, end: str, hubs: list) -> DataFrame:
+    """Each edge with the `smallest` of the smaller neighbours of that `end`. Only the hubs' are broadcast."""
+    smallest = edges.groupBy("node").agg(F.min("root")).toDF(end, "smallest")
+    if not hubs:
+        return edges.join(smallest, end, "left")
+    at_hub = F.col(end).isin(hubs)
+    in_place = edges.where(at_hub).join(F.broadcast(smallest.where(at_hub)), end, "left")
+    return edges.where(~at_hub).join(smallest, end, "left").union(in_place)
 
-def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Tie each node and its smaller neighbours to the smallest of them."""
-    centres = nodes.where("n_smaller > 0").withColumnRenamed("n_smaller", "n_rows")
-    onward = look_up(edges, F.col("node"), centres, "smallest")
-    tied = onward.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
-    return stored(tied.distinct(), "stars")
+
+def _large_star(edges: DataFrame, hubs: list) -> DataFrame:
+    """Hand each node's larger neighbours on to its smallest one."""
+    return _with_smallest(edges, "root", hubs).selectExpr("node", "coalesce(smallest, root) AS root").distinct()
 
 
-def _settled(nodes: DataFrame) -> bool:
-    """Whether every node that has a root has just one, and is itself the root of none."""
-    return nodes.where("n_smaller > 0 AND n_smaller + n_larger > 1").isEmpty()
+def _small_star(edges: DataFrame, hubs: list) -> DataFrame:
+    """Tie each node and its smaller neighbours to the smallest of them."""
+    onward = _with_smallest(edges, "node", hubs)
+    return onward.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()

@@ -26,14 +26,14 @@ def test_a_hot_key_is_spread_over_tasks(session):
 
 
 def test_the_hub_of_a_component_is_spread_over_tasks(session, monkeypatch):
-    fullest_tasks = []
+    fullest_tasks, join = [], components._with_smallest
 
-    def watched_look_up(*arguments):
-        joined = look_up(*arguments)
+    def watched_join(*arguments):
+        joined = join(*arguments)
         fullest_tasks.append(joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
         return joined
 
-    monkeypatch.setattr(components, "look_up", watched_look_up)
+    monkeypatch.setattr(components, "_with_smallest", watched_join)
     roots = components.component_roots(session.range(30_000).selectExpr("id", "15000L AS hub")).toPandas()
     assert sorted(roots["node"]) == list(range(1, 30_000)) and (roots["root"] == 0).all()
     assert max(fullest_tasks) < 30_000 / 5
