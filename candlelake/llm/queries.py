@@ -7,6 +7,7 @@ from candlelake.llm import warc
 from candlelake.llm.bpe import BytePairCodec
 from candlelake.llm.corpus import load
 from candlelake.llm.decontamination import with_contamination
+from candlelake.llm.html_extraction import fit_labeller, with_main_text
 from candlelake.llm.line_dedup import remove_repeated_chunks
 from candlelake.llm.pretokens import tokenizer_file
 from candlelake.llm.quality import with_quality
@@ -157,3 +158,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         f"n_tokens > {TOKEN_LIMIT} AS over_limit",
     )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, by a labeller that is fitted on a sample of the pages."""
+    pages = load(spark, data_dir, "pages")
+    extracted = with_main_text(pages, fit_labeller(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
