@@ -7,6 +7,7 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
     "benchmark": ("item_id", "text"),
     "labels": ("doc_id", "quality", "toxic"),
+    "embeddings": ("vec_id", "embedding", "label"),
 }
 
 
