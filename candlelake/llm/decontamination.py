@@ -1,40 +1,37 @@
-"""Finding passages of test sets in training documents, with an Aho-Corasick automaton.
+"""Finding passages of test sets in training documents, with one Aho-Corasick automaton.
 
 Both sides are normalised alike: A to Z become lower case, and every ASCII character that is neither letter nor
 digit separates words. The automaton holds every window of consecutive words of every question and answer. It
 reads a document once, where the document lies, and the hits are mapped back to the original text.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain, count, repeat
 
-import ahocorasick
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.workers import byte_strings, per_batch, per_worker, utf8
+from candlelake.llm.word_automaton import NO_WORD, WordAutomaton
+from candlelake.llm.workers import byte_strings, per_batch, utf8
 from candlelake.operators.skew import unused_name
-from candlelake.workspace import stored
 
 WINDOW_WORDS = 10
-# An automaton takes about 400 times its items' bytes in each Python worker.
-AUTOMATON_TEXT_BYTES = 2**20
+# The automaton takes about eight times the benchmark's bytes in each Python worker, and more while it is built.
+MAX_BENCHMARK_BYTES = 128 * 2**20
 
 _NORMALISED = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 _FINDINGS = "struct<n_words:long, n_hit:long, item_ids:array<string>, hit_spans:array<struct<start:int, end:int>>>"
 
-Item = tuple[str | None, bytes]
-
 
 def with_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Every row with `n_words`, `n_hit` (its words inside a window), `item_ids` and `hit_spans`.
 
@@ -43,15 +40,20 @@ def with_contamination(
     distinct and sorted as strings; an item without an id hits words but is not listed. `hit_spans` are the
     maximal runs of hit words, in code points of the original text, `end` excluded.
 
-    Null and empty texts have no words. Rows are scanned one by one, whatever their ids. Other columns pass
-    through, an empty table stays empty, and an empty benchmark hits nothing. A benchmark of more than
-    `automaton_text_bytes` gives the same result in several passes, each with the automaton of one part.
+    Null and empty texts have no words, and long ones are read whole. Rows are scanned one by one, whatever their
+    ids. Other columns pass through, an empty table stays empty, and an empty benchmark hits nothing. The automaton
+    is broadcast, so a benchmark is measured first and refused if it exceeds `max_benchmark_bytes`.
     """
-    found = unused_name(docs, "found")
-    scanned = docs.withColumn(found, F.lit(None).cast(_FINDINGS))
-    for number, items in enumerate(_parts(benchmark, fields, automaton_text_bytes)):
-        earlier = stored(scanned, "scanned") if number else scanned
-        scanned = earlier.withColumn(found, _scan(docs.sparkSession, items, window_words, F.col(found)))
+    texts = F.explode(F.array(*map(utf8, fields))).alias("text")
+    items = benchmark.select(F.col("item_id").cast("string"), texts).where("length(text) > 0").distinct()
+    size = items.agg(F.zeroifnull(F.sum(F.length("text") + F.length(utf8("item_id"))))).first()[0]
+    if size > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {size} bytes; raise max_benchmark_bytes if the workers have the memory")
+    fetched = items.toArrow()
+    scanner = _Scanner.build(fetched["item_id"].to_pylist(), byte_strings(fetched["text"]), window_words)
+    shared, found = docs.sparkSession.sparkContext.broadcast(scanner), unused_name(docs, "found")
+    findings = per_batch(lambda batch: list(shared.value.findings(byte_strings(batch))), _FINDINGS, utf8("text"))
+    scanned = docs.withColumn(found, findings)
     names = scanned.schema[found].dataType.names
     return scanned.withColumns({name: F.col(found)[name] for name in names}).drop(found)
 
@@ -64,66 +66,48 @@ def drop_contaminated(
     return with_contamination(packed, benchmark, fields, window_words).where("n_hit = 0").select("row.*")
 
 
-def _parts(benchmark: DataFrame, fields: Sequence[str], part_bytes: int) -> Iterator[list[Item]]:
-    """The distinct ids and texts of the benchmark, fetched in parts of about `part_bytes` at most."""
-    texts = F.explode(F.array(*map(utf8, fields))).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), texts).where("length(text) > 0").distinct()
-    n_parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / part_bytes)
-    for part in range(n_parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        yield [(item_id, bytes(text)) for item_id, text in own.collect()]
-
-
-def _scan(spark: SparkSession, items: list[Item], window_words: int, earlier: Column) -> Column:
-    scanner = per_worker(spark, _Scanner, items, window_words)
-
-    def scan(texts: pa.Array, findings: pa.Array) -> list[tuple]:
-        return list(map(scanner().findings, byte_strings(texts), findings.to_pylist()))
-
-    return per_batch(scan, _FINDINGS, utf8("text"), earlier)
-
-
-def _spaced(words: Sequence[bytes]) -> str:
-    """The words between single spaces, a character for each byte, so that only whole words can match."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
+@dataclass(frozen=True)
 class _Scanner:
-    def __init__(self, items: list[Item], window_words: int):
-        owners = defaultdict(set)
-        for item_id, text in items:
-            if words := text.translate(_NORMALISED).split():
-                for start in range(max(1, len(words) - window_words + 1)):
-                    owners[_spaced(words[start : start + window_words])].add(item_id)
-        self._owners = list(owners.values())
-        self._widths = np.array([window.count(" ") - 1 for window in owners])
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(owners):
-            self._automaton.add_word(window, number)
-        self._automaton.make_automaton()
-
-    def findings(self, text: bytes, earlier: dict | None) -> tuple:
-        """What the automaton finds in the text, together with the findings of earlier passes."""
-        words = text.translate(_NORMALISED).split()
-        spaced = _spaced(words)
-        matches = np.fromiter(self._automaton.iter(spaced) if self._owners else (), np.dtype((np.int64, 2)))
-        item_ids, known = (set(earlier["item_ids"]), earlier["hit_spans"]) if earlier else (set(), [])
-        if not len(matches) and not known:
-            return len(words), 0, [], []
-
-        starts, ends = _word_offsets(text)
-        hit = np.zeros(len(words), bool)
-        for span in known:
-            hit[starts.searchsorted(span["start"]) : starts.searchsorted(span["end"])] = True
-        closing_spaces, windows = matches.T
-        spaces = np.flatnonzero(np.frombuffer(spaced.encode("latin-1"), np.uint8) == ord(" "))
-        last_words, widths = spaces.searchsorted(closing_spaces) - 1, self._widths[windows]
-        for back in range(int(widths.max(initial=0))):
-            hit[last_words[widths > back] - back] = True
-        item_ids.update(*(self._owners[window] for window in np.unique(windows)))
-        firsts, afters = _runs_of_true(hit)
+    item_ids: list[str | None]
+    vocabulary: dict[bytes, int]
+    automaton: WordAutomaton
+
+    @classmethod
+    def build(cls, item_ids: list[str | None], texts: list[bytes], window_words: int) -> "_Scanner":
+        vocabulary = defaultdict(count(NO_WORD + 1).__next__)
+        numbered = (chain(map(vocabulary.__getitem__, _words(text)), [NO_WORD]) for text in texts)
+        words = np.fromiter(chain([NO_WORD], chain.from_iterable(numbered)), np.int32)
+        return cls(item_ids, dict(vocabulary), WordAutomaton.build(words, window_words))
+
+    def findings(self, texts: list[bytes]) -> Iterator[tuple]:
+        """What the automaton finds in each text. It reads them as one row of words, with a gap before each."""
+        numbered = [
+            np.fromiter(chain([NO_WORD], map(self.vocabulary.get, _words(text), repeat(NO_WORD))), np.int32)
+            for text in texts
+        ]
+        firsts = np.cumsum([1, *map(len, numbered)])
+        hit, patterns = np.zeros(firsts[-1], bool), defaultdict(list)
+        for width, places, states in self.automaton.matches(np.concatenate([*numbered, [NO_WORD]], dtype=np.int32)):
+            for back in range(width):
+                hit[places - back] = True
+            bounds = places.searchsorted(firsts)
+            for number in np.flatnonzero(np.diff(bounds)).tolist():
+                patterns[number].append(states[bounds[number] : bounds[number + 1]])
+        for number, text in enumerate(texts):
+            if number in patterns:
+                yield self._described(text, hit[firsts[number] : firsts[number + 1] - 1], patterns[number])
+            else:
+                yield len(numbered[number]) - 1, 0, [], []
+
+    def _described(self, text: bytes, hit: np.ndarray, patterns: list[np.ndarray]) -> tuple:
+        item_ids = {self.item_ids[item] for item in self.automaton.items_of(np.concatenate(patterns)).tolist()}
+        (starts, ends), (firsts, afters) = _word_offsets(text), _runs_of_true(hit)
         spans = list(zip(starts[firsts].tolist(), ends[afters - 1].tolist()))
-        return len(words), int(hit.sum()), sorted(item_ids - {None}), spans
+        return len(hit), int(hit.sum()), sorted(item_ids - {None}), spans
+
+
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_NORMALISED).split()
 
 
 def _runs_of_true(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

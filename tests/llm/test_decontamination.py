@@ -1,5 +1,6 @@
 """Benchmark passages against a search for every window at every word."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -18,15 +19,19 @@ def words_of(text):
     return list(WORD.finditer(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")))
 
 
-def plain_findings(text, items):
+def plain_windows(items):
     owners = defaultdict(set)
     for item_id, *fields in items:
         for words in ([word[0] for word in words_of(field)] for field in fields):
             for start in range(max(len(words) - 9, bool(words))):
                 owners[tuple(words[start : start + 10])].add(item_id)
+    return owners
+
+
+def plain_findings(text, owners):
     located, hit, ids = words_of(text), set(), set()
     words = [word[0] for word in located]
-    for width in {len(window) for window in owners}:
+    for width in range(1, 11):
         for start in range(len(words) - width + 1):
             if (window := tuple(words[start : start + width])) in owners:
                 hit.update(range(start, start + width))
@@ -36,8 +41,14 @@ def plain_findings(text, items):
     return len(words), len(hit), sorted(map(str, ids)), list(zip(starts, ends))
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**20, 150])
-def test_odd_rows_in_one_pass_or_several(spark, automaton_bytes):
+def assert_plain(found, items):
+    owners = plain_windows(items)
+    for row in found:
+        findings = row.n_words, row.n_hit, row.item_ids, list(map(tuple, row.hit_spans))
+        assert findings == plain_findings(row.text, owners)
+
+
+def test_odd_rows(spark):
     question = prose(30, 25)
     words = question.split()
     items = [(2, question, "Forty-two"), (10, question, None), (10, "one", "?!"), (None, "中文 😀😀", "")]
@@ -49,16 +60,38 @@ def test_odd_rows_in_one_pass_or_several(spark, automaton_bytes):
         (23, "ha ha ha, someone: ha"),
     ]
     docs, benchmark = with_clashes(table(spark, rows), "n_hit"), table(spark, items, ITEM)
-    found = with_contamination(docs, benchmark, ["question", "answer"], 10, automaton_bytes).collect()
+    found = with_contamination(docs, benchmark, ["question", "answer"]).collect()
     assert len(found) == len(rows)
-    for row in found:
-        findings = row.n_words, row.n_hit, row.item_ids, list(map(tuple, row.hit_spans))
-        assert findings == plain_findings(row.text, items)
+    assert_plain(found, items)
     assert_clashes_kept(found)
     # The long text holds the word "one" once, besides its last twelve words.
     assert {row.doc_id: row.n_hit for row in found if row.n_hit} == {4: 1, 5: 13, -(2**63): 2, 20: 12, 23: 3}
 
 
+@pytest.mark.parametrize("letters", ["ab", "abc"])
+def test_few_words_make_for_long_chains_of_failure_links(spark, letters):
+    chance = random.Random(letters)
+
+    def text(least, most):
+        return " ".join(chance.choices(letters, k=chance.randint(least, most)))
+
+    items = [(n, text(5, 25), text(6, 11)) for n in range(4 ** len(letters))]
+    docs = table(spark, [(n, text(0, 400)) for n in range(60)])
+    assert_plain(with_contamination(docs, table(spark, items, ITEM), ["question", "answer"]).collect(), items)
+
+
+def test_megabytes_of_benchmark_take_one_scan_and_no_copy(spark):
+    items = [(n, prose(n, 80), None) for n in range(5_000)]
+    docs = table(spark, [(n, f"{prose(-n - 9_000, 30)} {items[n][1][n % 90 : 140]}") for n in range(0, 5_000, 50)])
+    benchmark = table(spark, items, ITEM)
+    found = with_contamination(docs, benchmark, ["question"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    assert not found.inputFiles()
+    assert_plain(found.collect(), items)
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        with_contamination(docs, benchmark, ["question"], max_benchmark_bytes=2**21)
+
+
 def test_clean_rows_stay_unchanged(spark):
     docs = with_clashes(table(spark, [(1, "the Answer!"), (2, "answers"), (3, None)]), "n_hit")
     kept = drop_contaminated(docs, table(spark, [(1, "answer")], "item_id long, text string"))
