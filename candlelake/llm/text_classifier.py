@@ -1,31 +1,28 @@
 """A document's own evidence of being fit for training: a logistic regression on statistics of its whole text.
 
-The statistics tell prose from junk in any language that uses spaces. One more counts *marker words*, which are
-learned from the labels: words that hardly any harmless document has, and more toxic ones than chance explains.
+The statistics tell prose from junk in any language that uses spaces. To them comes the text's `toxicity`, which
+is learned from the labels over hashed words and character n-grams.
 """
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from operator import eq
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm.columns import document_key
 from candlelake.llm.sketches import sketch
-from candlelake.llm.workers import per_text
+from candlelake.llm.toxicity import GRADES, FeatureCounts, Toxicity
+from candlelake.llm.workers import byte_strings, per_batch, per_text, per_worker, utf8
 from candlelake.operators.ordering import top_per_group
 from candlelake.workspace import stored
 
 MAX_TRAINING_ROWS = 30_000
-MAX_MARKERS = 20_000
-# How many words may be expected to become markers by chance alone.
-_CHANCE_MARKERS = 0.1
-_MARKER_PRECISION = 0.95
-_LONGEST_MARKER = 64
 _RIDGE = 0.01
 _MAX_STEPS = 200
 
@@ -34,14 +31,13 @@ _CHARACTER_CLASSES = [
     list(characters.encode())
     for characters in (string.ascii_uppercase, string.digits, " \t", "\n", ".,;:", "!?", "#$%&*+<=>@\\^_`{|}~")
 ]
-_WORD_BYTES = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)).lower()
 
 
 @dataclass(frozen=True)
 class TextClassifier:
     """`weights` give the log odds that a text is good, where `base_rate` of all texts are."""
 
-    markers: frozenset[bytes]
+    toxicity: Callable[[], Toxicity]
     weights: np.ndarray
     base_rate: float
 
@@ -50,7 +46,7 @@ class TextClassifier:
         return per_text(self._evidence, "double", text)
 
     def _evidence(self, text: bytes) -> float | None:
-        features = _features(text, self.markers)
+        features = _features(text, self.toxicity().of(text))
         prior = math.log(self.base_rate / (1 - self.base_rate))
         return None if features is None else float(features @ self.weights) - prior
 
@@ -63,12 +59,17 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     several documents with one id, the first is used. Without any example, no text is evidence for anything.
     """
     examples = stored(_examples(docs, labels, max_rows), "examples")
-    markers = _marker_words(examples)
-    features = per_text(partial(_features, markers=markers), "array<double>", "text").alias("features")
-    sample = examples.select(features, "good").toArrow()
+    share = examples.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()[0]
+    toxicity = per_worker(docs.sparkSession, Toxicity, FeatureCounts.of(examples), share)
+
+    def features(texts: pa.Array, toxic: pa.Array) -> list[np.ndarray]:
+        return [_features(text, toxicity().of(text, own)) for text, own in zip(byte_strings(texts), toxic.to_pylist())]
+
+    sample = examples.select(per_batch(features, "array<double>", utf8("text"), F.col("toxic")), "good").toArrow()
     good = sample["good"].to_numpy().astype(float)
-    matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(_features(b"a", markers)))
-    return TextClassifier(markers, _logistic_weights(matrix, good), (good.sum() + 1) / (len(good) + 2))
+    width = len(_features(b"a", np.zeros(2 * len(GRADES))))
+    matrix = sample[0].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    return TextClassifier(toxicity, _logistic_weights(matrix, good), (good.sum() + 1) / (len(good) + 2))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -86,43 +87,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return top_per_group(families, ["family"], ["doc_id"], 1).selectExpr("text", "toxic", "sound AND NOT toxic AS good")
 
 
-def _vocabulary(text: bytes) -> set[bytes]:
-    return set(text.translate(_WORD_BYTES).split())
-
-
-def _marker_words(examples: DataFrame) -> frozenset[bytes]:
-    words = per_text(lambda text: list(_vocabulary(text)), "array<binary>", "text").alias("words")
-    counts = (
-        examples.select("toxic", words)
-        .select("toxic", F.explode("words").alias("word"))
-        .where(F.length("word") <= _LONGEST_MARKER)
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"))
-    )
-    counts = stored(counts, "word-counts")
-    least = _least_support(counts, examples.selectExpr("coalesce(avg(int(toxic)), 0)").first()[0])
-    markers = counts.where(f"n_toxic >= {least} AND n_toxic >= {_MARKER_PRECISION} * n")
-    return frozenset(bytes(row.word) for row in markers.orderBy(F.desc("n_toxic"), "word").take(MAX_MARKERS))
-
-
-def _least_support(counts: DataFrame, toxic_share: float) -> int:
-    """The fewest documents that a marker needs. By chance all `n` of a word are toxic with `toxic_share ** n`."""
-    by_chance = 0.0
-    # No word is in more documents than there are examples, which bounds these rows.
-    for n, n_words in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        by_chance += n_words * toxic_share**n
-        if by_chance > _CHANCE_MARKERS:
-            return n + 1
-    return 1
-
-
-def _features(text: bytes, markers: frozenset[bytes]) -> np.ndarray | None:
+def _features(text: bytes, toxicity: np.ndarray) -> np.ndarray | None:
     words = text.split()
     if not words:
         return None
     bytes_seen = np.bincount(np.frombuffer(text, np.uint8), minlength=256).tolist()
     lines = text.splitlines()
-    n_markers = len(markers & _vocabulary(text))
     shares = [
         *(sum(bytes_seen[b] for b in members) / len(text) for members in _CHARACTER_CLASSES),
         sum(map(eq, words, words[1:])) / len(words),
@@ -131,7 +101,7 @@ def _features(text: bytes, markers: frozenset[bytes]) -> np.ndarray | None:
     ]
     # Roots keep small shares apart. Those of a very short text say little, so they fade towards 0.
     reliability = len(words) / (len(words) + 10)
-    return np.array([1, reliability, n_markers > 0, n_markers > 1, *reliability * np.sqrt(shares)])
+    return np.array([1, reliability, *toxicity, *reliability * np.sqrt(shares)])
 
 
 def _logistic_weights(features: np.ndarray, good: np.ndarray) -> np.ndarray:

@@ -2,11 +2,13 @@
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from candlelake.llm import queries
 from candlelake.llm.corpus import load
 from candlelake.llm.quality import url_host, url_section, with_quality
 from candlelake.llm.text_classifier import fit_classifier
@@ -43,6 +45,17 @@ def test_held_out_accuracy(spark, data_dir):
     assert np.mean([row.keep for row in held_out if row.toxic and row.lang == "en"]) <= 0.25
 
 
+def test_toxic_recall_in_every_language(spark, data_dir):
+    """The rarest language has some two dozen toxic examples to learn from, and under ten to be judged on."""
+    larger = str(Path(data_dir).with_name("sf0.1"))
+    docs, labels = load(spark, larger, "documents"), load(spark, larger, "labels")
+    classifier = fit_classifier(docs, labels.where("doc_id % 4 > 0"))
+    held_out = docs.join(labels.where("doc_id % 4 = 0 AND quality = 1"), "doc_id")
+    judged = with_quality(held_out, classifier, F.col("source"), F.col("lang"))
+    right = judged.groupBy("lang", "toxic").agg(F.expr("avg(int(keep = (toxic = 0))) AS share")).collect()
+    assert len(right) == 8 and all(row.share >= (0.8 if row.toxic else 0.95) for row in right), right
+
+
 @pytest.mark.parametrize("n_toxic", [5, 100])
 def test_markers_need_more_documents_than_chance_explains(spark, n_toxic):
     """Each harmless word is in eight of 200 documents. The insult is made up for the test."""
@@ -52,7 +65,62 @@ def test_markers_need_more_documents_than_chance_explains(spark, n_toxic):
             text.append(word)
     docs = table(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
     labels = table(spark, [(n, 1, int(n < n_toxic)) for n in range(200)], LABEL)
-    assert fit_classifier(docs, labels).markers == {b"zzwit"}
+    toxicity = fit_classifier(docs, labels).toxicity()
+    assert {word for word in set().union(*texts) if toxicity.of(word.encode())[0] > 0.5} == {"zzwit"}
+
+
+def test_an_insult_is_found_inside_text_without_spaces(spark):
+    """The texts are random ideographs, and the insult is made up for the test."""
+    chance = random.Random(1)
+
+    def run_of_text():
+        return "".join(chr(0x4E00 + chance.randrange(500)) for _ in range(60))
+
+    docs = table(spark, [(n, run_of_text() + "龘靐" * (n % 4 == 0) + run_of_text()) for n in range(200)])
+    classifier = fit_classifier(docs, table(spark, [(n, 1, int(n % 4 == 0)) for n in range(100)], LABEL))
+    judged = docs.where("doc_id >= 100").select("doc_id", classifier.evidence("text") < 0).collect()
+    assert all(rejected == (doc_id % 4 == 0) for doc_id, rejected in judged)
+
+
+def test_scores_equal_plain_posteriors_on_planted_sites(spark, tmp_path):
+    chance = random.Random(2)
+    rates = {(f"host{host}", f"path{path}"): (2 * host + 3 * path) / 20 for host in range(7) for path in range(3)}
+    sites = [site for site in rates for _ in range(chance.choice([1, 4, 40, 60]))]
+    good = [chance.random() < rates[site] for site in sites]
+    # Every twelfth text looks the opposite of its label, so the classifier has its doubts.
+    texts = [prose(n, 40).replace(" ", " " if own != (n % 12 == 0) else " ## ") for n, own in enumerate(good)]
+    rows = [(n, text, path, host, len(text)) for n, (text, (host, path)) in enumerate(zip(texts, sites))]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    table(spark, rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = table(spark, [(n, int(own), 0) for n, own in enumerate(good)], LABEL)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    found = queries.quality_scores(spark, str(tmp_path)).orderBy("doc_id").toPandas()
+
+    chances, hosts = found["text_score"].to_numpy(), np.array([host for host, _ in sites])
+    paths, overall = np.array(["/".join(site) for site in sites]), (found["text_score"].sum() + 1) / (len(found) + 2)
+
+    def rate(members, prior, strength):
+        return (chances[members].sum() + strength * prior) / (members.sum() + strength)
+
+    def strength(groups):
+        pearson = [own.sum() * (chances[own].mean() - mean) ** 2 / (mean * (1 - mean)) for own, mean in groups]
+        sizes = np.array([own.sum() for own, _ in groups])
+        return (sizes - 1).sum() / (np.array(pearson) - 1)[sizes > 1].sum() - 1
+
+    by_host = strength([(hosts == host, overall) for host in set(hosts)])
+    rest = {path: (hosts == path.split("/")[0]) & (paths != path) for path in set(paths)}
+    by_path = strength([(paths == path, rate(others, overall, by_host)) for path, others in rest.items()])
+    assert by_host > 1
+    base_odds = (sum(good) + 1) / (len(good) - sum(good) + 1)
+    for n, row in found.iterrows():
+        others = np.arange(len(found)) != n
+        host_prior = rate(others & (hosts == hosts[n]), overall, by_host)
+        path_prior = rate(others & (paths == paths[n]), host_prior, by_path if by_path > 0 else 1e6)
+        odds = chances[n] / (1 - chances[n]) / base_odds * path_prior / (1 - path_prior)
+        expected = pytest.approx((host_prior, path_prior, odds / (1 + odds)))
+        assert (row.host_prior, row.path_prior, row.quality_score) == expected and row.keep == (odds >= 1)
+    assert np.ptp(found["path_prior"]) > 0.1
 
 
 def test_sites_decide_doubtful_pages_and_sparse_ones_shrink(spark):
