@@ -14,6 +14,7 @@ def look_up(rows: DataFrame, key: Column, lookup: DataFrame, name: str, how: str
 
     `lookup` has one row per `key`, whose `n_rows` says how many of `rows` have it. A key with more than half a
     task's share of them is salted. There are at most two such keys per task, which bounds their broadcast.
+    The salt comes from a row's content and its input partition: equal rows spread too, and alike on every retry.
     """
     total = lookup.agg(F.sum("n_rows")).first()[0] or 0
     share = max(_LEAST_SHARE, total / (2 * partitions(rows.sparkSession)))
@@ -22,7 +23,7 @@ def look_up(rows: DataFrame, key: Column, lookup: DataFrame, name: str, how: str
     hot = lookup.where(F.col(ways) > 1).select(on, ways)
     copies = lookup.select(on, name, F.explode(F.sequence(F.lit(0), F.col(ways) - 1)).alias(salt))
     salted = (
-        rows.withColumns({on: key, salt: row_hash(rows)})
+        rows.withColumns({on: key, salt: F.shiftright(row_hash(rows), 1) + F.spark_partition_id()})
         .join(F.broadcast(hot), on, "left")
         .withColumn(salt, F.pmod(salt, F.coalesce(ways, F.lit(1))))
     )

@@ -1,16 +1,18 @@
 """Joins on hot keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlelake.operators.skew import look_up
 from candlelake.workspace import stored
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("row_id", ["id", "if(id < 20000, 0, id) AS id"], ids=["distinct rows", "equal rows"])
+def test_a_hot_key_is_spread_over_tasks(spark, row_id):
     session = spark.newSession()
     for name, value in {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 20}.items():
         session.conf.set(f"spark.sql.{name}", value)
-    rows = session.range(30_000).selectExpr("id", "if(id < 20000, 0, id % 500) AS key")
+    rows = session.range(30_000, numPartitions=30).selectExpr(row_id, "if(id < 20000, 0, id % 500) AS key")
     lookup = stored(rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("id").alias("value")), "test")
     joined = look_up(rows, F.col("key"), lookup, "least").withColumn("task", F.spark_partition_id()).toPandas()
     assert len(joined) == 30_000 and (joined["least"] == joined.groupby("key")["id"].transform("min")).all()
