@@ -33,7 +33,9 @@ def fit_labeller(
     without any others, the composed pages are written with numbers.
     """
     fitting = pages.select(utf8("html").alias("html")).where(F.length("html").between(1, max_page_bytes))
-    sample = [_blocks(html) for (html,) in fitting.orderBy(F.xxhash64("html")).take(max_pages)]
+    # Without thinning them first, every partition would send its own `max_pages` to be compared.
+    thinned = fitting.where(F.pmod(F.xxhash64("html"), F.lit(pages.count() + 1)) < 2 * max_pages).distinct()
+    sample = [_blocks(html) for (html,) in thinned.orderBy(F.xxhash64("html")).take(max_pages)]
     found = (word for blocks in sample for block in blocks for word in block.text.split() if word.isalnum())
     words = list(found) or [str(number) for number in range(1_000)]
     labelled = itertools.chain(
