@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_digest
 
 from candlelake.llm import suffix_sort
 from candlelake.llm.columns import document_key, let
@@ -29,9 +29,11 @@ from candlelake.operators.skew import look_up, unused_name
 from candlelake.workspace import partitions, stored
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 RUNS_PER_BUCKET = 20_000
 # The splitters come from at most this many runs, each shorter than twice `min_bytes`.
 MAX_SAMPLE_RUNS = 200_000
+_TOKEN_BYTES = 4
 _SAMPLES_PER_RANGE = 16
 _SUFFIXES_AT_ONCE = 2**18
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -51,16 +53,42 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Data
     if min_bytes < 32:
         raise ValueError("min_bytes must be at least 32")
     key, found = unused_name(docs, "document"), unused_name(docs, "found")
-    spans = _repeated_spans(docs, min_bytes).groupBy("document").agg(F.collect_set(F.struct("start", "end")))
+    spans = _spans_by_document(docs.select(document_key().alias("document"), "text"), min_bytes)
     return (
         docs.withColumn(key, document_key())
-        .join(stored(spans, "spans").toDF(key, found), key, "left")
+        .join(spans.toDF(key, found), key, "left")
         .withColumn("removed_spans", F.coalesce(_merged(F.col(found)), F.array()))
         .withColumn("kept", _outside(utf8("text"), F.col("removed_spans")))
         .drop(key, found)
     )
 
 
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every `document`, by its `document_key`, that has `min_words` consecutive words which also start elsewhere.
+
+    So many short words may fill too few bytes for `remove_repeated_strings`. Here the same suffix array is built
+    over a token of four bytes for each word between ASCII white space. `passages` are the maximal spans in words,
+    `end` excluded, and `n_repeated_words` is their total length.
+
+    Null and short texts have no row, and long ones are read whole. Rows equal in id and text are copies of each
+    other and share a row. Other columns are ignored, and an empty table gives no rows.
+    """
+    if min_words < 8:
+        raise ValueError("min_words must be at least 8")
+    tokens = per_text(lambda text: b"".join(map(xxh32_digest, text.split())), "binary", "text")
+    texts = stored(docs.select(document_key().alias("document"), tokens.alias("text")), "word-tokens")
+    merged = _spans_by_document(texts, _TOKEN_BYTES * min_words).withColumn("spans", _merged(F.col("spans")))
+    whole_words = f"struct(ceil(span.start / {_TOKEN_BYTES}) AS start, span.end div {_TOKEN_BYTES} AS end)"
+    return merged.selectExpr("document", f"transform(spans, span -> {whole_words}) AS passages").selectExpr(
+        "*", "aggregate(passages, 0L, (total, span) -> total + span.end - span.start) AS n_repeated_words"
+    )
+
+
+def _spans_by_document(texts: DataFrame, depth: int) -> DataFrame:
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    return stored(_repeated_spans(texts, depth).groupBy("document").agg(spans), "spans")
+
+
 def _repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
     """Rows of `document`, `start` and `end` that together cover the repeated strings. They may overlap."""
     pieces = stored(_candidate_pieces(docs, depth), "suffixes")
@@ -77,8 +105,8 @@ def _repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _candidate_pieces(docs: DataFrame, depth: int) -> DataFrame:
-    """The `_pieces` of each document, for the leads that the corpus holds more than once."""
-    texts = docs.where(F.octet_length("text") >= depth).select(document_key().alias("document"), "text")
+    """The `_pieces` of each `document` and its `text`, for the leads that the corpus holds more than once."""
+    texts = docs.where(F.octet_length("text") >= depth)
     hashes = per_text(partial(_lead_hashes, depth=depth), "array<long>", "text")
     leads = stored(texts.select("document", hashes.alias("keys")), "leads")
     leads = leads.select("document", F.explode("keys").alias("key"))

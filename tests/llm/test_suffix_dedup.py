@@ -10,7 +10,7 @@ import pytest
 from candlelake.llm import suffix_dedup
 from candlelake.llm.corpus import load
 from candlelake.llm.queries import repeated_strings
-from candlelake.llm.suffix_dedup import remove_repeated_strings
+from candlelake.llm.suffix_dedup import remove_repeated_strings, repeated_passages
 from tests.llm.samples import assert_clashes_kept, odd_rows, prose, table, with_clashes
 
 
@@ -27,6 +27,13 @@ def plain_removal(rows, depth):
         yield doc_id, tuple(zip(edges[::2], edges[1::2])), np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def plain_repeated_words(rows):
+    texts = [(text or "").encode().split() for _, text in rows]
+    windows = [[hash(tuple(words[at : at + 51])) for at in range(len(words) - 50)] for words in texts]
+    counts = Counter(window for own in windows for window in own)
+    return [len({at + n for at, window in enumerate(own) if counts[window] > 1 for n in range(51)}) for own in windows]
+
+
 def assert_exact(docs, rows, depth):
     found = remove_repeated_strings(docs, depth).collect()
     outcomes = Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), bytes(row.kept)) for row in found)
@@ -37,9 +44,9 @@ def assert_exact(docs, rows, depth):
 def test_whole_table(spark, small_data_dir):
     rows = load(spark, small_data_dir, "documents").select("doc_id", "text").collect()
     expected = []
-    for doc_id, spans, kept in plain_removal(rows, 400):
-        removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, removed + len(kept), removed, len(spans), hashlib.sha256(kept).hexdigest()))
+    for (doc_id, spans, kept), n_words in zip(plain_removal(rows, 400), plain_repeated_words(rows)):
+        removed, digest = sum(end - start for start, end in spans), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, removed + len(kept), removed, len(spans), digest, n_words, n_words > 0))
     assert sorted(map(tuple, repeated_strings(spark, small_data_dir).collect())) == sorted(expected)
 
 
@@ -74,10 +81,22 @@ def test_a_passage_in_every_document_overfills_no_bucket(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "RUNS_PER_BUCKET", 100)
     passage = prose(0, 90)
     docs = table(spark, [(n, f"{prose(n, 70)} {passage} {prose(-n, 70)}") for n in range(1, 1001)])
-    runs = suffix_dedup._candidate_pieces(docs, 400).drop("end").cache()
+    runs = suffix_dedup._candidate_pieces(docs.toDF("document", "text"), 400).drop("end").cache()
     sizes = [row["count"] for row in suffix_dedup._in_buckets(runs, 400).groupBy("bucket").count().collect()]
     assert max(sizes) < 500 and sum(sizes) < 4 * runs.count()
 
 
+def test_passages_of_short_words_are_found_by_their_number_of_words(spark):
+    words = [str(number) for number in range(100, 201)]
+    rows = odd_rows() + [(20, " ".join(["a", *words[:50], "b", *words[50:]])), (21, "\n".join(words))]
+    found = repeated_passages(with_clashes(table(spark, rows), "spans")).collect()
+    expected = {row: count for row, count in zip(rows, plain_repeated_words(rows)) if count}
+    assert Counter((row.document.doc_id, row.n_repeated_words) for row in found) == Counter(
+        (doc_id, count) for (doc_id, _), count in expected.items()
+    )
+    assert [list(map(tuple, row.passages)) for row in found if row.document.doc_id == 20] == [[(52, 103)]]
+
+
 def test_empty_table(spark):
+    assert repeated_passages(table(spark, [])).collect() == []
     assert remove_repeated_strings(table(spark, [])).collect() == []
