@@ -1,7 +1,8 @@
 """The pipeline on a corpus with planted cases, and on odd and empty input."""
 
+from collections import Counter
+
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from candlelake.llm.corpus import COLUMNS
@@ -44,13 +45,15 @@ def test_every_stage_takes_effect(spark, corpus_dir):
     assert all(row.n_chars == len(row.text) for row in kept.values())
 
 
-@pytest.mark.parametrize("place, n_kept", list(enumerate([9, 12, 8, 13, 13])))
-def test_each_stage_on_odd_rows_and_on_none(spark, corpus_dir, place, n_kept):
+@pytest.mark.parametrize("place, dropped", list(enumerate([{0, 1, 2, 11}, {9}, {1, 2, 6, 9, 11}, {13}, set()])))
+def test_each_stage_on_odd_rows_and_on_none(spark, corpus_dir, place, dropped):
     name, stage = corpus_pipeline.STAGES[place]
-    docs = with_clashes(documents(spark, odd_rows()), "keep", "n_chunks", "token_ids")
-    docs = docs.withColumn("text", F.regexp_replace("text", "[<|>0-9]", ""))
+    rows = [*odd_rows(), (8, f"{prose(8, 90)} {QUESTION}")]
+    docs = with_clashes(documents(spark, rows), "keep", "n_chunks", "token_ids")
     result = stored(stage(spark, docs, corpus_dir), name)
     assert result.dtypes[:5] == docs.select(*COLUMNS["documents"]).dtypes
-    assert len(result.columns) == 5 or stage is corpus_pipeline.tokenize
-    assert result.count() == n_kept
+    assert len(result.columns) == 5 or all(row.round_trips for row in result.select("round_trips").collect())
+    kept = (row for number, row in enumerate(rows) if number not in dropped)
+    expected = ((doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in kept)
+    assert Counter(row[:5] for row in result.collect()) == Counter(expected)
     assert stored(stage(spark, docs.limit(0), corpus_dir), name).count() == 0
