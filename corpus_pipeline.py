@@ -25,6 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk and toxic documents, by a classifier fitted on the labels. Null and blank texts go too.
 
     Rows are judged whatever their ids, repeated ones alike. Extra columns are dropped; no rows give no rows.
+    Texts are read whole, however long.
     """
     classifier = fit_classifier(docs, load(spark, sf_dir, "labels"))
     judged = with_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
@@ -35,6 +36,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out blocks of lines that came earlier, recount `n_chars`, and drop documents that lose everything.
 
     Null and empty texts stay, and so do repeated rows. Extra columns are dropped; no rows give no rows.
+    Texts are read whole, however long.
     """
     cleaned = remove_repeated_chunks(docs).where("n_removed_chunks = 0 OR n_removed_chunks < n_chunks")
     return cleaned.withColumn("n_chars", F.expr("if(n_removed_chunks = 0, n_chars, length(text))")).select(*DOCUMENT)
@@ -44,6 +46,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """Keep the first document of each SimHash group: one of repeated rows, and one of all without words.
 
     Null ids come last. Extra columns are dropped; no rows give no rows.
+    Texts are read whole, however long.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT))
 
@@ -52,6 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop every document that holds a passage of the benchmark. Null and empty texts hold none.
 
     Rows are judged whatever their ids, repeated ones alike. Extra columns are dropped; no rows give no rows.
+    Texts are read whole, however long.
     """
     return drop_contaminated(docs.select(*DOCUMENT), load(spark, sf_dir, "benchmark"))
 
@@ -60,6 +64,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and `round_trips`: whether decoding gives the text back. Null has no tokens.
 
     Every row stays, whatever its id. Extra columns are dropped; no rows give no rows.
+    Texts are read whole, however long.
     """
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
     return docs.select(*DOCUMENT, codec.round_trip("text").alias("trip")).select(
