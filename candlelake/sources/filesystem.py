@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,7 +36,11 @@ def size(spark: SparkSession, path: str) -> int:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match the glob `pattern`, relative to `folder`."""
     system, location = _resolve(spark, f"{folder}/{pattern}")
-    found = (status.getPath().toString() for status in system.globStatus(location) or [])
+    if not (statuses := system.globStatus(location)):
+        return []
+    # Joined in the JVM, as fetching the paths one by one takes far longer than listing them.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    found = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
     return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in found)
 
 

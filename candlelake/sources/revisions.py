@@ -3,26 +3,32 @@
 import json
 from collections import defaultdict
 from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlelake import market
 from candlelake.sources import filesystem
 from candlelake.sources.tables import Table
 
 # The optional column in which an edit notes what it did to a row: inserted, updated or kept.
 ACTION = "edit_action"
 
+# A revision's number, or a time on the exchange's clock: the last revision by the start of that second.
+Version = int | datetime
+
 _COMPLETE = "_COMPLETE"
 _EMPTY = "_EMPTY"
 _DEFINITION = "_definition.json"
 
 
 class Revision(NamedTuple):
-    """A complete write. `batch_id` is that of the stream's batch that it came from, or -1."""
+    """A complete write. `batch_id` numbers the stream's batch or the other table's revision behind it, or is -1."""
 
     number: int
     appends: bool
@@ -30,21 +36,27 @@ class Revision(NamedTuple):
     marker: str
 
 
+@dataclass(frozen=True)
 class RevisionedTable(Table):
     """Every write goes to a new folder `revision=N`, which an empty file then marks as complete.
 
     A revision either appends to its partitions or replaces them. Readers take each partition from its last
     replacement and the appends since. A write that stops at any point is therefore never seen, and earlier
     revisions stay readable until their owner removes the `superseded` folders. Partition by numbers or dates.
+
+    Attributes:
+        commit_time: The time on the exchange's clock to note with new revisions, instead of when they complete.
     """
 
+    commit_time: datetime | None = field(default=None, kw_only=True)
+
     @staticmethod
-    def open(spark: SparkSession, path: str, revision: int | None = None) -> "RevisionedTable":
+    def open(spark: SparkSession, path: str, revision: Version | None = None) -> "RevisionedTable":
         """The table at `path`, with the schema and partitioning of a revision, by default the newest."""
-        numbers = [found.number for found in RevisionedTable(spark, path, StructType()).revisions(revision)]
-        if not numbers:
+        unknown = RevisionedTable(spark, path, StructType())
+        if not (found := unknown.revisions(revision)):
             raise FileNotFoundError(f"there is no table at {path}")
-        noted = json.loads(filesystem.read_text(spark, f"{path}/revision={numbers[-1]}/{_DEFINITION}"))
+        noted = unknown._noted(found[-1].number)
         schema = StructType.fromJson(noted["schema"])
         return RevisionedTable(spark, path, schema, tuple(noted["partition_by"]), noted["format"])
 
@@ -52,44 +64,66 @@ class RevisionedTable(Table):
         """Whether a write has been completed."""
         return bool(self.revisions())
 
-    def revisions(self, up_to: int | None = None) -> list[Revision]:
+    def revisions(self, up_to: Version | None = None) -> list[Revision]:
         """The complete revisions, oldest first."""
         found = []
-        for marker in filesystem.matching(self.spark, self.path, f"revision=*/{_COMPLETE}.*"):
+        for marker in self._list(f"revision=*/{_COMPLETE}.*"):
             kind, batch_id = marker.split(".")[1:]
             found.append(Revision(_revision_of(marker), kind == "append", int(batch_id), marker))
-        if up_to is not None and all(revision.number != up_to for revision in found):
+        found.sort()
+        if isinstance(up_to, datetime):
+            moment = up_to.replace(microsecond=0, tzinfo=ZoneInfo(market.TIME_ZONE))
+            while found and self.committed_at(found[-1]) > moment:
+                found.pop()
+        elif up_to is not None:
+            while found and found[-1].number != up_to:
+                found.pop()
+        if up_to is not None and not found:
             raise ValueError(f"{self.path} has no complete revision {up_to}")
-        return sorted(revision for revision in found if up_to is None or revision.number <= up_to)
+        return found
+
+    def newest(self) -> int:
+        """The number of the newest complete revision, or -1."""
+        return max((revision.number for revision in self.revisions()), default=-1)
 
     def committed_at(self, revision: Revision) -> datetime:
-        """The instant at which a revision was completed."""
+        """The instant that was noted with a revision, or else that at which it was completed."""
+        if noted := self._noted(revision.number).get("commit_time"):
+            return datetime.fromisoformat(noted).replace(tzinfo=ZoneInfo(market.TIME_ZONE))
         return filesystem.modified_at(self.spark, f"{self.path}/{revision.marker}")
 
     def last_batch(self) -> int:
         """The greatest `batch_id` that has been written, by which a stream recognises a repeated batch."""
         return max((revision.batch_id for revision in self.revisions()), default=-1)
 
-    def folders(self, revision: int | None = None) -> dict[str, list[str]]:
-        """For each partition, the folders below the table that make it up, oldest first."""
-        appends = {found.number: found.appends for found in self.revisions(revision)}
+    def folders(
+        self, revision: Version | None = None, partitions: Collection[str] | None = None, after: int = -1
+    ) -> dict[str, list[str]]:
+        """For each partition, the folders below the table that make it up, oldest first.
+
+        With `partitions`, no others are listed. With `after`, only folders of later revisions are given.
+        """
+        appends = {found.number: found.appends for found in self.revisions(revision) if found.number > after}
         parts = defaultdict(list)
-        for folder in sorted(self._partition_folders("revision=*"), key=_revision_of):
+        for folder in sorted(self._partition_folders("revision=*", partitions) if appends else [], key=_revision_of):
             if (number := _revision_of(folder)) in appends:
                 partition = folder.partition("/")[2]
                 parts[partition] = [*parts[partition], folder] if appends[number] else [folder]
-        return dict(parts)
+        return {name: own for name, own in parts.items() if partitions is None or name in partitions}
 
     def superseded(self) -> list[str]:
         """The folders that only earlier revisions, or writes that were given up, have a use for."""
-        newest = max((revision.number for revision in self.revisions()), default=-1)
-        current = {folder for folders in self.folders().values() for folder in folders}
+        newest, current = self.newest(), {folder for folders in self.folders().values() for folder in folders}
         older = (folder for folder in self._partition_folders("revision=*") if _revision_of(folder) < newest)
         return [folder for folder in older if folder not in current]
 
-    def read(self, revision: int | None = None) -> DataFrame:
-        """The rows as of `revision`, by default the newest."""
-        return self.read_folders(folder for folders in self.folders(revision).values() for folder in folders)
+    def read(self, revision: Version | None = None) -> DataFrame:
+        """The rows as of a revision or a time, by default the newest."""
+        return self.read_partitions(None, revision)
+
+    def read_partitions(self, names: Collection[str] | None, revision: Version | None = None) -> DataFrame:
+        """The rows of the partitions with these names, or of all."""
+        return self.read_folders(folder for folders in self.folders(revision, names).values() for folder in folders)
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows of some of the `folders`."""
@@ -98,8 +132,7 @@ class RevisionedTable(Table):
     def read_with_actions(self) -> DataFrame:
         """All rows, with the `action` that the newest revision took on each: inserted, updated or kept."""
         rows = self._load(folder for folders in self.folders().values() for folder in folders)
-        newest = max((revision.number for revision in self.revisions()), default=None)
-        action = F.when(F.col("revision") == newest, F.col(ACTION))
+        action = F.when(F.col("revision") == self.newest(), F.col(ACTION))
         return rows.select(*self.schema.names, F.coalesce(action, F.lit("kept")).alias("action"))
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> int:
@@ -125,23 +158,44 @@ class RevisionedTable(Table):
         named = {f"{revision}/{partition}" for partition in partitions if partition}
         for emptied in named.difference(self._partition_folders(revision)):
             filesystem.create_marker(self.spark, f"{self.path}/{emptied}/{_EMPTY}")
-        definition = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "format": self.file_format}
-        filesystem.write_text(self.spark, f"{folder}/{_DEFINITION}", json.dumps(definition))
-        filesystem.create_marker(self.spark, f"{folder}/{_COMPLETE}.{kind}")
+        filesystem.write_text(self.spark, f"{folder}/{_DEFINITION}", json.dumps(self._definition()))
+        self._mark_complete(revision, kind)
         return count
 
+    def _mark_complete(self, revision: str, kind: str) -> None:
+        filesystem.create_marker(self.spark, f"{self.path}/{revision}/{_COMPLETE}.{kind}")
+
+    def _definition(self) -> dict:
+        return {
+            "schema": self.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "format": self.file_format,
+            "commit_time": self.commit_time and self.commit_time.isoformat(),
+        }
+
+    def _noted(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/revision={number}/{_DEFINITION}"))
+
     def _new_revision(self) -> str:
-        taken = map(_revision_of, filesystem.matching(self.spark, self.path, "revision=*"))
-        return f"revision={max(taken, default=-1) + 1}"
+        return f"revision={max(map(_revision_of, self._list('revision=*')), default=-1) + 1}"
+
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema)).add(ACTION, "string").add("revision", "integer")
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(ACTION, "string").add("revision", "integer")
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**self._options)
+        reader = self.spark.read.format(self.file_format).schema(self._stored_schema()).options(**self._options)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return (reader.option("basePath", self.path) if paths else reader).load(paths)
 
-    def _partition_folders(self, revisions: str) -> list[str]:
-        pattern = "/".join([revisions, *(f"{name}=*" for name in self.partition_by)])
+    def _partition_folders(self, revisions: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of these revisions: at least those of the `partitions`, by default all."""
+        if partitions is None or not self.partition_by:
+            return self._list("/".join([revisions, *(f"{name}=*" for name in self.partition_by)]))
+        levels = zip(*(name.split("/") for name in partitions))
+        choices = ("{" + ",".join(sorted(set(level))) + "}" for level in levels)
+        return self._list("/".join([revisions, *choices])) if partitions else []
+
+    def _list(self, pattern: str) -> list[str]:
         return filesystem.matching(self.spark, self.path, pattern)
 
 

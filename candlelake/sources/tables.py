@@ -1,5 +1,6 @@
 """Partitioned tables of plain files, with the few ways of writing that the jobs need."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,7 +11,7 @@ from candlelake.sources import filesystem
 
 # JSON would otherwise cut times to milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -46,17 +47,21 @@ class Table:
 
     def partition_name(self) -> Column:
         """The folder of a row's partition, such as `year=2024/month=12`. Filters on it prune partitions."""
-        parts = (f"'{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')" for name in self.partition_by)
-        return F.expr(f"concat_ws('/', {', '.join(parts)})")
+        parts = (f"'{name}=' || coalesce(string({name}), '{NULL_PARTITION}')" for name in self.partition_by)
+        return F.concat_ws("/", *map(F.expr, parts))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` fall into."""
         names = rows.select(*self.partition_by).distinct().select(self.partition_name())
         return [name for (name,) in names.collect()]
 
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        """The stored rows of the partitions with these names."""
+        return self.read().where(self.partition_name().isin(*names))
+
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
-        return self.read().where(self.partition_name().isin(self.partitions_of(rows)))
+        return self.read_partitions(self.partitions_of(rows))
 
     def files(self) -> DataFrame:
         """One row per data file: its partition columns, `file_path`, `file_size` in bytes and `row_count`."""
