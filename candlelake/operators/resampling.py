@@ -25,6 +25,7 @@ def daily_bars(silver: DataFrame) -> DataFrame:
     bars = silver.groupBy("symbol", "year", "month", "day", "sector", "is_vn30").agg(
         *_bar_values("timestamp"),
         F.sum("value").alias("value"),
+        F.min("timestamp").alias("first_timestamp"),
         *(F.avg(name).alias(name) for name in schemas.ROW_SCORES),
     )
     return bars.withColumns(

@@ -1,5 +1,6 @@
 """The silver layer: clean prices with their classification, changes, limits and spreads."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,22 @@ from pyspark.sql import functions as F
 from candlelake import market, schemas
 from candlelake.functions import prices, times
 from candlelake.operators import cleansing
-from candlelake.operators.dividends import with_dividend_factors
+from candlelake.operators.bronze import UNKNOWN
 from candlelake.operators.tick_series import TickSeries
-from candlelake.workspace import lookup_side, materialize
+
+
+@dataclass(frozen=True)
+class CompanyFacts:
+    """What is known of the symbols: their listings and, optionally, their dividends and share counts."""
+
+    listings: DataFrame
+    dividends: DataFrame | None = None
+    shares: DataFrame | None = None
+
+    @property
+    def enrich(self) -> bool:
+        """Whether there is more than the listings, so that adjusted prices and trade activity are filled."""
+        return self.dividends is not None or self.shares is not None
 
 
 def classify(rows: DataFrame, listings: DataFrame) -> DataFrame:
@@ -40,58 +54,24 @@ def day_closes(bronze: DataFrame) -> DataFrame:
     )
 
 
-def last_closes(closes: DataFrame) -> DataFrame:
-    """Each symbol's `last_close` among its `day_closes`."""
-    return closes.groupBy("symbol").agg(F.max_by("close_price", "timestamp").alias("last_close"))
-
-
 def points_to_silver(
-    bronze: DataFrame,
-    listings: DataFrame,
-    run_time: datetime,
-    earlier_closes: DataFrame | None = None,
-    series: TickSeries | None = None,
+    bronze: DataFrame, listings: DataFrame, run_time: datetime, series: TickSeries | None = None
 ) -> DataFrame:
-    """Silver rows from bronze points.
-
-    When `bronze` is only a part of the history, pass the `last_closes` of what came before it, so that each
-    symbol's first row is compared with its true predecessor.
-    """
+    """Silver rows from bronze points, as if there were no others. `day_context` adds what they take from elsewhere."""
     series = series or TickSeries.measure(bronze, "data_timestamp")
     rows = series.with_previous(cleansing.clean_points(bronze), "previous_close", F.col("close_price"))
-    if earlier_closes is not None:
-        rows = rows.join(lookup_side(earlier_closes), "symbol", "left")
-        rows = rows.withColumn("previous_close", F.coalesce("previous_close", "last_close"))
     return _silver_columns(rows.withColumnRenamed("data_timestamp", "timestamp"), listings, run_time)
 
 
-def enrich(
-    silver: DataFrame, dividends: DataFrame | None, shares: DataFrame | None, other_days: DataFrame | None = None
-) -> DataFrame:
-    """Fill the adjusted prices and the day's trade activity of silver rows that cover whole days.
-
-    A dividend is measured against the last close before its ex-date. Where that may lie outside `silver`, pass
-    the `day_closes` of the `other_days`. Only unadjusted values are read, so nothing is adjusted twice.
-    """
-    silver, day = materialize(silver), F.col("timestamp").cast("date").alias("trade_date")
-    days = silver.groupBy("symbol", day).agg(
-        F.max_by("close_price", "timestamp").alias("close_price"),
-        F.count("*").alias("day_trades"),
-        F.sum("volume").alias("day_volume"),
-    )
-    filled = {"trades_count": "int(day_trades)", "avg_trade_size": "day_volume / day_trades"}
-    if shares is not None:
-        days = days.join(shares.select("symbol", "shares"), "symbol", "left")
-        filled["turnover_ratio"] = "day_volume / shares"
-    if dividends is not None:
-        if other_days is not None:
-            days = days.unionByName(other_days.select("symbol", day, "close_price"), allowMissingColumns=True)
-        days = with_dividend_factors(days, dividends).where("day_trades > 0")
-        filled |= {f"adj_{name.removesuffix('_price')}": f"{name} * price_factor" for name in schemas.PRICES}
-        # The inner rounding keeps an exact half from falling just short in binary.
-        filled["adj_volume"] = "bigint(round(round(volume * volume_factor, 6)))"
-    joined = silver.select("*", day).join(lookup_side(days.drop("close_price")), ["symbol", "trade_date"])
-    return joined.selectExpr(*(f"{filled.get(name, name)} AS {name}" for name in schemas.SILVER.names))
+def change_columns(previous: str) -> dict[str, str]:
+    """SQL for the silver columns that depend on the `previous` close."""
+    band = market.PRICE_BAND_PERCENT / 100
+    return {
+        "price_change": f"close_price - {previous}",
+        "price_change_pct": f"coalesce((close_price - {previous}) / {previous}, 0)",
+        "price_limit_up": f"{previous} * (1 + {band})",
+        "price_limit_down": f"{previous} * (1 - {band})",
+    }
 
 
 def daily_silver(daily_prices: DataFrame, listings: DataFrame) -> DataFrame:
@@ -111,21 +91,17 @@ def _described(rows: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _silver_columns(rows: DataFrame, listings: DataFrame, run_time: datetime) -> DataFrame:
-    band = market.PRICE_BAND_PERCENT / 100
     derived = {
         # Index members trade on the main exchange; what the feeds say about this is not reliable.
         "exchange": f"if(is_vn30, '{market.MAIN_EXCHANGE}', '{market.SECOND_EXCHANGE}')",
-        "price_change": "close_price - previous_close",
-        "price_change_pct": "coalesce((close_price - previous_close) / previous_close, 0)",
-        "price_limit_up": f"previous_close * (1 + {band})",
-        "price_limit_down": f"previous_close * (1 - {band})",
+        **change_columns("previous_close"),
         "bid_ask_spread": "ask_price - bid_price",
         "bid_ask_spread_pct": "(ask_price - bid_price) / close_price",
         "foreign_ownership_limit_pct": "foreign_ownership_limit",
-        "data_sources": "source",
-        # Unadjusted, unless `enrich` is given dividends.
+        "data_sources": f"coalesce(source, '{UNKNOWN}')",
+        # Unadjusted, until the day's context brings dividends.
         **{f"adj_{name.removesuffix('_price')}": name for name in (*schemas.PRICES, "volume")},
-        # A single row does not tell these; `enrich` derives the first three per day.
+        # A single row does not tell these; the day's context has the first three.
         "trades_count": "int(null)",
         **dict.fromkeys(("avg_trade_size", "turnover_ratio", "foreign_ownership_pct"), "double(null)"),
     }

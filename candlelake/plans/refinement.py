@@ -1,4 +1,4 @@
-"""From bronze to silver to gold. Every job replaces just the days it covers, so any of them can be rerun."""
+"""From bronze to silver to gold. Every job replaces just the days it affects, so any of them can be rerun."""
 
 import logging
 from dataclasses import dataclass
@@ -7,11 +7,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from candlelake import layouts, schemas
+from candlelake import layouts
 from candlelake.functions.times import on_dates
-from candlelake.operators import cleansing, gold, reports, resampling, silver
+from candlelake.operators import cleansing, day_context, gold, reports, silver
+from candlelake.operators.silver import CompanyFacts
 from candlelake.plans.errors import NoDataError
 from candlelake.plans.ingestion import ingest_points
+from candlelake.plans.restatement import daily_bars_of, update_silver
 from candlelake.sources.revisions import RevisionedTable
 
 logger = logging.getLogger(__name__)
@@ -29,51 +31,49 @@ class LayerRun:
     quality_score: float | None = None
 
 
-@dataclass(frozen=True)
-class CompanyFacts:
-    """What is known of the symbols: their listings and, optionally, their dividends and share counts."""
-
-    listings: DataFrame
-    dividends: DataFrame | None = None
-    shares: DataFrame | None = None
-
-
 def valid_points(bronze: DataFrame, day: date) -> DataFrame:
     """The points of one day that their sender flagged valid. Of a stored table, only that partition is read."""
     return bronze.where(on_dates("data_timestamp", day, day)).where("is_valid")
 
 
 def backfill_silver(bronze: DataFrame, facts: CompanyFacts, silver_path: str, run_time: datetime) -> LayerRun:
-    """Rebuild silver for all the days from the first to the last that `bronze` has valid points for."""
+    """Rebuild silver for all the days from the first to the last that `bronze` has valid points for.
+
+    Other stored days are restated as far as these days or the facts affect them.
+    """
     valid = bronze.where("is_valid")
     day = F.col("data_timestamp").cast("date")
     count, first, last = valid.agg(F.count(day), F.min(day), F.max(day)).first()
     table = layouts.SILVER.at(bronze.sparkSession, silver_path)
     if not count:
         return _logged(LayerRun(table, 0, 0, 0.0))
-    bars = daily_bars_of(table)
-    other_days = bars.read().where(~on_dates("timestamp", first, last)) if bars.exists() else None
-    return _write_silver(table, _silver_rows(valid, facts, other_days, first, run_time), count, first, last)
+    if table.exists():
+        update_silver(table, valid, facts, run_time, _stored_between(table, first, last))
+    else:
+        rows, bars = silver.points_to_silver(valid, facts.listings, run_time), daily_bars_of(table)
+        table.replace_all(table.gathered(day_context.enrich(rows, facts) if facts.enrich else rows))
+        days = day_context.with_wanted_context(day_context.summarise(table.read()), facts)
+        bars.replace_all(bars.gathered(days), table.newest())
+    return _silver_run(table, count, first, last)
 
 
 def refine_day(bronze: DataFrame, facts: CompanyFacts, silver_path: str, day: date, run_time: datetime) -> LayerRun:
     """Rebuild one day of silver, with the same rows as a backfill. Days may be run in any order.
 
-    Bronze is read only for this day and for days that were never refined. It may have expired for the others,
-    whose closes come from `daily_bars_of`.
+    Other days are restated where this day's closes or the facts change them. Bronze is read only for this day and
+    for days that were never refined, and may have expired for the others.
     """
     valid = valid_points(bronze, day)
     count = valid.count()
     if not count:
         raise NoDataError(f"bronze has no valid points on {day}")
     table = layouts.SILVER.at(bronze.sparkSession, silver_path)
-    bars = daily_bars_of(table)
-    unrefined = bronze.where(~F.make_date("year", "month", "day").isin(day, *stored_days(bars)))
+    refined = [day, *stored_days(table)]
+    unrefined = bronze.where(~F.make_date("year", "month", "day").isin(refined))
     if facts.dividends is None:
-        unrefined = unrefined.where(on_dates("data_timestamp", None, day))
-    closes = silver.day_closes(unrefined)
-    other_days = bars.read().where(~on_dates("timestamp", day, day)).select(*closes.columns).union(closes)
-    return _write_silver(table, _silver_rows(valid, facts, other_days, day, run_time), count, day, day)
+        unrefined = unrefined.where(on_dates("data_timestamp", None, max(refined)))
+    update_silver(table, valid, facts, run_time, _stored_between(table, day, day), silver.day_closes(unrefined))
+    return _silver_run(table, count, day, day)
 
 
 def build_gold(
@@ -120,14 +120,6 @@ def run_lake(
     return {"bronze": landed, "silver": refined, "gold": analysed}
 
 
-def daily_bars_of(silver_table: RevisionedTable) -> RevisionedTable:
-    """The bars, one per symbol and day, that the silver jobs keep in step with their table.
-
-    Later runs take earlier closes and gold's year of history from here, and not from the points.
-    """
-    return RevisionedTable(silver_table.spark, f"{silver_table.path}/daily_bars", schemas.DAILY_BARS, layouts.BY_DAY)
-
-
 def stored_days(table: RevisionedTable) -> dict[date, str]:
     """The days that a table partitioned by day has folders for, with the names of those partitions."""
     values = {name: [part.partition("=")[2] for part in name.split("/")] for name in table.folders()}
@@ -151,29 +143,18 @@ def latest_day(daily_prices: DataFrame) -> date:
     return day
 
 
-def _silver_rows(
-    valid: DataFrame, facts: CompanyFacts, other_days: DataFrame | None, first: date, run_time: datetime
-) -> DataFrame:
-    """Silver rows from `first` on, given the closes of the days that `valid` does not cover."""
-    before = on_dates("timestamp", None, first - timedelta(days=1))
-    earlier = other_days and silver.last_closes(other_days.where(before))
-    rows = silver.points_to_silver(valid, facts.listings, run_time, earlier)
-    if facts.dividends is None and facts.shares is None:
-        return rows
-    return silver.enrich(rows, facts.dividends, facts.shares, other_days)
+def _silver_run(table: RevisionedTable, rows_read: int, first: date, last: date) -> LayerRun:
+    report = reports.silver_quality(table.read_partitions(_stored_between(table, first, last))).first()
+    return _logged(LayerRun(table, rows_read, report.total_records, report.quality_score))
 
 
-def _write_silver(table: RevisionedTable, rows: DataFrame, rows_read: int, first: date, last: date) -> LayerRun:
-    _replace_days(table, rows, first, last)
-    written = table.read().where(on_dates("timestamp", first, last))
-    _replace_days(daily_bars_of(table), resampling.daily_bars(written), first, last)
-    report = reports.silver_quality(written).first()
-    return _logged(LayerRun(table, rows_read, report.total_records, report.quality_score))
+def _stored_between(table: RevisionedTable, first: date, last: date) -> list[str]:
+    return [name for day, name in stored_days(table).items() if first <= day <= last]
 
 
 def _replace_days(table: RevisionedTable, rows: DataFrame, first: date, last: date) -> int:
     """Store `rows` in place of these days and return their number. No file of another day is touched."""
-    replaced = [name for day, name in stored_days(table).items() if first <= day <= last]
+    replaced = _stored_between(table, first, last)
     return table.replace_partitions(rows if first == last else table.gathered(rows), replaced)
 
 

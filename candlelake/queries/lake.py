@@ -1,5 +1,6 @@
 """Queries that fill the bronze, silver and gold tables or report on them."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -7,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import layouts, schemas
-from candlelake.functions.times import on_dates
+from candlelake.functions.times import on_dates, wall_clock
 from candlelake.operators import bronze, cleansing, gold, reports, silver
 from candlelake.operators.conformance import conform
-from candlelake.plans import ingestion, refinement
-from candlelake.plans.refinement import CompanyFacts
+from candlelake.operators.differences import with_last_change
+from candlelake.operators.silver import CompanyFacts
+from candlelake.plans import ingestion, refinement, restatement
+from candlelake.queries import duckdb_sql
 from candlelake.schemas import BAR_VALUES, PRICES
 from candlelake.sources.landing import load
 from candlelake.sources.tables import Table
@@ -24,6 +27,34 @@ RUN_TIME = datetime(2025, 1, 1)
 CHANGE_COLUMNS = ("price_change", "price_change_pct", "price_limit_up", "price_limit_down")
 _VERDICT = ("source", "year", "month", "day", "missing_fields", "accepted")
 
+# The days on which the second and the third delivery of `silver_restatement` begin, and its result in DuckDB's
+# dialect: three backfills from all that had arrived, compared with each other.
+DELIVERY_DAYS = (date(2024, 12, 3), date(2024, 12, 17))
+_RESTATED = (
+    "close_price", "volume", "price_change", "price_limit_up",
+    "adj_close", "adj_volume", "trades_count", "turnover_ratio",
+)
+_BACKFILLS_SQL = " UNION ALL ".join(
+    f"""(
+    WITH market_points AS (FROM main.market_points WHERE ingestion_timestamp < '{end}'),
+         feed_payloads AS (FROM main.feed_payloads WHERE received_at < '{end}')
+    SELECT symbol, data_timestamp, {", ".join(_RESTATED)}, {run} AS run, [{", ".join(_RESTATED)}] AS numbers
+    FROM ({duckdb_sql("bronze_to_silver")})
+    JOIN ({duckdb_sql("enrich_silver")}) USING (symbol, data_timestamp, close_price, volume))"""
+    for run, end in enumerate([*DELIVERY_DAYS, "infinity"], start=1)
+)
+RESTATED_SILVER_SQL = f"""
+WITH runs AS (
+    SELECT *, lag(numbers) OVER (PARTITION BY symbol, data_timestamp ORDER BY run) AS earlier FROM ({_BACKFILLS_SQL})
+), changes AS (
+    SELECT symbol, data_timestamp, min(run) AS first_run, max(run) AS changed_run
+    FROM (SELECT *, unnest(numbers) AS a, unnest(earlier) AS b FROM runs)
+    WHERE a IS DISTINCT FROM b AND (abs(a - b) < 1e-9 * abs(a)) IS NOT TRUE
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (run, numbers, earlier) FROM runs JOIN changes USING (symbol, data_timestamp) WHERE run = 3
+"""
+
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the points into bronze behind the quality gate, and give each batch's verdict."""
@@ -98,6 +129,25 @@ def enrich_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     )
 
 
+def silver_restatement(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = DELIVERY_DAYS, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Maintain silver over deliveries that are cut by arrival; give the runs that added and last changed each row."""
+
+    def delivery(name: str, arrival: str, number: int) -> DataFrame:
+        passed = sum(((F.col(arrival) >= wall_clock(cut)).cast("int") for cut in cuts), F.lit(0))
+        return load(spark, data_dir, name).where(passed == number)
+
+    root, listings, states = new_folder(spark, "lake"), load(spark, data_dir, "listings"), []
+    for number in range(len(cuts) + 1):
+        points = delivery("market_points", "ingestion_timestamp", number)
+        restatement.apply_delivery(points, delivery("feed_payloads", "received_at", number), listings, root, run_time)
+        stored_rows = layouts.SILVER.at(spark, f"{root}/silver").read()
+        states.append(stored_rows.selectExpr("symbol", "timestamp AS data_timestamp", *_RESTATED))
+    history = with_last_change(states, ["symbol", "data_timestamp"])
+    return history.withColumnsRenamed({"first_seen": "first_run", "last_changed": "changed_run"})
+
+
 def scan_date_range(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:

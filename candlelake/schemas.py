@@ -116,9 +116,14 @@ SILVER = _record(
     **_doubles(*ROW_SCORES), last_updated=TIME, data_sources=STRING, **_DATE_PARTS,
 )
 
+DAY_CONTEXT = _record(
+    first_timestamp=TIME, **_doubles("previous_close", "price_factor", "volume_factor"), trades_count=INT,
+    **_doubles("avg_trade_size", "turnover_ratio"),
+)
+
 DAILY_BARS = _record(
     symbol=STRING, timestamp=TIME, sector=STRING, is_vn30=BOOLEAN, **_BAR, **_doubles("vwap", *ROW_SCORES),
-    **_DATE_PARTS,
+    tick_count=LONG, first_timestamp=TIME, context=DAY_CONTEXT, **_DATE_PARTS,
 )
 
 GOLD = _record(
