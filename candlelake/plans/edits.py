@@ -1,23 +1,30 @@
-"""Row-level edits of stored tables. Each rewrites only the partitions that it touches."""
+"""Row-level edits of stored tables. Each rewrites only the partitions that it touches.
+
+Where a table has the column `updated_at`, every row that an edit inserts or updates gets the edit's time there.
+An edit that is given a `run_time` commits a version under that time, even if it changes no row.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.times import wall_clock
+from candlelake.functions.times import now, wall_clock
 from candlelake.operators.history import DELETE, ChangeLog
 from candlelake.operators.ordering import latest_per_key
 from candlelake.plans.errors import VerificationError
+from candlelake.sources.buckets import BucketedTable
 from candlelake.sources.revisions import ACTION, RevisionedTable
 from candlelake.sources.tables import Table
 from candlelake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+UPDATED_AT = "updated_at"
+
 
 @dataclass(frozen=True)
 class EditReport:
@@ -30,17 +37,31 @@ class EditReport:
 
 
 def merge(
-    table: RevisionedTable, fresh: DataFrame, keys: Sequence[str], preference: Sequence[Column | str]
+    table: RevisionedTable,
+    fresh: DataFrame,
+    keys: Sequence[str],
+    preference: Sequence[Column | str],
+    run_time: datetime | None = None,
 ) -> EditReport:
     """Replace the rows whose keys match and insert the rest. The keys must determine the partition.
 
     Of several fresh rows with one key, the greatest in `preference` wins. A key with a null matches nothing,
     so all such rows are inserted. Values are cast to the table's types; one that does not fit fails the job.
     """
+    stamped = fresh.withColumns(_stamp(table, run_time))
+    replace(table, commit_time=run_time).replace_partitions(merged_partitions(table, stamped, keys, preference))
+    return _report(table)
+
+
+def merged_partitions(
+    table: RevisionedTable, fresh: DataFrame, keys: Sequence[str], preference: Sequence[Column | str]
+) -> DataFrame:
+    """The partitions that `merge` writes. Of a table that is bucketed by the keys, no stored row is shuffled."""
     unkeyed = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     winners = latest_per_key(fresh.where(~unkeyed), keys, preference).unionByName(fresh.where(unkeyed))
     new = winners.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
     old = table.read_alongside(fresh)
+    in_place = isinstance(table, BucketedTable) and set(table.bucket_by) == set(keys)
 
     def whole(rows: DataFrame, name: str) -> DataFrame:
         return rows.where(~unkeyed).select(*keys, F.struct(*table.schema.names).alias(name))
@@ -48,41 +69,45 @@ def merge(
     action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END"
     matched = (
         whole(old, "old")
-        .join(whole(new, "new"), list(keys), "full")
+        .join(table.gathered(whole(new, "new")) if in_place else whole(new, "new"), list(keys), "full")
         .selectExpr("coalesce(new, old) AS survivor", f"{action} AS {ACTION}")
         .select("survivor.*", ACTION)
     )
     # Null keys would all meet in one task of the join, and have no business there.
     strays = old.selectExpr("*", f"'kept' AS {ACTION}").union(new.selectExpr("*", "'inserted'")).where(unkeyed)
-    table.replace_partitions(table.gathered(matched.unionByName(strays)))
-    return _report(table)
+    merged = matched.unionByName(strays)
+    return merged if in_place else table.gathered(merged)
 
 
-def delete_where(table: RevisionedTable, condition: str) -> EditReport:
+def delete_where(table: RevisionedTable, condition: str, run_time: datetime | None = None) -> EditReport:
     """Delete the rows for which a SQL condition is true. Where it is unknown, the row stays."""
     rows, doomed = table.read(), F.expr(f"({condition}) IS TRUE")
     counts = dict(rows.where(doomed).groupBy(table.partition_name()).count().collect())
-    if counts:
+    if counts or run_time:
         survivors = rows.where(table.partition_name().isin(*counts) & ~doomed)
-        table.replace_partitions(survivors, counts)
+        replace(table, commit_time=run_time).replace_partitions(survivors, counts)
     return _report(table, changed=bool(counts), deleted=sum(counts.values()))
 
 
-def update_where(table: RevisionedTable, condition: str, assignments: Mapping[str, str]) -> EditReport:
+def update_where(
+    table: RevisionedTable, condition: str, assignments: Mapping[str, str], run_time: datetime | None = None
+) -> EditReport:
     """Assign SQL expressions, which all see the old values, to the rows for which a SQL condition is true."""
     rows, hit = table.read(), F.expr(f"({condition}) IS TRUE")
+    values = _stamp(table, run_time) | {name: F.expr(sql) for name, sql in assignments.items()}
     changes = {
-        name: F.when(hit, F.expr(value).cast(table.schema[name].dataType)).otherwise(F.col(name))
-        for name, value in assignments.items()
+        name: F.when(hit, value.cast(table.schema[name].dataType)).otherwise(F.col(name))
+        for name, value in values.items()
     }
     partitions = table.partitions_of(rows.where(hit))
-    if partitions:
+    if partitions or run_time:
         changes[ACTION] = F.when(hit, "updated").otherwise("kept")
         updated = rows.withColumns(changes)
         if set(assignments) & set(table.partition_by):
             # Rows move, so the partitions that receive them are rewritten too.
             partitions += table.partitions_of(updated.where(F.col(ACTION) == "updated"))
-        table.replace_partitions(updated.where(table.partition_name().isin(partitions)), partitions)
+        touched = updated.where(table.partition_name().isin(partitions))
+        replace(table, commit_time=run_time).replace_partitions(touched, partitions)
     return _report(table, changed=bool(partitions))
 
 
@@ -107,6 +132,10 @@ def restore(history: Table, target: int | datetime, run_time: datetime) -> DataF
     return changes
 
 
+def _stamp(table: RevisionedTable, run_time: datetime | None) -> dict[str, Column]:
+    return {UPDATED_AT: wall_clock(run_time) if run_time else now()} if UPDATED_AT in table.schema.names else {}
+
+
 def _report(table: RevisionedTable, changed: bool = True, deleted: int = 0) -> EditReport:
     actions = dict(table.read_with_actions().groupBy("action").count().collect())
     counts = {action: actions.get(action, 0) for action in ("inserted", "updated") if changed}

@@ -1,18 +1,37 @@
-"""Housekeeping of stored tables: compaction and retention."""
+"""Housekeeping of stored tables: compaction, Z-ordering and retention."""
 
 import logging
 import math
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.times import date_parts
 from candlelake.layouts import Layout
 from candlelake.operators.inventory import DatedTable
+from candlelake.operators.zorder import files_met, with_place_on_curve
 from candlelake.sources.revisions import RevisionedTable
+from candlelake.workspace import lookup_side, stored
 
 logger = logging.getLogger(__name__)
 
+# The rows of a partition that are sampled to place the cuts between its files: at least, and for each file.
+LEAST_SAMPLE_ROWS, SAMPLE_ROWS_PER_FILE = 8_192, 128
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The files before and after a rewrite, and per column how many of a partition's a filter on it alone meets."""
+
+    files_before: int
+    files_after: int
+    met_before: dict[str, float | None]
+    met_after: dict[str, float | None]
+
 
 def compact(table: RevisionedTable, layout: Layout) -> int:
     """Rewrite fragmented partitions into files of about the layout's size, sorted by its clustering columns.
@@ -42,6 +61,47 @@ def compact(table: RevisionedTable, layout: Layout) -> int:
     return len(small) + len(large)
 
 
+def zorder(
+    table: RevisionedTable,
+    columns: Sequence[str],
+    max_files: int,
+    min_file_rows: int = 40,
+    partitions: Collection[str] | None = None,
+) -> Clustering:
+    """Rewrite some partitions, by default all, in Z-order of `columns`, so that a filter on any of them skips files.
+
+    Each gets `max_files` files of about equally many rows, or fewer if those would be under `min_file_rows`. No
+    row changes. The new files are one more revision, so a stop at any point leaves the old ones in force.
+    """
+
+    def located() -> DataFrame:
+        lot = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        found = {"_group": table.partition_name(), "data_file": F.col("_metadata.file_path"), "_lot": lot}
+        return table.read_partitions(partitions).withColumns(found)
+
+    rows = located()
+    groups = rows.groupBy("_group").agg(F.count("*"), F.count_distinct("data_file")).collect()
+    if not groups:
+        return Clustering(0, 0, dict.fromkeys(columns), dict.fromkeys(columns))
+    names, sizes, old_files = zip(*groups)
+    files = [min(max_files, max(size // min_file_rows, 1)) for size in sizes]
+    rates = [max(LEAST_SAMPLE_ROWS, SAMPLE_ROWS_PER_FILE * count) / size for count, size in zip(files, sizes)]
+    plans = list(zip(names, files, accumulate(files), rates))
+    plans = lookup_side(table.spark.createDataFrame(plans, "_group string, _files int, _end int, _rate double"))
+    drawn = rows.join(plans, "_group").where(F.pmod(F.xxhash64("_lot"), F.lit(2**40)) < F.col("_rate") * 2**40)
+    sample = stored(drawn.select("_group", "_files", "_lot", *columns), "sample")
+    met_before = files_met(rows, sample, columns)
+
+    # A task writes one file for each partition that it has rows of, so a partition's files go to different tasks.
+    tasks = min(sum(files), max(*files, rows.rdd.getNumPartitions()))
+    placed = with_place_on_curve(rows, sample, columns, max(files)).join(plans, "_group")
+    dealt = placed.withColumn("_task", F.expr(f"(_end - _file) % {tasks}")).repartitionById(tasks, "_task")
+    table.replace_partitions(dealt.sortWithinPartitions(*table.partition_by, "_place.z"))
+    report = Clustering(sum(old_files), sum(files), met_before, files_met(located(), sample, columns))
+    logger.info("rewrote %s in Z-order: %s", table.path, report)
+    return report
+
+
 def apply_retention(source: DatedTable, today: date, live_path: str, archive_path: str) -> dict[str, int]:
     """Write a table's hot rows to a new live table and its cold rows to a new archive; return their numbers.
 

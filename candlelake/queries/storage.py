@@ -1,9 +1,9 @@
 """Queries that edit stored tables, travel through their history, or take inventory of them."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from candlelake.functions import times
 from candlelake.functions.prices import source_rank
 from candlelake.operators import inventory
 from candlelake.operators.history import ChangeLog
-from candlelake.plans import catalogue, edits, ingestion, maintenance
+from candlelake.plans import catalogue, edits, ingestion, maintenance, versions
 from candlelake.queries.lake import RUN_TIME
 from candlelake.schemas import BAR_VALUES
+from candlelake.sources.buckets import BucketedTable
 from candlelake.sources.landing import load
 from candlelake.sources.revisions import RevisionedTable
 from candlelake.sources.tables import Table
@@ -23,19 +24,50 @@ from candlelake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-_SWAP_HIGH_AND_LOW = {"high_price": "low_price", "low_price": "high_price", "data_quality_score": "0.50"}
+_PRICE_KEY = ("symbol", "trade_date")
+_SWAP = {"high_price": "low_price", "low_price": "high_price"}
+_SWAP_HIGH_AND_LOW = _SWAP | {"data_quality_score": "0.50"}
 
 
 def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the vendors' fresh bars into the stored daily prices, preferring the most trusted vendor."""
     table = _stored_prices(spark, data_dir)
-    fresh = load(spark, data_dir, "source_bars").withColumns(
-        {"data_source": F.col("source"), "data_quality_score": F.lit(None), **times.date_parts("trade_date")}
-    )
-    edits.merge(table, fresh, ["symbol", "trade_date"], [-source_rank(market.VENDOR_PRIORITY), "bar_id"])
-    return table.read_with_actions().selectExpr(
-        "symbol", "trade_date", *BAR_VALUES, "data_source", "action AS merge_action"
-    )
+    _merge_vendor_bars(table, data_dir)
+    return table.read_with_actions().selectExpr(*_PRICE_KEY, *BAR_VALUES, "data_source", "action AS merge_action")
+
+
+def bucketed_upsert(spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 1, 6)) -> DataFrame:
+    """Store the daily prices in buckets of their key, and an hour later merge fresh bars in without shuffling them."""
+    prices = _stamped_prices(spark, data_dir, start)
+    layout = {"bucket_by": _PRICE_KEY, "buckets": max(prices.rdd.getNumPartitions(), 2), "commit_time": start}
+    table = BucketedTable(spark, new_folder(spark, "daily-prices"), prices.schema, layouts.BY_MONTH, **layout)
+    table.append(table.gathered(prices))
+    _merge_vendor_bars(table, data_dir, start + timedelta(hours=1))
+    return table.read().drop(*table.partition_by)
+
+
+def stored_table_changes(spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 1, 6)) -> DataFrame:
+    """Load, merge into, correct, delete from and roll back the daily prices, hour by hour; give all row changes."""
+    prices, hour = _stamped_prices(spark, data_dir, start), timedelta(hours=1)
+    table = RevisionedTable(spark, new_folder(spark, "daily-prices"), prices.schema, layouts.BY_MONTH)
+    replace(table, commit_time=start).append(table.gathered(prices))
+    _merge_vendor_bars(table, data_dir, start + hour)
+    edits.update_where(table, "high_price < low_price", _SWAP, start + 2 * hour)
+    edits.delete_where(table, "close_price <= 0", start + 3 * hour)
+    last = versions.roll_back(table, start + hour / 2, start + 4 * hour)
+    return versions.change_feed(table, 1, last, _PRICE_KEY).drop(*table.partition_by)
+
+
+def zorder_table(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = layouts.BRONZE.cluster_by, max_files: int = 10
+) -> DataFrame:
+    """Store all points by day and rewrite them in Z-order; give each with the `data_file` that then holds it."""
+    points = load(spark, data_dir, "market_points")
+    dated = points.withColumns(times.date_parts("data_timestamp"))
+    table = RevisionedTable(spark, new_folder(spark, "points"), dated.schema, layouts.BY_DAY)
+    table.append(table.gathered(dated))
+    maintenance.zorder(table, columns, max_files)
+    return table.read().selectExpr(*points.columns, "_metadata.file_path AS data_file")
 
 
 def delete_where(
@@ -134,6 +166,18 @@ def _stored_prices(spark: SparkSession, data_dir: str) -> RevisionedTable:
     return table
 
 
+def _stamped_prices(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:
+    added = {edits.UPDATED_AT: times.wall_clock(moment), **times.date_parts("trade_date")}
+    return load(spark, data_dir, "daily_prices").withColumns(added).drop("data_quality_score", "day")
+
+
+def _merge_vendor_bars(table: RevisionedTable, data_dir: str, run_time: datetime | None = None) -> None:
+    fresh = load(table.spark, data_dir, "source_bars").withColumns(
+        {"data_source": F.col("source"), "data_quality_score": F.lit(None), **times.date_parts("trade_date")}
+    )
+    edits.merge(table, fresh, _PRICE_KEY, [-source_rank(market.VENDOR_PRIORITY), "bar_id"], run_time)
+
+
 def _dated_tables(spark: SparkSession, data_dir: str) -> list[inventory.DatedTable]:
     policies = {
         "market_points": (F.col("data_timestamp"), layouts.BRONZE),

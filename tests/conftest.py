@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, far from the exchange's: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
