@@ -87,8 +87,8 @@ def dataset_profile(daily_prices: DataFrame) -> DataFrame:
     )
 
 
-def exported_bar_audit(bars: DataFrame) -> DataFrame:
-    """Per symbol of exported bars: their extent, a flag for each kind of flaw, and whether there is none."""
+def exported_bar_audit(bars: DataFrame, by: str = "symbol") -> DataFrame:
+    """Per symbol or file of exported bars: their extent, a flag for each kind of flaw, and whether there is none."""
     lowest, highest = F.least(*PRICES), F.greatest(*PRICES)
     flaws = {
         "has_nulls": F.expr(" OR ".join(f"{name} IS NULL" for name in ("symbol", "timestamp", *BAR_VALUES))),
@@ -97,7 +97,7 @@ def exported_bar_audit(bars: DataFrame) -> DataFrame:
         "bad_value": F.col("value") <= 0,
         "unusual_prices": (lowest < PLAUSIBLE_PRICES[0]) | (highest > PLAUSIBLE_PRICES[1]),
     }
-    audited = bars.groupBy("symbol").agg(
+    audited = bars.groupBy(by).agg(
         F.count("*").alias("records"),
         F.expr("date(min(timestamp)) AS first_date"),
         F.expr("date(max(timestamp)) AS last_date"),

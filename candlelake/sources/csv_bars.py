@@ -14,11 +14,13 @@ SCHEMA = StructType(
 
 _WRITE_OPTIONS = {
     "header": True,
+    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 _READ_OPTIONS = {
     "header": True,
+    "escape": '"',
     # Compare every file's header with the schema, and fail on a file or row that does not fit.
     "enforceSchema": False,
     "columnPruning": False,
