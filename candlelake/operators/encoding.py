@@ -59,10 +59,10 @@ def signal_messages(signals: DataFrame) -> DataFrame:
     )
     # Features that are a JSON object travel as one, under `indicators`; any others stay text.
     rows = with_json_object(rows, "indicators", "signal_features", "any_key string")
-    rows = rows.withColumn("indicators", F.expr("if(indicators IS NULL, null, try_parse_json(signal_features))"))
+    rows = rows.withColumn("indicators", F.expr("if(indicators IS NULL, null, signal_features)"))
     rows = rows.withColumn("signal_features", F.expr("if(indicators IS NULL, signal_features, null)"))
-    data = F.struct(*(F.col(name).alias(SIGNAL_KEYS.get(name, name)) for name in signals.columns), "indicators")
-    return _wrap(rows, market.SIGNAL_TOPIC, "signal", data, nulls=False)
+    data = F.struct(*(F.col(name).alias(SIGNAL_KEYS.get(name, name)) for name in signals.columns))
+    return _wrap(rows, market.SIGNAL_TOPIC, "signal", data, nulls=False, verbatim="indicators")
 
 
 def risk_messages(risk_events: DataFrame) -> DataFrame:
@@ -83,9 +83,18 @@ def risk_messages(risk_events: DataFrame) -> DataFrame:
 
 
 def _wrap(
-    rows: DataFrame, topic: str, message_type: str, data: Column, key: Column | None = None, nulls: bool = True
+    rows: DataFrame,
+    topic: str,
+    message_type: str,
+    data: Column,
+    key: Column | None = None,
+    nulls: bool = True,
+    verbatim: str | None = None,
 ) -> DataFrame:
-    """Rows without a `sequence_id` get one that is positive and distinct, but in no particular order."""
+    """Rows without a `sequence_id` get one that is positive and distinct, but in no particular order.
+
+    `verbatim` names a column of checked JSON that is added to `data` as it stands.
+    """
     numbered = "sequence_id" in rows.columns
     envelope = F.struct(
         "source",
@@ -95,8 +104,12 @@ def _wrap(
         "sequence_id" if numbered else (F.monotonically_increasing_id() + 1).alias("sequence_id"),
         data.alias("data"),
     )
+    payload = F.to_json(envelope, {"ignoreNullFields": not nulls, **_EXACT_TIMES})
+    if verbatim:
+        member = F.concat(F.lit(f',"{verbatim}":'), verbatim)
+        payload = F.concat_ws("", F.regexp_replace(payload, r"\}\}\z", ""), member, F.lit("}}"))
     return rows.select(
         F.lit(topic).alias("topic"),
         (F.col("symbol") if key is None else key).alias("message_key"),
-        F.to_json(envelope, {"ignoreNullFields": not nulls, **_EXACT_TIMES}).alias("payload"),
+        payload.alias("payload"),
     )

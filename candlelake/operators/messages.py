@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from candlelake import market, schemas
 from candlelake.functions import json_fields, times
@@ -30,6 +31,8 @@ POSITION = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_timestamp", *POSITION)
 MARKET_ORDER = ("event_time", "sequence_id", "kafka_partition", "kafka_offset")
 
+IS_TICK = "message_type = 'tick' AND symbol IS NOT NULL AND data.close_price > 0 AND data.volume >= 0"
+
 # The handler of each topic.
 ROUTES = {
     **dict.fromkeys(market.MARKET_TOPICS, "market_data"),
@@ -64,9 +67,7 @@ def route() -> Column:
 
 def ticks(messages: DataFrame) -> DataFrame:
     """Ticks with a symbol, a positive close and a volume that is not negative. They may lack a time."""
-    valid = parse(messages, [market.TICK_TOPIC], PRICE_DATA).where(
-        "message_type = 'tick' AND symbol IS NOT NULL AND data.close_price > 0 AND data.volume >= 0"
-    )
+    valid = parse(messages, [market.TICK_TOPIC], PRICE_DATA).where(IS_TICK)
     return valid.select(*ARRIVAL_ORDER, "symbol", "event_time", "source", "sequence_id", "data.*")
 
 
@@ -107,13 +108,14 @@ def whole_records(messages: DataFrame) -> DataFrame:
     """Every signal and risk message, with the landed record that `encoding` made it from: `signal` or `risk`."""
     signal_fields, risk_fields = schemas.LANDED["trading_signals"], schemas.LANDED["risk_events"]
     keys = {field.name: SIGNAL_KEYS.get(field.name, field.name) for field in signal_fields}
-    declared = [f"{keys[field.name]} {field.dataType.simpleString()}" for field in signal_fields]
-    declared += ["indicators variant", f"details {risk_fields.simpleString()}", *(f"{k} string" for k in RISK_HEADLINE)]
+    details = ", ".join(f"{field.name} {_sent_as(field)}" for field in risk_fields)
+    declared = [f"{keys[field.name]} {_sent_as(field)}" for field in signal_fields]
+    declared += ["indicators string", f"details struct<{details}>", *(f"{key} string" for key in RISK_HEADLINE)]
     data, topic = F.col("data"), F.col("topic")
-    signal = F.struct(*(data[key].alias(name) for name, key in keys.items()))
-    signal = signal.withField("signal_features", F.coalesce(F.to_json(data["indicators"]), data["signal_features"]))
-    holders = {name: data if name in RISK_HEADLINE else data["details"] for name in risk_fields.names}
-    risk = F.struct(*(holder[name].alias(name) for name, holder in holders.items()))
+    signal = F.struct(*(_received(data[keys[field.name]], field) for field in signal_fields))
+    signal = signal.withField("signal_features", F.coalesce(data["indicators"], data["signal_features"]))
+    holders = (data if field.name in RISK_HEADLINE else data["details"] for field in risk_fields)
+    risk = F.struct(*(_received(holder[field.name], field) for field, holder in zip(risk_fields, holders)))
     return parse(messages, [market.SIGNAL_TOPIC, market.RISK_TOPIC], ", ".join(declared)).select(
         "topic",
         "symbol",
@@ -157,6 +159,15 @@ def portfolio_metric_updates(messages: DataFrame) -> DataFrame:
     return entries.withColumn("metric_value", json_fields.number(F.col("metric_value")))
 
 
+def _sent_as(field: StructField) -> str:
+    """JSON has no infinite numbers, so those travel as text, and all doubles are read as such."""
+    return "string" if field.dataType == schemas.DOUBLE else field.dataType.simpleString()
+
+
+def _received(value: Column, field: StructField) -> Column:
+    return value.try_cast(field.dataType).alias(field.name)
+
+
 def _sound(messages: DataFrame, topics: Sequence[str], message_type: str, data_fields: str) -> DataFrame:
     return parse(messages, topics, data_fields).where(f"is_sound AND message_type = '{message_type}'")
 

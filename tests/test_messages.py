@@ -1,6 +1,7 @@
 """Encoding and validation of messages. The payloads are made up, and many are corrupted on purpose."""
 
 import json
+import math
 from datetime import datetime
 from functools import reduce
 
@@ -99,6 +100,18 @@ def test_every_encoder_passes_strict_validation_and_records_come_back_whole(land
         assert_same_rows(received.collect(), records.collect())
 
 
+def test_infinite_values_and_repeated_keys_survive_the_round_trip(landing):
+    signal = {"symbol": "AAA", "signal_time": at(), "take_profit": math.inf, "signal_features": '{"a":1,"a":2}'}
+    signals = landing.add("trading_signals", [signal])
+    events = landing.add("risk_events", [RISK | {"event_time": "2024-03-04", "current_value": -math.inf}])
+
+    received = messages.whole_records(encoding.signal_messages(signals).union(encoding.risk_messages(events)))
+
+    as_signal, as_risk = received.collect()
+    assert json.loads(as_signal.payload)["data"]["indicators"] == {"a": 2}
+    assert (as_signal.signal, as_risk.risk) == (signals.first(), events.first())
+
+
 def test_kafka_records_take_the_schema_of_the_log_in_exchange_time(spark):
     records = spark.range(1).selectExpr(
         "binary('k') AS key", "binary('{}') AS value", "'t' AS topic", "1 AS partition", "2L AS offset",
