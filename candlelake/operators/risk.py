@@ -1,5 +1,7 @@
 """Limits, value at risk and profit attribution of portfolios. Every row of the positions is one lot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +67,11 @@ def with_limits(lots: DataFrame, limits: DataFrame, how: str = "inner") -> DataF
     return listed.join(active.drop("symbol", "strategy_name"), "selector", how)
 
 
-def limit_breaches(positions: DataFrame, limits: DataFrame, listings: DataFrame) -> DataFrame:
+def limit_breaches(positions: DataFrame, limits: DataFrame, listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each active limit's breaches per portfolio, day and scope (a symbol, a sector or the portfolio).
 
     A limit applies to the lots of its symbol and strategy, where null means all. Its threshold is its amount
-    or its percentage of the capital, whichever is less.
+    or its percentage of the capital, whichever is less. Lots that differ in the columns `by` are judged apart.
     """
     scope = (
         "CASE position_type WHEN 'SYMBOL' THEN symbol WHEN 'SECTOR' THEN sector "
@@ -80,7 +82,7 @@ def limit_breaches(positions: DataFrame, limits: DataFrame, listings: DataFrame)
     share_of_capital = "max(capital) * double(max(limit_percentage) * 100) / 10000"
     measured = (
         with_limits(classify(positions, listings), limits)
-        .groupBy("limit_id", "portfolio_id", "position_date", F.expr(scope), "limit_type")
+        .groupBy("limit_id", "portfolio_id", "position_date", F.expr(scope), "limit_type", *by)
         .agg(
             F.expr(f"coalesce(sum({usage}), 0) AS current_value"),
             F.expr(f"least(double(max(limit_value)), {share_of_capital}) AS threshold_value"),

@@ -126,7 +126,7 @@ def stream_portfolio_pnl(spark: SparkSession, data_dir: str, trading_day: date =
     """Each portfolio's value, exposure, profit and number of limit breaches at the latest ticks."""
     messages = load_stream(spark, data_dir, "market_messages")
     tables = (load(spark, data_dir, name) for name in ("portfolio_positions", "position_limits", "listings"))
-    return trading.start_portfolio_pnl(messages, *tables, trading_day, _new_settings(spark)).finish()
+    return trading.start_portfolio_pnl(messages, *tables, trading_day, _new_settings(spark)).finish().drop("key_bucket")
 
 
 def _new_settings(spark: SparkSession) -> StreamSettings:

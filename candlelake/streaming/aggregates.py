@@ -95,18 +95,22 @@ def bar_merge() -> dict[str, Column]:
 
 
 def tick_bars(ticks: DataFrame, length: str) -> Windows:
-    """Bars of `length`, such as "5 minutes", with their change and range in percent and two mean prices."""
-    derived = {
+    """Bars of `length`, such as "5 minutes", with their `bar_measures`."""
+    derived = bar_measures() | {"timeframe": F.lit(length)}
+    return Windows(single_tick_bars(ticks), ["symbol"], length, bar_merge(), derived)
+
+
+def bar_measures() -> dict[str, Column]:
+    """A bar's change and range, also in percent, two mean prices, and when it was processed."""
+    return {
         "price_change": F.expr("close_price - open_price"),
         "price_change_pct": F.expr("(close_price - open_price) / open_price * 100"),
         "high_low_spread": F.expr("high_price - low_price"),
         "high_low_spread_pct": F.expr("(high_price - low_price) / low_price * 100"),
         "typical_price": typical_price(),
         "vwap": F.expr("if(volume > 0, value / volume, close_price)"),
-        "timeframe": F.lit(length),
         "processing_time": times.now(),
     }
-    return Windows(single_tick_bars(ticks), ["symbol"], length, bar_merge(), derived)
 
 
 def signal_summary(signals: DataFrame, length: str = "1 hour") -> Windows:

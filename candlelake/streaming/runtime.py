@@ -7,37 +7,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlelake.sources.tables import Table
+from candlelake.streaming.totals import RunningTotals, count_progress
 from candlelake.workspace import session_settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on disk, and a batch uploads only its changes, unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A running stream, the table that it writes, and what remains to do once it has ended."""
+    """A running stream, the table that it writes, its lasting counts, and what remains to do once it has ended."""
 
     query: StreamingQuery
     table: Table
+    progress: RunningTotals
     conclude: Callable[[], None] = lambda: None
 
     def finish(self) -> DataFrame:
         """Wait until the stream ends, raise its error if it failed, conclude it and return its table."""
         self.query.awaitTermination()
+        self._catch_up()
         self.conclude()
         return self.table.read()
 
     def status(self) -> dict:
-        """Whether it runs, why it failed, and the rows taken and dropped as late in its recent batches."""
-        batches, error = self.query.recentProgress, self.query.exception()
-        states = (state for batch in batches for state in batch.stateOperators)
-        return {
-            "active": self.query.isActive,
-            "error": error and str(error),
-            "last_batch": batches[-1].batchId if batches else None,
-            "input_rows": sum(batch.numInputRows for batch in batches),
-            "late_rows": sum(state.numRowsDroppedByWatermark for state in states),
-        }
+        """Whether it runs, why it failed, and over all its runs the rows taken, passed on and dropped as late."""
+        self._catch_up()
+        totals, error = self.progress.read(), self.query.exception()
+        counts = {name: totals[name] for name in ("batches", "input_rows", "output_rows", "late_rows", *totals)}
+        return {"active": self.query.isActive, "error": error and str(error), **counts}
+
+    def _catch_up(self) -> None:
+        """Count the batches whose reports have not reached the listener yet."""
+        for batch in self.query.recentProgress:
+            self.progress.add_progress(batch)
 
 
 @dataclass(frozen=True)
@@ -74,9 +82,10 @@ class StreamSettings:
         name = table.path.removeprefix(f"{self.root}/")
         pace = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = writer.trigger(**pace).option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-        chosen = {_STATE_STORE: table.spark.conf.get(_STATE_STORE, _ROCKSDB)}
+        chosen = {key: table.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
         if self.state_partitions:
             chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        progress = count_progress(table.spark, table.path, self.path(f"totals/{name}"))
         # A stream has no options for these; it copies the session's settings as it starts.
         with session_settings(table.spark, chosen):
-            return StreamJob(writer.queryName(table.path).start(), table)
+            return StreamJob(writer.queryName(table.path).start(), table, progress)

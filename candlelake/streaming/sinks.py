@@ -1,6 +1,7 @@
 """Ways to keep a table current from a stream. All of them allow for a stop at any point and a repeated batch."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,13 @@ from candlelake.sources.tables import Table
 from candlelake.streaming.aggregates import Summary, Windows
 from candlelake.streaming.runtime import StreamJob, StreamSettings
 from candlelake.streaming.tables import FoldedTable, StreamTable
-from candlelake.workspace import materialize, new_folder
+from candlelake.workspace import lookup_side, materialize, new_folder
 
 
 def append_rows(rows: DataFrame, name: str, settings: StreamSettings, *partition_by: str) -> StreamJob:
     """Append every row exactly once, through Spark's file sink."""
     table = Table(rows.sparkSession, settings.path(name), rows.schema, partition_by)
-    writer = rows.writeStream.format(table.file_format).partitionBy(*partition_by)
+    writer = _counted(rows).writeStream.format(table.file_format).partitionBy(*partition_by)
     return settings.start(writer.option("path", table.path), table)
 
 
@@ -48,11 +49,14 @@ def for_each_batch(
     """Call `write` with each batch and its id, and keep the `tables` tidy. The job is that of the first."""
 
     def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
-        for table in tables:
-            table.tidy_after(batch_id)
+        with ExitStack() as writing:
+            for table in tables:
+                writing.enter_context(table.as_sole_writer())
+            write(batch, batch_id)
+            for table in tables:
+                table.tidy_after(batch_id)
 
-    return settings.start(rows.writeStream.foreachBatch(write_and_tidy), tables[0])
+    return settings.start(_counted(rows).writeStream.foreachBatch(write_and_tidy), tables[0])
 
 
 def fold_rows(summary: Summary, name: str, settings: StreamSettings, *partition_by: str) -> StreamJob:
@@ -73,17 +77,23 @@ class Judgement:
     """What a stream makes of each key's windows, in the order of time.
 
     Attributes:
-        judge: Makes the verdicts from windows. With a `reach` it must give one per window, and earlier windows
-            come to it with the columns of their verdicts.
+        judge: Makes the verdicts from windows. With a `reach` it must give one per window. Where all verdicts are
+            stored, earlier windows come to it with the columns of theirs.
         reach: How many earlier windows a verdict depends on.
         select: Picks the rows to store, from the verdicts and from the stored rows that they replace.
         announce: Is called with verdicts that are final and the id of their batch, again if that is repeated.
+        outlets: The tables that `announce` writes.
     """
 
     judge: Callable[[DataFrame], DataFrame]
     reach: int = 0
-    select: Callable[[DataFrame, DataFrame], DataFrame] = lambda verdicts, replaced: verdicts
+    select: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     announce: Callable[[DataFrame, int], None] = lambda verdicts, batch_id: None
+    outlets: Sequence[StreamTable] = ()
+
+    def to_store(self, verdicts: DataFrame, replaced: DataFrame) -> DataFrame:
+        """The rows that take the place of the `replaced` ones."""
+        return self.select(verdicts, replaced) if self.select else verdicts
 
 
 def judge_windows(windows: Windows, judgement: Judgement, name: str, settings: StreamSettings) -> StreamJob:
@@ -93,6 +103,10 @@ def judge_windows(windows: Windows, judgement: Judgement, name: str, settings: S
     return (_judge_live if settings.lateness else _judge_backlog)(windows, judgement, table, name, settings)
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.observe("sink", F.count("*").alias("output_rows"))
+
+
 def _judge_live(
     windows: Windows, judgement: Judgement, table: StreamTable, name: str, settings: StreamSettings
 ) -> StreamJob:
@@ -109,13 +123,13 @@ def _judge_live(
         verdicts = judgement.judge(known)
         fresh = verdicts.where("is_new") if judgement.reach else verdicts
         if batch_id > table.last_batch():
-            table.append(judgement.select(fresh, table.read_folders([])), batch_id)
+            table.append(judgement.to_store(fresh, table.read_folders([])), batch_id)
         judgement.announce(fresh, batch_id)
         if judgement.reach:
             latest = top_per_group(verdicts, windows.keys, [F.desc("window_start")], judgement.reach)
             recent.replace_all(latest, batch_id)
 
-    return for_each_batch(windows.closed(settings.lateness), [table, recent], settings, write)
+    return for_each_batch(windows.closed(settings.lateness), [table, recent, *judgement.outlets], settings, write)
 
 
 def _judge_backlog(
@@ -123,22 +137,39 @@ def _judge_backlog(
 ) -> StreamJob:
     """Any batch may correct any window, so verdicts are final only at the end.
 
-    Until then all are made anew whenever the number of batches has doubled, which keeps the total work linear.
+    The table is current after every batch all the same: each key that the batch touched is judged anew from its
+    earliest touched window on, and only the days from there on are rewritten.
     """
-    summary = windows.summary()
+    summary, keys = windows.summary(), list(windows.keys)
     folded = folded_table(summary, f"state/{name}", settings, "date")
 
-    def judge_all() -> None:
-        if (batch_id := folded.last_batch()) > table.last_batch():
-            table.replace_all(judgement.select(judgement.judge(folded.read()), table.read()), batch_id)
+    def judge_touched(batch_id: int) -> None:
+        last_judged = table.last_batch()
+        judged = (revision.number for revision in folded.revisions() if revision.batch_id <= last_judged)
+        arrived = folded.folders(after=max(judged, default=-1))
+        days = [day for day in folded.folders() if arrived and day >= min(arrived)]
+        parts = folded.read_folders(folder for folders in arrived.values() for folder in folders)
+        touched = lookup_side(parts.groupBy(*keys).agg(F.min("window_start").alias("since")))
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, keys, "left").withColumn("is_new", F.expr("window_start >= since")).drop("since")
+
+        known = placed(folded.read_partitions(days)).where("is_new")
+        if judgement.reach:
+            earlier = placed((folded if judgement.select else table).read()).where("NOT is_new")
+            latest = top_per_group(earlier, keys, [F.desc("window_start")], judgement.reach)
+            known = known.unionByName(latest, allowMissingColumns=True)
+        verdicts, old = judgement.judge(known), placed(table.read_partitions(days))
+        fresh = judgement.to_store(verdicts.where("is_new") if judgement.reach else verdicts, old.where("is_new"))
+        rows = (part.select(*table.schema.names) for part in (old.where("is_new IS NOT TRUE"), fresh))
+        table.replace_partitions(table.gathered(DataFrame.union(*rows)), days, batch_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folded.fold(batch, batch_id)
-        if (batch_id + 1).bit_count() == 1:
-            judge_all()
-
-    def conclude() -> None:
-        judge_all()
-        judgement.announce(table.read(), table.last_batch())
+        if not table.exists():
+            table.append(judgement.to_store(judgement.judge(folded.read()), table.read()), batch_id)
+        elif batch_id > table.last_batch():
+            judge_touched(batch_id)
 
-    return replace(for_each_batch(summary.parts, [table, folded], settings, write), conclude=conclude)
+    job = for_each_batch(summary.parts, [table, folded], settings, write)
+    return replace(job, conclude=lambda: judgement.announce(table.read(), table.last_batch()))

@@ -1,24 +1,44 @@
 """The tables that streams write batch by batch. A batch writes only what it brings."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from candlelake.sources import filesystem
-from candlelake.sources.revisions import RevisionedTable
+from candlelake.sources.revisions import RevisionedTable, Version
 
 # A stream tidies its table after this many batches, and lets no partition have many more folders than this.
 TIDY_EVERY = 16
 MAX_FOLDERS = 512
 
 
+@dataclass
+class _Listings:
+    is_trusted: bool = False
+    by_pattern: dict[str, list[str]] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class StreamTable(RevisionedTable):
     """A table that gets a revision with every batch, and so keeps their number down by itself."""
 
     _written: set[str] = field(default_factory=set, init=False)
     _doomed: set[str] = field(default_factory=set, init=False)
+    _memory: _Listings = field(default_factory=_Listings, init=False)
+
+    @contextmanager
+    def as_sole_writer(self) -> Iterator[None]:
+        """For the length of a batch, go by what earlier batches have listed and written.
+
+        The table is then listed once, and after that only each new revision, however long its history.
+        """
+        self._memory.is_trusted = True
+        try:
+            yield
+        finally:
+            self._memory.is_trusted = False
 
     def tidy_after(self, batch_id: int) -> None:
         """Now and then, compact the partitions that have grown by half or have come to rest in many folders.
@@ -54,6 +74,8 @@ class StreamTable(RevisionedTable):
         """
         for revision in self._doomed:
             filesystem.remove(self.spark, f"{self.path}/{revision}")
+        for pattern, paths in self._memory.by_pattern.items():
+            self._memory.by_pattern[pattern] = [path for path in paths if path.partition("/")[0] not in self._doomed]
         self._written.difference_update(self._doomed)
         needed = {folder.partition("/")[0] for folders in self.folders().values() for folder in folders}
         needed.update(f"revision={newest.number}" for newest in self.revisions()[-1:])
@@ -64,6 +86,21 @@ class StreamTable(RevisionedTable):
         self._written.add(revision := super()._new_revision())
         return revision
 
+    def _mark_complete(self, revision: str, kind: str) -> None:
+        super()._mark_complete(revision, kind)
+        for pattern, paths in list(self._memory.by_pattern.items()):
+            self._memory.by_pattern[pattern] = paths + super()._list(pattern.replace("revision=*", revision))
+
+    def _partition_folders(self, revisions: str, partitions: Collection[str] | None = None) -> list[str]:
+        return super()._partition_folders(revisions, None if self._memory.is_trusted else partitions)
+
+    def _list(self, pattern: str) -> list[str]:
+        if not (self._memory.is_trusted and pattern.startswith("revision=*")):
+            return super()._list(pattern)
+        if pattern not in self._memory.by_pattern:
+            self._memory.by_pattern[pattern] = super()._list(pattern)
+        return self._memory.by_pattern[pattern]
+
 
 @dataclass(frozen=True)
 class FoldedTable(StreamTable):
@@ -79,9 +116,9 @@ class FoldedTable(StreamTable):
         if batch_id > self.last_batch():
             self.append(self.combine(batch), batch_id)
 
-    def read(self, revision: int | None = None) -> DataFrame:
+    def read_partitions(self, names: Collection[str] | None, revision: Version | None = None) -> DataFrame:
         """One row per key."""
-        partitions = self.folders(revision).values()
+        partitions = self.folders(revision, names).values()
         whole = self.read_folders(folders[0] for folders in partitions if len(folders) == 1)
         scattered = [folder for folders in partitions if len(folders) > 1 for folder in folders]
         return whole.unionByName(self.combine(self.read_folders(scattered))) if scattered else whole

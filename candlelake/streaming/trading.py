@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlelake import market
 from candlelake.operators import encoding, risk, strategies
 from candlelake.operators import messages as topics
+from candlelake.sources.tables import with_key_bucket
 from candlelake.sources.topics import OUTGOING
 from candlelake.streaming import sinks
 from candlelake.streaming.aggregates import Summary, Windows
@@ -20,6 +21,7 @@ CROSSOVER = "ema_crossover"
 OUTBOX = "topics/strategy_signals"
 LIVE_BREACHES = "risk/live_breaches"
 
+_PORTFOLIO = ["portfolio_id", "key_bucket"]
 _SIGNAL = ["symbol", "event_time", "action"]
 
 
@@ -38,10 +40,9 @@ def start_strategy_engine(messages: DataFrame, settings: StreamSettings) -> Stre
             signals = signals.join(sent.select("symbol", "event_time", "data.action"), _SIGNAL, "left_anti")
         if batch_id > outbox.last_batch():
             outbox.append(encoding.signal_messages(_signal_records(signals)), batch_id)
-            outbox.tidy_after(batch_id)
 
     minutes = Windows(_closes(messages), ["symbol"], "1 minute", _last_close())
-    judgement = sinks.Judgement(strategies.crossovers, reach=strategies.CROSSOVER_REACH, announce=publish)
+    judgement = sinks.Judgement(strategies.crossovers, strategies.CROSSOVER_REACH, announce=publish, outlets=[outbox])
     return sinks.judge_windows(minutes, judgement, "features/crossover", settings)
 
 
@@ -52,34 +53,69 @@ def start_portfolio_pnl(
     listings: DataFrame,
     trading_day: date,
     settings: StreamSettings,
+    buckets: int = 16,
 ) -> StreamJob:
     """Keep every portfolio's last holdings before `trading_day` marked to the latest ticks, however late.
 
-    The job's table has one row per portfolio, and `LIVE_BREACHES` the limits that they exceed just now.
+    The job's table has one row per portfolio, and `LIVE_BREACHES` the limits that they exceed just now. Both are
+    partitioned into `buckets` of portfolios. An index from symbols to their holders tells which portfolios a batch
+    has moved: only those are valued again, and only their buckets are read and written. They are valued from their
+    lots rather than by adding up changes, so no rounding builds up against a limit.
+
+    The first run stores the holdings under the root. For other holdings, limits or buckets, take a new root.
     """
-    lots = materialize(risk.latest_lots(positions.where(F.col("position_date") < trading_day)))
+    held = risk.latest_lots(positions.where(F.col("position_date") < trading_day))
+    held = with_key_bucket(held, "portfolio_id", buckets)
+    lots = sinks.stream_table(held, "state/lots", settings, "key_bucket")
+    holders = sinks.stream_table(held.select("symbol", *_PORTFOLIO), "state/holders", settings)
+    if not holders.exists():
+        lots.replace_all(lots.gathered(held))
+        holders.replace_all(lots.read().select(*holders.schema.names).distinct().orderBy("symbol", "portfolio_id"))
     quotes = Summary(_closes(messages), ["symbol"], _last_close())
     prices = sinks.folded_table(quotes, "state/marks", settings)
 
-    def assess(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-        marked = risk.marked_to_market(lots, latest.select("symbol", "close_price", "last_tick.event_time"))
-        return marked, risk.limit_breaches(marked, limits, listings)
+    def marked(some: DataFrame, marks: DataFrame) -> DataFrame:
+        return risk.marked_to_market(some, marks.select("symbol", "close_price", "last_tick.event_time"))
+
+    def breached(some: DataFrame) -> DataFrame:
+        return risk.limit_breaches(some, limits, listings, by=["key_bucket"])
+
+    def valued(some: DataFrame, found: DataFrame) -> DataFrame:
+        return with_key_bucket(risk.live_values(some, found), "portfolio_id", buckets)
+
+    unmarked = marked(lots.read(), prices.read_folders([]))
+    breaches = sinks.stream_table(breached(unmarked), LIVE_BREACHES, settings, "key_bucket")
+    values = sinks.stream_table(valued(unmarked, breaches.read()), "risk/portfolio_pnl", settings, "key_bucket")
+
+    def value_all() -> None:
+        current = marked(lots.read(), lookup_side(prices.read()))
+        breaches.replace_all(breaches.gathered(breached(current)))
+        values.replace_all(values.gathered(valued(current, breaches.read())))
+
+    def value_holders_of(ticks: DataFrame) -> None:
+        marks = lookup_side(prices.read())
+        moved = ticks.join(marks, ["symbol", "last_tick"], "left_semi")
+        touched = lookup_side(holders.read().join(moved, "symbol", "left_semi").select(*_PORTFOLIO).distinct())
+        if not (partitions := lots.partitions_of(touched)):
+            return
 
-    unmarked, no_breaches = assess(prices.read_folders([]))
-    breaches = sinks.stream_table(no_breaches, LIVE_BREACHES, settings)
-    values = sinks.stream_table(risk.live_values(unmarked, no_breaches), "risk/portfolio_pnl", settings)
+        def store(table: StreamTable, rows: DataFrame) -> None:
+            others = table.read_partitions(partitions).join(touched, _PORTFOLIO, "left_anti")
+            table.replace_partitions(table.gathered(others.unionByName(rows)), partitions)
 
-    def revalue() -> None:
-        marked, found = assess(lookup_side(prices.read()))
-        breaches.replace_all(found)
-        values.replace_all(risk.live_values(marked, breaches.read()))
+        current = marked(lots.read_partitions(partitions).join(touched, _PORTFOLIO, "left_semi"), marks)
+        store(breaches, breached(current))
+        store(values, valued(current, breaches.read_partitions(partitions)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prices.fold(batch, batch_id)
-        revalue()
+        prices.fold(ticks := materialize(quotes.combine(batch)), batch_id)
+        if values.exists():
+            value_holders_of(ticks)
+        else:
+            value_all()
 
     job = sinks.for_each_batch(quotes.parts, [values, breaches, prices], settings, write)
-    return replace(job, conclude=lambda: None if values.exists() else revalue())
+    return replace(job, conclude=lambda: None if values.exists() else value_all())
 
 
 def _closes(messages: DataFrame) -> DataFrame:
