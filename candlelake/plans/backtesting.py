@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.rolling import Series
-from candlelake.operators import backtests
+from candlelake.operators import backtests, factors
 from candlelake.sources.revisions import rewritten
 
 logger = logging.getLogger(__name__)
@@ -45,6 +45,20 @@ def run_backtest(bars: DataFrame, dividends: DataFrame, folder: str) -> Backtest
     return backtest
 
 
+def write_report(backtest: Backtest, folder: str) -> DataFrame:
+    """Write all measures per strategy and symbol, with the Sortino and Calmar ratios and the costs, as `report`."""
+    return rewritten(backtest.per_symbol(), f"{folder}/report")
+
+
+def run_momentum(bars: DataFrame, dividends: DataFrame, listings: DataFrame, folder: str) -> DataFrame:
+    """Write the `holdings` of a sector-neutral momentum portfolio and how its `months` went; return the former."""
+    adjusted = backtests.with_adjusted_close(bars, dividends)
+    holdings = rewritten(factors.momentum_holdings(adjusted, listings), f"{folder}/holdings")
+    for month in sorted(rewritten(factors.monthly_results(holdings), f"{folder}/months").collect()):
+        logger.info("%s", month)
+    return holdings
+
+
 def run_walk_forward(bars: DataFrame, dividends: DataFrame, folder: str) -> DataFrame:
     """Write each symbol's monthly `choices` of a crossover and their means per month, `months`; return the former."""
     choices = rewritten(backtests.walk_forward(backtests.with_adjusted_close(bars, dividends)), f"{folder}/choices")

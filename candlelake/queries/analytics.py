@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions import indicators, performance
 from candlelake.functions.rolling import Steps, with_steps
-from candlelake.operators import cross_section, reports, resampling
+from candlelake.operators import covariation, cross_section, reports, resampling
 from candlelake.operators.cleansing import clean_bars, clean_points, row_quality
 from candlelake.operators.ordering import greatest_of
 from candlelake.operators.silver import classify, index_members
@@ -79,6 +79,13 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def intraday_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's beta and correlation to the index members within each day, from their unsynchronised points."""
+    points = load(spark, data_dir, "market_points")
+    intervals = covariation.return_intervals(clean_points(points), TickSeries.measure(points, "data_timestamp"))
+    return covariation.intraday_beta(intervals, index_members(load(spark, data_dir, "listings")))
+
+
 def sector_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily bar's 21-bar return against its sector's."""
     bars = classify(_bars(spark, data_dir), load(spark, data_dir, "listings"))

@@ -8,7 +8,10 @@ from candlelake.operators import backtests, rebalancing, risk
 from candlelake.operators.cleansing import clean_bars
 from candlelake.operators.risk_parity import risk_parity
 from candlelake.operators.silver import index_members
+from candlelake.plans import risk_reports
 from candlelake.sources.landing import load
+from candlelake.sources.vendor_companies import share_counts
+from candlelake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +37,19 @@ def portfolio_tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.tail_risk(_positions(spark, data_dir), _bars(spark, data_dir))
 
 
+def portfolio_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's profit and broken loss limits, were the market's worst day, week and month to come again."""
+    tables = load(spark, data_dir, "listings"), load(spark, data_dir, "position_limits")
+    folder = new_folder(spark, "stress-test")
+    return risk_reports.run_stress_test(_positions(spark, data_dir), _bars(spark, data_dir), *tables, folder)
+
+
+def factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily return, split into the effects of sector, size, momentum and volatility, and a specific rest."""
+    listings, shares = load(spark, data_dir, "listings"), share_counts(load(spark, data_dir, "feed_payloads"))
+    return risk_reports.run_factor_model(_bars(spark, data_dir), listings, shares, new_folder(spark, "factors"))
+
+
 def pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and loss by strategy, sector and month, with every subtotal."""
     return risk.pnl_attribution(_positions(spark, data_dir), load(spark, data_dir, "listings"))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlelake.operators import drift, networks, outcomes, pairs, regimes, strategies
+from candlelake.operators import drift, networks, outcomes, pair_search, pairs, regimes, strategies
 from candlelake.operators.cleansing import clean_bars, clean_points
 from candlelake.operators.tick_series import TickSeries
 from candlelake.plans import backtesting, training
@@ -42,6 +42,14 @@ def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.correlation_clusters(_bars(spark, data_dir), load(spark, data_dir, "listings"))
 
 
+def correlated_pair_search(
+    spark: SparkSession, data_dir: str, end: date | None = None, length: int = 60, threshold: float = 0.8
+) -> DataFrame:
+    """Every pair of symbols in the whole market whose returns on the last dates correlate highly."""
+    search = pair_search.correlated_pairs(_bars(spark, data_dir), end, length, threshold)
+    return pair_search.with_same_industry(search.pairs, load(spark, data_dir, "listings"))
+
+
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategy's win rate and mean return at the expiry of its signals."""
     return outcomes.strategy_outcomes(*_signals_and_points(spark, data_dir))
@@ -70,12 +78,19 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mean-reversion and breakout strategies would have earned on each symbol, after costs."""
-    backtest = backtesting.run_backtest(*_bars_and_dividends(spark, data_dir), new_folder(spark, "backtest"))
-    return backtest.per_symbol().select(
+    folder = new_folder(spark, "backtest")
+    backtest = backtesting.run_backtest(*_bars_and_dividends(spark, data_dir), folder)
+    return backtesting.write_report(backtest, folder).select(
         "strategy_name", "symbol", "total_return", "max_drawdown", "sharpe_ratio", "trades", "winning_trades"
     )
 
 
+def sector_neutral_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly holdings of a portfolio that buys each sector's winners and shorts its losers, with their costs."""
+    listings, folder = load(spark, data_dir, "listings"), new_folder(spark, "momentum")
+    return backtesting.run_momentum(*_bars_and_dividends(spark, data_dir), listings, folder)
+
+
 def walk_forward_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's best moving-average crossover as chosen before each month, and its return in the month."""
     return backtesting.run_walk_forward(*_bars_and_dividends(spark, data_dir), new_folder(spark, "walk-forward"))

@@ -26,7 +26,10 @@ def test_a_breakout_trade_earns_its_dividend_and_pays_both_costs(spark, landing,
     assert values(backtest.trades, "strategy_name", "entry_date", "exit_date", "net_return") == [
         ("breakout", day(10), day(12), pytest.approx(90 / 60 - 1 - 0.005))
     ]
-    breakout, idle = backtest.per_symbol().orderBy("strategy_name").collect()
+    backtesting.write_report(backtest, str(tmp_path))
+    report = RevisionedTable.open(spark, str(tmp_path / "report")).read()
+    assert {"sortino_ratio", "calmar_ratio", "broker_fees"} < set(report.columns)
+    breakout, idle = report.orderBy("strategy_name").collect()
     assert breakout.total_return == pytest.approx(0.9975 * 110 / 60 * (90 / 110 - 0.0025) - 1)
     assert breakout.max_drawdown == pytest.approx(90 / 110 - 0.0025 - 1)
     assert (breakout.broker_fees, breakout.market_impact, breakout.winning_trades) == (0.003, 0.002, 1)
@@ -57,6 +60,17 @@ def test_drift_compares_only_neighbouring_months(spark):
     ]
 
 
+def test_walk_forward_takes_the_crossover_that_won_before_the_month(landing):
+    """On the dip to 108, the close falls below its two-bar mean but not its four-bar one, so only 1/2 sells."""
+    closes = [100] * 28 + [110, 108, 135] + [162, 81]
+    prices = clean_bars(landing.add("daily_prices", bars("AAA", closes))).selectExpr("*", "close_price AS adj_close")
+
+    (choice,) = backtests.walk_forward(prices, periods=(1, 2, 4), training_bars=4).collect()
+
+    trained, tested = 108 / 110 - 1 + 0.25 - 0.0025, 0.2 - 0.5 - 0.0025
+    assert tuple(choice) == ("AAA", date(2024, 2, 1), 1, 4, pytest.approx(trained), 2, pytest.approx(tested))
+
+
 def test_live_breaches_come_and_go_with_the_price(spark, landing, tmp_path):
     settings = StreamSettings.for_backlog(str(tmp_path / "streams"))
     limit = {"limit_id": 1, "position_type": "SYMBOL", "limit_type": "MAX_LOSS", "limit_value": 500, "is_active": True}
