@@ -6,27 +6,28 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import layouts, market, queries
 from candlelake.operators import reports
 from candlelake.operators.bronze import UNKNOWN
 from candlelake.operators.inventory import DatedTable
-from candlelake.operators.silver import classify, daily_silver
-from candlelake.plans import catalogue, ingestion, maintenance, refinement
+from candlelake.operators.silver import CompanyFacts, classify, daily_silver
+from candlelake.plans import catalogue, file_intake, ingestion, maintenance, refinement, restatement, versions
 from candlelake.session import build_session
 from candlelake.sources.landing import load, load_stream
-from candlelake.sources.revisions import RevisionedTable
+from candlelake.sources.revisions import RevisionedTable, Version
 from candlelake.sources.topics import KafkaTopics
 from candlelake.sources.vendor_companies import dividends, share_counts
-from candlelake.streaming import layers
+from candlelake.streaming import layers, live_bars
 from candlelake.streaming.runtime import StreamSettings
 
 logger = logging.getLogger(__name__)
 
 _PATHS = {
     "data": "folder of the landed tables",
+    "files": "folder of the landed files",
     "bronze": "path of the bronze table",
     "silver": "path of the silver table",
     "gold": "path of the gold table",
@@ -45,11 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or store all of them."""
-    result = queries.by_name()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _output(queries.by_name()[args.name](spark, args.data), args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,6 +55,23 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingestion.ingest_points(points, args.bronze, market_type=args.market_type).where("NOT accepted").show()
 
 
+def _ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of JSON array files into bronze, and show the files that were left out."""
+    audit = file_intake.ingest_array_files(spark, args.files, args.bronze, args.market_type)
+    audit.verdicts.where("reason IS NOT NULL").select("file_path", "reason").show(truncate=False)
+
+
+def _audit_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge a folder of CSV bar files one by one, and show those with a flaw."""
+    file_intake.audit_csv_files(spark, args.files).verdicts.where("passed IS NOT TRUE").show(truncate=False)
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery of points and vendor responses to a lake, and restate the silver days that it affects."""
+    delivery = (load(spark, args.data, name) for name in ("market_points", "feed_payloads", "listings"))
+    restatement.apply_delivery(*delivery, args.root, _now(), args.market_type)
+
+
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild one day of silver from bronze, or without a date all days."""
     bronze, facts = layouts.BRONZE.at(spark, args.bronze).read(), _facts(spark, args.data)
@@ -71,7 +85,7 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild gold from a silver table, or without one from the landed daily prices."""
     if args.silver:
         table = layouts.SILVER.at(spark, args.silver)
-        rows = (table if args.intraday else refinement.daily_bars_of(table)).read()
+        rows = (table if args.intraday else restatement.daily_bars_of(table)).read()
         day = args.date or refinement.latest_stored_day(table)
     else:
         prices = load(spark, args.data, "daily_prices")
@@ -89,12 +103,8 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _streams(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the eight standard streams until they end or one of them fails."""
-    if args.kafka:
-        messages = KafkaTopics(spark, args.kafka).read_stream(start="earliest" if args.backlog else "latest")
-    else:
-        messages = load_stream(spark, args.data, "market_messages")
     settings = StreamSettings.for_backlog(args.root) if args.backlog else StreamSettings(args.root)
-    jobs = layers.start_all(messages, settings)
+    jobs = layers.start_all(_messages(spark, args), settings)
     try:
         while not all([job.query.awaitTermination(timeout=1) for job in jobs.values()]):
             pass
@@ -106,6 +116,32 @@ def _streams(spark: SparkSession, args: argparse.Namespace) -> None:
             logger.info("%s: %s", name, job.status())
 
 
+def _live_bars(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish one-minute and five-minute bars as they close, and keep the ticks that come too late for them."""
+    settings = StreamSettings(args.root, trigger=None) if args.backlog else StreamSettings(args.root)
+    bars = live_bars.start_live_bars(_messages(spark, args, [market.TICK_TOPIC, live_bars.CLOCK_TOPIC]), settings)
+    try:
+        bars.job.finish()
+    finally:
+        bars.job.query.stop()
+        logger.info("over all runs: %s", dict(bars.totals()))
+
+
+def _zorder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a lake table in Z-order of some columns."""
+    maintenance.zorder(RevisionedTable.open(spark, args.path), args.columns, args.files_per_partition)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Derive the row changes of a stored table's commits, and show the first or store all of them."""
+    _output(versions.change_feed(RevisionedTable.open(spark, args.path), args.first, args.last, args.keys), args)
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Commit a new version of a stored table that equals an earlier one."""
+    versions.roll_back(RevisionedTable.open(spark, args.path), args.to)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a lake table's fragmented partitions into few, clustered files; list the superseded folders."""
     table = RevisionedTable.open(spark, args.path)
@@ -138,9 +174,26 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     reports.best_performers(day).show()
 
 
-def _facts(spark: SparkSession, data: str) -> refinement.CompanyFacts:
+def _output(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _messages(spark: SparkSession, args: argparse.Namespace, topics: Sequence[str] = market.TOPICS) -> DataFrame:
+    if args.kafka:
+        return KafkaTopics(spark, args.kafka).read_stream(topics, start="earliest" if args.backlog else "latest")
+    return load_stream(spark, args.data, "market_messages")
+
+
+def _version(text: str) -> Version:
+    return int(text) if text.isdigit() else datetime.fromisoformat(text)
+
+
+def _facts(spark: SparkSession, data: str) -> CompanyFacts:
     payloads = load(spark, data, "feed_payloads")
-    return refinement.CompanyFacts(load(spark, data, "listings"), dividends(payloads), share_counts(payloads))
+    return CompanyFacts(load(spark, data, "listings"), dividends(payloads), share_counts(payloads))
 
 
 def _now() -> datetime:
@@ -161,10 +214,10 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, "data")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="new folder for the result, as Parquet")
 
-    ingest = add("ingest", _ingest, "data", "bronze")
-    ingest.add_argument("--market-type", default=UNKNOWN, help="the kind of instrument that the points price")
+    loaders = add("ingest", _ingest, "data", "bronze"), add("ingest-files", _ingest_files, "files", "bronze")
+    for command in (*loaders, add("deliver", _deliver, "data", "root")):
+        command.add_argument("--market-type", default=UNKNOWN, help="the kind of instrument that the points price")
 
     silver = add("silver", _silver, "data", "bronze", "silver")
     silver.add_argument("--date", type=date.fromisoformat, help="the processing date")
@@ -177,11 +230,24 @@ def _parser() -> argparse.ArgumentParser:
     for command in (gold, add("lake", _lake, "data", "root")):
         command.add_argument("--intraday", action="store_true", help="a gold row per silver point, not per day")
 
-    streams = add("streams", _streams, "root")
-    source = streams.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help=_PATHS["data"])
-    source.add_argument("--kafka", help="Kafka bootstrap servers")
+    streams, live = add("streams", _streams, "root"), add("live-bars", _live_bars, "root")
+    for command in (streams, live):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help=_PATHS["data"])
+        source.add_argument("--kafka", help="Kafka bootstrap servers")
     streams.add_argument("--backlog", action="store_true", help="take stored messages, none as late, and end")
+    live.add_argument("--backlog", action="store_true", help="take stored messages under the lateness limit, and end")
+
+    zorder = add("zorder", _zorder, "path")
+    zorder.add_argument("--columns", required=True, nargs="+", help="the columns that filters should be able to use")
+    zorder.add_argument("--files-per-partition", type=int, default=10, help="at most so many (default: %(default)s)")
+
+    changes, roll_back = add("changes", _changes, "path"), add("roll-back", _roll_back, "path")
+    changes.add_argument("--keys", nargs="*", default=[], help="the columns that identify a row")
+    for command, option in ((changes, "--first"), (changes, "--last"), (roll_back, "--to")):
+        command.add_argument(option, required=True, type=_version, help="a version's number, or a time at the exchange")
+    for command in (query, changes):
+        command.add_argument("--output", help="new folder for the result, as Parquet")
 
     compact = add("compact", _compact, "path")
     compact.add_argument("--layout", required=True, choices=layouts.BY_NAME)
@@ -190,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     retention.add_argument("--layout", required=True, choices=layouts.BY_NAME)
     retention.add_argument("--date", type=date.fromisoformat, help="the run date; by default today")
 
+    add("audit-csv", _audit_csv, "files")
     add("versions", _versions, "path")
     add("report", _report, "data", "silver", "gold")
     return parser

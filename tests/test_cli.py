@@ -1,5 +1,7 @@
 """The command line, run as a scheduler would."""
 
+import json
+
 import pytest
 
 from candlelake.cli import main
@@ -35,6 +37,21 @@ def test_layers_are_built_from_dates_and_paths(spark, landing, tmp_path, capsys)
         main(["silver", *data, *bronze, *silver, "--date", "2024-03-06"])
 
 
+def test_a_table_is_loaded_from_files_clustered_and_rolled_back(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "points.json").write_text(json.dumps([point()], default=str))
+    path = str(tmp_path / "bronze")
+    for _ in range(2):
+        main(["ingest-files", "--files", str(tmp_path / "in"), "--bronze", path])
+
+    main(["zorder", "--path", path, "--columns", "symbol", "data_timestamp"])
+    main(["roll-back", "--path", path, "--to", "0"])
+    main(["changes", "--path", path, "--first", "0", "--last", "2999-01-01", "--output", str(tmp_path / "changes")])
+
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert values(changes, "commit_version", "change_type") == [(0, "insert"), (1, "insert"), (3, "delete")]
+
+
 def test_streams_work_through_a_backlog_and_end(spark, landing, tmp_path):
     landing.add("market_messages", [tick(0), tick(1)])
     main(["streams", "--data", landing.folder, "--root", str(tmp_path), "--backlog"])
