@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlelake.llm import warc
 from candlelake.llm.bpe import BytePairCodec
+from candlelake.llm.columns import document_key
 from candlelake.llm.corpus import load
 from candlelake.llm.decontamination import with_contamination
 from candlelake.llm.html_extraction import fit_labeller, with_main_text
@@ -13,7 +14,7 @@ from candlelake.llm.pretokens import tokenizer_file
 from candlelake.llm.quality import with_quality
 from candlelake.llm.sharding import assign_shards
 from candlelake.llm.simhash import near_duplicate_groups
-from candlelake.llm.suffix_dedup import remove_repeated_strings
+from candlelake.llm.suffix_dedup import remove_repeated_strings, repeated_passages
 from candlelake.llm.text_classifier import fit_classifier
 from candlelake.llm.token_counts import with_token_counts
 from candlelake.llm.workers import utf8
@@ -92,14 +93,24 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all long strings that occur twice are removed."""
-    return remove_repeated_strings(load(spark, data_dir, "documents")).selectExpr(
+    """What each document loses when all long strings that occur twice are removed.
+
+    Two more columns tell its words in repeated passages of over 50 words, be they long enough to be removed or not.
+    """
+    docs = load(spark, data_dir, "documents")
+    removals = remove_repeated_strings(docs).withColumn("document", document_key()).selectExpr(
+        "document",
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    return removals.join(repeated_passages(docs), "document", "left").selectExpr(
+        *removals.columns[1:],
+        "coalesce(n_repeated_words, 0) AS n_repeated_words",
+        "n_repeated_words IS NOT NULL AS has_repeated_passage",
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
