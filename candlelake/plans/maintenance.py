@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake import workspace
 from candlelake.functions.times import date_parts
 from candlelake.layouts import Layout
 from candlelake.operators.inventory import DatedTable
@@ -93,7 +94,7 @@ def zorder(
     met_before = files_met(rows, sample, columns)
 
     # A task writes one file for each partition that it has rows of, so a partition's files go to different tasks.
-    tasks = min(sum(files), max(*files, rows.rdd.getNumPartitions()))
+    tasks = min(sum(files), max(*files, workspace.partitions(table.spark)))
     placed = with_place_on_curve(rows, sample, columns, max(files)).join(plans, "_group")
     dealt = placed.withColumn("_task", F.expr(f"(_end - _file) % {tasks}")).repartitionById(tasks, "_task")
     table.replace_partitions(dealt.sortWithinPartitions(*table.partition_by, "_place.z"))

@@ -39,7 +39,7 @@ def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_upsert(spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 1, 6)) -> DataFrame:
     """Store the daily prices in buckets of their key, and an hour later merge fresh bars in without shuffling them."""
     prices = _stamped_prices(spark, data_dir, start)
-    layout = {"bucket_by": _PRICE_KEY, "buckets": max(prices.rdd.getNumPartitions(), 2), "commit_time": start}
+    layout = {"bucket_by": _PRICE_KEY, "buckets": max(len(prices.inputFiles()), 2), "commit_time": start}
     table = BucketedTable(spark, new_folder(spark, "daily-prices"), prices.schema, layouts.BY_MONTH, **layout)
     table.append(table.gathered(prices))
     _merge_vendor_bars(table, data_dir, start + timedelta(hours=1))

@@ -39,7 +39,7 @@ def test_layers_are_built_from_dates_and_paths(spark, landing, tmp_path, capsys)
 
 def test_a_table_is_loaded_from_files_clustered_and_rolled_back(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "points.json").write_text(json.dumps([point()], default=str))
+    (tmp_path / "in" / "points.json").write_text(json.dumps([point(value=1.0)], default=str))
     path = str(tmp_path / "bronze")
     for _ in range(2):
         main(["ingest-files", "--files", str(tmp_path / "in"), "--bronze", path])
