@@ -49,19 +49,23 @@ def restated_columns() -> dict[str, str]:
     """SQL for all silver columns of a row in its `context`. It reads no adjusted value, so none is adjusted twice."""
     opening = silver.change_columns("context.previous_close")
     prices = {f"adj_{name.removesuffix('_price')}": name for name in schemas.PRICES}
-    restated = {
+    changed = {
         **{name: f"if(timestamp = context.first_timestamp, {sql}, {name})" for name, sql in opening.items()},
         **{name: f"{price} * coalesce(context.price_factor, 1)" for name, price in prices.items()},
         # The inner rounding keeps an exact half from falling just short in binary.
         "adj_volume": "if(context.volume_factor != 1, bigint(round(round(volume * context.volume_factor, 6))), volume)",
         **{name: f"context.{name}" for name in ("trades_count", "avg_trade_size", "turnover_ratio")},
     }
-    return {name: restated.get(name, name) for name in schemas.SILVER.names}
+    return {name: changed.get(name, name) for name in schemas.SILVER.names}
+
+
+def restated(rows: DataFrame) -> DataFrame:
+    """Silver rows as they are in their `context`."""
+    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in restated_columns().items()))
 
 
 def enrich(rows: DataFrame, facts: CompanyFacts) -> DataFrame:
     """Fill the adjusted prices and the trade activity of silver rows that are their symbols' whole history."""
     rows = materialize(rows)
     contexts = with_wanted_context(summarise(rows), facts).select(*SYMBOL_DAY, "context")
-    placed = rows.join(lookup_side(contexts), SYMBOL_DAY)
-    return placed.selectExpr(*(f"{sql} AS {name}" for name, sql in restated_columns().items()))
+    return restated(rows.join(lookup_side(contexts), SYMBOL_DAY))

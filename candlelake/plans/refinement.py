@@ -149,6 +149,8 @@ def _silver_run(table: RevisionedTable, rows_read: int, first: date, last: date)
 
 
 def _stored_between(table: RevisionedTable, first: date, last: date) -> list[str]:
+    if first == last:
+        return list(table.folders(partitions=[f"year={first.year}/month={first.month}/day={first.day}"]))
     return [name for day, name in stored_days(table).items() if first <= day <= last]
 
 

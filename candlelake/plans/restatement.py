@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def catch_up(bronze: RevisionedTable, facts: CompanyFacts, silver_path: str, run
     """Bring silver up to date with the facts, and with the revisions of bronze that it has not yet taken in."""
     table, newest = layouts.SILVER.at(bronze.spark, silver_path), bronze.newest()
     unseen = bronze.folders(after=table.last_batch())
-    arrivals = cleansing.usable_points(bronze.read_folders(folder for own in unseen.values() for folder in own))
+    arrivals = cleansing.usable_points(bronze.read_folders(chain(*unseen.values())))
     touched = lookup_side(arrivals.select(*SYMBOL_DAY).distinct())
     points = bronze.read_partitions(unseen).join(touched, SYMBOL_DAY, "left_semi")
     return update_silver(table, points, facts, run_time, bronze_revision=newest)
@@ -104,17 +105,16 @@ def update_silver(
     if not suspects:
         return Restatement(table.newest(), [], 0, 0, 0)
 
-    old = table.read_partitions(suspects).join(stale, SYMBOL_DAY, "left")
+    present = table.folders(partitions=suspects)
+    old = table.read_folders(chain(*present.values())).join(stale, SYMBOL_DAY, "left")
     old = old.withColumn("is_rebuilt", F.coalesce("is_rebuilt", F.when(is_replaced, True)))
-    new = rebuilt.join(stale, SYMBOL_DAY)
-    judged = stored(_judged_rows(old.where("is_rebuilt IS NOT NULL"), new, run_time), "restated")
-    counts, changed = Counter(), {}
-    tallies = judged.groupBy(table.partition_name(), F.make_date("year", "month", "day"), ACTION).count()
-    for partition, day, action, count in tallies.where(F.col(ACTION) != "kept").collect():
-        if action == "deleted" and partition not in replaced:
-            raise VerificationError(f"bronze no longer has all points behind the silver rows of {day}")
-        counts[action] += count
-        changed[partition] = day
+    new, has_rivals = rebuilt.join(stale, SYMBOL_DAY), table.partition_name().isin(*present)
+    # Most rows of a run belong to a new day, and have nothing to be compared with.
+    judged = day_context.restated(new.where(~has_rivals)).withColumn(ACTION, F.lit("inserted"))
+    if present:
+        compared = _judged_rows(old.where("is_rebuilt IS NOT NULL"), new.where(has_rivals), run_time)
+        judged = judged.unionByName(stored(compared, "restated"))
+    counts, changed = _tally(table, judged, replaced)
 
     if changed:
         rows = judged.where(F.col(ACTION) != "deleted").unionByName(old.where("is_rebuilt IS NULL"), True)
@@ -152,6 +152,18 @@ def _all_days(known: DataFrame, rebuilt: DataFrame, closes: DataFrame | None, fa
     return placed.withColumns({"is_stale": F.expr("NOT context <=> wanted"), "context": F.col("wanted")}).drop("wanted")
 
 
+def _tally(table: RevisionedTable, judged: DataFrame, replaced: Collection[str]) -> tuple[Counter, dict[str, date]]:
+    """The number of rows per action, and the partitions with any change, each with its day."""
+    counts, changed = Counter(), {}
+    tallies = judged.groupBy(table.partition_name(), F.make_date("year", "month", "day"), ACTION).count()
+    for partition, day, action, count in tallies.where(F.col(ACTION) != "kept").collect():
+        if action == "deleted" and partition not in replaced:
+            raise VerificationError(f"bronze no longer has all points behind the silver rows of {day}")
+        counts[action] += count
+        changed[partition] = day
+    return counts, changed
+
+
 def _judged_rows(old: DataFrame, rebuilt: DataFrame, run_time: datetime) -> DataFrame:
     """The rows of stale symbol-days in their new context, each with what that does to it.
 
