@@ -79,6 +79,6 @@ class Table:
         return written.get["rows"]
 
 
-def with_key_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add `key_bucket`, a partition column for tables whose rows are not filed by date."""
-    return rows.withColumn("key_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+def with_key_bucket(rows: DataFrame, key: str, buckets: int, name: str = "key_bucket") -> DataFrame:
+    """Add a hash bucket of `key`, a partition column for tables whose rows are not filed by date."""
+    return rows.withColumn(name, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,10 +68,12 @@ def start_portfolio_pnl(
     held = risk.latest_lots(positions.where(F.col("position_date") < trading_day))
     held = with_key_bucket(held, "portfolio_id", buckets)
     lots = sinks.stream_table(held, "state/lots", settings, "key_bucket")
-    holders = sinks.stream_table(held.select("symbol", *_PORTFOLIO), "state/holders", settings)
+    by_symbol = partial(with_key_bucket, key="symbol", buckets=buckets, name="symbol_bucket")
+    index = by_symbol(held.select("symbol", *_PORTFOLIO).distinct())
+    holders = sinks.stream_table(index, "state/holders", settings, "symbol_bucket")
     if not holders.exists():
         lots.replace_all(lots.gathered(held))
-        holders.replace_all(lots.read().select(*holders.schema.names).distinct().orderBy("symbol", "portfolio_id"))
+        holders.replace_all(holders.gathered(index))
     quotes = Summary(_closes(messages), ["symbol"], _last_close())
     prices = sinks.folded_table(quotes, "state/marks", settings)
 
@@ -95,7 +98,8 @@ def start_portfolio_pnl(
     def value_holders_of(ticks: DataFrame) -> None:
         marks = lookup_side(prices.read())
         moved = ticks.join(marks, ["symbol", "last_tick"], "left_semi")
-        touched = lookup_side(holders.read().join(moved, "symbol", "left_semi").select(*_PORTFOLIO).distinct())
+        holding = holders.read_alongside(by_symbol(ticks)).join(moved, "symbol", "left_semi")
+        touched = lookup_side(holding.select(*_PORTFOLIO).distinct())
         if not (partitions := lots.partitions_of(touched)):
             return
 
