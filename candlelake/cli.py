@@ -56,14 +56,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a folder of JSON array files into bronze, and show the files that were left out."""
+    """Load a folder of JSON array files into bronze, and show or store a list of those left out."""
     audit = file_intake.ingest_array_files(spark, args.files, args.bronze, args.market_type)
-    audit.verdicts.where("reason IS NOT NULL").select("file_path", "reason").show(truncate=False)
+    _output(audit.verdicts.where("reason IS NOT NULL").select("file_path", "reason"), args)
 
 
 def _audit_csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Judge a folder of CSV bar files one by one, and show those with a flaw."""
-    file_intake.audit_csv_files(spark, args.files).verdicts.where("passed IS NOT TRUE").show(truncate=False)
+    """Judge a folder of CSV bar files one by one, and show or store the verdicts on those with a flaw."""
+    _output(file_intake.audit_csv_files(spark, args.files).verdicts.where("passed IS NOT TRUE"), args)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,7 +178,7 @@ def _output(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show()
+        result.show(truncate=120)
 
 
 def _messages(spark: SparkSession, args: argparse.Namespace, topics: Sequence[str] = market.TOPICS) -> DataFrame:
@@ -215,8 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, "data")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
 
-    loaders = add("ingest", _ingest, "data", "bronze"), add("ingest-files", _ingest_files, "files", "bronze")
-    for command in (*loaders, add("deliver", _deliver, "data", "root")):
+    ingest = add("ingest", _ingest, "data", "bronze")
+    ingest_files = add("ingest-files", _ingest_files, "files", "bronze")
+    for command in (ingest, ingest_files, add("deliver", _deliver, "data", "root")):
         command.add_argument("--market-type", default=UNKNOWN, help="the kind of instrument that the points price")
 
     silver = add("silver", _silver, "data", "bronze", "silver")
@@ -246,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     changes.add_argument("--keys", nargs="*", default=[], help="the columns that identify a row")
     for command, option in ((changes, "--first"), (changes, "--last"), (roll_back, "--to")):
         command.add_argument(option, required=True, type=_version, help="a version's number, or a time at the exchange")
-    for command in (query, changes):
+    for command in (query, changes, ingest_files, add("audit-csv", _audit_csv, "files")):
         command.add_argument("--output", help="new folder for the result, as Parquet")
 
     compact = add("compact", _compact, "path")
@@ -256,7 +257,6 @@ def _parser() -> argparse.ArgumentParser:
     retention.add_argument("--layout", required=True, choices=layouts.BY_NAME)
     retention.add_argument("--date", type=date.fromisoformat, help="the run date; by default today")
 
-    add("audit-csv", _audit_csv, "files")
     add("versions", _versions, "path")
     add("report", _report, "data", "silver", "gold")
     return parser

@@ -27,7 +27,7 @@ def differing_buckets(old: DataFrame, new: DataFrame, keys: Sequence[str], bucke
 
 
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
-    """The rows, each with a `change_type`, that turn `old` into `new`. Nulls equal each other.
+    """The rows, each with a `change_type`, that turn `old` into `new`. Nulls equal each other; maps are refused.
 
     A key with other values gives an `update_preimage` and an `update_postimage`. All else is an `insert` or a
     `delete`: also rows with a null in the key and those of a key that loses or gains several, copies counted.
