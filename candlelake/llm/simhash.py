@@ -42,18 +42,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the `near_duplicate_groups`: its first document.
 
-    Among rows equal in id and text, a hash of the other columns decides.
+    Among rows equal in id and text, a hash of the other columns decides. Only such rows are ranked. The others
+    meet the list of documents that have copies in one join, so their texts are shuffled once at most.
     """
-    key, place = unused_name(docs, "document"), unused_name(docs, "place")
-    firsts = _groups(docs, shingle_words, max_distance).where("document = first")
-    among_equals = Window.partitionBy(key).orderBy(row_hash(docs))
-    return (
-        docs.withColumn(key, document_key())
-        .withColumn(place, F.row_number().over(among_equals))
-        .where(F.col(place) == 1)
-        .join(firsts.select(F.col("document").alias(key)), key, "left_semi")
-        .drop(key, place)
+    key, is_first, place = (unused_name(docs, name) for name in ("document", "is_first", "place"))
+    verdicts = _groups(docs, shingle_words, max_distance).groupBy(F.col("document").alias("key")).agg(
+        F.count("*").alias("n_rows"), F.expr("bool_or(document = first) AS value")
     )
+    contested = stored(verdicts.where("n_rows > 1 OR NOT value"), "copies")
+    single = look_up(docs, document_key(), contested, is_first).where(F.isnull(is_first)).drop(is_first)
+    if contested.where("value").isEmpty():
+        return single
+    repeated = look_up(docs, document_key(), contested.where("value"), is_first, "inner")
+    among_equals = Window.partitionBy(key).orderBy(row_hash(docs))
+    ranked = repeated.withColumn(key, document_key()).withColumn(place, F.row_number().over(among_equals))
+    return single.union(ranked.where(F.col(place) == 1).drop(key, is_first, place))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> int:

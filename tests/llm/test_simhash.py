@@ -12,6 +12,7 @@ from candlelake.llm import hamming_index
 from candlelake.llm.corpus import load
 from candlelake.llm.queries import simhash_groups
 from candlelake.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from candlelake.workspace import session_settings
 from tests.llm.samples import assert_clashes_kept, odd_rows, prose, table, with_clashes
 
 
@@ -67,11 +68,12 @@ def crowds(seed):
 
 
 @pytest.mark.parametrize(
-    "distance, page_size, leading", [(4, 16, None), (4, 2048, None), (0, 64, None), (7, 100, None), (4, 50, 2)]
+    "distance, page_size, leading",
+    [(4, 16, None), (4, 2048, None), (0, 64, None), (7, 100, None), (4, 50, 2), (4, 200, 3)],
 )
 def test_index_connects_what_all_pairs_do(spark, monkeypatch, distance, page_size, leading):
     if leading:
-        layout = hamming_index._leading_blocks(1e5, distance)
+        layout = hamming_index._leading_blocks(300**leading, distance)
         assert layout[0] == leading
         monkeypatch.setattr(hamming_index, "_leading_blocks", lambda *_: layout)
     values = crowds(distance)
@@ -113,3 +115,12 @@ def test_odd_rows_and_crowds_of_copies(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark):
+    docs = table(spark, [(n, prose(n % 7, 30)) for n in range(20)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(7))
+    assert len(re.findall(r"\) Exchange\nInput.*\btext#", plan)) == 1
