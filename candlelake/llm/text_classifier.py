@@ -6,19 +6,19 @@ is learned from the labels over hashed words and character n-grams.
 
 import math
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm.columns import document_key
 from candlelake.llm.sketches import sketch
 from candlelake.llm.toxicity import GRADES, FeatureCounts, Toxicity
-from candlelake.llm.workers import byte_strings, per_batch, per_text, per_worker, utf8
+from candlelake.llm.workers import byte_strings, per_batch, per_text, utf8
 from candlelake.operators.ordering import top_per_group
 from candlelake.workspace import stored
 
@@ -37,7 +37,7 @@ _CHARACTER_CLASSES = [
 class TextClassifier:
     """`weights` give the log odds that a text is good, where `base_rate` of all texts are."""
 
-    toxicity: Callable[[], Toxicity]
+    toxicity: Broadcast[Toxicity]
     weights: np.ndarray
     base_rate: float
 
@@ -46,7 +46,7 @@ class TextClassifier:
         return per_text(self._evidence, "double", text)
 
     def _evidence(self, text: bytes) -> float | None:
-        features = _features(text, self.toxicity().of(text))
+        features = _features(text, self.toxicity.value.of(text))
         prior = math.log(self.base_rate / (1 - self.base_rate))
         return None if features is None else float(features @ self.weights) - prior
 
@@ -60,10 +60,11 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     """
     examples = stored(_examples(docs, labels, max_rows), "examples")
     share = examples.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()[0]
-    toxicity = per_worker(docs.sparkSession, Toxicity, FeatureCounts.of(examples), share)
+    toxicity = docs.sparkSession.sparkContext.broadcast(Toxicity(FeatureCounts.of(examples), share))
 
     def features(texts: pa.Array, toxic: pa.Array) -> list[np.ndarray]:
-        return [_features(text, toxicity().of(text, own)) for text, own in zip(byte_strings(texts), toxic.to_pylist())]
+        labelled = zip(byte_strings(texts), toxic.to_pylist())
+        return [_features(text, toxicity.value.of(text, is_toxic)) for text, is_toxic in labelled]
 
     sample = examples.select(per_batch(features, "array<double>", utf8("text"), F.col("toxic")), "good").toArrow()
     good = sample["good"].to_numpy().astype(float)

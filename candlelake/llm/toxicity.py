@@ -22,7 +22,8 @@ HASH_BITS, BUCKET_BITS = 31, 22
 NGRAM_BYTES = (6, 8)
 # For each grade of marker: how far its rate lies from the corpus's towards 1, and its odds against a plain feature.
 GRADES = {0.999: 3e-4, 0.95: 3e-5, 0.75: 1e-4}
-_TO_BUCKET = HASH_BITS - BUCKET_BITS
+_TO_BUCKET, _TO_SIEVE = HASH_BITS - BUCKET_BITS, HASH_BITS - 19
+_TEXTS_AT_ONCE = 1_000
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _MULTIPLIERS = np.array([[(_GOLDEN_RATIO << 64 - 8 * n) % 2**64] for n in NGRAM_BYTES], np.uint64)
 _GAP = b" " * 7
@@ -69,10 +70,12 @@ class Toxicity:
             own: _marker_chances(toxic - (own is True), np.maximum(harmless - (own is False), 0), share).round(2)
             for own in (None, True, False)
         }
-        telling = self._chances[False].any(axis=1)[pair_of]
-        buckets = counts.features[telling] >> _TO_BUCKET
-        self._features, self._pairs = np.zeros((2, 2**BUCKET_BITS), np.uint32)
-        self._features[buckets], self._pairs[buckets] = counts.features[telling], pair_of[telling]
+        telling = np.flatnonzero(self._chances[False].any(axis=1)[pair_of])
+        telling = telling[counts.features[telling].argsort()]
+        self._features, self._pairs = np.r_[counts.features[telling].astype(np.uint32), 2**HASH_BITS], pair_of[telling]
+        # Small enough for the processor's cache, this spares nearly all of a text's features the search.
+        self._sieve = np.zeros(2 ** (HASH_BITS - _TO_SIEVE), bool)
+        self._sieve[self._features[:-1] >> _TO_SIEVE] = True
 
     def of(self, text: bytes, counted_as: bool | None = None) -> np.ndarray:
         """Among the text's words, and among its n-grams: the greatest chance of a marker of each grade or better.
@@ -81,13 +84,16 @@ class Toxicity:
         an unseen text would.
         """
         features = hashed_features(text)
-        known = features[(self._features.take(features >> _TO_BUCKET) == features) & (features > 0)]
-        chances, is_word = self._chances[counted_as][self._pairs[known >> _TO_BUCKET]], known & 1 == 1
+        suspects = features[self._sieve.take(features >> _TO_SIEVE)]
+        places = self._features.searchsorted(suspects)
+        places = places[self._features[places] == suspects]
+        chances, is_word = self._chances[counted_as][self._pairs[places]], self._features[places] & 1 == 1
         return np.concatenate([chances[kind].max(axis=0, initial=0) for kind in (is_word, ~is_word)])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    slices = (batch.slice(start, _TEXTS_AT_ONCE) for batch in batches for start in range(0, len(batch), _TEXTS_AT_ONCE))
+    for batch in slices:
         labelled = zip(byte_strings(batch[0]), batch[1].to_pylist())
         keys = [np.unique_counts(hashed_features(text)).values << 1 | is_toxic for text, is_toxic in labelled]
         keys, counts = np.unique_counts(np.concatenate(keys))

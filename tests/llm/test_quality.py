@@ -65,7 +65,7 @@ def test_markers_need_more_documents_than_chance_explains(spark, n_toxic):
             text.append(word)
     docs = table(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
     labels = table(spark, [(n, 1, int(n < n_toxic)) for n in range(200)], LABEL)
-    toxicity = fit_classifier(docs, labels).toxicity()
+    toxicity = fit_classifier(docs, labels).toxicity.value
     assert {word for word in set().union(*texts) if toxicity.of(word.encode())[0] > 0.5} == {"zzwit"}
 
 
