@@ -99,6 +99,8 @@ class _Composer:
             lambda: single(self._chance.choice(["blockquote", "pre", "div", "section"]), 60): 3,
             lambda: "<{0}>{1}</{0}>".format(self._chance.choice(["ul", "ol"]), run("li", 16)): 2,
             lambda: f"<table><tbody><tr>{run('th', 2)}<tr>{run('td', 4)}</table>": 1,
+            lambda: f"<p><a href=/>{self._main_text(2, 12)}</a></p>": 2,
+            lambda: f"<blockquote>{single('p', 40)}</blockquote>": 1,
             lambda: f"<figure>{single('figcaption', 14)}</figure>": 1,
         }
         chosen = self._chance.choices(list(makers), makers.values(), k=self._chance.randint(1, 5))
