@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from candlelake.llm.columns import document_key
 from candlelake.llm.sketches import sketch
 from candlelake.llm.toxicity import GRADES, FeatureCounts, Toxicity
-from candlelake.llm.workers import byte_strings, per_batch, per_text, utf8
+from candlelake.llm.workers import byte_strings, per_batch, utf8
 from candlelake.operators.ordering import top_per_group
 from candlelake.workspace import stored
 
@@ -43,12 +43,12 @@ class TextClassifier:
 
     def evidence(self, text: Column | str) -> Column:
         """The log of how much likelier the text is among good than among bad ones; null if it has no words."""
-        return per_text(self._evidence, "double", text)
+        return per_batch(self._evidence, "double", utf8(text))
 
-    def _evidence(self, text: bytes) -> float | None:
-        features = _features(text, self.toxicity.value.of(text))
-        prior = math.log(self.base_rate / (1 - self.base_rate))
-        return None if features is None else float(features @ self.weights) - prior
+    def _evidence(self, batch: pa.Array) -> list[float | None]:
+        texts, prior = byte_strings(batch), math.log(self.base_rate / (1 - self.base_rate))
+        described = map(_features, texts, self.toxicity.value.of(texts))
+        return [None if features is None else float(features @ self.weights) - prior for features in described]
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> TextClassifier:
@@ -63,12 +63,14 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     toxicity = docs.sparkSession.sparkContext.broadcast(Toxicity(FeatureCounts.of(examples), share))
 
     def features(texts: pa.Array, toxic: pa.Array) -> list[np.ndarray]:
-        labelled = zip(byte_strings(texts), toxic.to_pylist())
-        return [_features(text, toxicity.value.of(text, is_toxic)) for text, is_toxic in labelled]
+        labelled = list(zip(byte_strings(texts), toxic.to_pylist()))
+        groups = {own: [text for text, label in labelled if label == own] for own in (True, False)}
+        marks = {own: toxicity.value.of(group, own) for own, group in groups.items()}
+        return [_features(text, next(marks[label])) for text, label in labelled]
 
     sample = examples.select(per_batch(features, "array<double>", utf8("text"), F.col("toxic")), "good").toArrow()
     good = sample["good"].to_numpy().astype(float)
-    width = len(_features(b"a", np.zeros(2 * len(GRADES))))
+    width = len(_features(b"a", [0] * 2 * len(GRADES)))
     matrix = sample[0].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return TextClassifier(toxicity, _logistic_weights(matrix, good), (good.sum() + 1) / (len(good) + 2))
 
@@ -88,7 +90,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return top_per_group(families, ["family"], ["doc_id"], 1).selectExpr("text", "toxic", "sound AND NOT toxic AS good")
 
 
-def _features(text: bytes, toxicity: np.ndarray) -> np.ndarray | None:
+def _features(text: bytes, toxicity: list[float]) -> np.ndarray | None:
     words = text.split()
     if not words:
         return None

@@ -6,7 +6,7 @@ counts give each feature's chance of being such a marker, so one that is rare or
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,16 +23,20 @@ NGRAM_BYTES = (6, 8)
 # For each grade of marker: how far its rate lies from the corpus's towards 1, and its odds against a plain feature.
 GRADES = {0.999: 3e-4, 0.95: 3e-5, 0.75: 1e-4}
 _TO_BUCKET, _TO_SIEVE = HASH_BITS - BUCKET_BITS, HASH_BITS - 19
-_TEXTS_AT_ONCE = 1_000
+_COUNTED_AT_ONCE, _JUDGED_AT_ONCE = 1_000, 100
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _MULTIPLIERS = np.array([[(_GOLDEN_RATIO << 64 - 8 * n) % 2**64] for n in NGRAM_BYTES], np.uint64)
 _GAP = b" " * 7
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)).lower()
 
 
-def hashed_features(text: bytes) -> np.ndarray:
-    """The hashes of all the text's words, however long, and of the n-grams in each with the spaces around it."""
-    words = set(text.translate(_WORD_BYTES).split())
+def vocabulary(text: bytes) -> set[bytes]:
+    """The distinct runs of letters, however long, with A to Z in lower case."""
+    return set(text.translate(_WORD_BYTES).split())
+
+
+def hashed_features(words: Collection[bytes]) -> np.ndarray:
+    """The hashes of the words, and then for each length those of their n-grams, with the spaces around them."""
     padded = _GAP.join([b" ", *words, b" "])
     eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1).copy()
     whole = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) >> 32 - HASH_BITS
@@ -77,25 +81,41 @@ class Toxicity:
         self._sieve = np.zeros(2 ** (HASH_BITS - _TO_SIEVE), bool)
         self._sieve[self._features[:-1] >> _TO_SIEVE] = True
 
-    def of(self, text: bytes, counted_as: bool | None = None) -> np.ndarray:
-        """Among the text's words, and among its n-grams: the greatest chance of a marker of each grade or better.
+    def of(self, texts: Sequence[bytes], counted_as: bool | None = None) -> Iterator[list[float]]:
+        """Among each text's words, and among its n-grams: the greatest chance of a marker of each grade or better.
 
-        An example is `counted_as` toxic or harmless. Its own part in the counts is left out, so that it looks as
-        an unseen text would.
+        Examples were `counted_as` toxic or harmless. Their own part in the counts is left out, so that they look as
+        unseen texts would.
         """
-        features = hashed_features(text)
-        suspects = features[self._sieve.take(features >> _TO_SIEVE)]
-        places = self._features.searchsorted(suspects)
-        places = places[self._features[places] == suspects]
-        chances, is_word = self._chances[counted_as][self._pairs[places]], self._features[places] & 1 == 1
-        return np.concatenate([chances[kind].max(axis=0, initial=0) for kind in (is_word, ~is_word)])
+        plain = [0.0] * (2 * len(GRADES))
+        for start in range(0, len(texts), _JUDGED_AT_ONCE):
+            vocabularies = list(map(vocabulary, texts[start : start + _JUDGED_AT_ONCE]))
+            marks = self._marks(list(set().union(*vocabularies)), counted_as)
+            marked = set(marks)
+            for words in vocabularies:
+                yield list(map(max, zip(plain, *map(marks.get, words & marked))))
+
+    def _marks(self, words: list[bytes], counted_as: bool | None) -> dict[bytes, list[float]]:
+        """The words that have a feature with any chance, each with its greatest ones."""
+        features = hashed_features(words)
+        hits = np.flatnonzero(self._sieve.take(features >> _TO_SIEVE))
+        places = self._features.searchsorted(features[hits])
+        is_known = self._features[places] == features[hits]
+        hits, places = hits[is_known], places[is_known]
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + len(_GAP))
+        is_ngram, offsets = hits >= len(words), (hits - len(words)) % ((len(features) - len(words)) // len(NGRAM_BYTES))
+        owners, rows = np.unique(np.where(is_ngram, ends.searchsorted(offsets), hits), return_inverse=True)
+        marks = np.zeros((len(owners), 2, len(GRADES)))
+        np.maximum.at(marks, (rows, is_ngram.astype(int)), self._chances[counted_as][self._pairs[places]])
+        found = zip(owners.tolist(), marks.reshape(-1, 2 * len(GRADES)).tolist())
+        return {words[owner]: chances for owner, chances in found if any(chances) and owner < len(words)}
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slices = (batch.slice(start, _TEXTS_AT_ONCE) for batch in batches for start in range(0, len(batch), _TEXTS_AT_ONCE))
+    slices = (whole.slice(at, _COUNTED_AT_ONCE) for whole in batches for at in range(0, len(whole), _COUNTED_AT_ONCE))
     for batch in slices:
-        labelled = zip(byte_strings(batch[0]), batch[1].to_pylist())
-        keys = [np.unique_counts(hashed_features(text)).values << 1 | is_toxic for text, is_toxic in labelled]
+        labelled = zip(map(vocabulary, byte_strings(batch[0])), batch[1].to_pylist())
+        keys = [np.unique_counts(hashed_features(words)).values << 1 | is_toxic for words, is_toxic in labelled]
         keys, counts = np.unique_counts(np.concatenate(keys))
         columns = (keys >> 1).astype(np.int32), keys & 1 == 1, counts.astype(np.int32)
         yield pa.record_batch(list(columns), ["feature", "is_toxic", "n"])

@@ -66,7 +66,8 @@ def test_markers_need_more_documents_than_chance_explains(spark, n_toxic):
     docs = table(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
     labels = table(spark, [(n, 1, int(n < n_toxic)) for n in range(200)], LABEL)
     toxicity = fit_classifier(docs, labels).toxicity.value
-    assert {word for word in set().union(*texts) if toxicity.of(word.encode())[0] > 0.5} == {"zzwit"}
+    words = [word.encode() for word in set().union(*texts)]
+    assert {word for word, chances in zip(words, toxicity.of(words)) if chances[0] > 0.5} == {b"zzwit"}
 
 
 def test_an_insult_is_found_inside_text_without_spaces(spark):
