@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.pretokens import SPLIT_PATTERN, PretokenCache, Splitter, unknown_characters
+from candlelake.llm.pretokens import CACHE_ENTRIES, SPLIT_PATTERN, PretokenCache, Splitter, unknown_characters
 from candlelake.llm.workers import byte_strings, per_batch, per_worker, utf8
 
 # The ranks are broadcast.
@@ -28,12 +28,15 @@ _ID = np.dtype("<i4")
 class BytePairCodec:
     """Column functions that turn texts into token ids and back, without special tokens.
 
-    They work row by row, so ids, repeated rows, other columns and empty tables need no care.
+    They work row by row, so ids, repeated rows, other columns and empty tables need no care. Each Python worker
+    remembers up to twice `cache_entries` pre-tokens at about 150 bytes each, which changes only the speed.
     """
 
-    def __init__(self, spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN, cache_entries: int = CACHE_ENTRIES
+    ):
         ranks = read_ranks(rank_file)
-        self._encoder = per_worker(spark, _Encoder, ranks, pattern, unknown_characters())
+        self._encoder = per_worker(spark, _Encoder, ranks, pattern, unknown_characters(), cache_entries)
         self._tokens = per_worker(spark, _tokens_by_id, ranks)
 
     def encode(self, text: Column | str) -> Column:
@@ -125,14 +128,14 @@ def _first_set(bits: int) -> int:
 class _Encoder:
     """The cache holds each pre-token's packed ids. Those of a batch's new ones are filled in together."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, unknown: frozenset[str]):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, unknown: frozenset[str], entries: int = CACHE_ENTRIES):
         self._ranks = ranks
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.intc)
         self._pair_ranks = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
         self._split = Splitter(pattern, unknown)
         self._queue = RankQueue(max(ranks.values()) + 1)
-        self._cache = PretokenCache(self._reserve)
+        self._cache = PretokenCache(self._reserve, entries)
         self._waiting: dict[str, bytearray] = {}
 
     def packed_ids(self, texts: list[bytes]) -> list[bytes]:
