@@ -19,6 +19,8 @@ from candlelake.llm.workers import utf8
 from candlelake.workspace import stored
 
 DOCUMENT = COLUMNS["documents"]
+# By the last stage the shuffles have filled the executors' heaps, so its workers get a smaller cache than usual.
+CACHED_PRETOKENS = 125_000
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, whatever its id. Extra columns are dropped; no rows give no rows.
     Texts are read whole, however long.
     """
-    codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
+    codec = BytePairCodec(spark, tokenizer_file(RANK_FILE), cache_entries=CACHED_PRETOKENS)
     return docs.select(*DOCUMENT, codec.round_trip("text").alias("trip")).select(
         *DOCUMENT,
         F.col("trip.ids").alias("token_ids"),
