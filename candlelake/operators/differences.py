@@ -34,8 +34,10 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], buckets: in
     """
     differing = lookup_side(differing_buckets(old, new, keys, buckets))
     suspects = _signed(old, new).withColumn("_bucket", _bucket(new, keys, buckets))
+    # A semi join, or a null check, would be pushed below the caller's aliases, and each would double the planning.
+    suspects = suspects.join(differing, "_bucket")
     # Netting whole rows is a null-safe full outer join on all columns, in which copies meet before the shuffle.
-    netted = suspects.join(differing, "_bucket", "left_semi").groupBy(*new.columns).agg(F.sum("_sign").alias("_net"))
+    netted = suspects.groupBy(*new.columns).agg(F.sum("_sign").alias("_net"))
     of_key = Window.partitionBy(*keys, _stand_in_key(new, keys))
     lost, gained = (F.sum(F.greatest(sign * F.col("_net"), F.lit(0))).over(of_key) for sign in (-1, 1))
     is_update, is_gain = _is_keyed(keys) & (lost == 1) & (gained == 1), F.col("_net") > 0
@@ -95,7 +97,7 @@ def _stand_in_key(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys, _stand_in_key(rows, keys)), F.lit(buckets))
+    return F.zeroifnull(F.pmod(F.xxhash64(*keys, _stand_in_key(rows, keys)), F.lit(buckets)))
 
 
 def _repeated(rows: DataFrame, copies: str, at_once: int = 2**16) -> DataFrame:

@@ -129,3 +129,12 @@ def test_zorder_beats_a_sort_on_the_second_column_and_parts_equal_rows(spark, tm
     assert report.met_before["time"] > 12 and report.met_after["time"] < 0.7 * report.met_before["time"]
     sizes = values(table.files().where("part = 1"), "row_count")
     assert len(sizes) == 16 and sizes[-1] < 1.2 * sizes[0]
+
+
+def test_snapshots_with_many_renamed_columns_are_compared(spark, tmp_path):
+    spark.range(3).selectExpr("id", *(f"id + {n} AS raw_{n}" for n in range(24))).write.parquet(str(tmp_path / "wide"))
+    renamed = spark.read.parquet(str(tmp_path / "wide")).toDF("key", *(f"value_{n}" for n in range(24)))
+
+    changes = differences.row_changes(renamed.where("key < 2"), renamed.where("key > 0"), ["key"])
+
+    assert values(changes, "key", "change_type") == [(0, "delete"), (2, "insert")]
