@@ -14,7 +14,16 @@ from candlelake.operators import reports
 from candlelake.operators.bronze import UNKNOWN
 from candlelake.operators.inventory import DatedTable
 from candlelake.operators.silver import CompanyFacts, classify, daily_silver
-from candlelake.plans import catalogue, file_intake, ingestion, maintenance, refinement, restatement, versions
+from candlelake.plans import (
+    catalogue,
+    file_intake,
+    gold_upkeep,
+    ingestion,
+    maintenance,
+    refinement,
+    restatement,
+    versions,
+)
 from candlelake.session import build_session
 from candlelake.sources.landing import load, load_stream
 from candlelake.sources.revisions import RevisionedTable, Version
@@ -67,9 +76,11 @@ def _audit_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add a delivery of points and vendor responses to a lake, and restate the silver days that it affects."""
+    """Add a delivery of points and vendor responses to a lake, and restate the days that it affects."""
     delivery = (load(spark, args.data, name) for name in ("market_points", "feed_payloads", "listings"))
     restatement.apply_delivery(*delivery, args.root, _now(), args.market_type)
+    if args.with_gold:
+        gold_upkeep.follow_deliveries(spark, args.root)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,16 +94,18 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild gold from a silver table, or without one from the landed daily prices."""
+    intraday, covariations = bool(args.silver) and args.intraday, None
     if args.silver:
         table = layouts.SILVER.at(spark, args.silver)
-        rows = (table if args.intraday else restatement.daily_bars_of(table)).read()
+        covariations = gold_upkeep.current_covariations(table) if intraday else None
+        rows = (table if intraday else restatement.daily_bars_of(table)).read()
         day = args.date or refinement.latest_stored_day(table)
     else:
         prices = load(spark, args.data, "daily_prices")
         rows = daily_silver(prices, load(spark, args.data, "listings"))
         day = args.date or refinement.latest_day(prices)
     shares = share_counts(load(spark, args.data, "feed_payloads"))
-    refinement.build_gold(rows, args.gold, day, args.since, shares, intraday=bool(args.silver) and args.intraday)
+    refinement.build_gold(rows, args.gold, day, args.since, shares, intraday, covariations)
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -217,7 +230,9 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = add("ingest", _ingest, "data", "bronze")
     ingest_files = add("ingest-files", _ingest_files, "files", "bronze")
-    for command in (ingest, ingest_files, add("deliver", _deliver, "data", "root")):
+    deliver = add("deliver", _deliver, "data", "root")
+    deliver.add_argument("--with-gold", action="store_true", help="also bring the lake's daily gold up to date")
+    for command in (ingest, ingest_files, deliver):
         command.add_argument("--market-type", default=UNKNOWN, help="the kind of instrument that the points price")
 
     silver = add("silver", _silver, "data", "bronze", "silver")

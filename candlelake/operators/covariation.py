@@ -6,17 +6,23 @@ those that have ended by its start: two running sums along one timeline of the d
 clock and so spreads evenly however busy a symbol is.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake import schemas
 from candlelake.functions import times
 from candlelake.operators.tick_series import TickSeries
 from candlelake.workspace import lookup_side, stored
 
 # A variance up to this counts as none.
 LEAST_VARIANCE = 1e-12
+SLICE_LENGTH = timedelta(seconds=10)
+
+_MOMENTS = ("realized_variance", "market_covariance", "market_variance")
 
 
 def return_intervals(points: DataFrame, series: TickSeries) -> DataFrame:
@@ -32,16 +38,67 @@ def return_intervals(points: DataFrame, series: TickSeries) -> DataFrame:
     )
 
 
-def intraday_beta(
-    intervals: DataFrame, members: DataFrame, slice_length: timedelta = timedelta(seconds=10)
-) -> DataFrame:
+def intraday_beta(intervals: DataFrame, members: DataFrame, slice_length: timedelta = SLICE_LENGTH) -> DataFrame:
     """Per symbol and day: its `intervals`, `realized_variance`, `market_covariance`, `beta` and `correlation`.
 
     The market is the mean of the `members` that have intervals that day. Intervals that merely touch do not
     overlap. As the estimate is not a matrix of squares, a correlation may lie beyond 1.
     """
     marked = intervals.join(lookup_side(members.select("symbol", F.lit(True).alias("is_member"))), "symbol", "left")
-    swept = _with_member_sums(stored(marked, "intervals"), slice_length)
+    own, covariance, market = map(F.col, _MOMENTS)
+    ratios = {"beta": _beta(covariance, market), "correlation": _correlation(own, covariance, market)}
+    return _daily_moments(marked, slice_length).withColumns(ratios).drop("market_variance")
+
+
+def of_silver(silver: DataFrame, series: TickSeries | None = None) -> DataFrame:
+    """The rows of `schemas.COVARIATIONS` for whole days of silver. Each day has the members that its rows name."""
+    series = replace(series or TickSeries.measure(silver, "timestamp"), time="data_timestamp")
+    intervals = return_intervals(silver.withColumnRenamed("timestamp", "data_timestamp"), series)
+    members = silver.where("is_vn30").selectExpr("symbol", "date(timestamp) AS trade_date", "true AS is_member")
+    marked = intervals.join(lookup_side(members.distinct()), ["symbol", "trade_date"], "left")
+    days = _daily_moments(marked, SLICE_LENGTH).withColumns(times.date_parts("trade_date"))
+    return days.select(*schemas.COVARIATIONS.names)
+
+
+def opening_sensitivity(
+    days: DataFrame, covariations: DataFrame, beta_periods: Sequence[int] = (60, 252), correlation_period: int = 30
+) -> DataFrame:
+    """For each `symbol` and `trade_date` of `days`, the `beta_Nd` and `vn_index_correlation_Nd` known as it opens.
+
+    They pool the `covariations` of the last N earlier days on which both the symbol and the market had intervals.
+    The day itself is left out, as its sums would look ahead. A correlation is kept within -1 and 1.
+    """
+    measured = covariations.where("market_covariance IS NOT NULL").selectExpr(
+        "symbol", "make_date(year, month, day) AS trade_date", "true AS is_close", *_MOMENTS
+    )
+    in_order = Window.partitionBy("symbol").orderBy("trade_date", "is_close")
+
+    def pooled(period: int) -> list[Column]:
+        return [F.sum(name).over(in_order.rowsBetween(1 - period, 0)) for name in _MOMENTS]
+
+    correlation = _correlation(*pooled(correlation_period))
+    correlation = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    ratios = F.struct(
+        *(_beta(*pooled(period)[1:]).alias(f"beta_{period}d") for period in beta_periods),
+        correlation.alias(f"vn_index_correlation_{correlation_period}d"),
+    )
+    closes = measured.select("symbol", "trade_date", "is_close", ratios.alias("ratios"))
+    timeline = closes.unionByName(days.selectExpr("symbol", "trade_date", "false AS is_close"), True)
+    filled = timeline.withColumn("ratios", F.last("ratios", True).over(in_order))
+    return filled.where("NOT is_close").select("symbol", "trade_date", "ratios.*")
+
+
+def _beta(covariance: Column, market: Column) -> Column:
+    return F.when(market > LEAST_VARIANCE, covariance / market)
+
+
+def _correlation(own: Column, covariance: Column, market: Column) -> Column:
+    return F.when((market > LEAST_VARIANCE) & (own > LEAST_VARIANCE), covariance / F.sqrt(market * own))
+
+
+def _daily_moments(intervals: DataFrame, slice_length: timedelta) -> DataFrame:
+    """Per symbol and day, the number of its `intervals`, which say whether it `is_member`, and the three moments."""
+    swept = _with_member_sums(stored(intervals, "intervals"), slice_length)
     days = swept.groupBy("symbol", "trade_date", "is_member").agg(
         F.count_if("is_start").alias("intervals"),
         F.expr("sum(move * move) FILTER (WHERE is_start) AS realized_variance"),
@@ -51,17 +108,9 @@ def intraday_beta(
     market = days.where("is_member").groupBy("trade_date").agg(
         F.count("*").alias("members"), F.expr("avg(covariation) / count(*) AS market_variance")
     )
-    covariance, moves = "covariation / members", f"market_variance > {LEAST_VARIANCE}"
-    return days.join(lookup_side(market), "trade_date", "left").selectExpr(
-        "symbol",
-        "trade_date",
-        "intervals",
-        "realized_variance",
-        f"{covariance} AS market_covariance",
-        f"if({moves}, {covariance} / market_variance, null) AS beta",
-        f"if({moves} AND realized_variance > {LEAST_VARIANCE}, "
-        f"{covariance} / sqrt(market_variance * realized_variance), null) AS correlation",
-    )
+    compared = days.join(lookup_side(market), "trade_date", "left")
+    compared = compared.withColumn("market_covariance", F.expr("covariation / members"))
+    return compared.select("symbol", "trade_date", "intervals", *_MOMENTS)
 
 
 def _with_member_sums(intervals: DataFrame, slice_length: timedelta) -> DataFrame:

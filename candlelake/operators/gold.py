@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from candlelake import market, schemas
 from candlelake.functions import indicators, performance, times
 from candlelake.functions.rolling import DAILY, Series, Steps, together, with_steps
-from candlelake.operators import cross_section
+from candlelake.operators import covariation, cross_section
 from candlelake.operators.cleansing import row_quality
+from candlelake.operators.live_sums import latest_sums
 from candlelake.operators.ordering import top_per_group
 from candlelake.operators.tick_series import TickSeries, with_steps_in_blocks
-from candlelake.workspace import lookup_side, materialize
+from candlelake.workspace import lookup_side, materialize, stored
 
 # How many rows the formulas look back at most: as far as the one-year and the three-month return.
 _REACH = market.TRADING_DAYS_PER_YEAR
@@ -20,9 +21,7 @@ _SHORT_REACH = 63
 # What gold needs of a silver row.
 _BAR = ("symbol", "timestamp", *schemas.BAR_VALUES, "vwap", *schemas.ROW_SCORES)
 _VALUATIONS = ("market_cap", "enterprise_value", "free_float_market_cap")
-_CROSS_SECTIONAL = (
-    "vn_index_correlation_30d", "vn30_weight", "sector_relative_strength", "beta_60d", "beta_252d",
-)
+_GROUPS = ("sector", "is_vn30")
 
 
 def windowed_formulas(series: Series) -> list[Steps]:
@@ -88,10 +87,13 @@ def intraday_gold(
     since: date | None = None,
     shares: DataFrame | None = None,
     series: TickSeries | None = None,
+    covariations: DataFrame | None = None,
 ) -> DataFrame:
     """Gold rows from intraday silver, in which periods count points. Rows before `since` are only history.
 
-    Symbols do not tick at the same instants, so the columns that compare them with each other are null.
+    Symbols do not tick at the same instants, and no column looks ahead. Index weight and sector strength compare a
+    point with the latest ones of the other symbols. Beta and correlation count days and are those known as the day
+    opens. They come from the `covariations` of earlier days, which are worked out from `silver` unless given.
     """
     series = series or TickSeries.measure(silver, "timestamp")
     wanted = F.col("timestamp") >= times.wall_clock(since) if since else F.lit(True)
@@ -102,16 +104,44 @@ def intraday_gold(
     balances = lookup_side(silver.groupBy("symbol").agg(opening.alias("opening_balance")))
     current = series.with_running_totals(silver.where(wanted), {"position": F.lit(1), "flow_so_far": flow})
     current = cross_section.with_market_cap(current.join(balances, "symbol"), shares).selectExpr(
-        *_BAR, *_VALUATIONS, "position", "opening_balance + flow_so_far AS on_balance_volume"
+        *_BAR, *_GROUPS, *_VALUATIONS, "position", "opening_balance + flow_so_far AS on_balance_volume"
     )
 
-    earlier = silver.where(~wanted).select("symbol", "timestamp", *schemas.PRICES, "volume")
+    earlier = silver.where(~wanted).select("symbol", "timestamp", *_GROUPS, *schemas.PRICES, "volume")
     context = top_per_group(earlier, ["symbol"], [F.desc("timestamp")], _REACH)
     context = context.withColumn("position", 1 - F.col("place")).drop("place")
 
     rows = materialize(current.unionByName(context, allowMissingColumns=True))
-    rows = with_steps_in_blocks(rows, "position", _REACH, windowed_formulas)
-    return _gold_columns(rows.withColumns(dict.fromkeys(_CROSS_SECTIONAL, F.lit(None).cast("double"))))
+    measured = stored(with_steps_in_blocks(rows, "position", _REACH, windowed_formulas), "indicators")
+    compared = _with_standing(measured, _last_earlier_points(rows, shares), series)
+
+    day = F.col("timestamp").cast("date").alias("trade_date")
+    covariations = covariation.of_silver(silver, series) if covariations is None else covariations
+    sensitivity = covariation.opening_sensitivity(measured.select("symbol", day).distinct(), covariations)
+    return _gold_columns(compared.select("*", day).join(lookup_side(sensitivity), ["symbol", "trade_date"]))
+
+
+def _last_earlier_points(rows: DataFrame, shares: DataFrame | None) -> DataFrame:
+    """Each symbol's last point before the wanted ones, with its `market_cap` and `returns_21d`."""
+    bases = rows.where("position = -21").selectExpr("symbol", "close_price AS base")
+    last = cross_section.with_market_cap(rows.where("position = 0"), shares).join(bases, "symbol", "left")
+    return last.withColumn("returns_21d", F.expr("close_price / base - 1"))
+
+
+def _with_standing(rows: DataFrame, earlier: DataFrame, series: TickSeries) -> DataFrame:
+    """Add `vn30_weight` and `sector_relative_strength`. A symbol counts by its `earlier` point until it ticks."""
+    key = ["symbol", "timestamp"]
+    compared = (*key, *_GROUPS, "market_cap", "returns_21d")
+    points = rows.select(*compared).union(earlier.select(*compared))
+    caps = latest_sums(points, series, "is_vn30", F.col("market_cap")).selectExpr(*key, "total AS index_cap")
+    sectors = latest_sums(points, series, "sector", F.col("returns_21d"))
+    sums = caps.join(sectors.selectExpr(*key, "try_divide(total, symbols) AS sector_return"), key)
+    return rows.join(sums, key).withColumns(
+        {
+            "vn30_weight": F.expr("if(is_vn30, try_divide(market_cap, index_cap), 0)"),
+            "sector_relative_strength": F.expr(performance.SECTOR_STRENGTH),
+        }
+    )
 
 
 def _gold_columns(rows: DataFrame) -> DataFrame:

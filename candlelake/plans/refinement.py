@@ -12,6 +12,7 @@ from candlelake.functions.times import on_dates
 from candlelake.operators import cleansing, day_context, gold, reports, silver
 from candlelake.operators.silver import CompanyFacts
 from candlelake.plans.errors import NoDataError
+from candlelake.plans.gold_upkeep import current_covariations
 from candlelake.plans.ingestion import ingest_points
 from candlelake.plans.restatement import daily_bars_of, update_silver
 from candlelake.sources.revisions import RevisionedTable
@@ -83,17 +84,21 @@ def build_gold(
     since: date | None = None,
     shares: DataFrame | None = None,
     intraday: bool = False,
+    covariations: DataFrame | None = None,
 ) -> LayerRun:
     """Rebuild gold for `day`, or for the days from `since` to it, reading only the year of silver before.
 
-    Silver must hold one row per symbol and day, as `daily_bars_of` does, unless `intraday` is set.
+    Silver must hold one row per symbol and day, as `daily_bars_of` does, unless `intraday` is set. Then pass the
+    table's `current_covariations`, without which the whole year of points is shuffled to find them.
     """
     first = since or day
     history = silver_rows.where(on_dates("timestamp", first - GOLD_LOOKBACK, day))
     if history.where(on_dates("timestamp", first, day)).isEmpty():
         raise NoDataError(f"silver has no rows from {first} to {day}")
     if intraday:
-        rows, count = gold.intraday_gold(history, first, shares), history.count()
+        if covariations is not None:
+            covariations = covariations.where(F.make_date(*layouts.BY_DAY).between(first - GOLD_LOOKBACK, day))
+        rows, count = gold.intraday_gold(history, first, shares, covariations=covariations), history.count()
     else:
         read = Observation()
         rows, count = gold.daily_gold(history, first, shares, read), read.get["rows"]
@@ -116,7 +121,8 @@ def run_lake(
     last = latest_stored_day(refined.table)
     source = refined.table if intraday else daily_bars_of(refined.table)
     first = last if intraday else min(stored_days(source))
-    analysed = build_gold(source.read(), f"{root}/gold", last, first, facts.shares, intraday)
+    covariations = current_covariations(source) if intraday else None
+    analysed = build_gold(source.read(), f"{root}/gold", last, first, facts.shares, intraday, covariations)
     return {"bronze": landed, "silver": refined, "gold": analysed}
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import layouts, schemas
@@ -59,7 +59,7 @@ def apply_delivery(
     """
     spark, received = points.sparkSession, payloads.withColumns(times.date_parts("received_at"))
     bronze = layouts.BRONZE.at(spark, f"{root}/bronze")
-    responses = RevisionedTable(spark, f"{root}/responses", received.schema, layouts.BY_MONTH)
+    responses = responses_of(spark, root)
     _append_unknown(bronze, to_bronze(points, market_type=market_type), "sequence_id")
     _append_unknown(responses, received, "payload_id")
     facts = CompanyFacts(listings, dividends(responses.read()), share_counts(responses.read()))
@@ -135,6 +135,11 @@ def daily_bars_of(silver_table: RevisionedTable) -> RevisionedTable:
     return RevisionedTable(silver_table.spark, f"{silver_table.path}/daily_bars", schemas.DAILY_BARS, layouts.BY_DAY)
 
 
+def responses_of(spark: SparkSession, root: str) -> RevisionedTable:
+    """The vendor responses that have been delivered to the lake under `root`."""
+    return RevisionedTable(spark, f"{root}/responses", schemas.RESPONSES, layouts.BY_MONTH)
+
+
 def _append_unknown(table: RevisionedTable, rows: DataFrame, identity: str) -> None:
     if table.exists():
         rows = rows.join(table.read_alongside(rows).select(identity), identity, "left_anti")

@@ -1,6 +1,6 @@
 """Queries that fill the bronze, silver and gold tables or report on them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -13,13 +13,13 @@ from candlelake.operators import bronze, cleansing, gold, reports, silver
 from candlelake.operators.conformance import conform
 from candlelake.operators.differences import with_last_change
 from candlelake.operators.silver import CompanyFacts
-from candlelake.plans import ingestion, refinement, restatement
+from candlelake.plans import gold_upkeep, ingestion, refinement, restatement
 from candlelake.queries import duckdb_sql
 from candlelake.schemas import BAR_VALUES, PRICES
 from candlelake.sources.landing import load
 from candlelake.sources.tables import Table
 from candlelake.sources.vendor_companies import dividends, share_counts
-from candlelake.workspace import new_folder
+from candlelake.workspace import new_folder, stored
 
 # The queries stamp their rows with a fixed time, so that their results can be compared between runs.
 RUN_TIME = datetime(2025, 1, 1)
@@ -133,21 +133,29 @@ def silver_restatement(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = DELIVERY_DAYS, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Maintain silver over deliveries that are cut by arrival; give the runs that added and last changed each row."""
-
-    def delivery(name: str, arrival: str, number: int) -> DataFrame:
-        passed = sum(((F.col(arrival) >= wall_clock(cut)).cast("int") for cut in cuts), F.lit(0))
-        return load(spark, data_dir, name).where(passed == number)
-
     root, listings, states = new_folder(spark, "lake"), load(spark, data_dir, "listings"), []
-    for number in range(len(cuts) + 1):
-        points = delivery("market_points", "ingestion_timestamp", number)
-        restatement.apply_delivery(points, delivery("feed_payloads", "received_at", number), listings, root, run_time)
+    for points, payloads in _deliveries(spark, data_dir, cuts):
+        restatement.apply_delivery(points, payloads, listings, root, run_time)
         stored_rows = layouts.SILVER.at(spark, f"{root}/silver").read()
         states.append(stored_rows.selectExpr("symbol", "timestamp AS data_timestamp", *_RESTATED))
     history = with_last_change(states, ["symbol", "data_timestamp"])
     return history.withColumnsRenamed({"first_seen": "first_run", "last_changed": "changed_run"})
 
 
+def gold_restatement(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = DELIVERY_DAYS[1:], run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Maintain silver and daily gold over deliveries that are cut by arrival; give gold's main columns after all."""
+    root, listings = new_folder(spark, "lake"), load(spark, data_dir, "listings")
+    for points, payloads in _deliveries(spark, data_dir, cuts):
+        restatement.apply_delivery(points, payloads, listings, root, run_time)
+        gold_upkeep.follow_deliveries(spark, root)
+    return layouts.GOLD.at(spark, f"{root}/gold").read().selectExpr(
+        "symbol", "date(date) AS trade_date", "close", "volume", "returns_1d", "returns_21d", "sma_20",
+        "on_balance_volume", "beta_60d", "sector_relative_strength", "market_cap", "vn30_weight",
+    )
+
+
 def scan_date_range(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
@@ -185,6 +193,16 @@ def lake_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     )
 
 
+def intraday_market_standing(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every clean point's index weight, sector strength, beta and correlation, from what was known at its instant."""
+    points, facts = load(spark, data_dir, "market_points"), _listings_and_shares(spark, data_dir)
+    rows = stored(silver.points_to_silver(points, facts.listings, run_time), "silver")
+    return gold.intraday_gold(rows, shares=facts.shares).selectExpr(
+        "symbol", "timestamp AS data_timestamp", "vn30_weight", "sector_relative_strength",
+        "beta_60d", "beta_252d", "vn_index_correlation_30d",
+    )
+
+
 def lake_daily_gold(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Take the intraday points through all three layers to daily gold, and give its market-wide measures."""
     points, facts = load(spark, data_dir, "market_points"), _listings_and_shares(spark, data_dir)
@@ -207,6 +225,17 @@ def silver_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.busiest_symbols(usable.select("symbol", "data_timestamp").distinct())
 
 
+def _deliveries(spark: SparkSession, data_dir: str, cuts: Sequence[date]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The points and the vendor responses that arrived before, between and after the `cuts`."""
+
+    def delivery(name: str, arrival: str, number: int) -> DataFrame:
+        passed = sum(((F.col(arrival) >= wall_clock(cut)).cast("int") for cut in cuts), F.lit(0))
+        return load(spark, data_dir, name).where(passed == number)
+
+    for number in range(len(cuts) + 1):
+        yield delivery("market_points", "ingestion_timestamp", number), delivery("feed_payloads", "received_at", number)
+
+
 def _listings_and_shares(spark: SparkSession, data_dir: str) -> CompanyFacts:
     return CompanyFacts(load(spark, data_dir, "listings"), shares=share_counts(load(spark, data_dir, "feed_payloads")))
 

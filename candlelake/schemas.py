@@ -126,6 +126,17 @@ DAILY_BARS = _record(
     tick_count=LONG, first_timestamp=TIME, context=DAY_CONTEXT, **_DATE_PARTS,
 )
 
+RESPONSES = T.StructType([*LANDED["feed_payloads"], *_record(**_DATE_PARTS)])
+
+COVARIATIONS = _record(
+    symbol=STRING, **_doubles("realized_variance", "market_covariance", "market_variance"), **_DATE_PARTS
+)
+
+GOLD_BASIS = _record(
+    symbol=STRING, timestamp=TIME, sector=STRING, is_vn30=BOOLEAN, **_BAR, **_doubles("vwap", *ROW_SCORES),
+    **_doubles("market_cap", "enterprise_value", "free_float_market_cap"), **_DATE_PARTS,
+)
+
 GOLD = _record(
     required={"symbol", "date", "timestamp", "open", "high", "low", "close", "volume", "vwap", *_DATE_PARTS},
     symbol=STRING, date=STRING, timestamp=TIME,

@@ -37,6 +37,17 @@ def test_layers_are_built_from_dates_and_paths(spark, landing, tmp_path, capsys)
         main(["silver", *data, *bronze, *silver, "--date", "2024-03-06"])
 
 
+def test_a_late_close_reaches_the_gold_of_the_next_day(spark, landing, tmp_path):
+    landing.add("listings")
+    landing.add("feed_payloads")
+    for delivery in ([point(), point(time=at(days=1), close=120.0)], [point(time=at(60), close=80.0)]):
+        landing.add("market_points", delivery)
+        main(["deliver", "--data", landing.folder, "--root", str(tmp_path), "--with-gold"])
+
+    gold = RevisionedTable.open(spark, str(tmp_path / "gold")).read()
+    assert values(gold, "date", "close", "returns_1d") == [("2024-03-04", 80, None), ("2024-03-05", 120, 0.5)]
+
+
 def test_a_table_is_loaded_from_files_clustered_and_rolled_back(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "points.json").write_text(json.dumps([point(value=1.0)], default=str))
