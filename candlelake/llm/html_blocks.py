@@ -8,13 +8,13 @@ from typing import NamedTuple
 
 # Elements of HTML by what they do to the text around and inside them.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q "
-    "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output picture q "
+    "rb rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
-_VOID = frozenset("area base col embed frame hr link meta param track".split())
+_VOID = frozenset("area base col embed frame hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _FRAME = frozenset("html head body".split())
-_RAW_TEXT = "script|style|title|textarea|noscript|noframes|iframe"
+_RAW_TEXT = "script|style|title|textarea|noscript|noembed|noframes|iframe"
 
 # The open elements that a start tag ends, as their end tags are optional.
 _ENDS = {
@@ -27,7 +27,7 @@ _ENDS = {
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"<(?:({_RAW_TEXT})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\s*>|\Z))"
-    rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
+    rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -55,8 +55,8 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The leaves that have text, in page order, with references decoded and white space made single spaces.
 
-    Any text is a page: missing end tags are implied and stray ones ignored. Comments, scripts, styles, controls
-    and hidden elements have no text.
+    Any text is a page: missing end tags are implied, and stray ones are ignored but for those of `p` and `br`, which
+    break the text as in a browser. Comments, scripts, styles, controls and hidden elements have no text.
     """
     page = _Page()
     pieces = iter(_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")))
@@ -73,7 +73,10 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 class _Element(NamedTuple):
+    """An open element. An inline one is open only to hide its text, and ends with the `block` around it."""
+
     tag: str
+    block: str
     path: frozenset[str]
     is_seen: bool
 
@@ -81,7 +84,7 @@ class _Element(NamedTuple):
 class _Page:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Element("", frozenset(), True)]
+        self._open = [_Element("", "", frozenset(), True)]
         self._open_tags = Counter()
         self._texts: list[str] = []
         self._in_link, self._linked = False, 0
@@ -93,31 +96,36 @@ class _Page:
             self._linked += len(text.strip()) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = "href" in attributes.lower()
+        if tag in _INLINE:
+            if tag == "a":
+                self._in_link = "href" in attributes.lower()
+            if (self._open_tags.get(tag) or _is_hidden(attributes)) and not attributes.endswith("/"):
+                self._push(self._open[-1]._replace(tag=tag, is_seen=False))
         elif tag == "br":
             self.add_text(" ")
         elif tag == "hr":
             self.end_block()
         elif tag in _UNSEEN:
             if not attributes.endswith("/"):
-                self._push(_Element(tag, self._open[-1].path, False))
-        elif not (tag in _INLINE or tag in _VOID or tag in _FRAME):
+                self._push(_Element(tag, tag, self._open[-1].path, False))
+        elif not (tag in _VOID or tag in _FRAME):
             if self._open[-1].is_seen:
                 self.end_block()
-            while self._open[-1].tag in _ENDS.get(tag, ("p",)):
+            while self._open[-1].block in _ENDS.get(tag, ("p",)):
                 self._pop()
             self._push(_child(self._open[-1], tag, attributes))
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif self._open_tags[tag]:
-            while True:
-                if self._open[-1].is_seen:
-                    self.end_block()
-                if self._pop() == tag:
-                    break
+        if self._open_tags.get(tag):
+            while self._open[-1].tag != tag:
+                self._pop()
+            self._pop()
+        elif tag == "br":
+            self.add_text(" ")
+        elif tag == "p" and self._open[-1].is_seen:
+            self.end_block()
 
     def end_block(self) -> None:
         if not self._texts:
@@ -133,17 +141,29 @@ class _Page:
         self._open.append(element)
         self._open_tags[element.tag] += 1
 
-    def _pop(self) -> str:
-        tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
+    def _pop(self) -> None:
+        if self._open[-1].is_seen:
+            self.end_block()
+        self._open_tags[self._open.pop().tag] -= 1
         self._least_depth = min(self._least_depth, len(self._open))
-        return tag
 
 
 @lru_cache(maxsize=4096)
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     names = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
     own = {tag, *(f".{name.lower()}" for name in names)}
-    hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
-    return _Element(tag, parent.path if own <= parent.path else parent.path | own, parent.is_seen and not hidden)
+    path = parent.path if own <= parent.path else parent.path | own
+    return _Element(tag, tag, path, parent.is_seen and not _is_hidden(attributes))
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(attributes: str) -> bool:
+    lowered = attributes.lower()
+    if "hidden" not in lowered and "none" not in lowered:
+        return False
+    values = _values(attributes)
+    return "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))

@@ -54,8 +54,14 @@ def marked_article(page: str | None) -> str:
         ("<title>no</title><ul><li>a<li>b</ul><p>cut <a href='off", ["a", "b", "cut"]),
         ("text<script>never closed", ["text"]),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
+        ('<p>a <span style="DISPLAY: none">no <span>no</span> no</span>b<a href=/ hidden>no</a> c', ["a b c"]),
+        ('<p>a<span hidden>never closed<p>b <i class="hidden-xs">c</i><i hidden /><img hidden> d', ["a", "b c d"]),
+        ("<div>a<span hidden><div>no</div></p></span>b</div>", ["ab"]),
+        ("<div>a</br>b</p>c</div>", ["a b", "c"]),
+        ("<!-->a<!--->b<!-- no --!>c<noembed>no</noembed>", ["abc"]),
+        ("<p><ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby>字", ["漢(kan)字"]),
     ],
-    ids=range(7),
+    ids=range(13),
 )
 def test_leaves_of_untidy_markup(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
