@@ -13,7 +13,8 @@ WITH ticks AS (
     SELECT own.symbol, own.data_timestamp, own.data_timestamp::DATE AS trade_date,
            if(own.member, own.cap / sum(latest.cap) FILTER (latest.member), 0) AS vn30_weight,
            (1 + own.gain) / (1 + avg(latest.gain) FILTER (latest.peers = own.peers)) AS sector_relative_strength
-    FROM meetings own ASOF JOIN ticks latest ON latest.symbol = own.other AND own.data_timestamp >= latest.data_timestamp
+    FROM meetings own
+    ASOF JOIN ticks latest ON latest.symbol = own.other AND own.data_timestamp >= latest.data_timestamp
     GROUP BY own.symbol, own.data_timestamp, own.member, own.cap, own.gain
 ), market_days AS (
     SELECT trade_date, avg(market_covariance) AS variance
