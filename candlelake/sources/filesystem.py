@@ -4,7 +4,7 @@ from contextlib import closing
 from datetime import UTC, datetime
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -38,12 +38,21 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     system, location = _resolve(spark, f"{folder}/{pattern}")
     if not (statuses := system.globStatus(location)):
         return []
-    # Joined in the JVM, as fetching the paths one by one takes far longer than listing them.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    found = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+    found = _fetched(spark, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
     return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in found)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """What `rows.inputFiles()` gives, without a call to the JVM for each file."""
+    return _fetched(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def _fetched(spark: SparkSession, paths) -> list[str]:
+    # Joined in the JVM, as fetching the paths one by one takes far longer than listing them.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def modified_at(spark: SparkSession, path: str) -> datetime:
     """The instant at which the file was last written."""
     system, location = _resolve(spark, path)

@@ -4,17 +4,33 @@ Both readers give a row per file with its `file_path` and its `records`: maps fr
 the file cannot be read. No file stops the others. One task parses a whole file, so each must fit its memory.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from candlelake import schemas
 from candlelake.functions import json_fields, times
+from candlelake.sources import filesystem
+from candlelake.workspace import session_settings
 
 _CSV_LINE = r'(?:[^"\r\n]++|"[^"]*+")++'
 _CSV_FIELD = r'\G((?:"[^"]*+")++|[^,"]*+),'
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which files are dealt to tasks by their bytes, and folders are listed by a few tasks per core.
+
+    Spark would else count 4 MB for opening a file, and so give a task only a few, and start a task for each folder.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    return session_settings(spark, settings)
+
+
 def json_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """The files below `folder`. One is readable if it is one whole JSON array, and all its elements are objects."""
     # The text's own hash closes the frame, so that text which ends the frame early cannot pass for one array.
@@ -55,8 +71,8 @@ def csv_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def listed(files: DataFrame) -> DataFrame:
     """The `file_path` of all that a reader was given. Files without bytes, or that do not unpack, have no row there."""
-    paths = files.sparkSession.createDataFrame([(path,) for path in files.inputFiles()], "path string")
-    return paths.select(_plain_path("path"))
+    paths = [(path,) for path in filesystem.input_files(files)]
+    return files.sparkSession.createDataFrame(paths, "path string", verifySchema=False).select(_plain_path("path"))
 
 
 def typed(text: Column, kind: DataType) -> Column:
@@ -70,7 +86,8 @@ def typed(text: Column, kind: DataType) -> Column:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.option("ignoreCorruptFiles", True).text(folder, wholetext=True, recursiveFileLookup=True)
+    with many_small_files(spark):
+        files = spark.read.option("ignoreCorruptFiles", True).text(folder, wholetext=True, recursiveFileLookup=True)
     text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
     return files.select(_plain_path("_metadata.file_path"), text.alias("text"))
 

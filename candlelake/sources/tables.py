@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlelake.sources import filesystem
+from candlelake.workspace import SHORT_METHODS, session_settings
 
 # JSON would otherwise cut times to milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
@@ -75,7 +76,8 @@ class Table:
     def _save(self, rows: DataFrame, path: str, mode: str) -> int:
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by)
-        writer.options(**self._options).save(path, self.file_format, mode)
+        with session_settings(rows.sparkSession, SHORT_METHODS):
+            writer.options(**self._options).save(path, self.file_format, mode)
         return written.get["rows"]
 
 

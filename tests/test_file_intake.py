@@ -84,3 +84,20 @@ def test_csv_files_are_audited_one_by_one(spark, landing, tmp_path):
         "part": ("loaded", 2, True), "quoted": ("loaded", 1, True), "blank": ("loaded", 2, False),
         "short": ("missing_columns", 0, None), **dict.fromkeys(["ragged", "open", "twice"], ("unreadable", 0, None)),
     }
+
+
+def test_small_files_and_their_folders_share_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    count = 40 * context.defaultParallelism
+    folder = landed(tmp_path / "in", {f"batch={number}/points.json": SOUND for number in range(count)})
+
+    context.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        audit = file_intake.ingest_array_files(spark, folder, str(tmp_path / "bronze"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(folder) for stage in tracker.getJobInfo(job).stageIds]
+    assert (audit.files, audit.records) == (count, 2 * count)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= count / 10
