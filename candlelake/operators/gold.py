@@ -22,6 +22,9 @@ _SHORT_REACH = 63
 _BAR = ("symbol", "timestamp", *schemas.BAR_VALUES, "vwap", *schemas.ROW_SCORES)
 _VALUATIONS = ("market_cap", "enterprise_value", "free_float_market_cap")
 _GROUPS = ("sector", "is_vn30")
+_KEY = ["symbol", "timestamp"]
+# What a point is compared by with those of other symbols.
+_COMPARED = (*_KEY, *_GROUPS, "market_cap", "returns_21d")
 
 
 def windowed_formulas(series: Series) -> list[Steps]:
@@ -94,8 +97,11 @@ def intraday_gold(
     Symbols do not tick at the same instants, and no column looks ahead. Index weight and sector strength compare a
     point with the latest ones of the other symbols. Beta and correlation count days and are those known as the day
     opens. They come from the `covariations` of earlier days, which are worked out from `silver` unless given.
+
+    All comparisons are made on narrow rows. The indicators come last, so wide rows are neither stored nor shuffled.
     """
     series = series or TickSeries.measure(silver, "timestamp")
+    shares = None if shares is None else lookup_side(shares)
     wanted = F.col("timestamp") >= times.wall_clock(since) if since else F.lit(True)
     flow = F.expr("coalesce(signum(price_change), 0) * volume")
 
@@ -111,14 +117,25 @@ def intraday_gold(
     context = top_per_group(earlier, ["symbol"], [F.desc("timestamp")], _REACH)
     context = context.withColumn("position", 1 - F.col("place")).drop("place")
 
-    rows = materialize(current.unionByName(context, allowMissingColumns=True))
-    measured = stored(with_steps_in_blocks(rows, "position", _REACH, windowed_formulas), "indicators")
-    compared = _with_standing(measured, _last_earlier_points(rows, shares), series)
+    rows = stored(current.unionByName(context, allowMissingColumns=True), "positions")
+    monthly = with_steps_in_blocks(rows, "position", 21, lambda own: [performance.returns(own, [21])])
+    points = stored(monthly.select(*_COMPARED).union(_last_earlier_points(rows, shares).select(*_COMPARED)), "compared")
 
     day = F.col("timestamp").cast("date").alias("trade_date")
+    days = stored(rows.where("position > 0").select("symbol", day).distinct(), "days")
     covariations = covariation.of_silver(silver, series) if covariations is None else covariations
-    sensitivity = covariation.opening_sensitivity(measured.select("symbol", day).distinct(), covariations)
-    return _gold_columns(compared.select("*", day).join(lookup_side(sensitivity), ["symbol", "trade_date"]))
+    sensitivity = lookup_side(covariation.opening_sensitivity(days, covariations))
+    if since:
+        rows = rows.join(lookup_side(days.select("symbol").distinct()), "symbol", "left_semi")
+    compared = _with_peer_sums(rows.select("*", day).join(sensitivity, days.columns, "left"), points, series)
+
+    nearer = [(_SHORT_REACH, _short_range_formulas)]
+    measured = with_steps_in_blocks(compared, "position", _REACH, _long_range_formulas, nearer=nearer)
+    standing = {
+        "vn30_weight": F.expr("if(is_vn30, try_divide(market_cap, index_cap), 0)"),
+        "sector_relative_strength": F.expr(performance.SECTOR_STRENGTH),
+    }
+    return _gold_columns(measured.withColumns(standing))
 
 
 def _last_earlier_points(rows: DataFrame, shares: DataFrame | None) -> DataFrame:
@@ -128,20 +145,13 @@ def _last_earlier_points(rows: DataFrame, shares: DataFrame | None) -> DataFrame
     return last.withColumn("returns_21d", F.expr("close_price / base - 1"))
 
 
-def _with_standing(rows: DataFrame, earlier: DataFrame, series: TickSeries) -> DataFrame:
-    """Add `vn30_weight` and `sector_relative_strength`. A symbol counts by its `earlier` point until it ticks."""
-    key = ["symbol", "timestamp"]
-    compared = (*key, *_GROUPS, "market_cap", "returns_21d")
-    points = rows.select(*compared).union(earlier.select(*compared))
-    caps = latest_sums(points, series, "is_vn30", F.col("market_cap")).selectExpr(*key, "total AS index_cap")
+def _with_peer_sums(rows: DataFrame, points: DataFrame, series: TickSeries) -> DataFrame:
+    """Add the `sector_return` and, for members, the `index_cap`. Each symbol counts by the latest of its `points`."""
+    members = lookup_side(points.where("is_vn30").select("symbol").distinct())
+    caps = latest_sums(points.join(members, "symbol", "left_semi"), series, "is_vn30", F.col("market_cap"))
     sectors = latest_sums(points, series, "sector", F.col("returns_21d"))
-    sums = caps.join(sectors.selectExpr(*key, "try_divide(total, symbols) AS sector_return"), key)
-    return rows.join(sums, key).withColumns(
-        {
-            "vn30_weight": F.expr("if(is_vn30, try_divide(market_cap, index_cap), 0)"),
-            "sector_relative_strength": F.expr(performance.SECTOR_STRENGTH),
-        }
-    )
+    weighed = rows.join(caps.selectExpr(*_KEY, "total AS index_cap"), _KEY, "left")
+    return weighed.join(sectors.selectExpr(*_KEY, "try_divide(total, symbols) AS sector_return"), _KEY, "left")
 
 
 def _gold_columns(rows: DataFrame) -> DataFrame:

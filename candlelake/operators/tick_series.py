@@ -144,15 +144,21 @@ def with_steps_in_blocks(
     reach: int,
     formulas: Callable[[rolling.Series], list[rolling.Steps]],
     block_rows: int = 20_000,
+    nearer: Sequence[tuple[int, Callable[[rolling.Series], list[rolling.Steps]]]] = (),
 ) -> DataFrame:
     """Evaluate window formulas that look at most `reach` rows back, in blocks of `block_rows` rows.
 
     `position` numbers each symbol's rows without gaps. Each block is given copies of the `reach` rows before
-    it. Rows at positions below 1 serve only as such context and are not returned.
+    it. Rows at positions below 1 serve only as such context and are not returned. `nearer` has further formulas, each
+    with a shorter reach than the last, which are spared the context that lies beyond it.
     """
     first = f"(greatest({position}, 1) - 1) div {block_rows}"
     last = f"({position} + {reach} - 1) div {block_rows}"
     blocks = F.expr(f"explode(sequence({first}, {last}))")
     copies = rows.where(f"{position} > {-reach}").withColumn("_block", blocks)
-    computed = rolling.with_steps(copies, *formulas(rolling.Series(("symbol", "_block"), position)))
+    series = rolling.Series(("symbol", "_block"), position)
+    computed = rolling.with_steps(copies, *formulas(series))
+    for own_reach, own_formulas in nearer:
+        within = computed.where(f"{position} > _block * {block_rows} - {own_reach}")
+        computed = rolling.with_steps(within, *own_formulas(series))
     return computed.where(f"{position} > _block * {block_rows}").drop("_block")

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from candlelake.session import build_session
 from tests.samples import Landing
@@ -43,3 +44,22 @@ def small_data_dir():
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landed")
+
+
+@pytest.fixture
+def intermediates(spark, monkeypatch):
+    """The columns of every intermediate result that is stored or checkpointed from now on."""
+    found, frame = [], type(spark.range(0))
+    checkpoint, parquet = frame.checkpoint, DataFrameWriter.parquet
+
+    def checkpointed(rows):
+        found.append(set(rows.columns))
+        return checkpoint(rows)
+
+    def written(writer, path):
+        found.append(set(writer._df.columns))
+        parquet(writer, path)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpointed)
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    return found

@@ -94,3 +94,10 @@ def test_stored_covariations_follow_silver_and_read_only_its_new_days(spark, thr
     table.replace_partitions(restated.where("day = 5"), ["year=2024/month=3/day=6"])
 
     assert_same_rows(current_covariations(table).collect(), covariation.of_silver(restated).collect())
+
+
+def test_indicators_are_not_stored_on_the_way_to_gold(three_days, intermediates):
+    rows = gold.intraday_gold(three_days)
+
+    assert rows.where("sma_200 IS NOT NULL AND rsi_14 IS NOT NULL").count() == three_days.count()
+    assert intermediates and not any({"sma_200", "rsi_14"} & columns for columns in intermediates)
