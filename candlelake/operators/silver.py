@@ -11,6 +11,10 @@ from candlelake.functions import prices, times
 from candlelake.operators import cleansing
 from candlelake.operators.bronze import UNKNOWN
 from candlelake.operators.tick_series import TickSeries
+from candlelake.workspace import lookup_side, stored
+
+# What silver takes from a point, beside its time.
+_REPORTED = ("symbol", "source", *schemas.BAR_VALUES, "bid_price", "ask_price")
 
 
 @dataclass(frozen=True)
@@ -57,10 +61,17 @@ def day_closes(bronze: DataFrame) -> DataFrame:
 def points_to_silver(
     bronze: DataFrame, listings: DataFrame, run_time: datetime, series: TickSeries | None = None
 ) -> DataFrame:
-    """Silver rows from bronze points, as if there were no others. `day_context` adds what they take from elsewhere."""
+    """Silver rows from bronze points, as if there were no others. `day_context` adds what they take from elsewhere.
+
+    The points are shuffled once, and stored with only what they report and their previous close. All else is
+    derived as they are read, so the result can be used many times without being stored again.
+    """
     series = series or TickSeries.measure(bronze, "data_timestamp")
-    rows = series.with_previous(cleansing.clean_points(bronze), "previous_close", F.col("close_price"))
-    return _silver_columns(rows.withColumnRenamed("data_timestamp", "timestamp"), listings, run_time)
+    usable, recency = cleansing.usable_points(bronze), cleansing.report_order(bronze)
+    latest = series.latest_with_previous(usable, recency, "previous_close", F.col("close_price"))
+    points = stored(latest.selectExpr(*_REPORTED, "data_timestamp AS timestamp", "previous_close"), "points")
+    rows = cleansing.with_row_scores(cleansing.repair_prices(points), F.col("source"))
+    return _silver_columns(rows, lookup_side(listings), run_time)
 
 
 def change_columns(previous: str) -> dict[str, str]:

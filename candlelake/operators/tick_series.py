@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlelake.functions import rolling, times
-from candlelake.workspace import partitions
+from candlelake.operators.ordering import latest_per_key
+from candlelake.workspace import lookup_side, partitions
 
 _SLICE = ["symbol", "_slice"]
 _CUTS_PER_BURST = 1_000
@@ -63,6 +64,24 @@ class TickSeries:
         filled = sliced.join(carried, _SLICE, "left").withColumn(name, F.coalesce(within, "_carried"))
         return filled.select(*rows.columns, name)
 
+    def latest_with_previous(self, rows: DataFrame, recency: Sequence[str], name: str, value: Column) -> DataFrame:
+        """Per symbol and time the row that is greatest in `recency`, with the `value` of the one before it.
+
+        `value` must not be null. One shuffle and one sort serve both steps.
+        """
+        if self.bursts:
+            # A burst may be a flood of reports of one instant, which no slice can cut. This thins it before it meets.
+            rows = latest_per_key(rows, [self.time, "symbol"], recency)
+        sliced, in_order = self._sliced(rows), self._window([self.time, *map(F.desc, recency)])
+        is_repeat = F.lag(self.time).over(in_order).eqNullSafe(F.col(self.time))
+        latest = sliced.withColumn("_is_repeat", is_repeat).where("NOT _is_repeat")
+        paired = latest.withColumn(name, F.lag(value).over(self._window([self.time])))
+        if self.busy_symbols:
+            closing = self._summaries(sliced, last=F.max_by(value, F.struct(self.time, *recency)))
+            carried = closing.select(*_SLICE, F.last("last").over(_earlier_slices()).alias("_carried"))
+            paired = paired.join(lookup_side(carried), _SLICE, "left").withColumn(name, F.coalesce(name, "_carried"))
+        return paired.select(*rows.columns, name)
+
     def with_running_totals(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add, under each name, the sum of its value over the symbol's rows up to and including this one."""
         so_far = self._window([self.time]).rowsBetween(Window.unboundedPreceding, 0)
@@ -114,7 +133,7 @@ class TickSeries:
     def _keys(self) -> tuple[str, ...]:
         return tuple(_SLICE) if self.busy_symbols else ("symbol",)
 
-    def _window(self, order: Sequence[str]) -> WindowSpec:
+    def _window(self, order: Sequence[Column | str]) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy(*order)
 
     def _is_busy(self) -> Column:

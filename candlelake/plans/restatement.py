@@ -98,7 +98,7 @@ def update_silver(
     known = bars.read().where(~bars.partition_name().isin(*unsettled))
     if unsettled:
         known = known.union(day_context.summarise(table.read_partitions(unsettled)))
-    rebuilt = stored(silver.points_to_silver(points, facts.listings, run_time), "rebuilt")
+    rebuilt = silver.points_to_silver(points, facts.listings, run_time)
     days = stored(_all_days(known.where(~is_replaced), rebuilt, unrefined_closes, facts), "symbol-days")
     stale = lookup_side(days.where("is_stale").select(*SYMBOL_DAY, "is_rebuilt", "context"))
     suspects = {*table.partitions_of(stale), *replaced, *unsettled}

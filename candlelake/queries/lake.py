@@ -19,7 +19,7 @@ from candlelake.schemas import BAR_VALUES, PRICES
 from candlelake.sources.landing import load
 from candlelake.sources.tables import Table
 from candlelake.sources.vendor_companies import dividends, share_counts
-from candlelake.workspace import new_folder, stored
+from candlelake.workspace import new_folder
 
 # The queries stamp their rows with a fixed time, so that their results can be compared between runs.
 RUN_TIME = datetime(2025, 1, 1)
@@ -196,7 +196,7 @@ def lake_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = RUN
 def intraday_market_standing(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every clean point's index weight, sector strength, beta and correlation, from what was known at its instant."""
     points, facts = load(spark, data_dir, "market_points"), _listings_and_shares(spark, data_dir)
-    rows = stored(silver.points_to_silver(points, facts.listings, run_time), "silver")
+    rows = silver.points_to_silver(points, facts.listings, run_time)
     return gold.intraday_gold(rows, shares=facts.shares).selectExpr(
         "symbol", "timestamp AS data_timestamp", "vn30_weight", "sector_relative_strength",
         "beta_60d", "beta_252d", "vn_index_correlation_30d",

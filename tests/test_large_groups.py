@@ -142,3 +142,22 @@ def test_components_follow_chains_of_any_length(spark):
     roots = component_roots(spark.createDataFrame(edges, "a long, b long"))
 
     assert values(roots, "node", "root") == [*((node, 0) for node in range(1, 200)), (501, 500), (502, 500)]
+
+
+@pytest.mark.parametrize("series", [*SPLITS, None])
+def test_latest_reports_and_their_predecessors_cross_slices(landing, series):
+    random, arrivals = np.random.default_rng(1), [at(), at(1), None]
+    reports = [
+        point(symbol, at(second), float(random.integers(1, 999)), ingestion_timestamp=random.choice(arrivals))
+        for symbol, count in (("HOT", 400), ("LOW", 20), ("ONE", 1))
+        for second in random.integers(0, 100, count).tolist()
+    ]
+    rows, recency = landing.add("market_points", reports + reports[:50]), ["ingestion_timestamp", "point_id"]
+    series = series or TickSeries.measure(rows, "data_timestamp", min_busy_rows=10)
+
+    found = in_order(series.latest_with_previous(rows, recency, "previous", F.col("close_price")))
+
+    key = ["symbol", "data_timestamp"]
+    expected = pd.DataFrame(reports).sort_values(key + recency, na_position="first").drop_duplicates(key, keep="last")
+    np.testing.assert_array_equal(found.point_id, expected.point_id)
+    np.testing.assert_array_equal(found.previous, expected.groupby("symbol").close_price.shift())
