@@ -60,8 +60,13 @@ def apply_delivery(
     spark, received = points.sparkSession, payloads.withColumns(times.date_parts("received_at"))
     bronze = layouts.BRONZE.at(spark, f"{root}/bronze")
     responses = responses_of(spark, root)
-    _append_unknown(bronze, to_bronze(points, market_type=market_type), "sequence_id")
-    _append_unknown(responses, received, "payload_id")
+    fresh = _unknown(bronze, points.withColumns(times.date_parts("data_timestamp")), "point_id", "sequence_id")
+    if not fresh.isEmpty():
+        # The raw JSON is as large as the rest of the row, so it is added only after the shuffle.
+        bronze.append(to_bronze(bronze.gathered(fresh), market_type=market_type))
+    answers = _unknown(responses, received, "payload_id", "payload_id")
+    if not answers.isEmpty():
+        responses.append(responses.gathered(answers))
     facts = CompanyFacts(listings, dividends(responses.read()), share_counts(responses.read()))
     return catch_up(bronze, facts, f"{root}/silver", run_time)
 
@@ -70,9 +75,13 @@ def catch_up(bronze: RevisionedTable, facts: CompanyFacts, silver_path: str, run
     """Bring silver up to date with the facts, and with the revisions of bronze that it has not yet taken in."""
     table, newest = layouts.SILVER.at(bronze.spark, silver_path), bronze.newest()
     unseen = bronze.folders(after=table.last_batch())
-    arrivals = cleansing.usable_points(bronze.read_folders(chain(*unseen.values())))
-    touched = lookup_side(arrivals.select(*SYMBOL_DAY).distinct())
-    points = bronze.read_partitions(unseen).join(touched, SYMBOL_DAY, "left_semi")
+    # Only days that also have older points must be narrowed down to the symbols with new ones.
+    mixed = {name for name, own in bronze.folders(partitions=unseen).items() if own != unseen[name]}
+    points = bronze.read_folders(chain(*(own for name, own in unseen.items() if name not in mixed)))
+    if mixed:
+        arrivals = cleansing.usable_points(bronze.read_folders(chain(*(unseen[name] for name in mixed))))
+        touched = lookup_side(arrivals.select(*SYMBOL_DAY).distinct())
+        points = points.unionByName(bronze.read_partitions(mixed).join(touched, SYMBOL_DAY, "left_semi"))
     return update_silver(table, points, facts, run_time, bronze_revision=newest)
 
 
@@ -100,15 +109,16 @@ def update_silver(
         known = known.union(day_context.summarise(table.read_partitions(unsettled)))
     rebuilt = silver.points_to_silver(points, facts.listings, run_time)
     days = stored(_all_days(known.where(~is_replaced), rebuilt, unrefined_closes, facts), "symbol-days")
-    stale = lookup_side(days.where("is_stale").select(*SYMBOL_DAY, "is_rebuilt", "context"))
+    stale = days.where("is_stale").select(*SYMBOL_DAY, "is_rebuilt", "context")
     suspects = {*table.partitions_of(stale), *replaced, *unsettled}
     if not suspects:
         return Restatement(table.newest(), [], 0, 0, 0)
 
     present = table.folders(partitions=suspects)
-    old = table.read_folders(chain(*present.values())).join(stale, SYMBOL_DAY, "left")
+    has_rivals = table.partition_name().isin(*present)
+    old = table.read_folders(chain(*present.values())).join(lookup_side(stale.where(has_rivals)), SYMBOL_DAY, "left")
     old = old.withColumn("is_rebuilt", F.coalesce("is_rebuilt", F.when(is_replaced, True)))
-    new, has_rivals = rebuilt.join(stale, SYMBOL_DAY), table.partition_name().isin(*present)
+    new = rebuilt.join(lookup_side(stale.where("is_rebuilt")), SYMBOL_DAY)
     # Most rows of a run belong to a new day, and have nothing to be compared with.
     judged = day_context.restated(new.where(~has_rivals)).withColumn(ACTION, F.lit("inserted"))
     if present:
@@ -140,11 +150,13 @@ def responses_of(spark: SparkSession, root: str) -> RevisionedTable:
     return RevisionedTable(spark, f"{root}/responses", schemas.RESPONSES, layouts.BY_MONTH)
 
 
-def _append_unknown(table: RevisionedTable, rows: DataFrame, identity: str) -> None:
-    if table.exists():
-        rows = rows.join(table.read_alongside(rows).select(identity), identity, "left_anti")
-    if not rows.isEmpty():
-        table.append(table.gathered(rows))
+def _unknown(table: RevisionedTable, rows: DataFrame, identity: str, stored_as: str) -> DataFrame:
+    """The rows whose `identity` the table does not have yet. Only the ids are shuffled to find the others."""
+    if not table.exists():
+        return rows
+    known = table.read_alongside(rows).select(F.col(stored_as).alias(identity))
+    repeated = rows.select(identity).join(known, identity, "left_semi").distinct()
+    return rows.join(lookup_side(repeated), identity, "left_anti")
 
 
 def _all_days(known: DataFrame, rebuilt: DataFrame, closes: DataFrame | None, facts: CompanyFacts) -> DataFrame:

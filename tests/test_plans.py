@@ -92,3 +92,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     workspace.materialize(spark.range(1))
     assert workspace.new_folder(spark, "table").startswith(shared)
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_join_side_beyond_the_broadcast_limit_is_hashed_while_it_fits(spark, capsys, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 3)
+    with workspace.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joins = (spark.range(99).join(workspace.lookup_side(spark.range(size)), "id", "left") for size in (12, 13))
+        fitting, too_large = (plan(joined, capsys) for joined in joins)
+    assert "ShuffledHashJoin" in fitting and "Sort" not in fitting and "SortMergeJoin" in too_large
