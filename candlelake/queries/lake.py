@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import layouts, schemas
-from candlelake.functions.times import on_dates, wall_clock
+from candlelake.functions.times import date_parts, on_dates, wall_clock
 from candlelake.operators import bronze, cleansing, gold, reports, silver
 from candlelake.operators.conformance import conform
 from candlelake.operators.differences import with_last_change
@@ -64,7 +64,8 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_json_folders(spark: SparkSession, data_dir: str, market_type: str = "EQUITY") -> DataFrame:
     """Store all points as bronze records in JSON day folders, and read them back."""
     table = Table(spark, new_folder(spark, "bronze-json"), schemas.BRONZE, layouts.BY_DAY, file_format="json")
-    table.append(table.gathered(bronze.to_bronze(load(spark, data_dir, "market_points"), market_type=market_type)))
+    dated = load(spark, data_dir, "market_points").withColumns(date_parts("data_timestamp"))
+    table.append(bronze.to_bronze(table.gathered(dated), market_type=market_type))
     return table.read().selectExpr(
         "sequence_id AS point_id", "source", "symbol", "exchange", "market_type", "data_timestamp",
         *BAR_VALUES, "trading_session", "raw_data", *table.partition_by,

@@ -10,8 +10,15 @@ from pyspark.sql.types import StructType
 from candlelake.sources import filesystem
 from candlelake.workspace import SHORT_METHODS, session_settings
 
-# JSON would otherwise cut times to milliseconds.
-_FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+_FORMAT_OPTIONS = {
+    "json": {
+        # JSON would otherwise cut times to milliseconds.
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        # Every line repeats all field names, so even the fastest level saves most of the bytes.
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+    }
+}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 

@@ -1,7 +1,10 @@
 """The ready-made queries on the sample tables, against SQL or against their stated error bounds."""
 
+import gzip
 import json
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,7 +12,7 @@ from candlelake import market, queries, schemas
 from candlelake.queries import analytics, data_quality, duckdb_sql, lake, messaging, storage, streams
 from candlelake.schemas import BAR_VALUES
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-
+from tests.samples import at, point
 QUERIES = queries.by_name()
 
 
@@ -125,3 +128,13 @@ def test_strict_scores_add_the_informative_rules_to_the_ordinary_failures(spark,
     assert layers["bronze"].affected_records == affected("dq_bronze_suite") + breaches
     assert layers["silver"].affected_records == affected("dq_silver_suite") + disputed
     assert (layers["gold"].listed_rules, layers["gold"].quality_score) == (9, 1.0)
+
+
+def test_json_folders_are_compressed(spark, landing):
+    landing.add("market_points", [point("AAA", at(second)) for second in range(200)])
+
+    files = [Path(urlparse(path).path) for path in lake.bronze_json_folders(spark, landing.folder).inputFiles()]
+
+    lines = [line for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert [json.loads(line)["symbol"] for line in lines] == ["AAA"] * 200
+    assert 5 * sum(file.stat().st_size for file in files) < sum(map(len, lines))
