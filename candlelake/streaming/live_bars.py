@@ -180,10 +180,14 @@ class _Slot:
             parts, is_late = parts[self.schema.names], parts["end"] <= watermark
             yield pd.concat([tallies[self.schema.names], parts[is_late].assign(kind="late")])
             if not is_late.all():
-                held = [self._merged(pd.concat([*held, parts[~is_late]]))]
+                held.append(parts[~is_late])
+            # Merging only once the parts have doubled keeps the work in proportion to the ticks.
+            if len(held) > 2 and sum(map(len, held)) > 2 * len(held[0]):
+                held = [self._merged(pd.concat(held))]
 
         state.remove()
-        for parts in held:
+        if held:
+            parts = self._merged(pd.concat(held))
             is_open = parts["end"] > watermark
             if is_open.any():
                 still_open = pa.RecordBatch.from_pandas(parts[is_open], self.schema, preserve_index=False)

@@ -4,9 +4,13 @@ import math
 import random
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from candlelake import schemas
 from candlelake.functions.times import wall_clock
 from candlelake.queries import duckdb_sql
 from candlelake.sources import filesystem
@@ -143,3 +147,23 @@ def test_a_tick_rewrites_only_the_buckets_of_its_holders(landing, backlog):
     holders = {f"key_bucket={bucket}" for bucket in values(found.where("live_pnl = 200"), "key_bucket")}
     assert {name for name in second if second[name] != first[name]} == holders and found.count() == 20
     assert run(tick(9, symbol="NOBODY"))[1] == second
+
+
+def test_a_slot_merges_in_proportion_to_its_ticks(monkeypatch):
+    numbers = [*schemas.BAR_VALUES, "tick_count", *live_bars._FIRST, *live_bars._LAST]
+    symbols = [f"S{number % 1_000}" for number in range(2_000)]
+    ticks = pd.DataFrame({"kind": "tick", "symbol": symbols, "source": "SSI", **dict.fromkeys(numbers, 1)})
+    slot = live_bars._Slot((1_000,), pa.Schema.from_pandas(ticks.assign(length=0, end=0)))
+    state = Mock(exists=False, hasTimedOut=False, getCurrentWatermarkMs=lambda: 0)
+    merge, sizes = live_bars._Slot._merged, []
+
+    def counted(self, parts):
+        sizes.append(len(parts))
+        return merge(self, parts)
+
+    monkeypatch.setattr(live_bars._Slot, "_merged", counted)
+    list(slot.update((0,), (ticks[start : start + 50] for start in range(0, len(ticks), 50)), state))
+
+    held = pa.ipc.read_record_batch(state.update.call_args.args[0][0], slot.schema)
+    assert held["tick_count"].to_pylist() == [2] * 1_000
+    assert sum(sizes) <= 3 * len(ticks)
