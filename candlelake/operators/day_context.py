@@ -12,7 +12,7 @@ from candlelake import schemas
 from candlelake.operators import resampling, silver
 from candlelake.operators.dividends import with_dividend_factors
 from candlelake.operators.silver import CompanyFacts
-from candlelake.workspace import lookup_side, materialize
+from candlelake.workspace import lookup_side
 
 SYMBOL_DAY = ["symbol", "year", "month", "day"]
 
@@ -65,7 +65,9 @@ def restated(rows: DataFrame) -> DataFrame:
 
 
 def enrich(rows: DataFrame, facts: CompanyFacts) -> DataFrame:
-    """Fill the adjusted prices and the trade activity of silver rows that are their symbols' whole history."""
-    rows = materialize(rows)
+    """Fill the adjusted prices and the trade activity of silver rows that are their symbols' whole history.
+
+    The rows are read twice, so pass them as stored, or as `silver.points_to_silver` gives them.
+    """
     contexts = with_wanted_context(summarise(rows), facts).select(*SYMBOL_DAY, "context")
     return restated(rows.join(lookup_side(contexts), SYMBOL_DAY))

@@ -229,3 +229,14 @@ def test_lake_can_be_restarted_after_its_first_layer(landing, facts, tmp_path):
 
     assert {layer: run.rows_written for layer, run in runs.items()} == {"bronze": 4, "silver": 4, "gold": 2}
     assert values(runs["gold"].table.read(), "sma_5", "on_balance_volume") == [(101, 200), (101.5, 300)]
+
+
+def test_a_backfill_writes_whole_silver_rows_only_to_their_table(spark, landing, tmp_path, intermediates):
+    points = to_bronze(landing.add("market_points", [point("AAA", at(second), volume=10) for second in range(3)]))
+    shares = spark.createDataFrame([("AAA", 60.0)], "symbol string, shares double")
+    facts = silver.CompanyFacts(landing.add("listings"), shares=shares)
+
+    run = refinement.backfill_silver(points, facts, str(tmp_path / "silver"), RUN_TIME)
+
+    assert values(run.table.read(), "turnover_ratio") == [0.5] * 3
+    assert intermediates and not any("adj_close" in columns for columns in intermediates)
