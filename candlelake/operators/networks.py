@@ -1,5 +1,7 @@
 """Networks of symbols whose daily returns move together."""
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,6 +12,9 @@ from candlelake.operators.cross_section import daily_returns
 from candlelake.operators.packing import compare_peers, on_one_calendar, pack
 from candlelake.workspace import materialize
 
+# Correlations are worked out for this many symbols by as many at a time.
+_BLOCK = 256
+
 
 def correlation_clusters(
     bars: DataFrame,
@@ -27,8 +32,7 @@ def correlation_clusters(
 
     def kernel(members: pd.DataFrame, meets: np.ndarray) -> pd.DataFrame:
         _, moves, present = on_one_calendar(members["days"], members["move"])
-        correlation, days = _correlations(moves, present.astype(float))
-        linked = np.triu(meets & (correlation >= min_correlation) & (days >= min_days))
+        linked = np.triu(meets & _correlated(moves, present, min_correlation, min_days))
         linked |= linked.T
         symbols, links = members["symbol"].to_numpy(), linked.sum(axis=1)
         found = {"symbol": symbols, "links": links, "reaches": symbols[_first_reachable(linked)]}
@@ -50,13 +54,24 @@ def correlation_clusters(
     )
 
 
-def _correlations(moves: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every two rows, the correlation on their common dates, NaN if one is constant, and their number."""
-    days, totals = present @ present.T, moves @ present.T
-    squares = days * (moves**2 @ present.T)
-    scatter = squares - totals**2
-    scatter[scatter <= 1e-12 * squares] = np.nan
-    return (days * (moves @ moves.T) - totals * totals.T) / np.sqrt(scatter * scatter.T), days
+def _correlated(moves: np.ndarray, present: np.ndarray, min_correlation: float, min_days: int) -> np.ndarray:
+    """Above the diagonal, whether two rows correlate on enough common dates. Only this flag is held for all pairs."""
+    found = np.zeros((len(moves), len(moves)), bool)
+    blocks = [slice(start, start + _BLOCK) for start in range(0, len(moves), _BLOCK)]
+    for a, b in combinations_with_replacement(blocks, 2):
+        x, y, has_x, has_y = moves[a], moves[b].T, present[a].astype(float), present[b].T.astype(float)
+        days, x_totals, y_totals = has_x @ has_y, x @ has_y, has_x @ y
+        spread = np.sqrt(_scatter(days, x_totals, x**2 @ has_y) * _scatter(days, y_totals, has_x @ y**2))
+        found[a, b] = ((days * (x @ y) - x_totals * y_totals) / spread >= min_correlation) & (days >= min_days)
+    return found
+
+
+def _scatter(days: np.ndarray, totals: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """The summed squared deviations times their number; NaN where the values are constant."""
+    scaled = days * squares
+    scatter = scaled - totals**2
+    scatter[scatter <= 1e-12 * scaled] = np.nan
+    return scatter
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Signals, their outcomes and pair statistics on random tables with odd rows, against brute-force SQL."""
 
+import tracemalloc
 from datetime import timedelta
 
 import numpy as np
@@ -92,3 +93,17 @@ def test_mean_reversion_holds_until_the_close_returns_to_its_mean(landing):
         (day(19), 0, "HOLD"), (day(20), 1, "BUY"), (day(21), 1, "HOLD"),
         (day(22), 0, "SELL"), (day(23), -1, "SELL"),
     ]
+
+
+def test_links_are_found_without_a_matrix_of_all_correlations():
+    random = np.random.default_rng(0)
+    moves = random.normal(size=(2_000, 70)) + 2 * random.normal(size=70)
+
+    tracemalloc.start()
+    linked = networks._correlated(moves, np.ones(moves.shape, bool), 0.8, 60)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    expected = np.corrcoef(moves)
+    assert np.array_equal(np.triu(linked), np.triu(expected >= 0.8))
+    assert peak < expected.nbytes / 2
