@@ -225,3 +225,14 @@ def test_all_streams_resume_after_being_stopped(landing, backlog):
     assert {name: counts for name, counts in account.items() if any(counts)} == {
         "market_ticks": [3, 3], "bars_1m": [2, 3], "bars_5m": [1, 3], "daily_summary": [1, 3],
     }
+
+
+def test_a_stream_resumes_after_a_stop_while_its_first_offsets_were_written(landing, backlog):
+    landing.add("market_messages", [tick(0)])
+    # Made up for the test: the draft that such a stop leaves behind.
+    draft = Path(backlog.path("checkpoints/bronze/market_ticks/offsets/.0.draft.tmp"))
+    draft.parent.mkdir(parents=True)
+    draft.write_text("v1")
+
+    assert layers.start_ticks(landing.stream(), backlog).finish().count() == 1
+    assert draft.with_name("0").exists()
